@@ -1,0 +1,135 @@
+"""One logistic regression per group, for thousands of groups at once. MLlib fits a single model per job.
+
+Every group is solved to its optimum by Newton's method. A group that fits a task is solved inside that task.
+A heavy group stays spread over the cluster: each step is one pass in which tasks sum loss, gradient and curvature.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
+
+from squallcast.ml.arrays import to_matrix
+from squallcast.operators.skew import HeavyKeys, heavy_keys
+from squallcast.session import cached
+
+# With 40 features, this many rows take 80 MB in a task.
+MAX_ROWS_IN_TASK = 250_000
+
+_HEAVY_GROUPS_PER_PASS = 500
+_MAX_STEPS = 200
+_TOLERANCE = 1e-11
+
+
+def fit_per_group(rows: DataFrame, keys: Sequence[str], penalty: float, sized_by: DataFrame | None = None) -> DataFrame:
+    """Per key, the ``coefficients`` (intercept first) that minimize the ``objective``, and that minimum.
+
+    Each row has a vector ``x`` and two weights: ``for_one`` on the log loss of predicting 1, ``for_zero`` on that of
+    predicting 0. The objective adds ``penalty / 2`` times the squared coefficients, the intercept excepted.
+    """
+    heavy = heavy_keys(rows if sized_by is None else sized_by, keys, MAX_ROWS_IN_TASK)
+    rows = rows.select(*keys, "x", "for_one", "for_zero")
+    schema = StructType([rows.schema[key] for key in keys]).toNullable()
+    schema.add("coefficients", ArrayType(DoubleType())).add("objective", DoubleType())
+
+    def solve_group(group: pa.Table) -> pa.Table:
+        search = solve(*_unpack(group), penalty)
+        solution = group.select(keys).slice(0, 1).append_column("coefficients", pa.array([search.point]))
+        return solution.append_column("objective", pa.array([search.objective]))
+
+    light = (rows if heavy is None else rows.where(heavy.is_light)).groupBy(*keys).applyInArrow(solve_group, schema)
+    return light if heavy is None else light.unionByName(_solve_spread_out(rows, keys, heavy, penalty))
+
+
+class Search:
+    """The state of one group's Newton iteration. ``point`` is where the loss terms are needed next."""
+
+    def __init__(self, width: int, penalty: float):
+        self.point = np.zeros(width + 1)
+        self.objective = np.inf
+        self.done = False
+        self._penalties = np.r_[0.0, np.full(width, penalty)]
+        self._accepted = self.point
+        self._steps = 0
+
+    def advance(self, terms: np.ndarray) -> None:
+        """Take a Newton step if ``point`` was an improvement, else retreat halfway."""
+        size, pull = len(self.point), self._penalties * self.point
+        objective = terms[0] + pull @ self.point / 2
+        self._steps += 1
+        if self._steps == _MAX_STEPS:
+            self.point, self.done = self._accepted, True
+        elif objective <= self.objective and np.isfinite(terms).all():
+            gradient = terms[1 : size + 1] + pull
+            curvature = terms[size + 1 :].reshape(size, size) + np.diag(self._penalties + 1e-12)
+            step = np.linalg.solve(curvature, gradient)
+            self._accepted, self.objective, self.point = self.point, objective, self.point - step
+            self.done = gradient @ step <= _TOLERANCE * objective
+        else:
+            self.point = (self.point + self._accepted) / 2
+
+
+def loss_terms(x: np.ndarray, for_one: np.ndarray, for_zero: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The rows' summed log loss, its gradient and its curvature at ``point``, as one vector that adds up."""
+    design = np.column_stack([np.ones(len(x)), x])
+    margin = design @ point
+    loss_of_one, loss_of_zero = np.logaddexp(0, -margin), np.logaddexp(0, margin)
+    one, zero = np.exp(-loss_of_one), np.exp(-loss_of_zero)
+    gradient = (for_zero * one - for_one * zero) @ design
+    curvature = (design.T * ((for_one + for_zero) * one * zero)) @ design
+    return np.concatenate([[for_one @ loss_of_one + for_zero @ loss_of_zero], gradient, curvature.ravel()])
+
+
+def solve(x: np.ndarray, for_one: np.ndarray, for_zero: np.ndarray, penalty: float) -> Search:
+    """Solve one group whose rows are at hand."""
+    search = Search(x.shape[1], penalty)
+    while not search.done:
+        search.advance(loss_terms(x, for_one, for_zero, search.point))
+    return search
+
+
+def _unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return to_matrix(rows["x"]), rows["for_one"].to_numpy(), rows["for_zero"].to_numpy()
+
+
+def _solve_spread_out(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys, penalty: float) -> DataFrame:
+    spark = rows.sparkSession
+    labelled = rows.where(heavy.is_heavy).withColumn("_group", F.xxhash64(*keys))
+    solutions = []
+    with cached(labelled.repartition(heavy.tasks(spark))) as spread:
+        groups = spread.select("_group", F.size("x"), *keys).distinct().collect()
+        for chunk in batched(groups, _HEAVY_GROUPS_PER_PASS):
+            searches = {group: Search(width, penalty) for group, width, *_ in chunk}
+            while points := {group: search.point for group, search in searches.items() if not search.done}:
+                for group, terms in _summed_terms(spread, points).items():
+                    searches[group].advance(terms)
+            solutions += [
+                (*key, searches[group].point.tolist(), float(searches[group].objective)) for group, _, *key in chunk
+            ]
+    key_types = "".join(f"{key} {rows.schema[key].dataType.simpleString()}, " for key in keys)
+    return spark.createDataFrame(solutions, f"{key_types}coefficients array<double>, objective double")
+
+
+def _summed_terms(rows: DataFrame, points: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """One pass over the heavy groups: tasks sum their rows' loss terms, and a shuffle sums the tasks."""
+    per_task = rows.mapInArrow(partial(_terms_of_task, points), "group bigint, terms array<double>")
+    elements = per_task.select("group", F.posexplode("terms").alias("place", "term"))
+    totals = elements.groupBy("group", "place").agg(F.sum("term").alias("term")).toArrow()
+    terms = totals.sort_by([("group", "ascending"), ("place", "ascending")])["term"].to_numpy()
+    return dict(zip(sorted(points), terms.reshape(len(points), -1)))
+
+
+def _terms_of_task(points: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for batch in batches:
+        groups, columns = batch["_group"].to_numpy(), _unpack(batch)
+        for group in points.keys() & set(np.unique(groups).tolist()):
+            terms = loss_terms(*(column[groups == group] for column in columns), points[group])
+            totals[group] = totals.get(group, 0) + terms
+    if totals:
+        yield pa.record_batch({"group": list(totals), "terms": list(totals.values())})
