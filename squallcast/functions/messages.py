@@ -4,10 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNAVAILABLE = "unavailable"
-ADVICE = (
-    "This warning combines the estimated probability with the station's own limits for rain, wind and temperature.\n"
-    "Review the station's reports and keep watching how conditions develop."
-)
+ADVICE = "Review this station's reports and keep watching how conditions develop."
 
 # The lines of the body, in order.
 _CAPTIONS = {

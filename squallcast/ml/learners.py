@@ -191,3 +191,18 @@ DEFAULT_MODEL = "logistic_regression"
 def fit(training: TrainingSet, model_name: str = DEFAULT_MODEL) -> PipelineModel | None:
     """Fit one candidate, or return None if the training rows lack a class."""
     return LEARNERS[model_name](training) if training.has_both_classes else None
+
+
+def coefficient_table(training: TrainingSet) -> DataFrame:
+    """The logistic regression's intercept and coefficients on the scaled features, with the objective they reach.
+
+    The objective is the weighted log loss summed over the rows, plus half the squared coefficients.
+    """
+    rows = []
+    if training.has_both_classes:
+        _, regression, _ = logistic_regression(training).stages
+        objective = regression.summary.objectiveHistory[-1] * training.size
+        weights = zip(["intercept", *training.features], [regression.intercept, *regression.coefficients.toArray()])
+        rows = [(number, name, float(weight), objective) for number, (name, weight) in enumerate(weights)]
+    schema = "feature_no int, feature_name string, coefficient double, objective double"
+    return training.rows.sparkSession.createDataFrame(rows, schema)

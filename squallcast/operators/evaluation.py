@@ -15,6 +15,7 @@ from squallcast.operators.series import Series, named
 from squallcast.sources.scratch import pin
 
 CANDIDATE = ("split_name", "model_name")
+METRICS = ("accuracy", "balanced_accuracy", "precision", "recall", "f1", "roc_auc", "mcc")
 SELECTION_RULE = "highest recall, then F1, then ROC area"
 
 # Each class is stood in for by this many quantiles, each off by at most 1/10000 of the ranks. The estimated area

@@ -23,10 +23,15 @@ _REMEMBERED = ("situation_id", "observed_at", "received_at", "status")
 _REPORTED = (*_REMEMBERED, "live_score", "probability", "precip", "temp_max", "wind_max", "wet_days")
 
 
+def turns_red() -> Column:
+    """Whether ``status`` is red while ``previous_status`` is anything but exactly that."""
+    return (F.col("status") == RED) & ~F.col("previous_status").eqNullSafe(RED)
+
+
 def first_reds(graded: DataFrame, memory: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Each station's first red situation, unless it is stored as red already. This gate never re-arms."""
     reds = graded.where(F.col("status") == RED).select(STATION, *_REPORTED)
-    return first_per_key(reds, [STATION], order).join(memory, STATION, "left").where(_turns_red())
+    return first_per_key(reds, [STATION], order).join(memory, STATION, "left").where(turns_red())
 
 
 def unseen_in_event_order(feed: DataFrame, profiles: DataFrame, memory: DataFrame) -> Series:
@@ -53,7 +58,7 @@ def red_turns(graded: Series) -> tuple[DataFrame, DataFrame]:
     position = F.struct(*graded.order)
     preceded = graded.with_previous_max("_previous", F.struct(*graded.order, "status"))
     compared = preceded.with_columns({"previous_status": F.coalesce("_previous.status", "previous_status")})
-    spells = compared.with_running_sums({"alert_no": indicator(_turns_red())}).aggregate(
+    spells = compared.with_running_sums({"alert_no": indicator(turns_red())}).aggregate(
         {
             "first": F.min_by(F.struct(*_REPORTED, "previous_status"), position),
             "last": F.max_by(F.struct(*_REMEMBERED), position),
@@ -70,7 +75,3 @@ def red_turns(graded: Series) -> tuple[DataFrame, DataFrame]:
 def _graded_series(feed: DataFrame, profiles: DataFrame, memory: DataFrame, order: Sequence[str]) -> Series:
     situations = Series.of(distinct_situations(feed), [STATION], order, sized_by=feed)
     return situations.join(profiles).join(memory).transform(with_status)
-
-
-def _turns_red() -> Column:
-    return (F.col("status") == RED) & ~F.col("previous_status").eqNullSafe(RED)

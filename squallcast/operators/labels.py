@@ -34,14 +34,14 @@ def rounded(quantiles: Quantiles) -> dict[str, Column]:
     return {name: round6(F.col(name)) for name in quantiles}
 
 
-def featured_series(
+def observed_series(
     raw: DataFrame,
     keys: Sequence[str] = (STATION,),
     order: Sequence[str] = OBSERVATION_ORDER,
     rules: CleaningRules = DEFAULT_RULES,
     keep_extras: bool = True,
 ) -> Series:
-    """Clean raw observations and add the features that need no threshold. Warm-up rows are still there.
+    """Check and clean raw observations, ready for ``process``.
 
     Any column besides keys, order and readings is an extra. Whether a row has all of them is noted up front, so
     with ``keep_extras=False`` their text, which can be long, is never shuffled or staged.
@@ -53,7 +53,7 @@ def featured_series(
         for name, kind in extras.items()
     ]
     noted = raw.withColumn(IS_COMPLETE, reduce(and_, filled, F.lit(True)))
-    return with_features(clean_series(noted if keep_extras else noted.drop(*extras), keys, order, rules))
+    return clean_series(noted if keep_extras else noted.drop(*extras), keys, order, rules)
 
 
 def threshold_table(featured: Series, quantiles: Quantiles = LABEL_QUANTILES, exact: bool = True) -> DataFrame:
@@ -72,9 +72,9 @@ def with_thresholds(featured: Series, quantiles: Quantiles = LABEL_QUANTILES, ex
 
 
 def with_labels(series: Series, points: Mapping[str, int] = FLAG_POINTS, min_score: int = EXTREME_SCORE) -> Series:
-    """Add the six flags, ``risk_score`` and ``is_extreme`` to rows that have their thresholds beside them."""
-    scored = series.with_columns(threshold_flags()).with_columns({"risk_score": risk_score(points)})
-    return scored.with_columns({LABEL: extreme_label(min_score)})
+    """Replace the thresholds beside each row by the six flags, ``risk_score`` and ``is_extreme``."""
+    flagged = series.with_columns(threshold_flags()).drop(*LABEL_QUANTILES)
+    return flagged.with_columns({"risk_score": risk_score(points)}).with_columns({LABEL: extreme_label(min_score)})
 
 
 def with_early_labels(featured: Series, fraction: float = 0.8) -> Series:
@@ -98,16 +98,14 @@ def drop_unfinished(labelled: Series, strict: bool = True) -> Series:
     return labelled.where(warmed_up & F.col(IS_COMPLETE) if strict else warmed_up).drop(IS_COMPLETE)
 
 
-def process(featured: Series, strict: bool = True, exact: bool = True) -> Series:
-    """Turn a featured series into processed rows, labelled with the thresholds of the whole series."""
-    return drop_unfinished(with_labels(with_thresholds(featured, exact=exact)), strict)
+def process(observed: Series, strict: bool = True, exact: bool = True) -> Series:
+    """Turn an ``observed_series`` into processed rows: 40 features, and labels by the whole series' thresholds."""
+    return drop_unfinished(with_labels(with_thresholds(with_features(observed), exact=exact)), strict)
 
 
-def processed_table(processed: Series, trailing: Sequence[str] = ()) -> DataFrame:
+def processed_table(rows: DataFrame, order: Sequence[str] = OBSERVATION_ORDER, trailing: Sequence[str] = ()) -> DataFrame:
     """Lay out processed rows for storage: identity, time, readings, extra columns, then what was derived."""
-    rows = processed.table()
-    identity = [name for name in (*processed.order[1:], *processed.keys) if name in rows.columns]
-    leading = dict.fromkeys([*identity, *([STATION] if STATION in rows.columns else []), "obs_ts", *READINGS])
-    known = {*leading, *DERIVED_COLUMNS, *LABEL_QUANTILES, "row_pos"}
+    leading = [name for name in (*order[1:], STATION, "obs_ts", *READINGS) if name in rows.columns]
+    known = {*leading, *DERIVED_COLUMNS, "row_pos", "station_rows"}
     extras = [quoted(name) for name in rows.columns if name not in known]
     return rows.select(*leading, *extras, *DERIVED_COLUMNS, *trailing)

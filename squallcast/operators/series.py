@@ -85,6 +85,10 @@ class Series:
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
+    def select(self, *names: str) -> Series:
+        """Keep the named columns besides keys and order."""
+        return replace(self, rows=self.rows.select(*dict.fromkeys([*self._partition, *self.order, *names])))
+
     def drop(self, *names: str) -> Series:
         return replace(self, rows=self.rows.drop(*names))
 

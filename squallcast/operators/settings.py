@@ -61,6 +61,11 @@ def inside_period(processed: Series, stations: DataFrame) -> Series:
     return _with_period(processed, stations).where(is_in_period(F.col("obs_ts"))).drop("period_from", "period_to")
 
 
+def report_rows(processed: Series, stations: DataFrame) -> Series:
+    """The rows that reports are made from: those in the period, with a profile taken from the whole history."""
+    return inside_period(with_profile(processed, stations), stations)
+
+
 def settings_table(processed: Series, stations: DataFrame) -> DataFrame:
     """One row per station with history: the limits and period in force, its date bounds and rows in the period."""
     first, last = F.min("obs_ts"), F.max("obs_ts")

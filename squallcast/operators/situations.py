@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from squallcast.functions.numeric import finite, within
 from squallcast.functions.status import colour, live_score, status
+from squallcast.operators.picking import last_per_key
+from squallcast.operators.series import Series
 from squallcast.operators.settings import DEFAULT_PROB_LIMIT
 from squallcast.operators.skew import lookup
 from squallcast.schema import STATION
@@ -32,6 +34,11 @@ def as_situations(processed: DataFrame) -> DataFrame:
     )
 
 
+def current_situations(rows: Series) -> DataFrame:
+    """Each station's last row, as a situation."""
+    return as_situations(last_per_key(rows.table(), rows.keys, rows.order))
+
+
 def with_status(situations: DataFrame) -> DataFrame:
     """Add ``live_score``, ``status`` and ``colour`` to situations that have their station's profile beside them.
 

@@ -3,13 +3,14 @@
 import json
 import uuid
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from squallcast.schema import TABLE_SCHEMAS, quoted
-from squallcast.sources.filesystem import read_text, write_text
+from squallcast.sources.filesystem import Paths, existing_paths, read_text, write_text
 
 # RFC 4180 text in which spaces, backslashes and line breaks are ordinary characters.
 _CSV_DIALECT = {
@@ -25,9 +26,29 @@ _CSV_DIALECT = {
 _ROWS_PER_CSV_FILE = 500_000
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_observations(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read landed observations and unite them by trimmed column name. A path that does not exist is an error.
+
+    A path is a Parquet table unless it ends in ``.csv``. CSV is scanned in splits, so a file may be of any size as
+    long as no cell holds a line break. Each path is a scan of its own, since one scan aligns files by position.
+    """
+    tables = []
+    for path in existing_paths(spark, paths):
+        if path.lower().endswith(".csv"):
+            table = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+        else:
+            table = spark.read.parquet(path)
+        tables.append(table.toDF(*[name.strip() for name in table.columns]))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

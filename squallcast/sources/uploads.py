@@ -5,6 +5,7 @@ Files are spread over tasks and opened there. ``open_files`` gives one row per f
 
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,18 +37,23 @@ def read_files(spark: SparkSession, paths: Paths, station_pattern: str = STATION
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(existing_paths(spark, paths))
     # The scan lists files of zero bytes but yields no row for them, and they too must get a verdict.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
-    path = F.regexp_replace("path", r"^(\w+):/+", "$1:/")
-    found, listed = found.withColumn("path", path), listed.withColumn("path", path)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, found.inputFiles()), pa.string())}))
+    found, listed = found.withColumn("path", _plain_uri()), listed.withColumn("path", _plain_uri())
     files = found.unionByName(listed.join(found, "path", "left_anti"), allowMissingColumns=True)
-    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.coalesce(F.regexp_extract("path", station_pattern, 1).try_cast("long"), F.lit(0)).alias(STATION),
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    return _as_uploads(files, station_pattern)
+
+
+def watch_files(spark: SparkSession, folder: str, station_pattern: str = STATION_IN_PATH) -> DataFrame:
+    """Like ``read_files``, but as a stream of the files that appear in a folder."""
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    found = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    return _as_uploads(found.withColumn("path", _plain_uri()), station_pattern)
+
+
+def file_format() -> Column:
+    """csv or xlsx by the suffix of ``file_name``, in any case, else null."""
+    name = F.col("file_name")
+    return F.when(name.rlike(r"(?i)\.csv\z"), "csv").when(name.rlike(r"(?i)\.xlsx\z"), "xlsx")
 
 
 def open_files(uploads: DataFrame, with_records: bool = True) -> DataFrame:
@@ -57,9 +63,7 @@ def open_files(uploads: DataFrame, with_records: bool = True) -> DataFrame:
     No file, however damaged, fails the job.
     """
     require_columns(uploads, ["file_id", STATION, "file_name", "file_bytes"])
-    name = F.col("file_name")
-    file_format = F.when(name.rlike(r"(?i)\.csv\z"), "csv").when(name.rlike(r"(?i)\.xlsx\z"), "xlsx")
-    files = uploads.select("file_id", STATION, "file_name", file_format.alias("file_format"), "file_bytes")
+    files = uploads.select("file_id", STATION, "file_name", file_format().alias("file_format"), "file_bytes")
     # Opening costs far more per byte than scanning, so a table of few files is spread over the cores first.
     cores = uploads.sparkSession.sparkContext.defaultParallelism
     if 0 < len(uploads.inputFiles()) < cores:
@@ -148,6 +152,20 @@ def column_coverage(files: DataFrame) -> DataFrame:
     ).where(F.col("column_name").isNotNull())
 
 
+def _plain_uri() -> Column:
+    return F.regexp_replace("path", r"^(\w+):/+", "$1:/")
+
+
+def _as_uploads(files: DataFrame, station_pattern: str) -> DataFrame:
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.coalesce(F.regexp_extract("path", station_pattern, 1).try_cast("long"), F.lit(0)).alias(STATION),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def _accepted(files: DataFrame) -> DataFrame:
     return files.where(F.col("verdict") == ACCEPTED)
 
@@ -174,12 +192,12 @@ def _open_batches(batches: Iterator[pa.RecordBatch], with_records: bool) -> Iter
             )
 
 
-def _open(file_format: str | None, content: bytes | None) -> tuple[list[str] | None, Records | None]:
+def _open(kind: str | None, content: bytes | None) -> tuple[list[str] | None, Records | None]:
     """A file's trimmed header and its records that are not blank, or nothing if it cannot be read."""
-    if not file_format or not content:
+    if not kind or not content:
         return None, None
     try:
-        records = csv_records(content) if file_format == "csv" else workbook_records(content, _DATE_HEADER)
+        records = csv_records(content) if kind == "csv" else workbook_records(content, _DATE_HEADER)
     except UNREADABLE:
         return None, None
     header, *body = records or [[]]
