@@ -87,7 +87,7 @@ def _learnable(summary: DataFrame) -> DataFrame:
 
 
 def _with_scaled_features(rows: DataFrame, scaling: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup(rows, scaling, keys, "seq").dropna(subset="means").withColumn("x", scaled_array())
+    return lookup(rows, scaling, keys, "seq", "inner").withColumn("x", scaled_array())
 
 
 def _fit_shard(shard: pa.Table) -> pa.Table:

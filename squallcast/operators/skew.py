@@ -67,17 +67,22 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], upper_bound: int = MAX_LIGH
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, sized_by: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join ``table``, which has one row per key, to ``rows``, in which one key may dominate.
+    """Join ``table``, which has one row per key, to ``rows``, in which one key may dominate.
 
     The rows of heavy keys are salted by a hash of ``spread_by``, and only those keys' rows of ``table`` are
     copied. Neither side has to be small. ``sized_by`` is a cheaper table with the same keys to count on.
     """
     heavy = heavy_keys(rows if sized_by is None else sized_by, keys)
     if heavy is None:
-        return rows.join(table, list(keys), "left")
+        return rows.join(table, list(keys), how)
     salts = F.when(heavy.is_heavy, math.ceil(4 * max(heavy.sizes.values()) / heavy.limit)).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, _SALT], "left").drop(_SALT)
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)

@@ -16,10 +16,10 @@ from squallcast.operators.series import Series
 from squallcast.operators.settings import LIMITS, LIVE_QUANTILES, report_rows
 from squallcast.operators.situations import LIVE_READINGS, current_situations, with_forecasts, with_status
 from squallcast.plans import layout
-from squallcast.schema import FILE_ROW_ORDER, LABEL, OBSERVATION_ORDER, STATION
+from squallcast.schema import FILE_ROW_ORDER, LABEL, OBSERVATION_ORDER, STATION, TABLE_SCHEMAS
 from squallcast.session import cached, concurrently
 from squallcast.sources.alert_store import AlertStore
-from squallcast.sources.tables import write_table
+from squallcast.sources.tables import empty_table, write_table
 
 _REPORTED = (*LIVE_READINGS, "wet_streak", "risk_score", LABEL, "probability")
 
@@ -42,12 +42,26 @@ def score_history(processed: DataFrame, output_dir: str) -> DataFrame:
     return write_table(scored.withColumns(origin), f"{output_dir}/{layout.SCORED}")
 
 
-def monitor_saved_model(output_dir: str, stations: DataFrame, alert_states: DataFrame) -> DataFrame:
-    """Monitor with the model and processed table that training stored in ``output_dir``; the result names the model."""
-    spark = stations.sparkSession
+def monitor_saved_model(
+    spark: SparkSession,
+    output_dir: str,
+    stations: DataFrame | None = None,
+    alert_states: DataFrame | None = None,
+    scenarios: DataFrame | None = None,
+) -> DataFrame:
+    """Monitor with the model and processed table that training stored in ``output_dir``; the result names the model.
+
+    Without ``stations`` all take the default limits over their whole history, and without ``alert_states`` none has
+    had an alert before the first run. Given ``scenarios``, their statuses become one more report.
+    """
+    stations = empty_table(spark, TABLE_SCHEMAS["stations"]) if stations is None else stations
+    alert_states = empty_table(spark, TABLE_SCHEMAS["alert_states"]) if alert_states is None else alert_states
     bundle = load_bundle(spark, f"{output_dir}/{layout.MODEL}")
     processed = load_processed(spark, output_dir)
     order = series_order(processed)
+    if scenarios is not None:
+        tried = what_if(report_rows(Series.of(processed, order=order), stations), scenarios, bundle.model)
+        write_table(tried, f"{output_dir}/{layout.REPORTS}/scenarios")
     scored = Series.of(bundle.score(processed).select(STATION, *order, *_REPORTED), order=order)
     current = monitor(report_rows(scored, stations), alert_states, output_dir)
     return current.withColumns({"split_name": F.lit(bundle.split_name), "model_name": F.lit(bundle.model_name)})
@@ -102,4 +116,5 @@ def what_if(
     replaced = apply_scenarios(observed, scenarios)
     if label_thresholds is not None:
         replaced = with_fresh_flags(replaced, label_thresholds)
-    return with_status(score(model, replaced))
+    verdict = ("live_score", "base_probability", "probability", "status")
+    return with_status(score(model, replaced)).select(STATION, "scenario_id", *period.order, *LIVE_READINGS, *verdict)

@@ -2,3 +2,19 @@
 
 Queries that store results accept an ``output_dir``; by default they use a new folder under ``spark.checkpoint.dir``.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+_MODULES = ("intake", "preparation", "features", "models", "evaluation", "reports", "alerts", "monitoring", "streams")
+
+
+def catalog() -> dict[str, Callable]:
+    """Every query by name."""
+    found = {}
+    for module in (import_module(f"{__name__}.{name}") for name in _MODULES):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return found

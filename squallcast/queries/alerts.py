@@ -25,6 +25,7 @@ from squallcast.operators.splits import is_train
 from squallcast.plans import dispatch, layout
 from squallcast.plans.monitor import what_if
 from squallcast.queries import inputs
+from squallcast.queries.features import label_thresholds
 from squallcast.schema import STATION
 from squallcast.sources.alert_store import AlertStore
 from squallcast.sources.tables import load_table
@@ -70,13 +71,13 @@ def scenario_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's model probability and status under every scenario."""
-    examples = stage_examples(inputs.processed(spark, data_dir))
-    model = fit(TrainingSet.of(examples.where(is_train())))
-    period = report_rows(Series.of(examples), load_table(spark, data_dir, "stations"))
-    return what_if(period, load_table(spark, data_dir, "scenarios"), model).select(
-        STATION, "scenario_id", "seq", "precip", "live_score", "base_probability", "probability", "status"
-    )
+    """Every station's model probability and status under every scenario. The six flags stay as observed."""
+    return _scenario_statuses(spark, data_dir)
+
+
+def scenario_statuses_with_fresh_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``scenario_statuses``, but the flags follow the scenario, so that a downpour moves the probability too."""
+    return _scenario_statuses(spark, data_dir, label_thresholds(spark, data_dir))
 
 
 def replay_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,15 @@ def alert_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return hindcast.limit_sweep(_graded_history(spark, data_dir))
 
 
+def _scenario_statuses(spark: SparkSession, data_dir: str, thresholds: DataFrame | None = None) -> DataFrame:
+    examples = stage_examples(inputs.processed(spark, data_dir))
+    model = fit(TrainingSet.of(examples.where(is_train())))
+    period = report_rows(Series.of(examples), load_table(spark, data_dir, "stations"))
+    return what_if(period, load_table(spark, data_dir, "scenarios"), model, thresholds).select(
+        STATION, "scenario_id", "seq", "precip", "live_score", "base_probability", "probability", "status"
+    )
+
+
 def _graded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_feed(load_table(spark, data_dir, "situations"), inputs.profiles(spark, data_dir))
 

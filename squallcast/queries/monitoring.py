@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from squallcast.ml.examples import stage_examples
+from squallcast.ml.per_station import compare_per_station, score_with_winners
 from squallcast.operators.labels import processed_table
+from squallcast.operators.series import Series
 from squallcast.plans import layout, monitor
 from squallcast.plans.end_to_end import run_uploads
 from squallcast.plans.prepare import process_observations
@@ -45,7 +47,20 @@ def monitor_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str
             lambda: write_table(processed_table(examples), f"{folder}/{layout.PROCESSED}"),
         ],
     )
-    statuses = monitor.monitor_saved_model(folder, *_settings(spark, data_dir)) if is_trained else None
+    statuses = monitor.monitor_saved_model(spark, folder, *_settings(spark, data_dir)) if is_trained else None
+    return _summary(spark, statuses, _BY_MODEL)
+
+
+def monitor_with_station_winners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare ten fits at every station, save each station's winner, and monitor the station with it.
+
+    A station whose history allows no model has no probability and is judged by the rules alone.
+    """
+    folder = inputs.output_folder(spark, output_dir)
+    examples = stage_examples(inputs.processed(spark, data_dir))
+    _, winners = compare_per_station(examples)
+    scores = score_with_winners(examples, write_table(winners, f"{folder}/{layout.STATION_MODELS}"))
+    statuses = monitor.monitor_forecasts(Series.of(examples), scores, *_settings(spark, data_dir), folder)
     return _summary(spark, statuses, _BY_MODEL)
 
 

@@ -7,13 +7,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Without ``master``, whatever ``spark-submit`` configured applies."""
-    builder = SparkSession.builder.appName("squallcast").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("squallcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=_DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

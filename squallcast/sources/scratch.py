@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squallcast.sources.filesystem import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("temporary folders of the enclosing short_lived block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -27,6 +34,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that is removed when the application ends, or with the enclosing ``short_lived`` block."""
+    folder = new_folder(spark, purpose)
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders made inside the block on leaving it, so that a long stream does not pile them up."""
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
 def pin(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage. Suits narrow tables that are always read whole."""
     shared_folder(table.sparkSession)
@@ -36,6 +68,6 @@ def pin(table: DataFrame) -> DataFrame:
 def stage(table: DataFrame) -> DataFrame:
     """Compute a table once into Parquet, so that each later reader prunes columns and knows its size."""
     spark = table.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = f"{temporary_folder(spark, 'stage')}/rows"
     table.write.parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)

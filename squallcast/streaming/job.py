@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from squallcast.session import cached
 from squallcast.sources.ledger import Ledger
-from squallcast.sources.scratch import new_folder
+from squallcast.sources.scratch import short_lived, temporary_folder
 
 
 class StreamJob(ABC):
@@ -40,7 +40,7 @@ class StreamJob(ABC):
 
     def take(self, batch: DataFrame, number: int) -> None:
         tag = f"batch{number}"
-        with cached(batch):
+        with cached(batch), short_lived(batch.sparkSession):
             # Spark commits its state stores only when a batch is read to the end, even one that is then skipped.
             if batch.count() and not self.ledger.has(tag):
                 self.apply(batch, tag)
@@ -65,7 +65,7 @@ def replay(rows: DataFrame, job: StreamJob, arrival: str = "received_at", batche
     The job is stopped after each batch and resumed from its checkpoint for the next.
     """
     spark, time = rows.sparkSession, F.col(arrival)
-    landing = new_folder(spark, "landing")
+    landing = temporary_folder(spark, "landing")
     levels = [(batch + 1) / batches for batch in range(batches)]
     ends = rows.agg(F.percentile_approx(time, levels, 100).cast("array<string>")).first()[0] or []
     cuts = [F.lit(end).cast("timestamp_ntz") for end in ends[:-1]]

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from squallcast.session import get_session
+from tests.samples import awkward_network, write_tables
 from tests.support import heavy_from
 
 
@@ -32,6 +33,11 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_network())
+
+
 @pytest.fixture(params=["whole", "cut"])
 def either_way(request, spark):
     """Run a test once as usual, and once with every key above an eighth of the rows treated as heavy."""

@@ -1,9 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,23 +8,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-import squallcast.queries
+from squallcast.operators.labels import observed_series
+from squallcast.operators.settings import station_profiles
 from squallcast.operators.skew import MIN_HEAVY_ROWS_SETTING
 from squallcast.schema import TABLE_SCHEMAS
-
-
-def all_queries() -> dict[str, Callable]:
-    """Every public function of the query modules, by name."""
-    found = {}
-    for info in pkgutil.iter_modules(squallcast.queries.__path__):
-        if info.name not in ("inputs", "plain_sql"):
-            module = importlib.import_module(f"squallcast.queries.{info.name}")
-            functions = inspect.getmembers(module, inspect.isfunction)
-            found |= {name: f for name, f in functions if f.__module__ == module.__name__ and not name.startswith("_")}
-    return found
+from tests.samples import INPUT_TABLES
 
 
 @contextmanager
@@ -51,12 +40,14 @@ def table(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables as views."""
+    """An in-process DuckDB with the folder's tables as views, each over an unchanging ``stored_<name>``.
+
+    The rows come through Arrow: on Parquet, DuckDB answers range checks from statistics that leave out NaN.
+    """
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+    for name in INPUT_TABLES:
+        connection.register(f"stored_{name}", pq.read_table(Path(data_dir) / f"{name}.parquet"))
+        connection.execute(f"CREATE VIEW {name} AS FROM stored_{name}")
     return connection
 
 
@@ -82,3 +73,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             differences = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
             assert not differences[:5], name
+
+
+def no_profiles(spark: SparkSession) -> DataFrame:
+    """Station profiles for a network without history, in which only probabilities decide."""
+    observed = observed_series(table(spark, "observations", []))
+    return station_profiles(observed, table(spark, "stations", []))
+
+
+def pairwise_auc(outcomes, probabilities) -> float:
+    """The ROC area by its definition, from every pair of a positive and a negative."""
+    outcomes, probabilities = np.asarray(outcomes), np.asarray(probabilities)
+    return (1 + np.sign(probabilities[outcomes == 1, None] - probabilities[outcomes == 0]).mean()) / 2
