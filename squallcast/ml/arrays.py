@@ -10,6 +10,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def with_ones(matrix: np.ndarray) -> np.ndarray:
+    """Put a column of ones in front, whose coefficient is the intercept."""
+    return np.column_stack([np.ones(len(matrix)), matrix])
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

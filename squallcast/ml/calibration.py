@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squallcast.functions.numeric import ratio
-from squallcast.ml.grouped_logistic import fit_per_group
+from squallcast.ml.linear import fit_per_group
 from squallcast.operators.evaluation import CANDIDATE, outcome_counts
 from squallcast.operators.skew import lookup
 from squallcast.sources.scratch import pin

@@ -42,21 +42,33 @@ def balanced_weight() -> Column:
     return total / (2 * F.when(F.col(LABEL) == 1, extremes).otherwise(total - extremes))
 
 
-def training_summary(training: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per key: ``train_rows``, ``train_extremes``, and the features' ``means`` and population ``deviations``."""
-    require_columns(training, [*features, LABEL])
+def weights_by_class() -> dict[str, Column]:
+    """A row's balanced weight as ``for_one`` if it is extreme and as ``for_zero`` if not. The other one is 0."""
+    weight, label = balanced_weight(), F.col(LABEL)
+    return {"for_one": weight * label, "for_zero": weight * (1 - label)}
+
 
-    def per_feature(aggregate: str) -> Column:
-        return F.expr(f"array({', '.join(f'{aggregate}({quoted(name)})' for name in features)})")
+def training_summary(training: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per key: ``train_rows``, ``train_extremes``, and the features' ``means`` and population ``deviations``.
 
-    summary = training.groupBy(*keys).agg(
-        F.count("*").alias("train_rows"),
-        F.count_if(F.col(LABEL) == 1).alias("train_extremes"),
-        per_feature("avg").alias("means"),
-        per_feature("stddev_pop").alias("deviations"),
+    Features are aggregated as rows: side by side, their aggregates would be too many for Spark to generate code.
+    """
+    require_columns(training, [*features, LABEL])
+    values = training.select(*keys, LABEL, F.posexplode(feature_array(features)).alias("place", "value"))
+    deviation = F.stddev_pop("value")
+    per_feature = values.groupBy(*keys, "place").agg(
+        F.count("*").alias("rows"),
+        F.sum(LABEL).alias("extremes"),
+        F.avg("value").alias("mean"),
+        F.when(deviation < MIN_DEVIATION, 1.0).otherwise(deviation).alias("deviation"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "mean", "deviation")))
+    return per_feature.groupBy(*keys).agg(
+        F.zeroifnull(F.max("rows")).alias("train_rows"),
+        F.zeroifnull(F.max("extremes")).alias("train_extremes"),
+        in_order["mean"].alias("means"),
+        in_order["deviation"].alias("deviations"),
     )
-    usable = F.transform("deviations", lambda deviation: F.when(deviation < MIN_DEVIATION, 1.0).otherwise(deviation))
-    return summary.withColumn("deviations", usable)
 
 
 def stage_examples(processed: Series) -> DataFrame:
@@ -89,7 +101,7 @@ class TrainingSet:
         return {"features": list(self.features), "means": self.means, "deviations": self.deviations}
 
     def weighted(self, rows_per_task: int) -> DataFrame:
-        """The rows with their balanced ``weight``, in no more tasks than are worth starting hundreds of times."""
+        """The rows with their balanced ``weight``, in no more tasks than are worth starting for every pass."""
         sizes = {"train_rows": F.lit(self.size).cast("long"), "train_extremes": F.lit(self.extremes).cast("long")}
         rows = self.rows.withColumns(sizes).withColumn("weight", balanced_weight())
         return rows.coalesce(math.ceil(self.size / rows_per_task))

@@ -5,26 +5,21 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squallcast.functions.numeric import indicator
 from squallcast.ml.calibration import fit_sigmoids
-from squallcast.ml.examples import SEED, TrainingSet
+from squallcast.ml.examples import SEED, TrainingSet, weights_by_class
+from squallcast.ml.linear import Search, fit_pooled, squared_hinge
 from squallcast.ml.stages import (
     ARRAY,
     VECTOR,
     Assemble,
     Calibrate,
     KernelMargin,
+    Logistic,
     Standardize,
     Vote,
     kernel_basis,
@@ -32,6 +27,7 @@ from squallcast.ml.stages import (
 )
 from squallcast.schema import LABEL, quoted
 from squallcast.session import cached, concurrently
+from squallcast.sources.tables import empty_table
 
 Learner = Callable[[TrainingSet], PipelineModel]
 
@@ -53,21 +49,9 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*kept, "probability")
 
 
-def logistic_regression(training: TrainingSet, c: float = 1.0, max_iterations: int = 2000) -> PipelineModel:
+def logistic_regression(training: TrainingSet, c: float = 1.0) -> PipelineModel:
     """Class-balanced logistic regression on scaled features, with an L2 penalty of strength ``1 / c``."""
-    scaler = Standardize(**training.scaling)
-    # MLlib averages the loss over the weights, which sum to the row count, so the penalty is divided by it too.
-    estimator = LogisticRegression(
-        regParam=1 / (c * training.size),
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-7,
-        weightCol="weight",
-        **_INPUTS,
-        **_OUTPUTS,
-    )
-    fitted = estimator.fit(scaler.transform(training.weighted(rows_per_task=80_000)))
-    return PipelineModel([scaler, fitted, Vote(columns=[_CLASSES])])
+    return PipelineModel([Logistic(**training.scaling, coefficients=_regress(training, c).coefficients.tolist())])
 
 
 def random_forest(training: TrainingSet, trees: int = 300, max_depth: int = 30, min_leaf: int = 2) -> PipelineModel:
@@ -114,23 +98,20 @@ def boosted_trees(
     return from_estimator(estimator)(training)
 
 
-def rbf_svm(training: TrainingSet, c: float = 1.0, landmarks: int = 128, max_iterations: int = 100) -> PipelineModel:
+def rbf_svm(training: TrainingSet, c: float = 1.0, landmarks: int = 128) -> PipelineModel:
     """A class-balanced support vector machine with a radial kernel on scaled features, calibrated to probabilities.
 
     The exact kernel needs all pairs of rows. It is approximated against a fixed number of landmark rows (Williams
     and Seeger, 2001), which leaves a linear problem over all rows.
     """
     scaler, gamma = Standardize(**training.scaling), 1 / len(training.features)
-    scaled = scaler.transform(training.weighted(rows_per_task=20_000))
+    scaled = scaler.transform(training.weighted(rows_per_task=10_000)).withColumns(weights_by_class())
     chosen = scaled.select(ARRAY).orderBy(F.xxhash64(F.lit(SEED), ARRAY)).limit(landmarks)
     support = np.array([row[ARRAY] for row in chosen.collect()])
     basis = kernel_basis(support, gamma)
-    mapped = scaled.select(array_to_vector(kernel_projection(support, gamma, basis)).alias(VECTOR), LABEL, "weight")
-    linear = LinearSVC(
-        regParam=1 / (c * training.size), standardization=False, maxIter=max_iterations, weightCol="weight", **_INPUTS
-    ).fit(mapped)
-    weights = basis @ linear.coefficients.toArray()
-    margin = KernelMargin(landmarks=support.tolist(), gamma=gamma, weights=weights.tolist(), bias=linear.intercept)
+    mapped = scaled.withColumn("x", kernel_projection(support, gamma, basis))
+    bias, *plane = fit_pooled(mapped, basis.shape[1], 1 / c, squared_hinge).coefficients.tolist()
+    margin = KernelMargin(landmarks=support.tolist(), gamma=gamma, weights=(basis @ plane).tolist(), bias=bias)
     margins = margin.transform(scaled).select(F.lit("svm").alias("model"), F.col(LABEL).alias("outcome"), "_margin")
     curve = fit_sigmoids(margins, ["model"], "_margin").first()
     return PipelineModel([scaler, margin, Calibrate(slope=curve.slope, intercept=curve.intercept)])
@@ -198,11 +179,15 @@ def coefficient_table(training: TrainingSet) -> DataFrame:
 
     The objective is the weighted log loss summed over the rows, plus half the squared coefficients.
     """
-    rows = []
-    if training.has_both_classes:
-        _, regression, _ = logistic_regression(training).stages
-        objective = regression.summary.objectiveHistory[-1] * training.size
-        weights = zip(["intercept", *training.features], [regression.intercept, *regression.coefficients.toArray()])
-        rows = [(number, name, float(weight), objective) for number, (name, weight) in enumerate(weights)]
+    spark = training.rows.sparkSession
     schema = "feature_no int, feature_name string, coefficient double, objective double"
-    return training.rows.sparkSession.createDataFrame(rows, schema)
+    if not training.has_both_classes:
+        return empty_table(spark, schema)
+    solution = _regress(training)
+    weights = zip(["intercept", *training.features], solution.coefficients.tolist())
+    return spark.createDataFrame([(number, *pair, solution.objective) for number, pair in enumerate(weights)], schema)
+
+
+def _regress(training: TrainingSet, c: float = 1.0) -> Search:
+    scaled = Standardize(**training.scaling).transform(training.weighted(rows_per_task=20_000))
+    return fit_pooled(scaled.withColumns({"x": F.col(ARRAY), **weights_by_class()}), len(training.features), 1 / c)

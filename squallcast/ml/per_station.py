@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from squallcast.functions.metrics import DECISION_THRESHOLD
 from squallcast.ml.arrays import to_matrix
 from squallcast.ml.comparison import leaderboard
-from squallcast.ml.examples import SEED, balanced_weight, scaled_array, training_summary
-from squallcast.ml.grouped_logistic import fit_per_group
+from squallcast.ml.examples import SEED, scaled_array, training_summary, weights_by_class
+from squallcast.ml.linear import fit_per_group
 from squallcast.ml.stages import sigmoid
 from squallcast.ml.station_learners import STATION_LEARNERS, predict
 from squallcast.operators.evaluation import CANDIDATE
@@ -34,10 +34,7 @@ _FITS_SCHEMA = (
 def fit_station_regressions(training: DataFrame) -> DataFrame:
     """One class-balanced logistic regression, with its scaling, per station whose training rows hold both classes."""
     scaling = pin(_learnable(training_summary(training, [STATION])))
-    weight, label = balanced_weight(), F.col(LABEL)
-    problems = _with_scaled_features(training, scaling, [STATION]).withColumns(
-        {"for_one": weight * label, "for_zero": weight * (1 - label)}
-    )
+    problems = _with_scaled_features(training, scaling, [STATION]).withColumns(weights_by_class())
     return fit_per_group(problems, [STATION], penalty=1.0, sized_by=training).join(scaling, STATION)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from squallcast.ml.arrays import to_lists, to_matrix
 from squallcast.ml.examples import feature_array, scaled_array
+from squallcast.schema import quoted
 
 ARRAY = "_feature_array"
 VECTOR = "_feature_vector"
@@ -78,6 +79,18 @@ class Vote(_Stage):
         return rows.withColumn("probability", sum(vector_to_array(name)[1] for name in columns) / len(columns))
 
 
+class Logistic(_Stage):
+    """A logistic regression on scaled features, as one expression that needs neither vectors nor Python."""
+
+    def apply(self, rows: DataFrame, features: list, means: list, deviations: list, coefficients: list) -> DataFrame:
+        intercept, *slopes = coefficients
+        terms = [
+            f"({quoted(name)} - double('{mean}')) * double('{slope / deviation}')"
+            for name, mean, deviation, slope in zip(features, means, deviations, slopes)
+        ]
+        return rows.withColumn("probability", sigmoid(intercept + F.expr(" + ".join(terms))))
+
+
 class KernelMargin(_Stage):
     """The decision value of a support vector machine whose support is a fixed set of landmarks."""
 

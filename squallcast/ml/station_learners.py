@@ -8,7 +8,7 @@ from itertools import count, pairwise
 
 import numpy as np
 
-from squallcast.ml.grouped_logistic import solve
+from squallcast.ml.linear import solve
 from squallcast.ml.stages import kernel_basis, radial_kernel
 
 Model = dict[str, np.ndarray]
@@ -32,7 +32,7 @@ def predict(model: Model, x: np.ndarray) -> np.ndarray:
 
 def logistic_regression(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
     weights = _balanced(y)
-    return {"coefficients": solve(x, weights * y, weights * (1 - y), penalty=1.0).point}
+    return {"coefficients": solve(x, weights * y, weights * (1 - y), penalty=1.0).coefficients}
 
 
 def random_forest(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
@@ -80,7 +80,7 @@ def rbf_svm(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
         if (before == inside).all():
             break
     target = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
-    offset, slope = solve((design @ plane)[:, None], target, 1 - target, penalty=0.0).point
+    offset, slope = solve((design @ plane)[:, None], target, 1 - target, penalty=0.0).coefficients
     return {"landmarks": landmarks, "coefficients": np.r_[offset + slope * plane[0], slope * basis @ plane[1:]]}
 
 
