@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMALS = 6
-_MILLION = 10.0**DECIMALS
+MILLION = 10**DECIMALS
 
 
 def is_finite(value: Column) -> Column:
@@ -32,23 +32,23 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def round6(value: Column) -> Column:
-    """Round to six decimals, halves away from zero.
+def round6(value: str) -> Column:
+    """Round a column or SQL expression to six decimals, halves away from zero.
 
     Spark's ``round`` formats each double as text first. That only matters near a half, so the rest skips it.
     """
-    scaled = value * _MILLION
-    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.25) & (F.abs(scaled) < 1e14)
-    return F.when(is_clear, F.rint(scaled) / _MILLION + 0.0).otherwise(F.round(value, DECIMALS))
+    scaled = f"({value}) * {MILLION}"
+    is_clear = f"abs({scaled} - rint({scaled})) < 0.45D AND abs({scaled}) < 1e13"
+    return F.expr(f"if({is_clear}, rint({scaled}) / {MILLION} + 0D, round({value}, {DECIMALS}))")
 
 
-def to_millionths(value: Column) -> Column:
+def to_millionths(value: str) -> Column:
     """The value in whole millionths, as a double. These add up exactly until a total passes nine billion units."""
-    return F.rint(round6(value) * _MILLION)
+    return F.rint(round6(value) * MILLION)
 
 
 def from_millionths(total: Column) -> Column:
-    return total / _MILLION
+    return total / MILLION
 
 
 def step_reached(value: Column, steps: int) -> Column:

@@ -5,7 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from squallcast.functions.numeric import indicator
+# Each flag compares a row's value with one of the label thresholds beside it.
+FLAG_RULES = {
+    "is_hot": "temp_max >= temp_max_q90",
+    "is_very_hot": "temp_max >= temp_max_q95",
+    "is_cold": "temp_min <= temp_min_q10",
+    "is_windy": "wind_max >= wind_max_q90",
+    "is_heavy_rain": "precip >= precip_q90",
+    "is_persistent_rain": "precip_sum_7 >= precip_sum_7_q90",
+}
 
 # What each flag adds to the risk score. A merely hot day adds nothing.
 FLAG_POINTS = {"is_heavy_rain": 2, "is_persistent_rain": 2, "is_windy": 1, "is_very_hot": 1, "is_cold": 1}
@@ -13,26 +21,22 @@ LONG_WET_STREAK = 3
 EXTREME_SCORE = 2
 
 
-def threshold_flags(prefix: str = "") -> dict[str, Column]:
-    """Compare a row's readings with the label thresholds beside them, whose names start with ``prefix``.
+def points_earned(rules: Mapping[str, int]) -> Column:
+    """Add up the points of the SQL conditions that hold. A missing value meets no condition."""
+    return F.expr(" + ".join(f"if({condition}, {points}, 0)" for condition, points in rules.items()))
 
-    Equality counts, a missing value does not.
-    """
-    return {
-        "is_hot": indicator(F.col("temp_max") >= F.col(f"{prefix}temp_max_q90")),
-        "is_very_hot": indicator(F.col("temp_max") >= F.col(f"{prefix}temp_max_q95")),
-        "is_cold": indicator(F.col("temp_min") <= F.col(f"{prefix}temp_min_q10")),
-        "is_windy": indicator(F.col("wind_max") >= F.col(f"{prefix}wind_max_q90")),
-        "is_heavy_rain": indicator(F.col("precip") >= F.col(f"{prefix}precip_q90")),
-        "is_persistent_rain": indicator(F.col("precip_sum_7") >= F.col(f"{prefix}precip_sum_7_q90")),
-    }
+
+def threshold_flags() -> dict[str, Column]:
+    """The six flags, each 1 or 0."""
+    return {flag: points_earned({condition: 1}) for flag, condition in FLAG_RULES.items()}
 
 
 def risk_score(points: Mapping[str, int] = FLAG_POINTS) -> Column:
     """The points of a row's flags, plus one after a long wet streak: 0 to 8 by default."""
-    streak_point = indicator(F.col("wet_streak") >= LONG_WET_STREAK)
-    return sum((F.col(flag) * weight for flag, weight in points.items()), streak_point)
+    flags = {f"{flag} = 1": weight for flag, weight in points.items()}
+    return points_earned({**flags, f"wet_streak >= {LONG_WET_STREAK}": 1})
 
 
 def extreme_label(min_score: int = EXTREME_SCORE) -> Column:
-    return indicator(F.col("risk_score") >= min_score)
+    """1 where the risk score reaches ``min_score``, else 0."""
+    return points_earned({f"risk_score >= {min_score}": 1})

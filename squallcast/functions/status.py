@@ -9,8 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from squallcast.functions.numeric import indicator
-from squallcast.functions.risk import LONG_WET_STREAK
+from squallcast.functions.risk import LONG_WET_STREAK, points_earned
+
+# What each condition adds to the live score. Unlike the historical risk score, it has no term for persistent rain
+# and judges cold more strictly.
+LIVE_POINTS = {
+    "precip >= precip_limit": 2,
+    "wind_max >= wind_max_q90": 1,
+    "temp_max >= temp_max_q95": 1,
+    "temp_min <= temp_min_q05": 1,
+    f"wet_days >= {LONG_WET_STREAK}": 1,
+}
 
 RED = "RED"
 ORANGE_PROBABILITY = 0.60
@@ -33,22 +42,12 @@ SCORE_BAND_EDGES = (1, 2, 4)
 
 def reaches(value: str, limit: str) -> Column:
     """Whether one column is at or above another; false, not null, if either is missing."""
-    return F.coalesce(F.col(value) >= F.col(limit), F.lit(False))
+    return F.expr(f"coalesce({value} >= {limit}, false)")
 
 
 def live_score() -> Column:
-    """0 to 6 points for the current readings, or null for a station without history.
-
-    Unlike the historical risk score, it has no term for persistent rain and judges cold more strictly.
-    """
-    single_points = [
-        F.col("wind_max") >= F.col("wind_max_q90"),
-        F.col("temp_max") >= F.col("temp_max_q95"),
-        F.col("temp_min") <= F.col("temp_min_q05"),
-        F.col("wet_days") >= LONG_WET_STREAK,
-    ]
-    points = sum(map(indicator, single_points), 2 * indicator(F.col("precip") >= F.col("precip_limit")))
-    return F.when(F.col("precip_limit").isNotNull(), points)
+    """0 to 6 points for the current readings, or null for a station without history."""
+    return F.when(F.col("precip_limit").isNotNull(), points_earned(LIVE_POINTS))
 
 
 def red_triggers() -> dict[str, Column]:

@@ -57,9 +57,10 @@ def clean(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
 
     ``obs_ts`` comes back parsed and negative precipitation as 0. Nothing is imputed and repeats stay.
     """
-    time = _time(raw, rules)
-    usable = raw.where(reduce(and_, _checks(time, rules).values()))
-    return usable.withColumns({"obs_ts": time, "precip": F.when(F.col("precip") > 0, F.col("precip")).otherwise(0.0)})
+    # Spark would copy a plain column's expression into the filter. Coming from a generator, it is parsed only once.
+    parsed = raw.withColumn("obs_ts", F.explode(F.array(_time(raw, rules))))
+    usable = parsed.where(reduce(and_, _checks(F.col("obs_ts"), rules).values()))
+    return usable.withColumn("precip", F.when(F.col("precip") > 0, F.col("precip")).otherwise(0.0))
 
 
 def clean_series(

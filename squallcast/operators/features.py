@@ -5,15 +5,17 @@ Windows count rows, not days. They reach across gaps, never include the current
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from squallcast.functions.calendar import calendar_parts
-from squallcast.functions.numeric import from_millionths, indicator, to_millionths
+from squallcast.functions.numeric import MILLION, indicator, to_millionths
 from squallcast.operators.series import Series
 from squallcast.schema import PRECIP_LAGS, WIND_LAGS, WINDOW_SIZES
 
+# A rain total is compared with its own quantile, so equal totals must not differ by floating-point noise.
 _EXACT_PRECIP = "_precip_millionths"
+_ROLLED = (_EXACT_PRECIP, "temp_mean", "wind_max")
 
 
 def temp_range() -> Column:
@@ -32,17 +34,17 @@ def with_windows(
     wind_lags: Sequence[int] = WIND_LAGS,
     sizes: Sequence[int] = WINDOW_SIZES,
 ) -> Series:
-    """Add the lags of precipitation and wind, and the rolling statistics for each of the window ``sizes``."""
+    """Add the lags of precipitation and wind, and the rolling statistics for each of the window ``sizes``.
 
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        features = {f"precip_lag{rows}": F.lag("precip", rows).over(window) for rows in precip_lags}
-        features |= {f"wind_lag{rows}": F.lag("wind_max", rows).over(window) for rows in wind_lags}
-        for size in sizes:
-            features |= _rolling_statistics(window, size)
-        return features
-
-    exact = series.with_columns({_EXACT_PRECIP: to_millionths(F.col("precip"))})
-    return exact.with_lookback(max([*precip_lags, *wind_lags, *sizes]), columns).drop(_EXACT_PRECIP)
+    The statistics are plain arithmetic on lags. A sliding frame would be aggregated afresh for every row, outside
+    generated code, which takes several times as long.
+    """
+    helpers = {_earlier(name, rows): (name, rows) for name in _ROLLED for rows in range(1, max(sizes, default=0) + 1)}
+    lags = {f"precip_lag{rows}": ("precip", rows) for rows in precip_lags}
+    lags |= {f"wind_lag{rows}": ("wind_max", rows) for rows in wind_lags} | helpers
+    lagged = series.with_columns({_EXACT_PRECIP: to_millionths("precip")}).with_lags(lags)
+    statistics = {f"{name}_{size}": F.expr(sql) for size in sizes for name, sql in _rolling_statistics(size).items()}
+    return lagged.with_columns(statistics).drop(_EXACT_PRECIP, *helpers)
 
 
 def with_wet_streak(series: Series, known_streak: Column | None = None) -> Series:
@@ -65,16 +67,24 @@ def with_features(series: Series) -> Series:
     return with_wet_streak(with_windows(series)).with_columns(row_features())
 
 
-def _rolling_statistics(window: WindowSpec, size: int) -> dict[str, Column]:
-    frame = window.rowsBetween(-size, -1)
-    # A rain total is compared with its own quantile, so equal totals must not differ by floating-point noise.
-    rain = from_millionths(F.sum(_EXACT_PRECIP).over(frame))
-    statistics = {
-        "precip_sum": rain,
-        "precip_avg": rain / size,
-        "temp_avg": F.avg("temp_mean").over(frame),
-        "temp_std": F.stddev_samp("temp_mean").over(frame),
-        "wind_avg": F.avg("wind_max").over(frame),
+def _earlier(name: str, rows: int) -> str:
+    return f"_{name}_{rows}_back"
+
+
+def _rolling_statistics(size: int) -> dict[str, str]:
+    """SQL for the statistics of the ``size`` previous rows. One missing row makes each of them null."""
+
+    def total(terms: list[str]) -> str:
+        return f"({' + '.join(terms)})"
+
+    rain, temperature, wind = ([_earlier(name, rows) for rows in range(1, size + 1)] for name in _ROLLED)
+    # Measured from one of the frame's own values, the squares cancel no digits and a constant frame gives exactly 0.
+    offsets = [f"({value} - {temperature[0]})" for value in temperature]
+    scatter = f"{total([f'{offset} * {offset}' for offset in offsets])} - pow({total(offsets)}, 2) / {size}"
+    return {
+        "precip_sum": f"{total(rain)} / {MILLION}",
+        "precip_avg": f"{total(rain)} / {MILLION} / {size}",
+        "temp_avg": f"{total(temperature)} / {size}",
+        "temp_std": f"sqrt(try_divide(abs({scatter}), {size - 1}))",
+        "wind_avg": f"{total(wind)} / {size}",
     }
-    is_full = F.row_number().over(window) > size
-    return {f"{name}_{size}": F.when(is_full, value) for name, value in statistics.items()}

@@ -31,7 +31,7 @@ IS_COMPLETE = "_is_complete"
 
 def rounded(quantiles: Quantiles) -> dict[str, Column]:
     """Exact thresholds are rounded to six decimals, so that noise from interpolation never decides a comparison."""
-    return {name: round6(F.col(name)) for name in quantiles}
+    return {name: round6(name) for name in quantiles}
 
 
 def observed_series(

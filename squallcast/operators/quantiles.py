@@ -54,13 +54,17 @@ def _packed(column: str) -> str:
 
 
 def _unpack(wanted: Quantiles, levels: dict[str, list[float]]) -> dict[str, Column]:
-    return {name: F.col(_packed(column))[levels[column].index(level)] for name, (column, level) in wanted.items()}
+    places = {name: f"{_packed(column)}[{levels[column].index(level)}]" for name, (column, level) in wanted.items()}
+    return {name: F.expr(place) for name, place in places.items()}
 
 
 def _method(levels: dict[str, list[float]], exact: bool) -> tuple[dict[str, Column], Summarize | None]:
     """One array-valued aggregate per column, and what replaces them on heavy series."""
-    aggregate = F.percentile if exact else partial(F.percentile_approx, accuracy=SKETCH_ACCURACY)
-    aggregates = {_packed(column): aggregate(column, wanted) for column, wanted in levels.items()}
+    call = "percentile({}, array({}))" if exact else f"percentile_approx({{}}, array({{}}), {SKETCH_ACCURACY})"
+    aggregates = {
+        _packed(column): F.expr(call.format(column, ", ".join(f"{level}D" for level in wanted)))
+        for column, wanted in levels.items()
+    }
     return aggregates, partial(_from_value_counts, levels) if exact else None
 
 

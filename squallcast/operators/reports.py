@@ -171,7 +171,7 @@ def _fenced_readings(rows: Series, measures: Sequence[str]) -> DataFrame:
         for measure in measures
     ]
     readings = with_quantiles(rows, wanted, by=[LABEL]).rows.select("*", F.inline(F.array(*boxes)))
-    reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
-    fenced = readings.withColumns({"low_fence": round6(F.col("q1") - reach), "high_fence": round6(F.col("q3") + reach)})
+    reach = f"{WHISKER_REACH} * (q3 - q1)"
+    fenced = readings.withColumns({"low_fence": round6(f"q1 - {reach}"), "high_fence": round6(f"q3 + {reach}")})
     side = F.when(F.col("reading") < F.col("low_fence"), "low").when(F.col("reading") > F.col("high_fence"), "high")
     return fenced.withColumn("side", side)

@@ -38,7 +38,7 @@ def period_totals(processed: DataFrame, requests: DataFrame) -> DataFrame:
     the subtraction is exact. Absurd amounts, such as a logger's fill value, are carried apart and spoil only the
     periods they lie in.
     """
-    rain = F.sum(to_millionths(F.col("precip")))
+    rain = F.sum(to_millionths("precip"))
     totals = {
         "rows": F.count("*"),
         "extremes": F.sum(LABEL),

@@ -9,6 +9,8 @@ from squallcast.functions.numeric import finite
 from squallcast.functions.risk import threshold_flags
 from squallcast.functions.status import live_score, red_triggers
 from squallcast.operators.features import temp_range
+from squallcast.operators.labels import LABEL_QUANTILES
+from squallcast.operators.settings import LIVE_QUANTILES
 from squallcast.operators.situations import LIVE_READINGS
 from squallcast.schema import STATION
 
@@ -33,8 +35,10 @@ def apply_scenarios(current: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 def with_fresh_flags(replaced: DataFrame, label_thresholds: DataFrame) -> DataFrame:
     """Recompute the six flags from the replaced readings, so that a model sees the scenario in full."""
-    packed = label_thresholds.select(STATION, F.struct("*").alias("_thresholds"))
-    return replaced.join(packed, STATION).withColumns(threshold_flags("_thresholds.")).drop("_thresholds")
+    # The live thresholds have some of the same names, so they step aside meanwhile.
+    aside = replaced.withColumn("_live", F.struct(*LIVE_QUANTILES)).drop(*LIVE_QUANTILES)
+    flagged = aside.join(label_thresholds.select(STATION, *LABEL_QUANTILES), STATION).withColumns(threshold_flags())
+    return flagged.drop(*LABEL_QUANTILES).select("*", "_live.*").drop("_live")
 
 
 def with_rule_verdict(situations: DataFrame) -> DataFrame:

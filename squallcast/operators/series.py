@@ -98,16 +98,19 @@ class Series:
             table = table.join(F.broadcast(self.blocks), list(self.keys), "left").fillna(0, [_BLOCK])
         return replace(self, rows=self.rows.join(table, self._partition, "left"))
 
-    def with_lookback(self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
-        """Add the window expressions ``columns(window)``, none of which may look more than ``depth`` rows back.
+    def with_lags(self, lags: Mapping[str, tuple[str, int]]) -> Series:
+        """For each ``name: (column, rows)``, add the column's value that many rows earlier, or null if there is none.
 
         Call this before other window steps: it adds rows to the blocks, which afterwards would shuffle again.
         """
+        window = f"PARTITION BY {', '.join(map(quoted, self._partition))} ORDER BY {', '.join(map(quoted, self.order))}"
+        columns = [f"lag({column}, {rows}) OVER ({window}) AS {name}" for name, (column, rows) in lags.items()]
+        series = self.drop(*lags.keys() & self.rows.columns)
         if self.blocks is None:
-            return self.with_columns(columns(self._window))
-        padded = self.rows.withColumn(_BORROWED, F.lit(False)).unionByName(self._rows_before_blocks(depth))
-        computed = padded.withColumns(dict(columns(self._window)))
-        return replace(self, rows=computed.where(~F.col(_BORROWED)).drop(_BORROWED))
+            return replace(self, rows=series.rows.selectExpr("*", *columns))
+        borrowed = series._rows_before_blocks(depth=max(rows for _, rows in lags.values()))
+        padded = series.rows.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed)
+        return replace(self, rows=padded.selectExpr("*", *columns).where(~F.col(_BORROWED)).drop(_BORROWED))
 
     def with_position(self, name: str = "row_pos") -> Series:
         """Number each series' rows from 1."""
@@ -137,7 +140,9 @@ class Series:
         self, aggregates: Aggregates, by: Sequence[str] = (), if_heavy: Summarize | None = None
     ) -> Series:
         """Give every row the result of ``aggregate`` for its group. ``by`` may take only a handful of values."""
-        block = Window.partitionBy(*self._partition, *by)
+        # With the series' own order, Spark can serve this step and a running one from the same window operator.
+        whole_block = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        block = Window.partitionBy(*self._partition, *by) if by else whole_block
         inside = {name: aggregate.over(block) for name, aggregate in aggregates.items()}
         if self.blocks is None:
             return self.with_columns(inside)

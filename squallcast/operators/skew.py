@@ -59,11 +59,13 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], upper_bound: int = MAX_LIGH
     # A plain column lets the filter for heavy keys reach the scan.
     label = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
     sizes = rows.where(label.isNotNull()).groupBy(label).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    limit = row_limit(spark, total or 0, upper_bound)
-    if (largest or 0) <= limit:
+    large = sizes.where(F.col("count") > row_limit(spark, 0, upper_bound))
+    largest = large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
+    if not largest:
         return None
-    return HeavyKeys(label, dict(sizes.where(F.col("count") > limit).collect()), limit)
+    limit = row_limit(spark, rows.count(), upper_bound)
+    heavy = {key: size for key, size in largest if size > limit}
+    return HeavyKeys(label, heavy, limit) if heavy else None
 
 
 def lookup(

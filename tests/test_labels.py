@@ -90,7 +90,7 @@ def test_quick_rounding_equals_sparks_own(spark):
     noisy = spark.range(20_000).select(((F.rand(1) - 0.5) * F.pow(10.0, F.col("id") % 24 - 8)).alias("value"))
     halves = spark.range(-5_000, 5_000).select(((F.col("id") * 10 + 5) / 1e7).alias("value"))
     values = noisy.union(halves).union(spark.sql("SELECT 1e308D"))
-    assert values.where(round6(F.col("value")) != F.round("value", 6)).collect() == []
+    assert values.where(round6("value") != F.round("value", 6)).collect() == []
 
 
 def test_a_step_is_reached_exactly_at_its_own_double(spark):

@@ -38,7 +38,7 @@ def test_lookback_and_running_values(rows, records, either_way, share_kept):
     series = (
         Series.of(rows, ["key"], ["time", "id"])
         .where(F.col("value") < share_kept)
-        .with_lookback(14, lambda window: {"far": F.lag("id", 14).over(window)})
+        .with_lags({"far": ("id", 14)})
         .with_position()
         .with_running_sums({"total": F.col("id")})
         .with_previous_max("record", F.col("value"))
