@@ -73,7 +73,7 @@ def training_summary(training: DataFrame, keys: Sequence[str] = (), features: Se
 
 def stage_examples(processed: Series) -> DataFrame:
     """Store processed rows with their split position, for the many passes that training makes over them."""
-    return stage(with_split_position(processed).table())
+    return stage(with_split_position(processed).rows)
 
 
 @dataclass(frozen=True)

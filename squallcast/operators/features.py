@@ -47,6 +47,14 @@ def with_windows(
     return lagged.with_columns(statistics).drop(_EXACT_PRECIP, *helpers)
 
 
+def with_weekly_rain(series: Series) -> Series:
+    """Add only ``precip_sum_7``, the one rolling statistic that labels depend on."""
+    helpers = {_earlier(_EXACT_PRECIP, rows): (_EXACT_PRECIP, rows) for rows in range(1, 8)}
+    lagged = series.with_columns({_EXACT_PRECIP: to_millionths("precip")}).with_lags(helpers)
+    total = F.expr(_rolling_statistics(7)["precip_sum"])
+    return lagged.with_columns({"precip_sum_7": total}).drop(_EXACT_PRECIP, *helpers)
+
+
 def with_wet_streak(series: Series, known_streak: Column | None = None) -> Series:
     """Add ``row_pos``, ``wet_streak`` and ``rained_prev``.
 

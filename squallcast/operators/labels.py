@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from squallcast.functions.numeric import round6
 from squallcast.functions.risk import EXTREME_SCORE, FLAG_POINTS, extreme_label, risk_score, threshold_flags
 from squallcast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_series, conform
-from squallcast.operators.features import with_features
+from squallcast.operators.features import row_features, with_features, with_weekly_rain, with_wet_streak
 from squallcast.operators.quantiles import ROW_COUNT, Quantiles, quantile_table, with_quantiles
 from squallcast.operators.series import Series
 from squallcast.operators.splits import in_first_part
@@ -98,12 +98,25 @@ def drop_unfinished(labelled: Series, strict: bool = True) -> Series:
     return labelled.where(warmed_up & F.col(IS_COMPLETE) if strict else warmed_up).drop(IS_COMPLETE)
 
 
-def process(observed: Series, strict: bool = True, exact: bool = True) -> Series:
+def process(observed: Series, strict: bool = True) -> Series:
     """Turn an ``observed_series`` into processed rows: 40 features, and labels by the whole series' thresholds."""
-    return drop_unfinished(with_labels(with_thresholds(with_features(observed), exact=exact)), strict)
+    return drop_unfinished(with_labels(with_thresholds(with_features(observed))), strict)
 
 
-def processed_table(rows: DataFrame, order: Sequence[str] = OBSERVATION_ORDER, trailing: Sequence[str] = ()) -> DataFrame:
+def with_label_inputs(observed: Series) -> Series:
+    """Add no more than labelling needs. The rows stay narrow enough to store a heavy series for the later steps."""
+    return with_wet_streak(with_weekly_rain(observed)).settled()
+
+
+def label(observed: Series, strict: bool = True, exact: bool = True) -> Series:
+    """The rows and labels of ``process``, without the lags and rolling statistics that only models use."""
+    labelled = with_labels(with_thresholds(with_label_inputs(observed), exact=exact))
+    return drop_unfinished(labelled, strict).with_columns(row_features())
+
+
+def processed_table(
+    rows: DataFrame, order: Sequence[str] = OBSERVATION_ORDER, trailing: Sequence[str] = ()
+) -> DataFrame:
     """Lay out processed rows for storage: identity, time, readings, extra columns, then what was derived."""
     leading = [name for name in (*order[1:], STATION, "obs_ts", *READINGS) if name in rows.columns]
     known = {*leading, *DERIVED_COLUMNS, "row_pos", "station_rows"}

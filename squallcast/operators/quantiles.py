@@ -77,18 +77,17 @@ def _from_value_counts(levels: dict[str, list[float]], rows: DataFrame, groups:
         .with_aggregates({"_total": F.sum("count")})
     )
     quantiles = {
-        _packed(column): F.array(*[_interpolated(F.col("_column") == index, level) for level in wanted])
+        _packed(column): F.array(*[_interpolated(index, level) for level in wanted])
         for index, (column, wanted) in enumerate(levels.items())
     }
     row_count = F.sum(F.when(F.col("_column") == 0, F.col("count")).otherwise(0))
     return ranked.rows.groupBy(*groups).agg(row_count.alias(ROW_COUNT), *named(quantiles))
 
 
-def _interpolated(of_column: Column, level: float) -> Column:
-    """Aggregate ranked value counts to the value at zero-based position ``level * (total - 1)``."""
-    target = F.when(of_column, (F.col("_total") - 1) * level)
-    low = F.min(F.when(F.col("_through") > F.floor(target), F.col("_value")))
-    high = F.min(F.when(F.col("_through") > F.ceil(target), F.col("_value")))
-    position = F.max(target)
-    between = (F.ceil(position) - position) * low + (position - F.floor(position)) * high
-    return F.when(low == high, low).otherwise(between)
+def _interpolated(column: int, level: float) -> Column:
+    """Aggregate a column's ranked value counts to the value at zero-based position ``level * (total - 1)``."""
+    target = f"if(_column = {column}, (_total - 1) * {level}D, NULL)"
+    low, high = (f"min(_value) FILTER (WHERE _through > {nearest}({target}))" for nearest in ("floor", "ceil"))
+    position = f"max({target})"
+    between = f"(ceil({position}) - {position}) * {low} + ({position} - floor({position})) * {high}"
+    return F.expr(f"if({low} = {high}, {low}, {between})")

@@ -1,17 +1,17 @@
 """Window functions over ordered series, however long a single series is.
 
-``Window.partitionBy(station)`` sends a whole station to one task. That is the cheapest plan for ordinary stations
-and a hopeless one for a station with a third of all rows. So a heavy series is range-partitioned into blocks of
-consecutive rows, and windows run per block. What a block needs from outside (the rows just before it, a running
-total, an aggregate of the whole series) is computed from the heavy series alone and handed to it.
-
-Ordinary series are a single block each. All steps share one partitioning, so a chain of them shuffles the table once.
+``Window.partitionBy(station)`` sends a whole station to one task. That is the cheapest plan for ordinary stations,
+and they get exactly that: a chain of steps shuffles them once. For a station with a third of all rows it is
+hopeless. Such a heavy series is numbered by a range sort and cut into blocks of consecutive rows, and its windows
+run per block. What a block needs from outside is handed to it: copies of the rows just before it, the total of the
+earlier blocks, or an aggregate of the whole series.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 
 from squallcast.operators.skew import HeavyKeys, heavy_keys
 from squallcast.schema import OBSERVATION_ORDER, STATION, quoted
+from squallcast.session import cached
 from squallcast.sources.scratch import pin, stage
 
 # Blocks are a fraction of what a task may hold, so that hashing spreads them evenly. Their number, and with it
 # every table broadcast below, stays within a small multiple of ``skew.MAX_HEAVY_KEYS`` at any data size.
 BLOCKS_PER_TASK = 8
 
+_POSITION = "_position"
 _BLOCK = "_block"
 _WHOLE_TABLE = "_series"
-_BORROWED = "_borrowed"
 
 Aggregates = Mapping[str, Column]
 Summarize = Callable[[DataFrame, list[str]], DataFrame]
@@ -42,13 +43,16 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 class Series:
     """The rows of many series, one per value of ``keys``, each in the total order given by ``order``.
 
-    ``blocks`` lists the blocks of the heavy series, and is None when no series had to be cut.
+    ``whole`` holds the ordinary series. If there are ``heavy`` ones, ``cut`` holds their rows, each with its
+    position and block. ``has_gaps`` says that rows may have been removed since they were numbered.
     """
 
-    rows: DataFrame
+    whole: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    blocks: DataFrame | None = None
+    cut: DataFrame | None = None
+    heavy: HeavyKeys | None = None
+    has_gaps: bool = False
 
     @classmethod
     def of(
@@ -67,54 +71,72 @@ class Series:
             rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(0)), (_WHOLE_TABLE,)
         if heavy is None:
             return cls(rows, tuple(keys), tuple(order))
-        cut = _cut_into_blocks(rows.where(heavy.is_heavy), [*keys, *order], heavy)
-        whole = rows.where(heavy.is_light).withColumn(_BLOCK, F.lit(0).cast("long"))
-        return cls(whole.unionByName(cut), tuple(keys), tuple(order), cut.select(*keys, _BLOCK).distinct())
+        numbered = _numbered(rows.where(heavy.is_heavy), keys, order, heavy.tasks(rows.sparkSession))
+        cut = numbered.withColumn(_BLOCK, _block_of(heavy))
+        return cls(rows.where(heavy.is_light), tuple(keys), tuple(order), cut, heavy)
 
-    def table(self) -> DataFrame:
-        """The rows without bookkeeping columns."""
-        return self.rows.drop(_BLOCK, _WHOLE_TABLE)
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all series, without bookkeeping columns."""
+        return self._united(self.whole, None if self.cut is None else self.cut.drop(_POSITION, _BLOCK))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
-        """Apply a row-wise step that keeps the key, order and bookkeeping columns."""
-        return replace(self, rows=step(self.rows))
+        """Apply a step that keeps every row, and the columns it does not know."""
+        return replace(self, whole=step(self.whole), cut=None if self.cut is None else step(self.cut))
 
     def where(self, condition: Column) -> Series:
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self.transform(lambda rows: rows.where(condition)), has_gaps=True)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
-        return replace(self, rows=self.rows.withColumns(dict(columns)))
+        return self.transform(lambda rows: rows.withColumns(dict(columns)))
+
+    def drop(self, *names: str) -> Series:
+        return self.transform(lambda rows: rows.drop(*names)) if names else self
 
     def select(self, *names: str) -> Series:
         """Keep the named columns besides keys and order."""
-        return replace(self, rows=self.rows.select(*dict.fromkeys([*self._partition, *self.order, *names])))
-
-    def drop(self, *names: str) -> Series:
-        return replace(self, rows=self.rows.drop(*names))
+        return self.drop(*set(self.whole.columns) - {*self.keys, *self.order, *names})
 
     def join(self, table: DataFrame) -> Series:
-        """Left-join a table of any size with one row per key. Each block meets its own copy of the row."""
-        if self.blocks is not None:
-            table = table.join(F.broadcast(self.blocks), list(self.keys), "left").fillna(0, [_BLOCK])
-        return replace(self, rows=self.rows.join(table, self._partition, "left"))
-
-    def with_lags(self, lags: Mapping[str, tuple[str, int]]) -> Series:
-        """For each ``name: (column, rows)``, add the column's value that many rows earlier, or null if there is none.
-
-        Call this before other window steps: it adds rows to the blocks, which afterwards would shuffle again.
-        """
-        window = f"PARTITION BY {', '.join(map(quoted, self._partition))} ORDER BY {', '.join(map(quoted, self.order))}"
-        columns = [f"lag({column}, {rows}) OVER ({window}) AS {name}" for name, (column, rows) in lags.items()]
-        series = self.drop(*lags.keys() & self.rows.columns)
-        if self.blocks is None:
-            return replace(self, rows=series.rows.selectExpr("*", *columns))
-        borrowed = series._rows_before_blocks(depth=max(rows for _, rows in lags.values()))
-        padded = series.rows.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed)
-        return replace(self, rows=padded.selectExpr("*", *columns).where(~F.col(_BORROWED)).drop(_BORROWED))
+        """Left-join a table of any size with one row per key. Only the rows of the heavy keys are broadcast."""
+        joined = replace(self, whole=self.whole.join(table, list(self.keys), "left"))
+        if self.cut is None:
+            return joined
+        return replace(joined, cut=_attach(self.cut, table.where(self.heavy.is_heavy), self.keys))
+
+    def settled(self) -> Series:
+        """Store the heavy series as they are now, so that later steps need not repeat their windows."""
+        return self if self.cut is None else replace(self, cut=stage(self.cut))
+
+    @contextmanager
+    def cached(self) -> Iterator[Series]:
+        """Cache the rows for the actions inside the block."""
+        with ExitStack() as stack:
+            yield self.transform(lambda rows: stack.enter_context(cached(rows)))
 
     def with_position(self, name: str = "row_pos") -> Series:
         """Number each series' rows from 1."""
-        return self.with_running_sums({name: F.lit(1)})
+        if self.cut is None or self.has_gaps:
+            return self.with_running_sums({name: F.lit(1)})
+        return replace(self._ordinary.with_position(name), cut=self.cut.withColumn(name, F.col(_POSITION)))
+
+    def with_lags(self, lags: Mapping[str, tuple[str, int]]) -> Series:
+        """For each ``name: (column, rows)``, add the column's value that many rows earlier, or null without one."""
+
+        def lagged(rows: DataFrame, partition: Sequence[str], order: Sequence[str]) -> DataFrame:
+            window = f"PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {', '.join(map(quoted, order))}"
+            columns = [f"lag({column}, {back}) OVER ({window}) AS {name}" for name, (column, back) in lags.items()]
+            return rows.selectExpr("*", *columns)
+
+        series = self.drop(*lags.keys() & self.whole.columns)._without_gaps()
+        whole = lagged(series.whole, self.keys, self.order)
+        if series.cut is None:
+            return replace(series, whole=whole)
+        # A row also visits the later blocks that can look back to it, and leaves them once they have.
+        reach = max(back for _, back in lags.values())
+        visits = F.sequence(_block_of(self.heavy), _block_of(self.heavy, rows_ahead=reach))
+        padded = lagged(series.cut.withColumn(_BLOCK, F.explode(visits)), [*self.keys, _BLOCK], [_POSITION])
+        return replace(series, whole=whole, cut=padded.where(F.col(_BLOCK) == _block_of(self.heavy)))
 
     def with_running_sums(self, values: Mapping[str, Column]) -> Series:
         """Add the total of each value, which is never null, up to and including each row."""
@@ -130,81 +152,80 @@ class Series:
         For an aggregate whose buffer grows with its group, ``if_heavy(rows, groups)`` computes the same columns
         for the heavy series in a distributed way.
         """
-        groups = [*self.keys, *by]
-        if self.blocks is None or if_heavy is None:
-            return self.rows.groupBy(*groups).agg(*named(aggregates)).drop(_WHOLE_TABLE)
-        light = self.rows.where(F.col(_BLOCK) == 0).groupBy(*groups, _BLOCK).agg(*named(aggregates)).drop(_BLOCK)
-        return light.unionByName(if_heavy(self._heavy_rows, groups)).drop(_WHOLE_TABLE)
+        ordinary = self.whole.groupBy(*self.keys, *by).agg(*named(aggregates))
+        return self._united(ordinary, None if self.cut is None else self._summary_of_cut(aggregates, by, if_heavy))
 
     def with_aggregates(
         self, aggregates: Aggregates, by: Sequence[str] = (), if_heavy: Summarize | None = None
     ) -> Series:
         """Give every row the result of ``aggregate`` for its group. ``by`` may take only a handful of values."""
         # With the series' own order, Spark can serve this step and a running one from the same window operator.
-        whole_block = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        block = Window.partitionBy(*self._partition, *by) if by else whole_block
-        inside = {name: aggregate.over(block) for name, aggregate in aggregates.items()}
-        if self.blocks is None:
-            return self.with_columns(inside)
-        groups = [*self.keys, *by]
-        heavy = self._heavy_rows
-        summary = if_heavy(heavy, groups) if if_heavy else heavy.groupBy(*groups).agg(*named(aggregates))
-        summary = pin(summary.select(*groups, F.struct(*aggregates).alias("_summary")))
-        chosen = {name: F.when(F.col(_BLOCK) == 0, F.col(name)).otherwise(F.col("_summary")[name]) for name in inside}
-        rows = self.rows.withColumns(inside).join(F.broadcast(summary), groups, "left")
-        return replace(self, rows=rows.withColumns(chosen).drop("_summary"))
-
-    @property
-    def _partition(self) -> list[str]:
-        return [*self.keys] if self.blocks is None else [*self.keys, _BLOCK]
+        all_rows = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        group = Window.partitionBy(*self.keys, *by) if by else all_rows
+        whole = self.whole.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+        if self.cut is None:
+            return replace(self, whole=whole)
+        summary = pin(self._summary_of_cut(aggregates, by, if_heavy).select(*self.keys, *by, *aggregates))
+        return replace(self, whole=whole, cut=_attach(self.cut.drop(*aggregates), summary, [*self.keys, *by]))
 
     @property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._partition).orderBy(*self.order)
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     @property
-    def _heavy_rows(self) -> DataFrame:
-        """The rows of the cut series. The optimizer pushes this filter down and never scans the other series."""
-        return self.rows.where(F.col(_BLOCK) > 0)
+    def _ordinary(self) -> Series:
+        return replace(self, cut=None)
+
+    def _united(self, ordinary: DataFrame, heavy: DataFrame | None) -> DataFrame:
+        rows = ordinary if heavy is None else ordinary.unionByName(heavy)
+        return rows.drop(_WHOLE_TABLE) if self.keys == (_WHOLE_TABLE,) else rows
 
-    def _earlier_blocks(self, first: int) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(first, -1)
+    def _summary_of_cut(self, aggregates: Aggregates, by: Sequence[str], if_heavy: Summarize | None) -> DataFrame:
+        groups = [*self.keys, *by]
+        return if_heavy(self.cut, groups) if if_heavy else self.cut.groupBy(*groups).agg(*named(aggregates))
+
+    def _without_gaps(self) -> Series:
+        if self.cut is None or not self.has_gaps:
+            return self
+        renumbered = self.with_position(_POSITION).cut
+        return replace(self, cut=renumbered.withColumn(_BLOCK, _block_of(self.heavy)), has_gaps=False)
 
     def _with_running(self, values: Mapping[str, Column], aggregate: Callable, last: int, combine: Callable) -> Series:
-        """Aggregate each block from its start to the row at offset ``last``, and combine that with earlier blocks."""
+        """Aggregate from the start to the row at offset ``last``. A block combines that with its earlier blocks."""
         frame = self._window.rowsBetween(Window.unboundedPreceding, last)
-        inside = {name: aggregate(value).over(frame) for name, value in values.items()}
-        if self.blocks is None:
-            return self.with_columns(inside)
-        totals = [aggregate(value).alias(name) for name, value in values.items()]
-        earlier = [aggregate(name).over(self._earlier_blocks(Window.unboundedPreceding)).alias(name) for name in values]
-        per_block = self._heavy_rows.groupBy(*self._partition).agg(*totals)
-        before = pin(per_block.select(*self._partition, F.struct(*earlier).alias("_before")))
-        rows = self.rows.join(F.broadcast(before), self._partition, "left")
-        combined = {name: combine(own, F.col("_before")[name]) for name, own in inside.items()}
-        return replace(self, rows=rows.withColumns(combined).drop("_before"))
-
-    def _rows_before_blocks(self, depth: int) -> DataFrame:
-        """Copies of at least the last ``depth`` rows before each block, marked as borrowed members of that block."""
-        payload = [quoted(name) for name in self.rows.columns if name not in self._partition]
-        newest_first = Window.partitionBy(*self._partition).orderBy(*map(F.desc, self.order))
-        tails = (
-            self._heavy_rows.withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") <= depth)
-            .groupBy(*self._partition)
-            .agg(F.collect_list(F.struct(*payload)).alias("_tail"))
-        )
-        # A filter may have left a block with a single row, so the tails of ``depth`` blocks can be needed.
-        borrowed = tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(self._earlier_blocks(-depth))))
-        return pin(borrowed.select(*self._partition, F.inline("_tail"))).withColumn(_BORROWED, F.lit(True))
-
-
-def _cut_into_blocks(rows: DataFrame, sort_columns: list[str], heavy: HeavyKeys) -> DataFrame:
-    """Give consecutive rows the same positive block number, rising with the order.
-
-    Range bounds come from a sample and differ between evaluations, so the numbered rows are stored before any use.
+        whole = self.whole.withColumns({name: aggregate(value).over(frame) for name, value in values.items()})
+        if self.cut is None:
+            return replace(self, whole=whole)
+        block = [*self.keys, _BLOCK]
+        totals = self.cut.groupBy(*block).agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        earlier_blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        before = F.struct(*[aggregate(name).over(earlier_blocks).alias(name) for name in values])
+        informed = _attach(self.cut, pin(totals.select(*block, before.alias("_before"))), block)
+        inside = Window.partitionBy(*block).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, last)
+        combined = {
+            name: combine(aggregate(value).over(inside), F.col("_before")[name]) for name, value in values.items()
+        }
+        return replace(self, whole=whole, cut=informed.withColumns(combined).drop("_before"))
+
+
+def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int) -> DataFrame:
+    """Give each row its position in its series: sort into ranges, count inside each, and add the earlier ranges.
+
+    Range bounds come from a sample and differ between evaluations, so the sorted rows are stored before any use.
     """
-    block_rows = math.ceil(heavy.limit / BLOCKS_PER_TASK)
-    tasks = heavy.tasks(rows.sparkSession)
-    ordered = rows.repartitionByRange(tasks, *sort_columns).sortWithinPartitions(*sort_columns)
-    return stage(ordered.withColumn(_BLOCK, F.expr(f"monotonically_increasing_id() div {block_rows} + 1")))
+    ordered = rows.repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
+    stored = stage(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ranges = stored.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+    last_position = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = pin(ranges.select(*keys, "_range", (last_position - F.col("_last_id")).alias("_shift")))
+    shifted = _attach(stored, shifts, [*keys, "_range"]).withColumn(_POSITION, F.col("_id") + F.col("_shift"))
+    return shifted.drop("_range", "_id", "_shift")
+
+
+def _block_of(heavy: HeavyKeys, rows_ahead: int = 0) -> Column:
+    return F.expr(f"({_POSITION} + {rows_ahead}) div {math.ceil(heavy.limit / BLOCKS_PER_TASK)}")
+
+
+def _attach(cut: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a table with at most a few rows per heavy key or block, which bounds what is broadcast."""
+    return cut.join(F.broadcast(summary), list(keys), "left")

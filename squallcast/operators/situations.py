@@ -21,8 +21,11 @@ def without_bad_values(situations: DataFrame) -> DataFrame:
 
 
 def distinct_situations(feed: DataFrame) -> DataFrame:
-    """The feed's situations without redelivered copies or bad values."""
-    return without_bad_values(feed.dropDuplicates(["situation_id"]))
+    """The feed's situations without redelivered copies or bad values.
+
+    Copies have the same station too; saying so lets a later filter on the station reach the scan.
+    """
+    return without_bad_values(feed.dropDuplicates([STATION, "situation_id"]))
 
 
 def as_situations(processed: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def as_situations(processed: DataFrame) -> DataFrame:
 
 def current_situations(rows: Series) -> DataFrame:
     """Each station's last row, as a situation."""
-    return as_situations(last_per_key(rows.table(), rows.keys, rows.order))
+    return as_situations(last_per_key(rows.rows, rows.keys, rows.order))
 
 
 def with_status(situations: DataFrame) -> DataFrame:

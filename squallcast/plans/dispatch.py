@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from squallcast.operators.gate import EVENT_ORDER, first_reds, red_turns, unseen_in_event_order
 from squallcast.operators.situations import grade_feed
 from squallcast.sources.alert_store import AlertStore
-from squallcast.sources.scratch import pin
+from squallcast.sources.scratch import pin, stage
 
 
 def send_first_reds(
@@ -19,6 +19,6 @@ def send_first_reds(
 
 def send_red_turns(feed: DataFrame, profiles: DataFrame, store: AlertStore) -> DataFrame:
     """Send an alert for each time a station turns red, store its last status, and return this run's alerts."""
-    alerts, latest = red_turns(unseen_in_event_order(feed, profiles, store.memory()))
+    alerts, latest = red_turns(unseen_in_event_order(feed, stage(profiles), store.memory()))
     store.send(alerts, remember=latest)
     return alerts

@@ -17,7 +17,7 @@ from squallcast.operators.settings import LIMITS, LIVE_QUANTILES, report_rows
 from squallcast.operators.situations import LIVE_READINGS, current_situations, with_forecasts, with_status
 from squallcast.plans import layout
 from squallcast.schema import FILE_ROW_ORDER, LABEL, OBSERVATION_ORDER, STATION, TABLE_SCHEMAS
-from squallcast.session import cached, concurrently
+from squallcast.session import concurrently
 from squallcast.sources.alert_store import AlertStore
 from squallcast.sources.tables import empty_table, write_table
 
@@ -83,8 +83,8 @@ def monitor(period: Series, alert_states: DataFrame, output_dir: str) -> DataFra
     """
     store = AlertStore(f"{output_dir}/{layout.ALERTS}", alert_states)
     period = period.select(*_REPORTED, *LIMITS, *LIVE_QUANTILES)
-    with cached(period.rows):
-        rows = period.table()
+    with period.cached():
+        rows = period.rows
         current = (
             with_status(current_situations(period))
             .join(period.aggregate({"extreme_events": F.sum(LABEL)}), STATION)

@@ -104,7 +104,7 @@ def _graded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graded_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = with_profile(inputs.processed(spark, data_dir), load_table(spark, data_dir, "stations"))
+    history = with_profile(inputs.labelled(spark, data_dir), load_table(spark, data_dir, "stations"))
     return with_status(as_situations(with_forecasts(history.rows, load_table(spark, data_dir, "forecasts"))))
 
 

@@ -66,7 +66,7 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_skill_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the supplied probabilities match the labels in every year and season."""
-    rows = with_forecasts(inputs.processed(spark, data_dir).rows, load_table(spark, data_dir, "forecasts"))
+    rows = with_forecasts(inputs.labelled(spark, data_dir).rows, load_table(spark, data_dir, "forecasts"))
     skill = evaluation.evaluate(rows.withColumnRenamed(LABEL, "outcome"), ["year", "season"])
     return skill.select("year", "season", "unscored_rows", *COUNTS, "precision", "recall", "roc_auc")
 

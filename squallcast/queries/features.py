@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from squallcast.operators import labels
 from squallcast.operators.cleaning import clean
-from squallcast.operators.features import row_features, with_wet_streak, with_windows
+from squallcast.operators.features import row_features, with_weekly_rain, with_wet_streak, with_windows
 from squallcast.operators.series import named
 from squallcast.queries import inputs
 from squallcast.schema import (
@@ -46,26 +46,26 @@ def wet_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's six exact quantiles that define its extremes."""
-    return labels.threshold_table(with_windows(inputs.readings(spark, data_dir), (), (), [7]))
+    return labels.threshold_table(with_weekly_rain(inputs.readings(spark, data_dir)))
 
 
 def approx_label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label thresholds from mergeable sketches, which spares long series the ranking of their values."""
-    return labels.threshold_table(with_windows(inputs.readings(spark, data_dir), (), (), [7]), exact=False)
+    return labels.threshold_table(with_weekly_rain(inputs.readings(spark, data_dir)), exact=False)
 
 
 def risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags, risk score and extreme-event label of every processed row."""
-    return inputs.processed(spark, data_dir).rows.select(*_LABELLED)
+    return inputs.labelled(spark, data_dir).rows.select(*_LABELLED)
 
 
 def approx_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels by estimated thresholds. Only rows very near a threshold can differ from the exact labels."""
-    return labels.process(inputs.observed(spark, data_dir), exact=False).rows.select(*_LABELLED)
+    return labels.label(inputs.observed(spark, data_dir), exact=False).rows.select(*_LABELLED)
 
 
 def labels_from_early_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels by thresholds from the first 80% of each series, beside the label that the whole series gives."""
-    in_full = labels.with_labels(labels.with_thresholds(inputs.featured(spark, data_dir)))
+    in_full = labels.with_labels(labels.with_thresholds(labels.with_label_inputs(inputs.observed(spark, data_dir))))
     early = labels.with_early_labels(in_full.with_columns({"full_is_extreme": F.col(LABEL)}))
     return labels.drop_unfinished(early).rows.select("seq", STATION, "is_early", "risk_score", LABEL, "full_is_extreme")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squallcast.operators.cleaning import clean_series
 from squallcast.operators.features import with_features
-from squallcast.operators.labels import drop_unfinished, observed_series, process
+from squallcast.operators.labels import drop_unfinished, label, observed_series, process
 from squallcast.operators.series import Series
 from squallcast.operators.settings import station_profiles
 from squallcast.schema import OBSERVATION_ORDER, READINGS, STATION
@@ -37,6 +37,11 @@ def featured(spark: SparkSession, data_dir: str) -> Series:
     return with_features(observed(spark, data_dir))
 
 
+def labelled(spark: SparkSession, data_dir: str) -> Series:
+    """The rows of ``processed`` with their labels, for work that involves no model."""
+    return label(observed(spark, data_dir))
+
+
 def processed(spark: SparkSession, data_dir: str) -> Series:
     """Every station's processed rows, without the text of their extra columns."""
     return process(observed(spark, data_dir))

@@ -52,7 +52,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that balance extreme and normal training rows in both splits."""
-    return splits.class_weights(splits.with_split_position(inputs.processed(spark, data_dir)).rows)
+    return splits.class_weights(splits.with_split_position(inputs.labelled(spark, data_dir)).rows)
 
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_without_label_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Honest skill: test scores of a model that saw neither the six flags nor thresholds from the test period."""
-    examples = stage(drop_unfinished(with_early_labels(inputs.featured(spark, data_dir))).table())
+    examples = stage(drop_unfinished(with_early_labels(inputs.featured(spark, data_dir))).rows)
     model = fit(TrainingSet.of(examples.where("is_early"), FEATURES_WITHOUT_FLAGS))
     return _decisions(score(model, examples.where(~F.col("is_early"))))
 

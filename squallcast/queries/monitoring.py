@@ -30,7 +30,7 @@ _FROM_FILES = (
 
 def monitor_with_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor every station with the supplied probabilities."""
-    history, forecasts = inputs.processed(spark, data_dir), load_table(spark, data_dir, "forecasts")
+    history, forecasts = inputs.labelled(spark, data_dir), load_table(spark, data_dir, "forecasts")
     folder = inputs.output_folder(spark, output_dir)
     statuses = monitor.monitor_forecasts(history, forecasts, *_settings(spark, data_dir), folder)
     return _summary(spark, statuses, _BY_FORECASTS)

@@ -26,7 +26,7 @@ def daily_alert_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme events, rainfall and mean risk score for each station and month of its whole history."""
-    return reports.monthly_history(inputs.processed(spark, data_dir).rows)
+    return reports.monthly_history(inputs.labelled(spark, data_dir).rows)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,34 +51,34 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_network_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated network-wide quartiles of precipitation and maximum temperature, by season and label."""
-    return reports.network_quartiles(inputs.processed(spark, data_dir).rows)
+    return reports.network_quartiles(inputs.labelled(spark, data_dir).rows)
 
 
 def latest_row_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each report request, the station's state as of the end of the period."""
-    return requests.latest_rows(inputs.processed(spark, data_dir).rows, load_table(spark, data_dir, "report_requests"))
+    return requests.latest_rows(inputs.labelled(spark, data_dir).rows, load_table(spark, data_dir, "report_requests"))
 
 
 def period_totals_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each report request, the period's extreme events, rainfall and mean risk score."""
-    return requests.period_totals(inputs.processed(spark, data_dir).rows, load_table(spark, data_dir, "report_requests"))
+    return requests.period_totals(inputs.labelled(spark, data_dir).rows, load_table(spark, data_dir, "report_requests"))
 
 
 def extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive extreme rows with their duration, rainfall and peak risk."""
-    episodes = reports.episodes(inputs.processed(spark, data_dir))
+    episodes = reports.episodes(inputs.labelled(spark, data_dir))
     return episodes.select("first_seq", *episodes.drop("first_seq").columns)
 
 
 def district_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each district and day, the share of its reporting stations that had an extreme event."""
-    return reports.district_days(inputs.processed(spark, data_dir).rows, load_table(spark, data_dir, "stations"))
+    return reports.district_days(inputs.labelled(spark, data_dir).rows, load_table(spark, data_dir, "stations"))
 
 
 def _period(spark: SparkSession, data_dir: str) -> Series:
-    return settings.inside_period(inputs.processed(spark, data_dir), load_table(spark, data_dir, "stations"))
+    return settings.inside_period(inputs.labelled(spark, data_dir), load_table(spark, data_dir, "stations"))
 
 
 def _forecast_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    period = settings.report_rows(inputs.processed(spark, data_dir), load_table(spark, data_dir, "stations"))
+    period = settings.report_rows(inputs.labelled(spark, data_dir), load_table(spark, data_dir, "stations"))
     return with_forecasts(period.rows, load_table(spark, data_dir, "forecasts"))

@@ -49,7 +49,7 @@ class WindowFeatures(StreamJob):
         arrivals = Series.of(rows, order=_ORDER, sized_by=batch).with_previous_max("newest", F.col("obs_ts"))
         is_late = F.coalesce(F.col("obs_ts") < F.col("newest"), F.lit(False))
         accepted = with_wet_streak(with_windows(arrivals.where(~is_late)), F.col("known_streak"))
-        with cached(accepted.table()) as featured:
+        with cached(accepted.rows) as featured:
             written = {"features": featured.where(F.col("turn") == 0), "late_rows": arrivals.rows.where(is_late)}
             self.ledger.commit({**written, "recent": _most_recent(featured)}, tag)
 

@@ -40,7 +40,7 @@ def test_twenty_days_worked_by_hand(spark, either_way):
     assert labels.threshold_table(with_features(observed)).collect() == [(1, 20, 8.4, 23.1, 24.05, -3.1, 5.7, 38.0)]
     processed = labels.process(observed)
     assert live_threshold_table(processed).collect() == [(1, 6, 14.0, 13.5, 24.75, -5.0)]
-    profiled = with_profile(processed, table(spark, "stations", [])).table().withColumn("probability", F.lit(0.0))
+    profiled = with_profile(processed, table(spark, "stations", [])).rows.withColumn("probability", F.lit(0.0))
     rows = with_status(as_situations(profiled)).orderBy("seq").toPandas()
     assert rows.precip_sum_7.tolist() == [16, 22, 30, 50, 38, 38]
     assert rows.precip_sum_14.tolist() == [27, 33, 39, 59, 59, 54]
@@ -52,25 +52,25 @@ def test_twenty_days_worked_by_hand(spark, either_way):
 
 
 def test_a_streak_ends_at_the_previous_row(spark):
-    featured = with_features(series_of(spark, with_rain([1, 1, 0, 1, 1, 1, 0]))).table()
+    featured = with_features(series_of(spark, with_rain([1, 1, 0, 1, 1, 1, 0]))).rows
     assert column(featured, "wet_streak", "seq") == [0, 1, 2, 0, 1, 2, 3]
 
 
 def test_equal_rain_totals_are_equal_in_any_order(spark):
-    featured = with_features(series_of(spark, with_rain([0.1, 0.2, 0.3] * 3))).table()
+    featured = with_features(series_of(spark, with_rain([0.1, 0.2, 0.3] * 3))).rows
     assert column(featured, "precip_sum_3", "seq") == [None] * 3 + [0.6] * 6
 
 
 def test_without_any_rain_every_row_is_extreme(spark):
-    assert column(labels.process(series_of(spark, with_rain([0] * 17))).table(), "is_extreme") == [1, 1, 1]
+    assert column(labels.process(series_of(spark, with_rain([0] * 17))).rows, "is_extreme") == [1, 1, 1]
 
 
 def test_a_gap_in_an_extra_column_costs_the_row_only_if_strict(spark):
     rows = [*with_rain([0] * 15), observation(16, remark=None), observation(17)]
     raw = table(spark, "observations", rows).withColumn("rel. humidity", F.when(F.col("seq") == 17, NAN).otherwise(0.5))
     observed = labels.observed_series(raw)
-    assert column(labels.processed_table(labels.process(observed).table()), "seq") == [15]
-    assert column(labels.process(observed, strict=False).table(), "seq") == [15, 16, 17]
+    assert column(labels.processed_table(labels.process(observed).rows), "seq") == [15]
+    assert column(labels.process(observed, strict=False).rows, "seq") == [15, 16, 17]
 
 
 def test_calendar_parts_around_the_turn_of_the_year(spark):
@@ -101,7 +101,7 @@ def test_a_step_is_reached_exactly_at_its_own_double(spark):
 
 
 def test_estimated_thresholds_and_their_flags_stay_within_the_rank_error(spark, small_dir):
-    rows = inputs.featured(spark, small_dir).table().toPandas()
+    rows = inputs.featured(spark, small_dir).rows.toPandas()
     estimates = features.approx_label_thresholds(spark, small_dir).toPandas().set_index("station_id")
     for station, series in rows.groupby("station_id"):
         assert estimates.clean_rows[station] == len(series)
@@ -115,7 +115,7 @@ def test_estimated_thresholds_and_their_flags_stay_within_the_rank_error(spark,
 
 
 def test_estimated_labels_of_a_heavy_station_use_one_threshold(spark, awkward_dir, either_way):
-    rows = inputs.featured(spark, awkward_dir).table().where("station_id = 1").toPandas()
+    rows = inputs.featured(spark, awkward_dir).rows.where("station_id = 1").toPandas()
     flagged = features.approx_risk_labels(spark, awkward_dir).toPandas().merge(rows)
     windy, calm = flagged.wind_max[flagged.is_windy == 1], flagged.wind_max[flagged.is_windy == 0]
     between = rows.wind_max[(rows.wind_max > calm.max()) & (rows.wind_max <= windy.min())]
@@ -123,7 +123,7 @@ def test_estimated_labels_of_a_heavy_station_use_one_threshold(spark, awkward_di
 
 
 def test_estimated_network_quartiles_stay_within_the_rank_error(spark, small_dir):
-    groups = inputs.processed(spark, small_dir).table().toPandas().groupby(["season", "is_extreme"])
+    groups = inputs.processed(spark, small_dir).rows.toPandas().groupby(["season", "is_extreme"])
     estimates = reports.approx_network_quartiles(spark, small_dir).collect()
     assert len(estimates) == 2 * groups.ngroups
     for row in estimates:

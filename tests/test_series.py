@@ -44,7 +44,7 @@ def test_lookback_and_running_values(rows, records, either_way, share_kept):
         .with_previous_max("record", F.col("value"))
         .with_aggregates({"length": F.count("*")})
     )
-    result = by_series(series.table().collect())
+    result = by_series(series.rows.collect())
     for key, expected in by_series([row for row in records if row["value"] < share_kept]).items():
         ids, values = [row["id"] for row in expected], [row["value"] for row in expected]
         assert [row.far for row in result[key]] == ([None] * 14 + ids)[: len(ids)]
@@ -63,12 +63,12 @@ def test_quantiles_of_values_that_are_all_distinct(rows, records, either_way):
     }
     summary = quantile_table(series, wanted).collect()
     assert {row.key: row.row_count for row in summary} == SIZES
-    for row in summary + with_quantiles(series, wanted).table().collect():
+    for row in summary + with_quantiles(series, wanted).rows.collect():
         assert [row[name] for name in wanted] == expected[row.key]
 
 
 def test_without_keys_all_rows_are_one_series(rows, records):
-    numbered = Series.of(rows, [], ["id"]).with_position().table()
+    numbered = Series.of(rows, [], ["id"]).with_position().rows
     assert numbered.columns == [*rows.columns, "row_pos"]
     assert sorted((row.id, row.row_pos) for row in numbered.collect()) == [(id, id + 1) for id in range(len(records))]
 
@@ -76,7 +76,7 @@ def test_without_keys_all_rows_are_one_series(rows, records):
 def test_no_block_of_a_heavy_series_is_large(spark, rows):
     with heavy_from(spark, 1):
         heavy = heavy_keys(rows, ["key"])
-        blocks = Series.of(rows, ["key"], ["time", "id"]).rows.where("key <= 2").groupBy("key", "_block").count()
+        blocks = Series.of(rows, ["key"], ["time", "id"]).cut.groupBy("key", "_block").count()
     assert heavy.sizes == {1: 400, 2: 150}
     assert blocks.agg(F.max("count")).first()[0] <= heavy.limit / BLOCKS_PER_TASK + 1
 
@@ -90,5 +90,5 @@ def test_joins_without_broadcast_match_each_row_once(spark, rows, records, eithe
     names = table(spark, "key int, name string", [{"key": 1, "name": "a"}, {"key": 3, "name": "c"}, {"key": 9}])
     expected = [(row["id"], {1: "a", 3: "c"}.get(row["key"])) for row in records]
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        for joined in (lookup(rows, names, ["key"], "id"), Series.of(rows, ["key"], ["id"]).join(names).table()):
+        for joined in (lookup(rows, names, ["key"], "id"), Series.of(rows, ["key"], ["id"]).join(names).rows):
             assert sorted((row.id, row.name) for row in joined.collect()) == expected
