@@ -19,6 +19,9 @@ SEED = 42
 # A feature that varies less than this counts as constant and is only centred.
 MIN_DEVIATION = 1e-6
 
+_MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 500_000
+
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
@@ -100,12 +103,17 @@ class TrainingSet:
     def scaling(self) -> dict[str, list]:
         return {"features": list(self.features), "means": self.means, "deviations": self.deviations}
 
-    def weighted(self, rows_per_task: int) -> DataFrame:
-        """The rows with their balanced ``weight``, in no more tasks than are worth starting for every pass."""
+    @property
+    def tasks(self) -> int:
+        """How many tasks a pass over the rows should have: all cores if each gets enough to do, and none too large."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(min(cores, math.ceil(self.size / _MIN_ROWS_PER_TASK)), math.ceil(self.size / _MAX_ROWS_PER_TASK))
+
+    def weighted(self) -> DataFrame:
+        """The rows with their balanced ``weight``."""
         sizes = {"train_rows": F.lit(self.size).cast("long"), "train_extremes": F.lit(self.extremes).cast("long")}
-        rows = self.rows.withColumns(sizes).withColumn("weight", balanced_weight())
-        return rows.coalesce(math.ceil(self.size / rows_per_task))
+        return self.rows.withColumns(sizes).withColumn("weight", balanced_weight()).coalesce(self.tasks)
 
-    def lot(self, lots: int) -> Column:
-        """Deal the rows into equal lots, at random but the same way each time. Equal rows share a lot."""
-        return F.pmod(F.xxhash64(F.lit(SEED), feature_array(self.features)), F.lit(lots))
+    def random_key(self) -> Column:
+        """A number that looks random but depends on the row alone, so that a repeated task draws it again."""
+        return F.xxhash64(F.lit(SEED), feature_array(self.features))

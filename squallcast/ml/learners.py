@@ -2,17 +2,18 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squallcast.functions.numeric import indicator
 from squallcast.ml.calibration import fit_sigmoids
 from squallcast.ml.examples import SEED, TrainingSet, weights_by_class
 from squallcast.ml.linear import Search, fit_pooled, squared_hinge
+from squallcast.ml.network import HIDDEN_UNITS, Network
 from squallcast.ml.stages import (
     ARRAY,
     VECTOR,
@@ -20,25 +21,29 @@ from squallcast.ml.stages import (
     Calibrate,
     KernelMargin,
     Logistic,
+    NetworkMargin,
     Standardize,
     Vote,
     kernel_basis,
     kernel_projection,
 )
 from squallcast.schema import LABEL, quoted
-from squallcast.session import cached, concurrently
+from squallcast.session import concurrently
+from squallcast.sources.scratch import pin, stage
 from squallcast.sources.tables import empty_table
 
 Learner = Callable[[TrainingSet], PipelineModel]
 
-_CLASSES = "_classes"
-_INPUTS = {"featuresCol": VECTOR, "labelCol": LABEL}
-_OUTPUTS = {"probabilityCol": _CLASSES, "rawPredictionCol": "_raw", "predictionCol": "_prediction"}
+# The candidates' sizes, which the models of single stations share.
+TREES = 300
+FOREST_DEPTH = 30
+BOOSTING_DEPTH = 4
+BOOSTING_RATE = 0.05
+BOOSTING_SAMPLING = 0.85
+LANDMARKS = 128
 
 _MAX_FOREST_LOTS = 10
 _MIN_ROWS_PER_LOT = 5_000
-_NETWORK_STEPS_PER_CHECK = 25
-_MIN_ACCURACY_GAIN = 1e-4
 
 
 def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     if model is None:
         return rows.limit(0).withColumn("probability", F.lit(None).cast("double"))
     kept = [quoted(name) for name in rows.columns if name != "probability"]
-    return model.transform(rows).select(*kept, "probability")
+    return model.transform(rows).selectExpr(*kept, "probability")
 
 
 def logistic_regression(training: TrainingSet, c: float = 1.0) -> PipelineModel:
@@ -54,7 +59,9 @@ def logistic_regression(training: TrainingSet, c: float = 1.0) -> PipelineModel:
     return PipelineModel([Logistic(**training.scaling, coefficients=_regress(training, c).coefficients.tolist())])
 
 
-def random_forest(training: TrainingSet, trees: int = 300, max_depth: int = 30, min_leaf: int = 2) -> PipelineModel:
+def random_forest(
+    training: TrainingSet, trees: int = TREES, max_depth: int = FOREST_DEPTH, min_leaf: int = 2
+) -> PipelineModel:
     """A class-balanced forest of deep trees on unscaled features.
 
     Growing every tree on every row costs rows times trees. So a large training set is dealt into up to ten lots,
@@ -63,7 +70,8 @@ def random_forest(training: TrainingSet, trees: int = 300, max_depth: int = 30,
     most = min(_MAX_FOREST_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 1))
     lots = max(count for count in range(1, most + 1) if trees % count == 0)
     assembler = Assemble(features=list(training.features))
-    rows = training.weighted(rows_per_task=lots * 40_000).withColumn("_lot", training.lot(lots))
+    rows = training.weighted().select(*map(quoted, training.features), LABEL, "weight")
+    dealt = stage(rows.withColumn("lot", F.pmod(training.random_key(), F.lit(lots))), partition_by=["lot"])
 
     def grow(lot: int):
         estimator = RandomForestClassifier(
@@ -72,18 +80,23 @@ def random_forest(training: TrainingSet, trees: int = 300, max_depth: int = 30,
             minInstancesPerNode=min_leaf,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
+            cacheNodeIds=True,
             seed=SEED + lot,
-            **_INPUTS,
-            **{role: f"{name}_{lot}" for role, name in _OUTPUTS.items()},
+            **_columns(f"_classes_{lot}"),
         )
-        return estimator.fit(assembler.transform(rows.where(F.col("_lot") == lot)))
+        own_rows = dealt.where(F.col("lot") == lot).coalesce(math.ceil(training.tasks / lots))
+        return estimator.fit(assembler.transform(own_rows))
 
-    forests = concurrently(rows.sparkSession, [lambda lot=lot: grow(lot) for lot in range(lots)])
+    forests = concurrently(rows.sparkSession, [partial(grow, lot) for lot in range(lots)])
     return PipelineModel([assembler, *forests, Vote(columns=[forest.getProbabilityCol() for forest in forests])])
 
 
 def boosted_trees(
-    training: TrainingSet, trees: int = 300, learning_rate: float = 0.05, max_depth: int = 4, sampling: float = 0.85
+    training: TrainingSet,
+    trees: int = TREES,
+    learning_rate: float = BOOSTING_RATE,
+    max_depth: int = BOOSTING_DEPTH,
+    sampling: float = BOOSTING_SAMPLING,
 ) -> PipelineModel:
     """Unweighted gradient-boosted trees with log loss; ``sampling`` applies to both rows and columns."""
     estimator = GBTClassifier(
@@ -92,56 +105,39 @@ def boosted_trees(
         maxDepth=max_depth,
         subsamplingRate=sampling,
         featureSubsetStrategy=str(sampling),
-        checkpointInterval=30,
         seed=SEED,
     )
     return from_estimator(estimator)(training)
 
 
-def rbf_svm(training: TrainingSet, c: float = 1.0, landmarks: int = 128) -> PipelineModel:
+def rbf_svm(training: TrainingSet, c: float = 1.0, landmarks: int = LANDMARKS) -> PipelineModel:
     """A class-balanced support vector machine with a radial kernel on scaled features, calibrated to probabilities.
 
     The exact kernel needs all pairs of rows. It is approximated against a fixed number of landmark rows (Williams
     and Seeger, 2001), which leaves a linear problem over all rows.
     """
     scaler, gamma = Standardize(**training.scaling), 1 / len(training.features)
-    scaled = scaler.transform(training.weighted(rows_per_task=10_000)).withColumns(weights_by_class())
-    chosen = scaled.select(ARRAY).orderBy(F.xxhash64(F.lit(SEED), ARRAY)).limit(landmarks)
+    scaled = scaler.transform(training.weighted()).withColumns(weights_by_class())
+    chosen = scaled.select(ARRAY, training.random_key().alias("key")).orderBy("key").limit(landmarks)
     support = np.array([row[ARRAY] for row in chosen.collect()])
     basis = kernel_basis(support, gamma)
     mapped = scaled.withColumn("x", kernel_projection(support, gamma, basis))
     bias, *plane = fit_pooled(mapped, basis.shape[1], 1 / c, squared_hinge).coefficients.tolist()
     margin = KernelMargin(landmarks=support.tolist(), gamma=gamma, weights=(basis @ plane).tolist(), bias=bias)
-    margins = margin.transform(scaled).select(F.lit("svm").alias("model"), F.col(LABEL).alias("outcome"), "_margin")
-    curve = fit_sigmoids(margins, ["model"], "_margin").first()
+    # Three decimals of a margin pin the curve down, and let the rows be counted up before anything is shuffled.
+    cases = {"model": F.lit("svm"), "outcome": F.col(LABEL), "_margin": F.rint(F.col("_margin") * 1000) / 1000}
+    curve = fit_sigmoids(margin.transform(scaled).withColumns(cases), ["model"], "_margin").first()
     return PipelineModel([scaler, margin, Calibrate(slope=curve.slope, intercept=curve.intercept)])
 
 
-def neural_network(training: TrainingSet, hidden: tuple[int, ...] = (64, 32), max_iterations: int = 500) -> PipelineModel:
-    """An unweighted multilayer perceptron on scaled features, with MLlib's sigmoid units and L-BFGS solver.
-
-    A tenth of the training rows is held back, and training stops early once accuracy on them no longer improves.
-    """
-    scaler = Standardize(**training.scaling)
-    is_held_back = training.lot(10) == 0 if training.size >= 100 else F.lit(False)
-    rows = scaler.transform(training.weighted(rows_per_task=8_000)).select(VECTOR, LABEL, is_held_back.alias("held"))
-    estimator = MultilayerPerceptronClassifier(
-        layers=[len(training.features), *hidden, 2], seed=SEED, **_INPUTS, **_OUTPUTS
-    )
-    best, best_accuracy = None, -math.inf
-    with cached(rows):
-        for done in range(0, max_iterations, _NETWORK_STEPS_PER_CHECK):
-            estimator.setMaxIter(min(_NETWORK_STEPS_PER_CHECK, max_iterations - done))
-            network = estimator.fit(rows.where(~F.col("held")))
-            is_right = indicator(F.col("_prediction") == F.col(LABEL))
-            accuracy = network.transform(rows.where("held")).agg(F.avg(is_right)).first()[0] or 0.0
-            if accuracy < best_accuracy + _MIN_ACCURACY_GAIN:
-                break
-            best, best_accuracy = network, accuracy
-            if accuracy + _MIN_ACCURACY_GAIN > 1:
-                break
-            estimator.setInitialWeights(network.weights)
-    return PipelineModel([scaler, best, Vote(columns=[_CLASSES])])
+def neural_network(training: TrainingSet, hidden: tuple[int, ...] = HIDDEN_UNITS, **settings) -> PipelineModel:
+    """An unweighted network of rectified units on scaled features. ``settings`` are those of ``Network``."""
+    scaler, network = Standardize(**training.scaling), Network((len(training.features), *hidden, 1), **settings)
+    rows = scaler.transform(training.rows).select(ARRAY, LABEL, training.random_key()).toDF("x", "y", "key")
+    # The tasks' weights average well only if each task has seen all kinds of stations and seasons.
+    weights = network.fit(rows.repartition(training.tasks, "key").sortWithinPartitions("key").drop("key"))
+    output = NetworkMargin(sizes=list(network.sizes), weights=weights.tolist())
+    return PipelineModel([scaler, output, Calibrate(slope=1.0, intercept=0.0)])
 
 
 def from_estimator(estimator: Estimator) -> Learner:
@@ -149,9 +145,10 @@ def from_estimator(estimator: Estimator) -> Learner:
 
     def learn(training: TrainingSet) -> PipelineModel:
         assembler = Assemble(features=list(training.features))
-        columns = {estimator.getParam(role): name for role, name in (_INPUTS | _OUTPUTS).items()}
-        fitted = estimator.fit(assembler.transform(training.weighted(rows_per_task=40_000)), columns)
-        return PipelineModel([assembler, fitted, Vote(columns=[_CLASSES])])
+        # An iterative estimator would otherwise ship the rows' whole lineage with each of its many jobs.
+        rows = pin(assembler.transform(training.weighted()).select(VECTOR, LABEL, "weight"))
+        columns = {estimator.getParam(role): name for role, name in _columns("_classes").items()}
+        return PipelineModel([assembler, estimator.fit(rows, columns), Vote(columns=["_classes"])])
 
     return learn
 
@@ -189,5 +186,16 @@ def coefficient_table(training: TrainingSet) -> DataFrame:
 
 
 def _regress(training: TrainingSet, c: float = 1.0) -> Search:
-    scaled = Standardize(**training.scaling).transform(training.weighted(rows_per_task=20_000))
+    scaled = Standardize(**training.scaling).transform(training.weighted())
     return fit_pooled(scaled.withColumns({"x": F.col(ARRAY), **weights_by_class()}), len(training.features), 1 / c)
+
+
+def _columns(output: str) -> dict[str, str]:
+    """An MLlib classifier's column settings, with the class probabilities as its only output."""
+    return {
+        "featuresCol": VECTOR,
+        "labelCol": LABEL,
+        "probabilityCol": output,
+        "rawPredictionCol": "",
+        "predictionCol": "",
+    }

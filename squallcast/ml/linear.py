@@ -8,7 +8,7 @@ Each row has a vector ``x`` and two weights: ``for_one`` on the loss of class 1
 The objective is the weighted loss plus ``penalty / 2`` times the squared coefficients, the intercept excepted.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import batched
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from squallcast.ml.arrays import to_matrix, with_ones
+from squallcast.ml.arrays import Batches, sum_over_tasks, to_matrix, with_ones
 from squallcast.operators.skew import HeavyKeys, heavy_keys
 from squallcast.session import cached
 
@@ -86,7 +86,10 @@ def loss_terms(x: np.ndarray, for_one: np.ndarray, for_zero: np.ndarray, trials:
     design = with_ones(x)
     margins = trials @ design.T
     as_one, as_zero = np.array(loss(margins)) * for_one, np.array(loss(-margins)) * for_zero
-    curvatures = [((design.T * bend) @ design).ravel() for bend in as_one[2] + as_zero[2]]
+    curvatures = []
+    for bend in as_one[2] + as_zero[2]:
+        weighted = design[bend > 0] * np.sqrt(bend[bend > 0, None])
+        curvatures.append((weighted.T @ weighted).ravel())
     return np.column_stack([(as_one[0] + as_zero[0]).sum(axis=1), (as_one[1] - as_zero[1]) @ design, curvatures])
 
 
@@ -139,24 +142,20 @@ def _solve_heavy(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys, penalty
 
 
 def _iterate(rows: DataFrame, searches: dict[int, Search], loss: Loss) -> None:
-    """Advance each ``_group``'s search until it is done. In a pass, tasks sum their rows and a shuffle sums the tasks."""
-    while trials := {group: search.trials for group, search in sorted(searches.items()) if not search.done}:
-        per_task = rows.mapInArrow(partial(_terms_of_task, trials, loss), "group bigint, place bigint, term double")
-        totals = per_task.groupBy("group", "place").agg(F.sum("term").alias("term")).toArrow()
-        terms = totals.sort_by([("group", "ascending"), ("place", "ascending")])["term"].to_numpy()
-        for group, own_terms in zip(trials, np.split(terms, len(trials))):
-            searches[group].advance(own_terms.reshape(len(trials[group]), -1))
+    """Advance the search of each ``_group`` until it is done. All unfinished groups share each pass."""
+    while trials := {group: search.trials for group, search in searches.items() if not search.done}:
+        for group, terms in sum_over_tasks(rows, partial(_terms_of_task, trials, loss)).items():
+            searches[group].advance(terms.reshape(len(trials[group]), -1))
 
 
-def _terms_of_task(trials: dict, loss: Loss, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms_of_task(trials: dict[int, np.ndarray], loss: Loss, batches: Batches) -> dict[int, np.ndarray]:
     totals = {}
     for batch in batches:
         groups, columns = batch["_group"].to_numpy(), _unpack(batch)
         for group in trials.keys() & set(np.unique(groups).tolist()):
             terms = loss_terms(*(column[groups == group] for column in columns), trials[group], loss)
             totals[group] = totals.get(group, 0) + terms.ravel()
-    for group, terms in totals.items():
-        yield pa.record_batch({"group": np.full(len(terms), group), "place": np.arange(len(terms)), "term": terms})
+    return totals
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from squallcast.ml.comparison import leaderboard
 from squallcast.ml.examples import SEED, scaled_array, training_summary, weights_by_class
 from squallcast.ml.linear import fit_per_group
 from squallcast.ml.stages import sigmoid
-from squallcast.ml.station_learners import STATION_LEARNERS, predict
+from squallcast.ml.station_learners import STATION_LEARNERS, constant, predict
 from squallcast.operators.evaluation import CANDIDATE
 from squallcast.operators.skew import lookup
 from squallcast.operators.splits import SPLITS, per_split
@@ -97,7 +97,7 @@ def _fit_shard(shard: pa.Table) -> pa.Table:
             model = learner(x[trains], y[trains], np.random.default_rng(SEED))
         else:
             # A rare class can miss a shard altogether, whose member then always answers with the other.
-            model = {"coefficients": np.r_[30.0 if y[trains].any() else -30.0, np.zeros(x.shape[1])]}
+            model = constant(x.shape[1], is_extreme=y[trains].any())
         arrays = io.BytesIO()
         np.savez(arrays, **model)
         tested = {"outcome": y[~trains], "probability": predict(model, x[~trains])}

@@ -1,4 +1,4 @@
-"""Pipeline stages around the MLlib classifiers, so that every saved model maps columns to a plain ``probability``."""
+"""The pipeline stages from which every saved model is made. Together they map columns to a plain ``probability``."""
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from squallcast.ml.arrays import to_lists, to_matrix
 from squallcast.ml.examples import feature_array, scaled_array
+from squallcast.ml.network import Network
 from squallcast.schema import quoted
 
 ARRAY = "_feature_array"
@@ -64,12 +65,11 @@ class Assemble(_Stage):
 
 
 class Standardize(_Stage):
-    """Gather the feature columns, scaled by training statistics, into an array and a vector."""
+    """Gather the feature columns, scaled by training statistics, into an array."""
 
     def apply(self, rows: DataFrame, features: list[str], means: list[float], deviations: list[float]) -> DataFrame:
         statistics = {"means": F.lit(np.array(means, float)), "deviations": F.lit(np.array(deviations, float))}
-        scaled = rows.withColumns(statistics).withColumn(ARRAY, scaled_array(features)).drop(*statistics)
-        return scaled.withColumn(VECTOR, array_to_vector(ARRAY))
+        return rows.withColumns(statistics).withColumn(ARRAY, scaled_array(features)).drop(*statistics)
 
 
 class Vote(_Stage):
@@ -95,9 +95,20 @@ class KernelMargin(_Stage):
     """The decision value of a support vector machine whose support is a fixed set of landmarks."""
 
     def apply(self, rows: DataFrame, landmarks: list, gamma: float, weights: list[float], bias: float) -> DataFrame:
-        margin = kernel_projection(np.array(landmarks), gamma, np.array(weights)[:, None])[0] + bias
-        # A matrix product's last bits depend on a row's place in its batch, and equal rows must score equally.
-        return rows.withColumn("_margin", margin.cast("float").cast("double"))
+        return _with_margin(rows, kernel_projection(np.array(landmarks), gamma, np.array(weights)[:, None])[0] + bias)
+
+
+class NetworkMargin(_Stage):
+    """The output of a neural network."""
+
+    def apply(self, rows: DataFrame, sizes: list[int], weights: list[float]) -> DataFrame:
+        network, flat_weights = Network(tuple(sizes)), np.array(weights)
+
+        @F.arrow_udf("double")
+        def output(points: pa.Array) -> pa.Array:
+            return pa.array(network.margins(flat_weights, to_matrix(points)))
+
+        return _with_margin(rows, output(ARRAY))
 
 
 class Calibrate(_Stage):
@@ -105,3 +116,8 @@ class Calibrate(_Stage):
 
     def apply(self, rows: DataFrame, slope: float, intercept: float) -> DataFrame:
         return rows.withColumn("probability", sigmoid(slope * F.col("_margin") + intercept))
+
+
+def _with_margin(rows: DataFrame, margin: Column) -> DataFrame:
+    """A matrix product's last bits depend on a row's place in its batch. Without them, equal rows score equally."""
+    return rows.withColumn("_margin", margin.cast("float").cast("double"))

@@ -1,187 +1,118 @@
-"""The five candidates for a few thousand rows, small enough to be fitted inside a task.
+"""The five candidates for the few thousand rows of one station, fitted inside the task that Spark sends them to.
 
 MLlib starts hundreds of jobs for one model, which rules it out for ten models per station. Each fit takes scaled
 features ``x`` and labels ``y`` and returns plain arrays, from which ``predict`` gives probabilities.
 """
 
-from itertools import count, pairwise
+import math
 
 import numpy as np
 
-from squallcast.ml.linear import solve
+from squallcast.ml import station_trees
+from squallcast.ml.arrays import to_probability, with_ones
+from squallcast.ml.learners import BOOSTING_DEPTH, BOOSTING_RATE, BOOSTING_SAMPLING, FOREST_DEPTH, LANDMARKS, TREES
+from squallcast.ml.linear import solve, squared_hinge
+from squallcast.ml.network import HIDDEN_UNITS, Network
 from squallcast.ml.stages import kernel_basis, radial_kernel
 
-Model = dict[str, np.ndarray]
+Model = dict[str, np.ndarray | str]
 
-_TREES = 300
-_BINS = 32
-_LAYERS = ("first", "second", "output")
+_FOREST_LIMITS = station_trees.Limits(FOREST_DEPTH, split_size=5, leaf_size=2, penalty=1e-12)
+_BOOSTING_LIMITS = station_trees.Limits(BOOSTING_DEPTH, split_size=2, leaf_size=1, penalty=1.0)
+_CERTAIN_MARGIN = 30.0
 
 
 def predict(model: Model, x: np.ndarray) -> np.ndarray:
     """The probability of an extreme event for each row."""
-    if "output" in model:
-        return _sigmoid(_activations(model, x)[-1][:, 0])
-    if "edges" in model:
-        total = _leaf_values(model, _binned(x, model["edges"])).sum(axis=1)
-        return _sigmoid(model["start"] + total) if "start" in model else total / len(model["roots"])
-    if "landmarks" in model:
-        x = radial_kernel(x, model["landmarks"], 1 / x.shape[1])
-    return _sigmoid(_with_ones(x) @ model["coefficients"])
+    match str(model["kind"]):
+        case "forest":
+            return station_trees.leaf_total(model, station_trees.binned(x, model["edges"])) / len(model["roots"])
+        case "boosted":
+            margins = model["start"] + station_trees.leaf_total(model, station_trees.binned(x, model["edges"]))
+        case "network":
+            margins = _network(x).margins(model["weights"], x)
+        case "kernel":
+            margins = with_ones(radial_kernel(x, model["landmarks"], 1 / x.shape[1])) @ model["coefficients"]
+        case _:
+            margins = with_ones(x) @ model["coefficients"]
+    return to_probability(margins)
+
+
+def constant(width: int, is_extreme: bool) -> Model:
+    """A model that always gives the same answer."""
+    margin = _CERTAIN_MARGIN if is_extreme else -_CERTAIN_MARGIN
+    return {"kind": "linear", "coefficients": np.r_[margin, np.zeros(width)]}
 
 
 def logistic_regression(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
     weights = _balanced(y)
-    return {"coefficients": solve(x, weights * y, weights * (1 - y), penalty=1.0).coefficients}
+    return {"kind": "linear", "coefficients": solve(x, weights * y, weights * (1 - y), penalty=1.0).coefficients}
 
 
 def random_forest(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
-    edges = _bin_edges(x)
-    draws = rng.multinomial(len(y), np.full(len(y), 1 / len(y)), _TREES)
+    edges = station_trees.bin_edges(x)
+    draws = rng.multinomial(len(y), np.full(len(y), 1 / len(y)), TREES)
     trees, rows = np.nonzero(draws)
     weights = draws[trees, rows] * _balanced(y)[rows]
     sums = np.stack([weights * y[rows], weights, np.ones(len(rows))])
 
-    def columns(nodes: int) -> np.ndarray:
-        return rng.random((nodes, x.shape[1])).argsort(axis=1)[:, : int(np.sqrt(x.shape[1]))]
+    def candidates(nodes: int) -> np.ndarray:
+        return rng.random((nodes, x.shape[1])).argsort(axis=1)[:, : math.isqrt(x.shape[1])]
 
-    forest = _grow(_binned(x, edges), rows, trees, sums, columns, depth=30, min_leaf=2, min_split=5, penalty=1e-12)
-    return {**forest, "edges": edges, "roots": np.arange(_TREES)}
+    forest = station_trees.grow(station_trees.binned(x, edges)[rows], trees, sums, candidates, _FOREST_LIMITS)
+    return {"kind": "forest", "edges": edges, **forest}
 
 
 def boosted_trees(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
-    edges = _bin_edges(x)
-    codes, start = _binned(x, edges), np.log(y.mean() / (1 - y.mean()))
-    margin, trees, roots = np.full(len(y), start), [], [0]
-    for _ in range(_TREES):
-        rows = rng.permutation(len(y))[: int(np.ceil(0.85 * len(y)))]
-        columns = rng.permutation(x.shape[1])[None, : int(0.85 * x.shape[1])]
-        chance = _sigmoid(margin[rows])
-        sums = np.stack([y[rows] - chance, chance * (1 - chance)])
-        tree = _grow(codes, rows, 0 * rows, sums, lambda nodes: columns.repeat(nodes, 0), 4, 1, 2, penalty=1.0)
-        tree["value"] *= 0.05
-        margin += _leaf_values({**tree, "roots": np.zeros(1, int)}, codes)[:, 0]
-        trees.append({**tree, "left": tree["left"] + roots[-1]})
-        roots.append(roots[-1] + len(tree["value"]))
-    joined = {part: np.concatenate([tree[part] for tree in trees]) for part in trees[0]}
-    return {**joined, "edges": edges, "roots": np.array(roots[:-1]), "start": start}
+    edges = station_trees.bin_edges(x)
+    bins, start = station_trees.binned(x, edges), np.log(y.mean() / (1 - y.mean()))
+    margins, grown = np.full(len(y), start), []
+    for _ in range(TREES):
+        grown.append(_correcting_tree(bins, y, to_probability(margins), rng))
+        margins += station_trees.leaf_total(grown[-1], bins)
+    return {"kind": "boosted", "edges": edges, "start": start, **station_trees.concatenate(grown)}
 
 
 def rbf_svm(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
-    """Squared hinge loss against landmark rows: least squares on the rows inside the margin, until they settle."""
-    landmarks, gamma = x[rng.permutation(len(x))[:128]], 1 / x.shape[1]
-    basis = kernel_basis(landmarks, gamma)
-    design, side, weights = _with_ones(radial_kernel(x, landmarks, gamma) @ basis), 2 * y - 1, _balanced(y)
-    inside = np.ones(len(y), bool)
-    for _ in range(30):
-        weighted = design.T * (2 * weights * inside)
-        plane = np.linalg.solve(weighted @ design + np.eye(design.shape[1]), weighted @ side)
-        before, inside = inside, side * (design @ plane) < 1
-        if (before == inside).all():
-            break
+    landmarks, gamma = x[rng.permutation(len(x))[:LANDMARKS]], 1 / x.shape[1]
+    basis, weights = kernel_basis(landmarks, gamma), _balanced(y)
+    mapped = radial_kernel(x, landmarks, gamma) @ basis
+    plane = solve(mapped, weights * y, weights * (1 - y), penalty=1.0, loss=squared_hinge).coefficients
     target = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
-    offset, slope = solve((design @ plane)[:, None], target, 1 - target, penalty=0.0).coefficients
-    return {"landmarks": landmarks, "coefficients": np.r_[offset + slope * plane[0], slope * basis @ plane[1:]]}
+    offset, slope = solve(with_ones(mapped) @ plane[:, None], target, 1 - target, penalty=0.0).coefficients
+    calibrated = np.r_[offset + slope * plane[0], slope * basis @ plane[1:]]
+    return {"kind": "kernel", "landmarks": landmarks, "coefficients": calibrated}
 
 
 def neural_network(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
-    """Rectified units trained by Adam, until ten passes in a row bring no gain on a tenth of the rows held back."""
-    shapes = dict(zip(_LAYERS, pairwise([x.shape[1], 64, 32, 1])))
-    model = {name: rng.uniform(-1, 1, (n + 1, m)) * np.sqrt(6 / (n + m)) for name, (n, m) in shapes.items()}
-    mean, square, steps = dict.fromkeys(model, 0.0), dict.fromkeys(model, 0.0), count(1)
-    held, used = np.split(rng.permutation(len(y)), [max(len(y) // 10, 1)])
-    best, least_error, best_epoch = model, np.inf, 0
-    for epoch in range(500):
-        for batch, step in zip(np.array_split(rng.permutation(used), np.ceil(len(used) / 200)), steps):
-            *inputs, margin = _activations(model, x[batch])
-            error, rate = _sigmoid(margin) - y[batch, None], 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for name, given in zip(_LAYERS[::-1], inputs[::-1]):
-                gradient = (given.T @ error + 0.001 * model[name]) / len(batch)
-                error = ((error @ model[name].T) * (given > 0))[:, 1:]
-                mean[name], square[name] = 0.9 * mean[name] + 0.1 * gradient, 0.999 * square[name] + 0.001 * gradient**2
-                model = {**model, name: model[name] - rate * mean[name] / (np.sqrt(square[name]) + 1e-8)}
-        held_error = np.mean((predict(model, x[held]) - y[held]) ** 2)
-        if held_error < least_error - 1e-4:
-            best, least_error, best_epoch = model, held_error, epoch
-        elif epoch - best_epoch >= 10:
-            break
-    return best
+    shuffled = rng.permutation(len(y))
+    return {"kind": "network", "weights": _network(x).fit_in_task(x[shuffled], y[shuffled])}
 
 
 STATION_LEARNERS = {
-    learner.__name__: learner for learner in (logistic_regression, random_forest, boosted_trees, rbf_svm, neural_network)
+    "logistic_regression": logistic_regression,
+    "random_forest": random_forest,
+    "boosted_trees": boosted_trees,
+    "rbf_svm": rbf_svm,
+    "neural_network": neural_network,
 }
 
 
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margin))
+def _balanced(y: np.ndarray) -> np.ndarray:
+    return 0.5 / np.where(y == 1, y.mean(), 1 - y.mean())
 
 
-def _with_ones(x: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(x)), x])
+def _network(x: np.ndarray) -> Network:
+    return Network((x.shape[1], *HIDDEN_UNITS, 1))
 
 
-def _balanced(y: np.ndarray) -> np.ndarray:
-    return 0.5 / np.where(y == 1, y.mean(), 1 - y.mean())
+def _correcting_tree(bins: np.ndarray, y: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> dict:
+    """One tree, on a sample of rows and columns, whose leaves take a short Newton step on the log loss."""
+    rows, columns = (rng.permutation(size)[: math.ceil(BOOSTING_SAMPLING * size)] for size in bins.shape)
+    sums = np.stack([y - chances, chances * (1 - chances)])[:, rows]
 
+    def candidates(nodes: int) -> np.ndarray:
+        return columns[None].repeat(nodes, axis=0)
 
-def _activations(network: Model, x: np.ndarray) -> list[np.ndarray]:
-    """The input of each layer, with a leading 1 for its bias, and then the output margin."""
-    values = [_with_ones(x)]
-    for name in _LAYERS[:-1]:
-        values.append(_with_ones(np.maximum(values[-1] @ network[name], 0)))
-    return [*values, values[-1] @ network["output"]]
-
-
-def _bin_edges(x: np.ndarray) -> np.ndarray:
-    return np.quantile(x, np.arange(1, _BINS) / _BINS, axis=0).T
-
-
-def _binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    return (x[:, :, None] > edges).sum(axis=2, dtype=np.uint8)
-
-
-def _grow(codes, rows, nodes, sums, columns, depth: int, min_leaf: float, min_split: float, penalty: float) -> Model:
-    """Grow trees level by level from histograms. Entry ``i`` is row ``rows[i]`` in the tree ``nodes[i]``.
-
-    A node's value is its total of ``sums[0]`` over that of ``sums[1]``, and ``sums[-1]`` measures its size.
-    A leaf points to itself, with a cut that no code exceeds.
-    """
-    levels, first, width = [], 0, nodes.max() + 1
-    for level in range(depth + 1):
-        totals = np.stack([np.bincount(nodes, part, width) for part in sums])
-        feature, cut, splits = np.zeros(width, int), np.zeros(width, int), totals[-1] >= min_split
-        splits &= level < depth
-        if splits.any():
-            tried = columns(width)
-            slots = (nodes[:, None] * tried.shape[1] + np.arange(tried.shape[1])) * _BINS
-            slots = (slots + codes[rows[:, None], tried[nodes]]).ravel()
-            counts = [np.bincount(slots, part.repeat(tried.shape[1]), tried.size * _BINS) for part in sums]
-            low = np.reshape(counts, (len(sums), width, -1, _BINS)).cumsum(axis=3).reshape(len(sums), width, -1)
-            high = totals[:, :, None] - low
-            merit = low[0] ** 2 / (low[1] + penalty) + high[0] ** 2 / (np.abs(high[1]) + penalty)
-            merit *= (low[-1] >= min_leaf) & (high[-1] >= min_leaf)
-            choice, cut = np.divmod(merit.argmax(axis=1), _BINS)
-            feature = tried[np.arange(width), choice]
-            splits &= merit.max(axis=1) > totals[0] ** 2 / (totals[1] + penalty) + 1e-7
-        child = 2 * (splits.cumsum() - 1)
-        left = np.where(splits, first + width + child, first + np.arange(width))
-        levels.append((feature, np.where(splits, cut, _BINS), left, totals[0] / (totals[1] + penalty)))
-        if not splits.any():
-            break
-        going_on = splits[nodes]
-        rows, nodes, sums = rows[going_on], nodes[going_on], sums[:, going_on]
-        nodes = child[nodes] + (codes[rows, feature[nodes]] > cut[nodes])
-        first, width = first + width, 2 * splits.sum()
-    feature, cut, left, value = map(np.concatenate, zip(*levels))
-    return {"feature": feature.astype("i2"), "cut": cut.astype("u1"), "left": left.astype("i4"), "value": value}
-
-
-def _leaf_values(trees: Model, codes: np.ndarray) -> np.ndarray:
-    """Send every row down every tree at once."""
-    rows, nodes = np.arange(len(codes))[:, None], trees["roots"][None, :]
-    while True:
-        below = trees["left"][nodes] + (codes[rows, trees["feature"][nodes]] > trees["cut"][nodes])
-        if (below == nodes).all():
-            return trees["value"][below]
-        nodes = below
+    tree = station_trees.grow(bins[rows], np.zeros_like(rows), sums, candidates, _BOOSTING_LIMITS)
+    return {**tree, "value": BOOSTING_RATE * tree["value"]}

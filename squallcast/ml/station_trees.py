@@ -1,0 +1,99 @@
+"""Decision trees grown from histograms, for the forest and the boosted trees of a single station.
+
+Trees are arrays with one element per node: the ``feature`` it tests, the ``cut`` above which a row goes right, its
+``left`` child, which the right one follows, and its ``value``. A leaf points to itself. ``roots`` lists the trees.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+Trees = dict[str, np.ndarray]
+
+_BINS = 32
+_MIN_GAIN = 1e-7
+
+
+class Limits(NamedTuple):
+    """How deep trees grow, the least size of a node to split and of a leaf, and the penalty that shrinks values."""
+
+    depth: int
+    split_size: float
+    leaf_size: float
+    penalty: float
+
+
+def bin_edges(x: np.ndarray) -> np.ndarray:
+    """For each feature, the quantiles that divide its values into equally full bins."""
+    return np.quantile(x, np.arange(1, _BINS) / _BINS, axis=0).T
+
+
+def binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return (x[:, :, None] > edges).sum(axis=2, dtype=np.uint8)
+
+
+def grow(bins: np.ndarray, nodes: np.ndarray, sums: np.ndarray, candidates: Callable, limits: Limits) -> Trees:
+    """Grow several trees at once, level by level. Row ``i`` of ``bins`` belongs to tree ``nodes[i]``.
+
+    A node's value is its total of ``sums[0]`` over that of ``sums[1]``, and ``sums[-1]`` measures its size.
+    ``candidates(n)`` gives the features that each of ``n`` nodes may test.
+    """
+    rows, roots = np.arange(len(bins)), np.arange(nodes.max() + 1)
+    levels, ids = [], roots
+    while len(ids):
+        totals = np.stack([np.bincount(nodes, part, len(ids)) for part in sums])
+        feature, cut = np.zeros_like(ids), np.full_like(ids, _BINS)
+        if len(levels) < limits.depth and totals[-1].max() >= limits.split_size:
+            tried = candidates(len(ids))
+            choice, cut = _best_cuts(bins[rows[:, None], tried[nodes]], nodes, sums, totals, limits)
+            feature = tried[np.arange(len(ids)), choice]
+        splits = cut < _BINS
+        child = 2 * (splits.cumsum() - 1)
+        left = np.where(splits, ids[-1] + 1 + child, ids)
+        levels.append((feature, cut, left, totals[0] / (totals[1] + limits.penalty)))
+        going_on = splits[nodes]
+        rows, nodes, sums = rows[going_on], nodes[going_on], sums[:, going_on]
+        nodes = child[nodes] + (bins[rows, feature[nodes]] > cut[nodes])
+        ids = ids[-1] + 1 + np.arange(2 * splits.sum())
+    feature, cut, left, value = map(np.concatenate, zip(*levels))
+    compact = {"feature": feature.astype(np.int16), "cut": cut.astype(np.uint8), "left": left.astype(np.int32)}
+    return {**compact, "value": value, "roots": roots}
+
+
+def concatenate(groves: list[Trees]) -> Trees:
+    """Put separately grown trees into one set of arrays."""
+    starts = np.cumsum([0, *(len(trees["value"]) for trees in groves)], dtype=np.int32)
+    moved = [{**trees, "left": trees["left"] + at, "roots": trees["roots"] + at} for trees, at in zip(groves, starts)]
+    return {part: np.concatenate([trees[part] for trees in moved]) for part in moved[0]}
+
+
+def leaf_total(trees: Trees, bins: np.ndarray) -> np.ndarray:
+    """Send every row down every tree at once, and add up the values of the leaves it reaches."""
+    rows, nodes = np.arange(len(bins))[:, None], trees["roots"][None, :]
+    while True:
+        below = trees["left"][nodes] + (bins[rows, trees["feature"][nodes]] > trees["cut"][nodes])
+        if (below == nodes).all():
+            return trees["value"][below].sum(axis=1)
+        nodes = below
+
+
+def _best_cuts(
+    bins: np.ndarray, nodes: np.ndarray, sums: np.ndarray, totals: np.ndarray, limits: Limits
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the best column of ``bins`` and its cut. A node not worth splitting gets a cut beyond all bins."""
+    width, columns = totals.shape[1], bins.shape[1]
+    # With the bin as the outermost axis, the running totals over bins are sums of whole slices.
+    slots = ((bins.astype(int) * width + nodes[:, None]) * columns + np.arange(columns)).ravel()
+    histograms = [np.bincount(slots, part.repeat(columns), _BINS * width * columns) for part in sums]
+    low = np.reshape(histograms, (len(sums), _BINS, width, columns)).cumsum(axis=1)
+    high = totals[:, None, :, None] - low
+
+    def merit(side: np.ndarray) -> np.ndarray:
+        return side[0] ** 2 / (np.abs(side[1]) + limits.penalty)
+
+    merits = (merit(low) + merit(high)) * (np.minimum(low[-1], high[-1]) >= limits.leaf_size)
+    choice = merits.max(axis=0).argmax(axis=1)
+    chosen = merits[:, np.arange(width), choice]
+    is_worthwhile = (totals[-1] >= limits.split_size) & (chosen.max(axis=0) > merit(totals) + _MIN_GAIN)
+    return choice, np.where(is_worthwhile, chosen.argmax(axis=0), _BINS)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -65,9 +65,10 @@ def pin(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a table once into Parquet, so that each later reader prunes columns and knows its size."""
     spark = table.sparkSession
     folder = f"{temporary_folder(spark, 'stage')}/rows"
-    table.write.parquet(folder)
+    # Building dictionaries takes longer than their saving in bytes earns back in a table that is soon gone.
+    table.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
