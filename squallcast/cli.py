@@ -1,77 +1,156 @@
 """Run the weather-warning jobs from the command line."""
 
-import argparse
-from collections.abc import Sequence
+import inspect
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squallcast.plans import dispatch, layout
 from squallcast.plans.end_to_end import run_files
-from squallcast.plans.monitor import monitor_saved_model
+from squallcast.plans.incremental import merge_corrections, refresh_processed
+from squallcast.plans.monitor import load_processed, monitor_saved_model, stored_profiles
 from squallcast.plans.prepare import prepare_files, prepare_table
 from squallcast.plans.train import train
 from squallcast.queries import catalog
 from squallcast.schema import STATION, TABLE_SCHEMAS
 from squallcast.session import get_session
-from squallcast.sources.filesystem import existing_paths
-from squallcast.sources.tables import write_table
+from squallcast.sources.alert_store import AlertStore
+from squallcast.sources.tables import empty_table, read_as, write_csv, write_table
+from squallcast.streaming.launch import STREAMS, start_stream
+
+# The optional input tables, each a Parquet table or a CSV file.
+_TABLE_HELP = {
+    "stations": "each station's limits and report period",
+    "alert_states": "the gate's memory from before the first run",
+    "scenarios": "what-if readings to try on every station",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and show the first rows of its summary."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        _run(get_session(), options).show(truncate=24)
+        summary = options.job(get_session(), options)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{error}\n")
+    if summary is not None:
+        summary.show(truncate=24)
+
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="squallcast", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="squallcast", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    run = commands.add_parser("run", help="read CSV files and workbooks, compare the models and save the winner")
-    files = commands.add_parser("prepare-files", help="build the processed table from CSV files and workbooks")
-    table = commands.add_parser("prepare", help="build the processed table from tables of observations")
-    training = commands.add_parser("train", help="compare the models on tables of observations and save the winner")
-    monitor = commands.add_parser("monitor", help="report on every station with the saved model and send red alerts")
-    query = commands.add_parser("query", help="run a ready-made query and store its result")
-    for command in (run, files, table, training):
-        command.add_argument("--input", nargs="+", required=True, metavar="PATH")
-    for command in commands.choices.values():
+    def add(name: str, job: Callable, *tables: str, inputs: int | str | None = "+") -> ArgumentParser:
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        if inputs:
+            command.add_argument("--input", nargs=inputs, required=True, metavar="PATH")
         command.add_argument("--output", required=True, metavar="FOLDER")
+        for table in tables:
+            command.add_argument(f"--{table.replace('_', '-')}", metavar="TABLE", help=_TABLE_HELP[table])
+        return command
+
+    run = add("run", _run, "stations", "alert_states")
+    run.add_argument("--monitor", action="store_true", help="monitor with the winner afterwards")
+    files, table = add("prepare-files", _prepare_files), add("prepare", _prepare)
+    table.add_argument("--single-series", action="store_true", help="treat all stations as one series")
     for command in (files, table):
         command.add_argument("--keep-sparse-rows", action="store_true", help="keep rows with gaps in extra columns")
-    for command in (run, monitor):
-        command.add_argument("--stations", metavar="PARQUET", help="each station's limits and report period")
-        command.add_argument("--alert-states", metavar="PARQUET", help="the gate's memory from before the first run")
-    table.add_argument("--single-series", action="store_true", help="treat all stations as one series")
-    run.add_argument("--monitor", action="store_true", help="monitor with the winner afterwards")
-    monitor.add_argument("--scenarios", metavar="PARQUET", help="what-if readings to try on every station")
+    add("export", _export, inputs=None)
+    add("refresh", _refresh)
+    add("merge", _merge)
+    add("train", _train)
+    add("monitor", _monitor, "stations", "alert_states", "scenarios", inputs=None)
+    alerts = add("dispatch", _dispatch, "stations", "alert_states")
+    alerts.add_argument("--rearm", action="store_true", help="alert each time a station turns red, not just once")
+    stream = add("stream", _stream, "stations", "alert_states", inputs=1)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" or so')
+    query = add("query", _query, inputs=None)
     query.add_argument("name", choices=sorted(catalog()), metavar="NAME")
     query.add_argument("--data", required=True, metavar="FOLDER", help="holds <table>.parquet for each input table")
     return parser
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    tables = {
-        name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(*existing_paths(spark, path))
-        for name in ("stations", "alert_states", "scenarios")
-        if (path := getattr(options, name, None))
-    }
-    match options.command:
-        case "run":
-            outcome = run_files(spark, options.input, options.output, options.monitor, **tables)
-            return outcome.leaderboard.orderBy("place") if outcome.statuses is None else _key_figures(outcome.statuses)
-        case "prepare-files":
-            return _size(prepare_files(spark, options.input, options.output, not options.keep_sparse_rows))
-        case "prepare":
-            keys = () if options.single_series else (STATION,)
-            return _size(prepare_table(spark, options.input, options.output, keys, not options.keep_sparse_rows))
-        case "train":
-            return train(spark, options.input, options.output).orderBy("place")
-        case "monitor":
-            return _key_figures(monitor_saved_model(spark, options.output, **tables))
-        case _:
-            return write_table(catalog()[options.name](spark, options.data), f"{options.output}/{options.name}")
+def _run(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read CSV files and workbooks, compare the models and save the winner."""
+    settings = _table(spark, options, "stations"), _table(spark, options, "alert_states")
+    outcome = run_files(spark, options.input, options.output, options.monitor, *settings)
+    return outcome.leaderboard.orderBy("place") if outcome.statuses is None else _key_figures(outcome.statuses)
+
+
+def _prepare_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the processed table from CSV files and workbooks."""
+    return _size(prepare_files(spark, options.input, options.output, not options.keep_sparse_rows))
+
+
+def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the processed table from tables of observations."""
+    keys = () if options.single_series else (STATION,)
+    return _size(prepare_table(spark, options.input, options.output, keys, not options.keep_sparse_rows))
+
+
+def _export(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the stored processed table as CSV."""
+    processed = load_processed(spark, options.output)
+    write_csv(processed, f"{options.output}/{layout.EXPORT}")
+    return _size(processed)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take new and late observations into a processed table that is kept up to date."""
+    arrivals = read_as(spark, options.input, "observations")
+    return refresh_processed(arrivals, f"{options.output}/{layout.REFRESHED}").groupBy("change_kind").count()
+
+
+def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Upsert resent and corrected observations into a table with one row per station and time."""
+    arrivals = read_as(spark, options.input, "observations")
+    return merge_corrections(arrivals, f"{options.output}/{layout.MERGED}").selectExpr("count(*) AS readings")
+
+
+def _train(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compare the models on tables of observations and save the winner."""
+    return train(spark, options.input, options.output).orderBy("place")
+
+
+def _monitor(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Report on every station with the saved model and send red alerts."""
+    settings = _table(spark, options, "stations"), _table(spark, options, "alert_states")
+    scenarios = _table(spark, options, "scenarios") if options.scenarios else None
+    return _key_figures(monitor_saved_model(spark, options.output, *settings, scenarios))
+
+
+def _dispatch(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Grade a table of situations by the stored history and send red alerts."""
+    feed = read_as(spark, options.input, "situations")
+    profiles = stored_profiles(spark, options.output, _table(spark, options, "stations"))
+    store = AlertStore(f"{options.output}/{layout.ALERTS}", _table(spark, options, "alert_states"))
+    send = dispatch.send_red_turns if options.rearm else dispatch.send_first_reds
+    send(feed, profiles, store)
+    return store.outbox().drop("body")
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Start or resume a streaming job on the files that land in a folder."""
+    settings = _table(spark, options, "stations"), _table(spark, options, "alert_states")
+    start_stream(spark, options.name, *options.input, options.output, *settings, options.every).awaitTermination()
+
+
+def _query(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a ready-made query and store its result."""
+    query = catalog()[options.name]
+    stores_more = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, options.data, options.output) if stores_more else query(spark, options.data)
+    return write_table(result, f"{options.output}/{options.name}")
+
+
+def _table(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
+    path = getattr(options, name)
+    return read_as(spark, path, name) if path else empty_table(spark, TABLE_SCHEMAS[name])
 
 
 def _size(processed: DataFrame) -> DataFrame:

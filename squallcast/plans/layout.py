@@ -1,7 +1,10 @@
 """Where the jobs put their results inside an output folder."""
 
 PROCESSED = "processed"
+EXPORT = "processed.csv"
 PREVIEW = "preview"
+REFRESHED = "refreshed"
+MERGED = "merged"
 REFUSED_FILES = "quarantine/files"
 REJECTED_ROWS = "quarantine/rows"
 LEADERBOARD = "leaderboard"
@@ -11,3 +14,4 @@ STATION_MODELS = "station_models"
 SCORED = "scored"
 REPORTS = "reports"
 ALERTS = "alerts"
+STREAMS = "streams"

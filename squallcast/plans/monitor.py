@@ -13,7 +13,7 @@ from squallcast.operators import reports
 from squallcast.operators.gate import turns_red
 from squallcast.operators.scenarios import apply_scenarios, with_fresh_flags
 from squallcast.operators.series import Series
-from squallcast.operators.settings import LIMITS, LIVE_QUANTILES, report_rows
+from squallcast.operators.settings import LIMITS, LIVE_QUANTILES, report_rows, station_profiles
 from squallcast.operators.situations import LIVE_READINGS, current_situations, with_forecasts, with_status
 from squallcast.plans import layout
 from squallcast.schema import FILE_ROW_ORDER, LABEL, OBSERVATION_ORDER, STATION, TABLE_SCHEMAS
@@ -33,6 +33,13 @@ def series_order(processed: DataFrame) -> tuple[str, ...]:
     return OBSERVATION_ORDER if "seq" in processed.columns else FILE_ROW_ORDER
 
 
+def stored_profiles(spark: SparkSession, output_dir: str, stations: DataFrame) -> DataFrame:
+    """The live thresholds and limits of every station in the processed table stored in ``output_dir``."""
+    processed = load_processed(spark, output_dir)
+    order = series_order(processed)
+    return station_profiles(Series.of(processed.select(STATION, *order, *LIVE_READINGS), order=order), stations)
+
+
 def score_history(processed: DataFrame, output_dir: str) -> DataFrame:
     """Score every processed row with the model saved in ``output_dir``, store the scores and return them."""
     bundle = load_bundle(processed.sparkSession, f"{output_dir}/{layout.MODEL}")

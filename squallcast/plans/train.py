@@ -15,12 +15,12 @@ from squallcast.operators.splits import MAIN_SPLIT, is_train
 from squallcast.plans import layout
 from squallcast.plans.prepare import process_observations, store_processed
 from squallcast.sources.filesystem import Paths
-from squallcast.sources.tables import read_observations, write_report
+from squallcast.sources.tables import read_table, write_report
 
 
 def train(spark: SparkSession, inputs: Paths, output_dir: str, learners: Mapping[str, Learner] = LEARNERS) -> DataFrame:
     """Prepare the observations at ``inputs``, run ``train_on`` and return the leaderboard."""
-    return train_on(process_observations(read_observations(spark, inputs)), output_dir, learners).leaderboard
+    return train_on(process_observations(read_table(spark, inputs)), output_dir, learners).leaderboard
 
 
 def train_on(processed: Series, output_dir: str, learners: Mapping[str, Learner] = LEARNERS) -> Comparison:

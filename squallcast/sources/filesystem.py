@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def existing_paths(spark: SparkSession, paths: Paths) -> list[str]:
     """Return one path or many as a list, or raise one ``FileNotFoundError`` that names all that are missing."""
     paths = [str(paths)] if isinstance(paths, str | PathLike) else [str(path) for path in paths]

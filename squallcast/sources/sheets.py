@@ -10,14 +10,12 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from typing import IO
 from xml.etree import ElementTree
 
-Records = list[list[str]]
-
-# What a damaged file can raise while it is decoded, unzipped or walked.
-UNREADABLE = (ValueError, LookupError, SyntaxError, OSError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error)
+Record = list[str]
 
 _LONE_RETURN = re.compile(r"\r(?!\n|\Z)")
 _NEVER_IN_UTF8 = "\ud800"
@@ -25,29 +23,58 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _LAST_COLUMN = 16_384
 
 
-def csv_records(content: bytes) -> Records:
+class UnreadableFile(ValueError):
+    """The content is not what the file's suffix promises."""
+
+
+def csv_records(content: bytes) -> Iterator[Record]:
     """The records of UTF-8 comma-separated text. Only LF and CRLF end a record; a lone CR is part of its cell."""
+    try:
+        text, hidden = _LONE_RETURN.subn(_NEVER_IN_UTF8, content.decode("utf-8-sig"))
+    except UnicodeDecodeError as error:
+        raise UnreadableFile("Not UTF-8 text") from error
     csv.field_size_limit(sys.maxsize)
-    text, hidden = _LONE_RETURN.subn(_NEVER_IN_UTF8, content.decode("utf-8-sig"))
-    records = list(csv.reader(io.StringIO(text, newline="")))
-    return [[cell.replace(_NEVER_IN_UTF8, "\r") for cell in record] for record in records] if hidden else records
-
-
-def workbook_records(content: bytes, date_header: str) -> Records:
-    """The rows of an ``.xlsx`` workbook's first sheet. Serial days under ``date_header`` become ISO text."""
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book_path = _links(package, "")["officeDocument"]
-        book, links = _part(package, book_path), _links(package, book_path)
-        first_sheet = {key.rpartition("}")[2]: value for key, value in book.findall("{*}sheets/{*}sheet")[0].items()}
-        rows = _part(package, links[first_sheet["id"]]).findall("{*}sheetData/{*}row")
-        shared = list(map(_text, _part(package, links["sharedStrings"]))) if "sharedStrings" in links else []
-    if not rows or rows[0].get("r", "1") != "1":
-        return []
+    records = csv.reader(io.StringIO(text, newline=""))
+    return ([cell.replace(_NEVER_IN_UTF8, "\r") for cell in record] for record in records) if hidden else records
+
+
+def workbook_records(content: bytes, date_header: str) -> list[Record]:
+    """The rows of an ``.xlsx`` workbook's first sheet. Serial days under ``date_header`` become ISO text.
+
+    The whole sheet, which the format limits to about a million rows, is read first: damage may show only at its end.
+    """
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as package:
+            return list(_first_sheet(package, date_header))
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damage surfaces as whatever the unzipping, the decompressor or the XML parser happens to raise.
+        raise UnreadableFile("Not a workbook that can be opened") from error
+
+
+def _first_sheet(package: zipfile.ZipFile, date_header: str) -> Iterator[Record]:
+    book_path = _links(package, "")["officeDocument"]
+    book, links = _part(package, book_path), _links(package, book_path)
+    sheet = {key.rpartition("}")[2]: value for key, value in book.findall("{*}sheets/{*}sheet")[0].items()}
+    shared = list(map(_text, _part(package, links["sharedStrings"]))) if "sharedStrings" in links else []
     from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-    header = _cells(rows[0], shared, {})
-    epochs = {column: epoch for column, name in enumerate(header) if name.strip() == date_header}
-    return [header, *(_cells(row, shared, epochs) for row in rows[1:])]
+    rows = _rows(package.open(links[sheet["id"]]))
+    first_row = next(rows, None)
+    if first_row is not None and first_row.get("r", "1") == "1":
+        header = _cells(first_row, shared, {})
+        epochs = {column: epoch for column, name in enumerate(header) if name.strip() == date_header}
+        yield header
+        yield from (_cells(row, shared, epochs) for row in rows)
+
+
+def _rows(sheet: IO[bytes]) -> Iterator[ElementTree.Element]:
+    """A sheet's row elements, each emptied after its turn so that the XML never stands in memory whole."""
+    for _, element in ElementTree.iterparse(sheet):
+        if element.tag.endswith("row"):
+            yield element
+            element.clear()
 
 
 def _part(package: zipfile.ZipFile, path: str) -> ElementTree.Element:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from squallcast.schema import TABLE_SCHEMAS, quoted
-from squallcast.sources.filesystem import Paths, existing_paths, read_text, write_text
+from squallcast.schema import TABLE_SCHEMAS, quoted, require_columns
+from squallcast.sources.filesystem import Paths, existing_paths, is_folder, read_text, write_text
 
 # RFC 4180 text in which spaces, backslashes and line breaks are ordinary characters.
 _CSV_DIALECT = {
@@ -36,22 +36,36 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_observations(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read landed observations and unite them by trimmed column name. A path that does not exist is an error.
+def read_table(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read Parquet tables and CSV files and unite them by trimmed column name.
 
-    A path is a Parquet table unless it ends in ``.csv``. CSV is scanned in splits, so a file may be of any size as
-    long as no cell holds a line break. Each path is a scan of its own, since one scan aligns files by position.
+    A path that does not exist is an error, and so is a single file whose suffix names neither format. CSV is scanned
+    in splits, so a file may be of any size as long as no cell holds a line break. Each path is a scan of its own,
+    since one scan aligns files by position.
     """
     tables = []
     for path in existing_paths(spark, paths):
         if path.lower().endswith(".csv"):
             table = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-        else:
+        elif path.lower().endswith(".parquet") or is_folder(spark, path):
             table = spark.read.parquet(path)
+        else:
+            raise ValueError(f"Not a Parquet table or CSV file: {path}")
         tables.append(table.toDF(*[name.strip() for name in table.columns]))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def read_as(spark: SparkSession, paths: Paths, name: str) -> DataFrame:
+    """Read the input table ``name`` from files that may be written by hand.
+
+    Only its ids and timestamps are required. Columns that are left out, and values that do not fit, are null.
+    """
+    table, fields = read_table(spark, paths), StructType.fromDDL(TABLE_SCHEMAS[name])
+    require_columns(table, [column for column in fields.names if column.endswith(("_id", "_at", "seq"))])
+    given = {column: F.col(column) if column in table.columns else F.lit(None) for column in fields.names}
+    return table.select(*[given[field.name].try_cast(field.dataType).alias(field.name) for field in fields])
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

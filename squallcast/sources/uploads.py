@@ -1,10 +1,12 @@
 """Delivered CSV files and workbooks: finding them, judging them and reading their rows by header name.
 
-Files are spread over tasks and opened there. ``open_files`` gives one row per file; the other functions take that.
+Files are spread over tasks and opened there by ``open_files``; the other functions take its result.
 """
 
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from squallcast.functions.parsing import parse_number, parse_time
 from squallcast.schema import FILE_HEADERS, READINGS, STATION, require_columns
 from squallcast.sources.filesystem import Paths, existing_paths
-from squallcast.sources.sheets import UNREADABLE, Records, csv_records, workbook_records
+from squallcast.sources.sheets import Record, UnreadableFile, csv_records, workbook_records
 
 ACCEPTED = "accepted"
 VERDICT_COLUMNS = ("file_id", STATION, "file_name", "file_format", "verdict", "missing_headers")
@@ -25,9 +27,10 @@ STATION_IN_PATH = r"station_id=(\d+)/"
 _DATE_HEADER = next(header for header, column in FILE_HEADERS.items() if column == "obs_ts")
 _OPENED_SCHEMA = (
     "file_id bigint, station_id bigint, file_name string, file_format string, "
-    "header array<string>, records array<array<string>>"
+    "header array<string>, records_before bigint, records array<array<string>>"
 )
-_FILES_PER_BATCH = 16
+_RECORDS_PER_PART = 5_000
+_PARTS_PER_BATCH = 16
 
 
 def read_files(spark: SparkSession, paths: Paths, station_pattern: str = STATION_IN_PATH) -> DataFrame:
@@ -60,7 +63,7 @@ def open_files(uploads: DataFrame, with_records: bool = True) -> DataFrame:
     """Give every upload its ``file_format``, ``verdict``, ``missing_headers``, trimmed ``header`` and ``records``.
 
     The verdict is the first that applies of unsupported_format, unreadable, missing_columns and accepted.
-    No file, however damaged, fails the job.
+    No file, however damaged, fails the job. A long file takes several rows, whose ``records_before`` counts from 0.
     """
     require_columns(uploads, ["file_id", STATION, "file_name", "file_bytes"])
     files = uploads.select("file_id", STATION, "file_name", file_format().alias("file_format"), "file_bytes")
@@ -97,7 +100,7 @@ def data_rows(files: DataFrame) -> DataFrame:
     records = (
         _accepted(files)
         .withColumns({**places, "_extras_at": extra_places})
-        .select("file_id", STATION, "file_name", *places, "_extras_at", F.posexplode("records").alias("_at", "_cells"))
+        .select("*", F.posexplode("records").alias("_at", "_cells"))
     )
 
     def cell(place: Column) -> Column:
@@ -106,7 +109,7 @@ def data_rows(files: DataFrame) -> DataFrame:
     extras = F.transform_values("_extras_at", lambda _, place: cell(place))
     return records.select(
         "file_id",
-        (F.col("_at") + 1).cast("long").alias("row_no"),
+        (F.col("records_before") + F.col("_at") + 1).alias("row_no"),
         STATION,
         parse_time(cell(F.col("_obs_ts_at"))).alias("obs_ts"),
         *[parse_number(cell(F.col(f"_{name}_at"))).alias(name) for name in READINGS],
@@ -136,9 +139,9 @@ def column_coverage(files: DataFrame) -> DataFrame:
     names = F.array_append(F.array_remove(F.array_distinct("header"), ""), F.lit(None).cast("string"))
     counted = (
         _accepted(files)
-        .select(STATION, F.inline(F.transform(names, filled)))
+        .select(STATION, "records_before", F.inline(F.transform(names, filled)))
         .groupBy(STATION, "column_name")
-        .agg(F.count("*").alias("files_with"), F.sum("filled").alias("filled_rows"))
+        .agg(F.count_if(F.col("records_before") == 0).alias("files_with"), F.sum("filled").alias("filled_rows"))
     )
     station = Window.partitionBy(STATION)
     return counted.select(
@@ -180,25 +183,31 @@ def _extra_headers() -> Column:
 
 
 def _open_batches(batches: Iterator[pa.RecordBatch], with_records: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            files = batch.slice(start, _FILES_PER_BATCH)
-            headers, records = zip(*map(_open, files["file_format"].to_pylist(), files["file_bytes"].to_pylist()))
-            records = records if with_records else [None] * len(records)
+    for files in batches:
+        parts = (
+            (index, *part)
+            for index, (kind, content) in enumerate(zip(files["file_format"], files["file_bytes"]))
+            for part in _parts(kind.as_py(), content.as_py(), with_records)
+        )
+        for some_parts in batched(parts, _PARTS_PER_BATCH):
+            indices, headers, records_before, records = zip(*some_parts)
             yield (
                 files.drop_columns("file_bytes")
+                .take(list(indices))
                 .append_column("header", pa.array(headers, pa.list_(pa.string())))
+                .append_column("records_before", pa.array(records_before, pa.int64()))
                 .append_column("records", pa.array(records, pa.list_(pa.list_(pa.string()))))
             )
 
 
-def _open(kind: str | None, content: bytes | None) -> tuple[list[str] | None, Records | None]:
-    """A file's trimmed header and its records that are not blank, or nothing if it cannot be read."""
-    if not kind or not content:
-        return None, None
-    try:
-        records = csv_records(content) if kind == "csv" else workbook_records(content, _DATE_HEADER)
-    except UNREADABLE:
-        return None, None
-    header, *body = records or [[]]
-    return [name.strip() for name in header], [record for record in body if any(record)]
+def _parts(kind: str | None, content: bytes | None, with_records: bool) -> Iterator[tuple[Record | None, int, tuple]]:
+    """At least one part per file: the trimmed header, or None, with the count of earlier records and the next ones."""
+    header, records = None, iter(())
+    if kind and content:
+        with suppress(UnreadableFile):
+            records = iter(csv_records(content) if kind == "csv" else workbook_records(content, _DATE_HEADER))
+            header = [name.strip() for name in next(records, [])]
+    parts = batched(filter(any, records) if with_records else (), _RECORDS_PER_PART)
+    yield header, 0, next(parts, ())
+    for number, part in enumerate(parts, 1):
+        yield header, number * _RECORDS_PER_PART, part

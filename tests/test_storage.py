@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from squallcast.sources import ledger as ledger_module
 from squallcast.sources.ledger import Ledger, Table
 from squallcast.sources.scratch import shared_folder, short_lived, stage
-from squallcast.sources.tables import read_csv, read_observations, write_csv
+from squallcast.sources.tables import read_as, read_csv, read_table, write_csv
 from tests.support import table
 
 PAIR = "key int, value int"
@@ -43,10 +43,24 @@ def test_csv_keeps_any_text_and_every_bit_of_a_float(spark, tmp_path):
 def test_csv_inputs_are_united_by_column_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x, y\n1,2\n")
     (tmp_path / "b.CSV").write_text("y,x,z\n2,1,3\n")
-    united = read_observations(spark, [tmp_path / "a.csv", tmp_path / "b.CSV"])
+    united = read_table(spark, [tmp_path / "a.csv", tmp_path / "b.CSV"])
     assert united.orderBy("z").collect() == [("1", "2", None), ("1", "2", "3")]
 
 
+def test_a_file_of_another_format_is_refused(spark, tmp_path):
+    (tmp_path / "days.json").write_text("{}")
+    with pytest.raises(ValueError, match="days.json"):
+        read_table(spark, tmp_path / "days.json")
+
+
+def test_a_handwritten_table_needs_only_its_ids(spark, tmp_path):
+    (tmp_path / "limits.csv").write_text("score_limit,station_id,prob_limit\n3,7,high\n")
+    (station,) = read_as(spark, tmp_path / "limits.csv", "stations").collect()
+    assert (station.station_id, station.score_limit, station.prob_limit, station.period_end) == (7, 3, None, None)
+    with pytest.raises(ValueError, match="scenario_id"):
+        read_as(spark, tmp_path / "limits.csv", "scenarios")
+
+
 def test_upserts_equal_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger_module, "SNAPSHOT_EVERY", 4)
     rng, state, log = random.Random(5), {0: 0, 1: 0}, []

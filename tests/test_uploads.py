@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from squallcast.queries import intake
 from squallcast.schema import FILE_HEADERS, READINGS
-from squallcast.sources.sheets import UNREADABLE, csv_records, workbook_records
+from squallcast.sources.sheets import UnreadableFile, csv_records, workbook_records
 from squallcast.sources.uploads import column_coverage, data_rows, open_files, read_files
 from tests.samples import HEADER, upload, workbook, write_tables
 from tests.support import column, table
@@ -90,7 +90,7 @@ def test_workbook_cells_of_every_kind(spark, shared, from_1904, new_year):
 def test_written_csv_is_read_back_unchanged(records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
-    assert csv_records(text.getvalue().encode()) == records
+    assert list(csv_records(text.getvalue().encode())) == records
 
 
 def test_damage_to_any_byte_of_a_workbook_is_contained():
@@ -100,7 +100,7 @@ def test_damage_to_any_byte_of_a_workbook_is_contained():
             damaged = book[:place] + bytes([book[place] ^ flipped_bits]) + book[place + 1 :]
             try:
                 assert workbook_records(damaged, "data") == workbook_records(book, "data")
-            except UNREADABLE:
+            except UnreadableFile:
                 continue
 
 
@@ -119,6 +119,16 @@ def test_column_coverage_counts_files_without_the_column(spark):
     assert coverage["humidity"] == (False, 1, 2, 0, 3)
 
 
+def test_a_long_file_is_read_in_parts_and_still_counts_as_one(spark):
+    numbers = range(1, 12_001)
+    text = "\n\n".join([HEADER, *(f"2021-01-01,{number}" for number in numbers)])
+    book = workbook([list(FILE_HEADERS), *([44197, number] for number in numbers)])
+    files = opened(spark, upload(1, "a.csv", text), upload(2, "a.xlsx", book))
+    assert files.count() == 6
+    assert column(data_rows(files).where("row_no = temp_min"), "row_no", "file_id", "row_no") == [*numbers] * 2
+    assert column_coverage(files).where("column_name = 'data'").first()[3:] == (2, 0, 24_000, 0)
+
+
 def test_files_by_path_get_their_station_and_a_verdict(spark, tmp_path):
     folder = tmp_path / "station_id=7"
     folder.mkdir()
