@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from squallcast.functions.numeric import ratio
 from squallcast.ml.linear import fit_per_group
 from squallcast.operators.evaluation import CANDIDATE, outcome_counts
-from squallcast.operators.skew import lookup
 from squallcast.sources.scratch import pin
 
 
@@ -29,14 +28,12 @@ def fit_sigmoids(cases: DataFrame, groups: Sequence[str] = CANDIDATE, score: str
     positives, negatives = F.col("all_positives"), F.col("all_negatives")
     for_one = F.col("positives") * ((positives + 1) / (positives + 2)) + F.col("negatives") / (negatives + 2)
     # Scores are stretched to fill 0 to 1, which keeps the problem well conditioned however crowded they are.
-    problems = lookup(tallies, summary, groups, score).withColumns(
-        {
-            "x": F.array(ratio(F.col(score) - F.col("lowest"), F.col("span"))),
-            "for_one": for_one,
-            "for_zero": F.col("positives") + F.col("negatives") - for_one,
-        }
-    )
-    fitted = fit_per_group(problems, groups, penalty=0.0, sized_by=tallies).join(summary, list(groups))
+    problem = {
+        "x": F.array(ratio(F.col(score) - F.col("lowest"), F.col("span"))),
+        "for_one": for_one,
+        "for_zero": F.col("positives") + F.col("negatives") - for_one,
+    }
+    fitted = fit_per_group(tallies, summary, groups, problem, penalty=0.0)
     slope = ratio(F.col("coefficients")[1], F.col("span"))
     return fitted.select(
         *groups,

@@ -35,8 +35,8 @@ def with_feature_vector(rows: DataFrame, features: Sequence[str] = FEATURES) ->
 
 def scaled_array(features: Sequence[str] = FEATURES) -> Column:
     """The features standardized by the array columns ``means`` and ``deviations``."""
-    terms = (f"({quoted(name)} - means[{index}]) / deviations[{index}]" for index, name in enumerate(features))
-    return F.expr(f"array({', '.join(terms)})")
+    means, deviations = F.col("means"), F.col("deviations")
+    return F.transform(feature_array(features), lambda value, place: (value - means[place]) / deviations[place])
 
 
 def balanced_weight() -> Column:
@@ -93,7 +93,10 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
         """Summarize stored rows. Stored, they come back in the same order if a lost partition is read again."""
-        return cls(rows, tuple(features), *training_summary(rows, (), features).first())
+        size, extremes, means, deviations = training_summary(rows, (), features).first()
+        if not size:
+            means, deviations = [0.0] * len(features), [1.0] * len(features)
+        return cls(rows, tuple(features), size, extremes, means, deviations)
 
     @property
     def has_both_classes(self) -> bool:

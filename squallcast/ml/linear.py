@@ -8,18 +8,19 @@ Each row has a vector ``x`` and two weights: ``for_one`` on the loss of class 1
 The objective is the weighted loss plus ``penalty / 2`` times the squared coefficients, the intercept excepted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from squallcast.ml.arrays import Batches, sum_over_tasks, to_matrix, with_ones
-from squallcast.operators.skew import HeavyKeys, heavy_keys
+from squallcast.operators.series import named
+from squallcast.operators.skew import heavy_keys
 from squallcast.session import cached
 
 # Maps margins to the loss of a row of class 1, and to that loss's first and second derivative.
@@ -109,33 +110,42 @@ def fit_pooled(rows: DataFrame, width: int, penalty: float, loss: Loss = log_los
     return search
 
 
-def fit_per_group(rows: DataFrame, keys: Sequence[str], penalty: float, sized_by: DataFrame | None = None) -> DataFrame:
-    """Per key, the ``coefficients`` of a logistic regression, intercept first, and the ``objective`` they reach."""
-    heavy = heavy_keys(rows if sized_by is None else sized_by, keys, MAX_ROWS_IN_TASK)
-    rows = rows.select(*keys, "x", "for_one", "for_zero")
+def fit_per_group(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], problem: Mapping[str, Column], penalty: float
+) -> DataFrame:
+    """Fit a logistic regression for each key of ``summary``, and add its ``coefficients`` and ``objective`` to it.
+
+    ``problem`` makes ``x``, ``for_one`` and ``for_zero`` from a row with its key's summary beside it.
+    """
+    heavy = heavy_keys(rows, keys, MAX_ROWS_IN_TASK)
     schema = StructType([rows.schema[key] for key in keys]).toNullable()
     schema.add("coefficients", ArrayType(DoubleType())).add("objective", DoubleType())
 
+    def posed(part: DataFrame, summaries: DataFrame) -> DataFrame:
+        return part.join(summaries, list(keys)).select(*keys, *named(problem))
+
     def solve_group(group: pa.Table) -> pa.Table:
         search = solve(*_unpack(group), penalty)
         solution = group.select(keys).slice(0, 1).append_column("coefficients", pa.array([search.coefficients]))
         return solution.append_column("objective", pa.array([search.objective]))
 
-    light = (rows if heavy is None else rows.where(heavy.is_light)).groupBy(*keys).applyInArrow(solve_group, schema)
-    if heavy is None:
-        return light
-    return light.unionByName(rows.sparkSession.createDataFrame(_solve_heavy(rows, keys, heavy, penalty), schema))
+    light = rows if heavy is None else rows.where(heavy.is_light)
+    solutions = posed(light, summary).groupBy(*keys).applyInArrow(solve_group, schema)
+    if heavy is not None:
+        spread = rows.where(heavy.is_heavy).repartition(heavy.tasks(rows.sparkSession))
+        solved = _solve_heavy(posed(spread, F.broadcast(summary.where(heavy.is_heavy))), keys, penalty)
+        solutions = solutions.unionByName(rows.sparkSession.createDataFrame(solved, schema))
+    return solutions.join(summary, list(keys))
 
 
-def _solve_heavy(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys, penalty: float) -> list[tuple]:
+def _solve_heavy(rows: DataFrame, keys: Sequence[str], penalty: float) -> list[tuple]:
     """The solutions of the groups that are too large for a task, of which ``heavy_keys`` bounds the number."""
-    labelled = rows.where(heavy.is_heavy).withColumn("_group", F.xxhash64(*keys))
     solutions = []
-    with cached(labelled.repartition(heavy.tasks(rows.sparkSession))) as spread:
-        groups = spread.select("_group", F.size("x"), *keys).distinct().collect()
+    with cached(rows.withColumn("_group", F.xxhash64(*keys))) as labelled:
+        groups = labelled.select("_group", F.size("x"), *keys).distinct().collect()
         for chunk in batched(groups, _HEAVY_GROUPS_PER_PASS):
             searches = {group: Search(width, penalty) for group, width, *_ in chunk}
-            _iterate(spread, searches, log_loss)
+            _iterate(labelled, searches, log_loss)
             for group, _, *key in chunk:
                 solutions.append((*key, searches[group].coefficients.tolist(), searches[group].objective))
     return solutions

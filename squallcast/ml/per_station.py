@@ -34,15 +34,15 @@ _FITS_SCHEMA = (
 def fit_station_regressions(training: DataFrame) -> DataFrame:
     """One class-balanced logistic regression, with its scaling, per station whose training rows hold both classes."""
     scaling = pin(_learnable(training_summary(training, [STATION])))
-    problems = _with_scaled_features(training, scaling, [STATION]).withColumns(weights_by_class())
-    return fit_per_group(problems, [STATION], penalty=1.0, sized_by=training).join(scaling, STATION)
+    return fit_per_group(training, scaling, [STATION], {"x": scaled_array(), **weights_by_class()}, penalty=1.0)
 
 
 def score_with_regressions(rows: DataFrame, regressions: DataFrame) -> DataFrame:
     """Add ``probability`` by each row's own station's regression. Stations without one are left out."""
-    terms = " + ".join(f"coefficients[{index + 1}] * x[{index}]" for index in range(len(FEATURES)))
-    scaled = _with_scaled_features(rows, regressions, [STATION])
-    return scaled.withColumn("probability", sigmoid(F.expr(f"coefficients[0] + {terms}")))
+    coefficients = F.col("coefficients")
+    terms = F.transform("x", lambda value, place: value * coefficients[place + 1])
+    margin = F.aggregate(terms, coefficients[0], lambda total, term: total + term)
+    return _with_scaled_features(rows, regressions, [STATION]).withColumn("probability", sigmoid(margin))
 
 
 def compare_per_station(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallcast.ml.arrays import to_lists, to_matrix
-from squallcast.ml.examples import feature_array, scaled_array
+from squallcast.ml.examples import feature_array
 from squallcast.ml.network import Network
 from squallcast.schema import quoted
 
@@ -68,8 +68,7 @@ class Standardize(_Stage):
     """Gather the feature columns, scaled by training statistics, into an array."""
 
     def apply(self, rows: DataFrame, features: list[str], means: list[float], deviations: list[float]) -> DataFrame:
-        statistics = {"means": F.lit(np.array(means, float)), "deviations": F.lit(np.array(deviations, float))}
-        return rows.withColumns(statistics).withColumn(ARRAY, scaled_array(features)).drop(*statistics)
+        return rows.withColumn(ARRAY, F.expr(f"array({', '.join(_scaled(features, means, deviations))})"))
 
 
 class Vote(_Stage):
@@ -84,10 +83,7 @@ class Logistic(_Stage):
 
     def apply(self, rows: DataFrame, features: list, means: list, deviations: list, coefficients: list) -> DataFrame:
         intercept, *slopes = coefficients
-        terms = [
-            f"({quoted(name)} - double('{mean}')) * double('{slope / deviation}')"
-            for name, mean, deviation, slope in zip(features, means, deviations, slopes)
-        ]
+        terms = [f"{value} * double('{slope}')" for value, slope in zip(_scaled(features, means, deviations), slopes)]
         return rows.withColumn("probability", sigmoid(intercept + F.expr(" + ".join(terms))))
 
 
@@ -118,6 +114,12 @@ class Calibrate(_Stage):
         return rows.withColumn("probability", sigmoid(slope * F.col("_margin") + intercept))
 
 
+def _scaled(features: list[str], means: list[float], deviations: list[float]) -> list[str]:
+    """SQL for each standardized feature."""
+    statistics = zip(features, means, deviations)
+    return [f"({quoted(name)} - double('{mean}')) / double('{deviation}')" for name, mean, deviation in statistics]
+
+
 def _with_margin(rows: DataFrame, margin: Column) -> DataFrame:
     """A matrix product's last bits depend on a row's place in its batch. Without them, equal rows score equally."""
     return rows.withColumn("_margin", margin.cast("float").cast("double"))

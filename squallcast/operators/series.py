@@ -177,7 +177,8 @@ class Series:
         return replace(self, cut=None)
 
     def _united(self, ordinary: DataFrame, heavy: DataFrame | None) -> DataFrame:
-        rows = ordinary if heavy is None else ordinary.unionByName(heavy)
+        # The heavy series' tasks tend to be the longest, so they go first.
+        rows = ordinary if heavy is None else heavy.selectExpr(*map(quoted, ordinary.columns)).union(ordinary)
         return rows.drop(_WHOLE_TABLE) if self.keys == (_WHOLE_TABLE,) else rows
 
     def _summary_of_cut(self, aggregates: Aggregates, by: Sequence[str], if_heavy: Summarize | None) -> DataFrame:
