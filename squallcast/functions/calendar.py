@@ -10,6 +10,7 @@ def season(time: Column) -> Column:
 
 
 def month_end(time: Column) -> Column:
+    """The last date of the time's month, by which monthly figures are labelled."""
     return F.last_day(time.cast("date"))
 
 

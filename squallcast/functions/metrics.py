@@ -12,6 +12,7 @@ COUNTS = ("tn", "fp", "fn", "tp")
 
 
 def predicted(threshold: float = DECISION_THRESHOLD) -> Column:
+    """1 where ``probability`` reaches the threshold, else 0."""
     return indicator(F.col("probability") >= threshold)
 
 

@@ -48,6 +48,7 @@ def to_millionths(value: str) -> Column:
 
 
 def from_millionths(total: Column) -> Column:
+    """The reverse of ``to_millionths``."""
     return total / MILLION
 
 

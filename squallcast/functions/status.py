@@ -60,6 +60,7 @@ def red_triggers() -> dict[str, Column]:
 
 
 def status() -> Column:
+    """The worst of RED, ORANGE and YELLOW whose condition holds, else NORMAL."""
     by_precip, by_probability, by_score = red_triggers().values()
     one_point_short = F.col("live_score") == F.col("score_limit") - 1
     return (
@@ -71,10 +72,12 @@ def status() -> Column:
 
 
 def colour() -> Column:
+    """The colour that a row's ``status`` is shown in."""
     return _by_status(STATUS_COLOURS)
 
 
 def banner() -> Column:
+    """The sentence that announces a row's ``status``."""
     return _by_status(STATUS_BANNERS)
 
 

@@ -18,6 +18,8 @@ _METADATA = ("split_name", "model_name", "selection_rule", "threshold")
 
 @dataclass(frozen=True)
 class Bundle:
+    """A fitted model, the features it reads, and how it came to be chosen."""
+
     model: PipelineModel
     features: tuple[str, ...]
     split_name: str

@@ -24,6 +24,7 @@ _MAX_ROWS_PER_TASK = 500_000
 
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
+    """The named columns as one array of doubles."""
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
 
 

@@ -19,10 +19,12 @@ VECTOR = "_feature_vector"
 
 
 def sigmoid(value: Column) -> Column:
+    """Turn log odds into a probability."""
     return 1 / (1 + F.exp(-value))
 
 
 def radial_kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """How near each point is to each landmark: 1 on it, and falling with the squared distance."""
     distances = (points**2).sum(1)[:, None] - 2 * points @ landmarks.T + (landmarks**2).sum(1)
     return np.exp(-gamma * np.maximum(distances, 0))
 

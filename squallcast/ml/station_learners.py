@@ -45,11 +45,13 @@ def constant(width: int, is_extreme: bool) -> Model:
 
 
 def logistic_regression(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
+    """Class-balanced, with an L2 penalty."""
     weights = _balanced(y)
     return {"kind": "linear", "coefficients": solve(x, weights * y, weights * (1 - y), penalty=1.0).coefficients}
 
 
 def random_forest(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
+    """Class-balanced deep trees, each on its own bootstrap sample."""
     edges = station_trees.bin_edges(x)
     draws = rng.multinomial(len(y), np.full(len(y), 1 / len(y)), TREES)
     trees, rows = np.nonzero(draws)
@@ -64,6 +66,7 @@ def random_forest(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Mod
 
 
 def boosted_trees(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
+    """Unweighted shallow trees, each correcting the ones before it."""
     edges = station_trees.bin_edges(x)
     bins, start = station_trees.binned(x, edges), np.log(y.mean() / (1 - y.mean()))
     margins, grown = np.full(len(y), start), []
@@ -74,6 +77,7 @@ def boosted_trees(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Mod
 
 
 def rbf_svm(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
+    """Class-balanced, with the kernel taken against landmark rows and the margins calibrated by a sigmoid."""
     landmarks, gamma = x[rng.permutation(len(x))[:LANDMARKS]], 1 / x.shape[1]
     basis, weights = kernel_basis(landmarks, gamma), _balanced(y)
     mapped = radial_kernel(x, landmarks, gamma) @ basis
@@ -85,6 +89,7 @@ def rbf_svm(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
 
 
 def neural_network(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
+    """Unweighted, and stopped early."""
     shuffled = rng.permutation(len(y))
     return {"kind": "network", "weights": _network(x).fit_in_task(x[shuffled], y[shuffled])}
 

@@ -30,6 +30,7 @@ def bin_edges(x: np.ndarray) -> np.ndarray:
 
 
 def binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The number of the bin that each value falls in."""
     return (x[:, :, None] > edges).sum(axis=2, dtype=np.uint8)
 
 

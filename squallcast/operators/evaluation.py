@@ -30,6 +30,7 @@ def usable_cases(backtests: DataFrame) -> DataFrame:
 
 
 def outcome_counts() -> list[Column]:
+    """The aggregates ``positives`` and ``negatives``."""
     return [F.count_if(F.col("outcome") == 1).alias("positives"), F.count_if(F.col("outcome") == 0).alias("negatives")]
 
 

@@ -1,4 +1,4 @@
-"""One row per key. Spark keeps only each partition's best row per key before it shuffles, so heavy keys are harmless."""
+"""One row per key. Spark shuffles only each partition's best row per key, so heavy keys are harmless."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Each key's first row by ``order``."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by ``order``."""
     return first_per_key(rows, keys, [F.desc(name) for name in order])

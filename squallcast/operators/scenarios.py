@@ -1,4 +1,4 @@
-"""What-if analysis: replace a station's current readings and judge the result."""
+"""What-if analysis: replace a station's current readings and grade the result."""
 
 import math
 

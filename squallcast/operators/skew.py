@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_HEAVY_ROWS_SETTING = "spark.squallcast.minHeavyRows"
-DEFAULT_MIN_HEAVY_ROWS = 65_536
+
+# One task gets through this many rows in about the time that the extra jobs of splitting them would take.
+DEFAULT_MIN_HEAVY_ROWS = 250_000
 MAX_LIGHT_ROWS = 2_000_000
 MAX_HEAVY_KEYS = 100_000
 

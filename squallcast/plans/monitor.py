@@ -25,6 +25,7 @@ _REPORTED = (*LIVE_READINGS, "wet_streak", "risk_score", LABEL, "probability")
 
 
 def load_processed(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The processed table stored in ``output_dir``. Its absence is an error that says what to run."""
     return spark.read.parquet(require_trained(spark, f"{output_dir}/{layout.PROCESSED}", "processed table"))
 
 
@@ -105,7 +106,8 @@ def monitor(period: Series, alert_states: DataFrame, output_dir: str) -> DataFra
             "probability_histogram": reports.histogram(rows),
             "box_statistics": reports.box_summary(period),
         }
-        writes = [partial(write_table, table, f"{output_dir}/{layout.REPORTS}/{name}") for name, table in tables.items()]
+        folder = f"{output_dir}/{layout.REPORTS}"
+        writes = [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
         current, *_ = concurrently(rows.sparkSession, writes)
     store.send(current.where("alert_sent"))
     return current

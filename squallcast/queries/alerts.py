@@ -33,7 +33,8 @@ from squallcast.sources.tables import load_table
 
 def live_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live score and four-level status of every incoming situation."""
-    return _graded_feed(spark, data_dir).select("situation_id", STATION, "observed_at", "live_score", "status", "colour")
+    graded = _graded_feed(spark, data_dir)
+    return graded.select("situation_id", STATION, "observed_at", "live_score", "status", "colour")
 
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:

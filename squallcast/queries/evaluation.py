@@ -1,4 +1,4 @@
-"""Queries that judge candidates by their backtests, and supplied forecasts by the rule-based label."""
+"""Queries that assess candidates by their backtests, and supplied forecasts by the rule-based label."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -13,6 +13,7 @@ from squallcast.sources.tables import load_table
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a query stores its results: the given folder, or a new one in the shared folder."""
     return str(output_dir) if output_dir else new_folder(spark, "output")
 
 

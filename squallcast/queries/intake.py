@@ -14,9 +14,9 @@ from squallcast.sources.tables import load_table, write_table
 
 def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every delivered file a verdict, and quarantine the refused ones with their content."""
-    delivered = load_table(spark, data_dir, "uploads")
+    delivered, folder = load_table(spark, data_dir, "uploads"), output_folder(spark, output_dir)
     verdicts = pin(uploads.open_files(delivered, with_records=False).select(*uploads.VERDICT_COLUMNS))
-    write_table(uploads.refused_files(verdicts, delivered), f"{output_folder(spark, output_dir)}/{layout.REFUSED_FILES}")
+    write_table(uploads.refused_files(verdicts, delivered), f"{folder}/{layout.REFUSED_FILES}")
     return verdicts
 
 

@@ -115,7 +115,9 @@ def train_and_save(spark: SparkSession, data_dir: str, output_dir: str | None =
 def score_history_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a model, then score the whole history with the reloaded copy."""
     folder, examples = output_folder(spark, output_dir), _examples(spark, data_dir)
-    return score_history(examples, folder) if train_one(examples, folder) else empty_table(spark, _SCORED_HISTORY_SCHEMA)
+    if not train_one(examples, folder):
+        return empty_table(spark, _SCORED_HISTORY_SCHEMA)
+    return score_history(examples, folder)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

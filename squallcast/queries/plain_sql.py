@@ -1,6 +1,7 @@
 """The queries restated in plain DuckDB SQL, with no regard for scale. The tests compare both.
 
-Each file in ``sql/`` is one statement over the input tables. A line ``-- uses: a, b`` lets it read other files as tables.
+Each file in ``sql/`` is one statement over the input tables. A line ``-- uses: a, b`` lets it read other files
+as tables.
 """
 
 import re
@@ -21,6 +22,7 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL can restate the query of that name."""
     return _file(name).is_file()
 
 

@@ -28,6 +28,7 @@ _ROWS_PER_CSV_FILE = 500_000
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named input table."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -107,8 +108,10 @@ def write_report(report: DataFrame, path: str, order: Sequence[str]) -> None:
 
 
 def write_json(spark: SparkSession, path: str, content: dict | list) -> None:
+    """Write a small document, such as a model's metadata, as one file."""
     write_text(spark, path, json.dumps(content, indent=2, ensure_ascii=False) + "\n")
 
 
 def read_json(spark: SparkSession, path: str) -> dict | list:
+    """Read a document of ``write_json``."""
     return json.loads(read_text(spark, path))

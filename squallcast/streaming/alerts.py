@@ -1,4 +1,4 @@
-"""Alert gates on streams. Their state is the alert store that batch jobs use, so either can take over from the other."""
+"""Alert gates on streams. Their state is the batch jobs' alert store, so either can take over from the other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -9,15 +9,17 @@ from tests.support import heavy_from
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes shows up any step that lets the session's zone touch a time.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = get_session("local[*]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

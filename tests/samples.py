@@ -76,7 +76,8 @@ def awkward_network() -> dict[str, list[dict]]:
     observations = [observation(seq, **row) for seq, row in enumerate(rows, 1)]
 
     def chance() -> float | None:
-        return rng.choice([None, NAN, -1.0, 87.0, 0.0, 1.0, 0.3, 0.4, 0.6, 0.8, 0.35, *(rng.random() for _ in range(9))])
+        planted = [None, NAN, -1.0, 87.0, 0.0, 1.0, 0.3, 0.4, 0.6, 0.8, 0.35]
+        return rng.choice([*planted, *(rng.random() for _ in range(9))])
 
     def period() -> dict:
         ends = [rng.choice([None, date(1970, 1, 20), *(day.date() for day in days[::15])]) for _ in range(2)]
@@ -145,8 +146,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def upload(file_id: int, file_name: str, content: str | bytes | None, station_id: int = 1) -> dict:
     data = content.encode() if isinstance(content, str) else content
-    time = START + timedelta(hours=file_id)
-    return {"file_id": file_id, "station_id": station_id, "file_name": file_name, "received_at": time, "file_bytes": data}
+    origin = {"station_id": station_id, "received_at": START + timedelta(hours=file_id)}
+    return {"file_id": file_id, "file_name": file_name, "file_bytes": data, **origin}
 
 
 def csv_text(rows: list[dict], extras: tuple[str, ...] = ()) -> str:

@@ -129,7 +129,8 @@ def test_many_scenarios_reach_every_station_without_a_broadcast(spark, monkeypat
 
 def test_a_fill_value_for_rain_spoils_only_the_periods_it_lies_in(spark):
     schema = "station_id bigint, obs_ts timestamp_ntz, precip double, is_extreme int, risk_score int"
-    rows = spark.createDataFrame([(1, datetime(2021, 1, 1), 9.9e36, 1, 2), (1, datetime(2021, 1, 2), 0.1, 0, 0)], schema)
+    days = [(1, datetime(2021, 1, 1), 9.9e36, 1, 2), (1, datetime(2021, 1, 2), 0.1, 0, 0)]
+    rows = spark.createDataFrame(days, schema)
     second_day = {"period_start": date(2021, 1, 2), "period_end": date(2021, 1, 2)}
     asked = [{"request_id": 1, "station_id": 1}, {"request_id": 2, "station_id": 1, **second_day}]
     totals = period_totals(rows, table(spark, "report_requests", asked))

@@ -10,7 +10,7 @@ from squallcast.ml.calibration import fit_sigmoids
 from squallcast.operators.evaluation import estimate_roc_auc, evaluate, usable_cases, with_place
 from squallcast.queries import evaluation
 from squallcast.sources.tables import load_table
-from tests.support import assert_same_rows, column, pairwise_auc
+from tests.support import assert_same_rows, pairwise_auc
 
 
 def cases(spark, **groups):
@@ -22,7 +22,8 @@ def test_ten_cases_worked_by_hand(spark):
     outcomes, chances = [0, 0, 0, 1, 0, 1, 0, 1, 1, 0], [0.05, 0.1, 0.2, 0.2, 0.3, 0.3, 0.6, 0.7, 0.9, 0.1]
     result = evaluate(cases(spark, only=(outcomes, chances)), ["group"]).first()
     assert (result.tn, result.fp, result.fn, result.tp) == (4, 2, 1, 3)
-    metrics = [result[name] for name in ("accuracy", "balanced_accuracy", "precision", "recall", "f1", "mcc", "roc_auc")]
+    names = ("accuracy", "balanced_accuracy", "precision", "recall", "f1", "mcc", "roc_auc")
+    metrics = [result[name] for name in names]
     assert metrics == pytest.approx([0.7, 0.708333, 0.6, 0.75, 0.666667, 0.408248, 0.833333], abs=1e-6)
 
 

@@ -139,7 +139,8 @@ def test_skill_without_the_label_leak_is_real_but_lower(spark, small_dir):
         query(spark, small_dir).toPandas() for query in (models.fit_without_label_leak, models.fit_logistic_regression)
     )
     assert (honest.predicted == (honest.probability >= 0.3)).all()
-    assert 0.65 < pairwise_auc(honest.is_extreme, honest.probability) < pairwise_auc(leaky.is_extreme, leaky.probability)
+    honest_area, leaky_area = (pairwise_auc(rows.is_extreme, rows.probability) for rows in (honest, leaky))
+    assert 0.65 < honest_area < leaky_area
 
 
 def test_each_stations_regression_is_its_own_optimum(spark, awkward_dir, examples, either_way):
@@ -219,7 +220,8 @@ def test_files_on_disk_end_in_one_red_alert(spark, tmp_path):
     rng = random.Random(9)
     days = [observation(day, **weather(rng)) for day in range(1, 300)] + [observation(300, precip=80.0)]
     (tmp_path / "days.csv").write_text(csv_text(days))
-    run = partial(run_files, spark, tmp_path / "days.csv", str(tmp_path / "out"), learners={"only": logistic_regression})
+    learners = {"only": logistic_regression}
+    run = partial(run_files, spark, tmp_path / "days.csv", str(tmp_path / "out"), learners=learners)
     assert run(monitor=False).statuses is None and not (tmp_path / "out/alerts").exists()
     (status,) = run().statuses.collect()
     assert (status.station_id, status.row_no, status.status, status.alert_sent) == (0, 300, "RED", True)

@@ -102,7 +102,8 @@ def test_ingest_takes_each_file_once_and_quarantines_the_rest(spark, tmp_path):
     for part in ([first, upload(2, "a.txt", text)], [again, upload(3, "a.csv", text)]):
         job = UploadIngest(spark, str(tmp_path / "job"))
         deliver(job, tmp_path / "landing", table(spark, "uploads", part))
-    assert sorted(job.ledger.read("clean_rows").select("file_id", "row_no", "precip").collect()) == [(1, 2, 0), (3, 2, 0)]
+    taken = job.ledger.read("clean_rows").select("file_id", "row_no", "precip")
+    assert sorted(taken.collect()) == [(1, 2, 0), (3, 2, 0)]
     assert job.ledger.read("rejected_rows").select("obs_text", "reason").collect() == [("n/a", "bad_date")] * 2
     assert job.ledger.read("refused_files").select("file_id", "verdict").collect() == [(2, "unsupported_format")]
 
