@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from squallcast.operators.series import Series
 from squallcast.operators.splits import with_split_position
-from squallcast.schema import FEATURES, LABEL, quoted, require_columns
+from squallcast.schema import FEATURES, FILE_ROW_ORDER, LABEL, OBSERVATION_ORDER, quoted, require_columns
 from squallcast.sources.scratch import stage
 
 SEED = 42
@@ -113,11 +113,19 @@ class TrainingSet:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return max(min(cores, math.ceil(self.size / _MIN_ROWS_PER_TASK)), math.ceil(self.size / _MAX_ROWS_PER_TASK))
 
-    def weighted(self) -> DataFrame:
-        """The rows with their balanced ``weight``."""
+    def weighted(self, tasks: int | None = None) -> DataFrame:
+        """The rows with their balanced ``weight``, in at most ``tasks`` partitions."""
         sizes = {"train_rows": F.lit(self.size).cast("long"), "train_extremes": F.lit(self.extremes).cast("long")}
-        return self.rows.withColumns(sizes).withColumn("weight", balanced_weight()).coalesce(self.tasks)
+        return self.rows.withColumns(sizes).withColumn("weight", balanced_weight()).coalesce(tasks or self.tasks)
+
+    def shuffled(self, lots: int) -> DataFrame:
+        """The rows dealt into that many partitions in random order, so that each has all stations and seasons."""
+        return self.rows.withColumn("_key", self.random_key()).repartition(lots, "_key").sortWithinPartitions("_key")
 
     def random_key(self) -> Column:
-        """A number that looks random but depends on the row alone, so that a repeated task draws it again."""
-        return F.xxhash64(F.lit(SEED), feature_array(self.features))
+        """A number that looks random but depends on the row alone, so that a repeated task draws it again.
+
+        It is made from the row's ids, if it has any, so that copies of one reading do not end up together.
+        """
+        ids = [name for name in (*OBSERVATION_ORDER[1:], *FILE_ROW_ORDER[1:]) if name in self.rows.columns]
+        return F.xxhash64(F.lit(SEED), *(ids or [feature_array(self.features)]))

@@ -1,24 +1,29 @@
 """The five candidate classifiers. Each learner turns a ``TrainingSet`` into a model that adds ``probability``."""
 
+import json
 import math
 from collections.abc import Callable
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squallcast.ml.arrays import Batches, to_matrix
 from squallcast.ml.calibration import fit_sigmoids
-from squallcast.ml.examples import SEED, TrainingSet, weights_by_class
+from squallcast.ml.examples import SEED, TrainingSet, feature_array, weights_by_class
 from squallcast.ml.linear import Search, fit_pooled, squared_hinge
 from squallcast.ml.network import HIDDEN_UNITS, Network
 from squallcast.ml.stages import (
     ARRAY,
+    LANDMARKS,
     VECTOR,
     Assemble,
     Calibrate,
+    CommitteeMargin,
     KernelMargin,
     Logistic,
     NetworkMargin,
@@ -27,6 +32,7 @@ from squallcast.ml.stages import (
     kernel_basis,
     kernel_projection,
 )
+from squallcast.ml.trees import Boosting, Forest, boost
 from squallcast.schema import LABEL, quoted
 from squallcast.session import concurrently
 from squallcast.sources.scratch import pin, stage
@@ -34,17 +40,12 @@ from squallcast.sources.tables import empty_table
 
 Learner = Callable[[TrainingSet], PipelineModel]
 
-# The candidates' sizes, which the models of single stations share.
-TREES = 300
-FOREST_DEPTH = 30
-BOOSTING_DEPTH = 4
-BOOSTING_RATE = 0.05
-BOOSTING_SAMPLING = 0.85
-LANDMARKS = 128
-
-_MAX_FOREST_LOTS = 10
+_MAX_LOTS = 10
 _MIN_ROWS_PER_LOT = 5_000
 
+# MLlib runs a job for every level of every boosted tree. Up to this many rows, starting those jobs is most of its time.
+MAX_ROWS_FOR_COMMITTEE = 100_000
+
 
 def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add the model's ``probability`` of an extreme event. Where no model could be fitted there are no rows."""
@@ -59,32 +60,32 @@ def logistic_regression(training: TrainingSet, c: float = 1.0) -> PipelineModel:
     return PipelineModel([Logistic(**training.scaling, coefficients=_regress(training, c).coefficients.tolist())])
 
 
-def random_forest(
-    training: TrainingSet, trees: int = TREES, max_depth: int = FOREST_DEPTH, min_leaf: int = 2
-) -> PipelineModel:
+def random_forest(training: TrainingSet, shape: Forest = Forest()) -> PipelineModel:
     """A class-balanced forest of deep trees on unscaled features.
 
     Growing every tree on every row costs rows times trees. So a large training set is dealt into up to ten lots,
     each of which grows its share of the trees (Breiman, 1999). Every row is used, and all trees vote.
     """
-    most = min(_MAX_FOREST_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 1))
-    lots = max(count for count in range(1, most + 1) if trees % count == 0)
+    most = min(_MAX_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 1))
+    lots = max(count for count in range(1, most + 1) if shape.trees % count == 0)
     assembler = Assemble(features=list(training.features))
-    rows = training.weighted().select(*map(quoted, training.features), LABEL, "weight")
-    dealt = stage(rows.withColumn("lot", F.pmod(training.random_key(), F.lit(lots))), partition_by=["lot"])
+    # A pass sends each row down many trees, which is enough work for all cores even if the rows are few.
+    tasks = max(training.tasks, training.rows.sparkSession.sparkContext.defaultParallelism)
+    rows = training.weighted(tasks).withColumn("lot", F.pmod(training.random_key(), F.lit(lots)))
+    dealt = stage(rows.select(*map(quoted, training.features), LABEL, "weight", "lot"), partition_by=["lot"])
 
     def grow(lot: int):
         estimator = RandomForestClassifier(
-            numTrees=trees // lots,
-            maxDepth=max_depth,
-            minInstancesPerNode=min_leaf,
+            numTrees=shape.trees // lots,
+            maxDepth=shape.depth,
+            minInstancesPerNode=shape.leaf_rows,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             cacheNodeIds=True,
             seed=SEED + lot,
             **_columns(f"_classes_{lot}"),
         )
-        own_rows = dealt.where(F.col("lot") == lot).coalesce(math.ceil(training.tasks / lots))
+        own_rows = dealt.where(F.col("lot") == lot).coalesce(math.ceil(tasks / lots))
         return estimator.fit(assembler.transform(own_rows))
 
     forests = concurrently(rows.sparkSession, [partial(grow, lot) for lot in range(lots)])
@@ -92,19 +93,21 @@ def random_forest(
 
 
 def boosted_trees(
-    training: TrainingSet,
-    trees: int = TREES,
-    learning_rate: float = BOOSTING_RATE,
-    max_depth: int = BOOSTING_DEPTH,
-    sampling: float = BOOSTING_SAMPLING,
+    training: TrainingSet, shape: Boosting = Boosting(), committee_up_to: int = MAX_ROWS_FOR_COMMITTEE
 ) -> PipelineModel:
-    """Unweighted gradient-boosted trees with log loss; ``sampling`` applies to both rows and columns."""
+    """Unweighted gradient-boosted trees with log loss, on unscaled features.
+
+    MLlib grows them, unless there are no more than ``committee_up_to`` rows. Those are dealt into lots instead,
+    each lot is boosted in a task of its own, and the outputs are averaged.
+    """
+    if training.size <= committee_up_to:
+        return _boosted_committee(training, shape)
     estimator = GBTClassifier(
-        maxIter=trees,
-        stepSize=learning_rate,
-        maxDepth=max_depth,
-        subsamplingRate=sampling,
-        featureSubsetStrategy=str(sampling),
+        maxIter=shape.trees,
+        stepSize=shape.learning_rate,
+        maxDepth=shape.depth,
+        subsamplingRate=shape.sampling,
+        featureSubsetStrategy=str(shape.sampling),
         seed=SEED,
     )
     return from_estimator(estimator)(training)
@@ -133,9 +136,7 @@ def rbf_svm(training: TrainingSet, c: float = 1.0, landmarks: int = LANDMARKS) -
 def neural_network(training: TrainingSet, hidden: tuple[int, ...] = HIDDEN_UNITS, **settings) -> PipelineModel:
     """An unweighted network of rectified units on scaled features. ``settings`` are those of ``Network``."""
     scaler, network = Standardize(**training.scaling), Network((len(training.features), *hidden, 1), **settings)
-    rows = scaler.transform(training.rows).select(ARRAY, LABEL, training.random_key()).toDF("x", "y", "key")
-    # The tasks' weights average well only if each task has seen all kinds of stations and seasons.
-    weights = network.fit(rows.repartition(training.tasks, "key").sortWithinPartitions("key").drop("key"))
+    weights = network.fit(scaler.transform(training.shuffled(training.tasks)).select(ARRAY, LABEL).toDF("x", "y"))
     output = NetworkMargin(sizes=list(network.sizes), weights=weights.tolist())
     return PipelineModel([scaler, output, Calibrate(slope=1.0, intercept=0.0)])
 
@@ -190,6 +191,20 @@ def _regress(training: TrainingSet, c: float = 1.0) -> Search:
     return fit_pooled(scaled.withColumns({"x": F.col(ARRAY), **weights_by_class()}), len(training.features), 1 / c)
 
 
+def _boosted_committee(training: TrainingSet, shape: Boosting) -> PipelineModel:
+    def boost_lot(batches: Batches) -> Batches:
+        if parts := list(batches):
+            lot = pa.Table.from_batches(parts)
+            member = boost(to_matrix(lot["x"]), lot[LABEL].to_numpy(), np.random.default_rng(SEED), shape)
+            yield pa.record_batch({"member": [json.dumps({part: values.tolist() for part, values in member.items()})]})
+
+    lots = min(_MAX_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 2))
+    rows = training.shuffled(lots).select(feature_array(training.features).alias("x"), LABEL)
+    members = [json.loads(row.member) for row in rows.mapInArrow(boost_lot, "member string").collect()]
+    output = CommitteeMargin(features=list(training.features), members=members)
+    return PipelineModel([output, Calibrate(slope=1.0, intercept=0.0)])
+
+
 def _columns(output: str) -> dict[str, str]:
     """An MLlib classifier's column settings, with the class probabilities as its only output."""
     return {

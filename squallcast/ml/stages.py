@@ -9,6 +9,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squallcast.ml import trees
 from squallcast.ml.arrays import to_lists, to_matrix
 from squallcast.ml.examples import feature_array
 from squallcast.ml.network import Network
@@ -17,6 +18,9 @@ from squallcast.schema import quoted
 ARRAY = "_feature_array"
 VECTOR = "_feature_vector"
 
+# The number of rows against which the radial kernel is taken.
+LANDMARKS = 128
+
 
 def sigmoid(value: Column) -> Column:
     """Turn log odds into a probability."""
@@ -109,6 +113,19 @@ class NetworkMargin(_Stage):
         return _with_margin(rows, output(ARRAY))
 
 
+class CommitteeMargin(_Stage):
+    """The mean output of several sets of boosted trees."""
+
+    def apply(self, rows: DataFrame, features: list[str], members: list[dict]) -> DataFrame:
+        committee = [{part: np.array(values) for part, values in member.items()} for member in members]
+
+        @F.arrow_udf("double")
+        def output(points: pa.Array) -> pa.Array:
+            return pa.array(sum(trees.output(member, to_matrix(points)) for member in committee) / len(committee))
+
+        return rows.withColumn("_margin", output(feature_array(features)))
+
+
 class Calibrate(_Stage):
     """Turn a decision value into a probability."""
 

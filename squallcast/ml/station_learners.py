@@ -4,21 +4,16 @@ MLlib starts hundreds of jobs for one model, which rules it out for ten models p
 features ``x`` and labels ``y`` and returns plain arrays, from which ``predict`` gives probabilities.
 """
 
-import math
-
 import numpy as np
 
-from squallcast.ml import station_trees
+from squallcast.ml import trees
 from squallcast.ml.arrays import to_probability, with_ones
-from squallcast.ml.learners import BOOSTING_DEPTH, BOOSTING_RATE, BOOSTING_SAMPLING, FOREST_DEPTH, LANDMARKS, TREES
 from squallcast.ml.linear import solve, squared_hinge
 from squallcast.ml.network import HIDDEN_UNITS, Network
-from squallcast.ml.stages import kernel_basis, radial_kernel
+from squallcast.ml.stages import LANDMARKS, kernel_basis, radial_kernel
 
 Model = dict[str, np.ndarray | str]
 
-_FOREST_LIMITS = station_trees.Limits(FOREST_DEPTH, split_size=5, leaf_size=2, penalty=1e-12)
-_BOOSTING_LIMITS = station_trees.Limits(BOOSTING_DEPTH, split_size=2, leaf_size=1, penalty=1.0)
 _CERTAIN_MARGIN = 30.0
 
 
@@ -26,9 +21,9 @@ def predict(model: Model, x: np.ndarray) -> np.ndarray:
     """The probability of an extreme event for each row."""
     match str(model["kind"]):
         case "forest":
-            return station_trees.leaf_total(model, station_trees.binned(x, model["edges"])) / len(model["roots"])
+            return trees.output(model, x).clip(0, 1)
         case "boosted":
-            margins = model["start"] + station_trees.leaf_total(model, station_trees.binned(x, model["edges"]))
+            margins = trees.output(model, x)
         case "network":
             margins = _network(x).margins(model["weights"], x)
         case "kernel":
@@ -51,29 +46,13 @@ def logistic_regression(x: np.ndarray, y: np.ndarray, rng: np.random.Generator)
 
 
 def random_forest(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
-    """Class-balanced deep trees, each on its own bootstrap sample."""
-    edges = station_trees.bin_edges(x)
-    draws = rng.multinomial(len(y), np.full(len(y), 1 / len(y)), TREES)
-    trees, rows = np.nonzero(draws)
-    weights = draws[trees, rows] * _balanced(y)[rows]
-    sums = np.stack([weights * y[rows], weights, np.ones(len(rows))])
-
-    def candidates(nodes: int) -> np.ndarray:
-        return rng.random((nodes, x.shape[1])).argsort(axis=1)[:, : math.isqrt(x.shape[1])]
-
-    forest = station_trees.grow(station_trees.binned(x, edges)[rows], trees, sums, candidates, _FOREST_LIMITS)
-    return {"kind": "forest", "edges": edges, **forest}
+    """Class-balanced deep trees."""
+    return {"kind": "forest", **trees.grow_forest(x, y, _balanced(y), rng, trees.Forest())}
 
 
 def boosted_trees(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
-    """Unweighted shallow trees, each correcting the ones before it."""
-    edges = station_trees.bin_edges(x)
-    bins, start = station_trees.binned(x, edges), np.log(y.mean() / (1 - y.mean()))
-    margins, grown = np.full(len(y), start), []
-    for _ in range(TREES):
-        grown.append(_correcting_tree(bins, y, to_probability(margins), rng))
-        margins += station_trees.leaf_total(grown[-1], bins)
-    return {"kind": "boosted", "edges": edges, "start": start, **station_trees.concatenate(grown)}
+    """Unweighted shallow trees."""
+    return {"kind": "boosted", **trees.boost(x, y, rng, trees.Boosting())}
 
 
 def rbf_svm(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Model:
@@ -109,15 +88,3 @@ def _balanced(y: np.ndarray) -> np.ndarray:
 
 def _network(x: np.ndarray) -> Network:
     return Network((x.shape[1], *HIDDEN_UNITS, 1))
-
-
-def _correcting_tree(bins: np.ndarray, y: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> dict:
-    """One tree, on a sample of rows and columns, whose leaves take a short Newton step on the log loss."""
-    rows, columns = (rng.permutation(size)[: math.ceil(BOOSTING_SAMPLING * size)] for size in bins.shape)
-    sums = np.stack([y - chances, chances * (1 - chances)])[:, rows]
-
-    def candidates(nodes: int) -> np.ndarray:
-        return columns[None].repeat(nodes, axis=0)
-
-    tree = station_trees.grow(bins[rows], np.zeros_like(rows), sums, candidates, _BOOSTING_LIMITS)
-    return {**tree, "value": BOOSTING_RATE * tree["value"]}

@@ -1,20 +1,41 @@
-"""Decision trees grown from histograms, for the forest and the boosted trees of a single station.
+"""Forests and boosted trees for the few thousand rows that one task holds: those of a station, or of a small lot.
 
 Trees are arrays with one element per node: the ``feature`` it tests, the ``cut`` above which a row goes right, its
 ``left`` child, which the right one follows, and its ``value``. A leaf points to itself. ``roots`` lists the trees.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+from squallcast.ml.arrays import to_probability
+
 Trees = dict[str, np.ndarray]
 
 _BINS = 32
 _MIN_GAIN = 1e-7
 
 
+class Forest(NamedTuple):
+    """The number and depth of a forest's trees, and the fewest rows in a node that is split and in a leaf."""
+
+    trees: int = 300
+    depth: int = 30
+    split_rows: int = 5
+    leaf_rows: int = 2
+
+
+class Boosting(NamedTuple):
+    """The number and depth of boosted trees, their weight, and the share of rows and of columns that each sees."""
+
+    trees: int = 300
+    depth: int = 4
+    learning_rate: float = 0.05
+    sampling: float = 0.85
+
+
 class Limits(NamedTuple):
     """How deep trees grow, the least size of a node to split and of a leaf, and the penalty that shrinks values."""
 
@@ -24,14 +45,35 @@ class Limits(NamedTuple):
     penalty: float
 
 
-def bin_edges(x: np.ndarray) -> np.ndarray:
-    """For each feature, the quantiles that divide its values into equally full bins."""
-    return np.quantile(x, np.arange(1, _BINS) / _BINS, axis=0).T
+def grow_forest(x: np.ndarray, y: np.ndarray, weights: np.ndarray, rng: np.random.Generator, shape: Forest) -> Trees:
+    """Grow each tree on its own bootstrap sample. The trees' ``output`` is a probability."""
+    edges = _bin_edges(x)
+    draws = rng.multinomial(len(y), np.full(len(y), 1 / len(y)), shape.trees)
+    owners, rows = np.nonzero(draws)
+    drawn_weights = draws[owners, rows] * weights[rows]
+    sums = np.stack([drawn_weights * y[rows], drawn_weights, np.ones(len(rows))])
 
+    def candidates(nodes: int) -> np.ndarray:
+        return rng.random((nodes, x.shape[1])).argsort(axis=1)[:, : math.isqrt(x.shape[1])]
+
+    limits = Limits(shape.depth, shape.split_rows, shape.leaf_rows, penalty=1e-12)
+    forest = grow(_binned(x, edges)[rows], owners, sums, candidates, limits)
+    return {**forest, "value": forest["value"] / shape.trees, "edges": edges, "start": np.array(0.0)}
+
+
+def boost(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, shape: Boosting) -> Trees:
+    """Grow each tree to correct the ones before it. The trees' ``output`` is log odds."""
+    edges, start = _bin_edges(x), np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
+    bins, margins, grown = _binned(x, edges), np.full(len(y), start), []
+    for _ in range(shape.trees):
+        grown.append(_correcting_tree(bins, y, to_probability(margins), rng, shape))
+        margins += leaf_total(grown[-1], bins)
+    return {**_concatenate(grown), "edges": edges, "start": start}
 
-def binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The number of the bin that each value falls in."""
-    return (x[:, :, None] > edges).sum(axis=2, dtype=np.uint8)
+
+def output(trees: Trees, x: np.ndarray) -> np.ndarray:
+    """What the trees of ``grow_forest`` or ``boost`` say about each row."""
+    return trees["start"] + leaf_total(trees, _binned(x, trees["edges"]))
 
 
 def grow(bins: np.ndarray, nodes: np.ndarray, sums: np.ndarray, candidates: Callable, limits: Limits) -> Trees:
@@ -62,13 +104,6 @@ def grow(bins: np.ndarray, nodes: np.ndarray, sums: np.ndarray, candidates: Call
     return {**compact, "value": value, "roots": roots}
 
 
-def concatenate(groves: list[Trees]) -> Trees:
-    """Put separately grown trees into one set of arrays."""
-    starts = np.cumsum([0, *(len(trees["value"]) for trees in groves)], dtype=np.int32)
-    moved = [{**trees, "left": trees["left"] + at, "roots": trees["roots"] + at} for trees, at in zip(groves, starts)]
-    return {part: np.concatenate([trees[part] for trees in moved]) for part in moved[0]}
-
-
 def leaf_total(trees: Trees, bins: np.ndarray) -> np.ndarray:
     """Send every row down every tree at once, and add up the values of the leaves it reaches."""
     rows, nodes = np.arange(len(bins))[:, None], trees["roots"][None, :]
@@ -79,6 +114,31 @@ def leaf_total(trees: Trees, bins: np.ndarray) -> np.ndarray:
         nodes = below
 
 
+def _bin_edges(x: np.ndarray) -> np.ndarray:
+    return np.quantile(x, np.arange(1, _BINS) / _BINS, axis=0).T
+
+
+def _binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return (x[:, :, None] > edges).sum(axis=2, dtype=np.uint8)
+
+
+def _concatenate(groves: list[Trees]) -> Trees:
+    starts = np.cumsum([0, *(len(trees["value"]) for trees in groves)], dtype=np.int32)
+    moved = [{**trees, "left": trees["left"] + at, "roots": trees["roots"] + at} for trees, at in zip(groves, starts)]
+    return {part: np.concatenate([trees[part] for trees in moved]) for part in moved[0]}
+
+
+def _correcting_tree(
+    bins: np.ndarray, y: np.ndarray, chances: np.ndarray, rng: np.random.Generator, shape: Boosting
+) -> Trees:
+    """One tree, on a sample of rows and columns, whose leaves take a short Newton step on the log loss."""
+    rows, columns = (rng.permutation(size)[: math.ceil(shape.sampling * size)] for size in bins.shape)
+    sums = np.stack([y - chances, chances * (1 - chances)])[:, rows]
+    limits = Limits(shape.depth, split_size=2, leaf_size=1, penalty=1.0)
+    tree = grow(bins[rows], np.zeros_like(rows), sums, lambda nodes: columns[None].repeat(nodes, axis=0), limits)
+    return {**tree, "value": shape.learning_rate * tree["value"]}
+
+
 def _best_cuts(
     bins: np.ndarray, nodes: np.ndarray, sums: np.ndarray, totals: np.ndarray, limits: Limits
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,7 @@ from squallcast.ml.comparison import compare
 from squallcast.ml.examples import TrainingSet, stage_examples, with_feature_vector
 from squallcast.ml.learners import LEARNERS, boosted_trees, fit, from_estimator, logistic_regression, score
 from squallcast.ml.station_learners import STATION_LEARNERS, predict
+from squallcast.ml.trees import Boosting
 from squallcast.operators.splits import is_train
 from squallcast.plans.end_to_end import run_files
 from squallcast.plans.monitor import monitor_saved_model
@@ -73,9 +74,9 @@ def test_full_training_ranks_ten_good_fits_and_saves_the_winner(spark, small_dir
         assert len(pd.read_csv(written)) == lines and pd.read_csv(written).place.is_monotonic_increasing
 
 
-@pytest.mark.parametrize("name", LEARNERS)
+@pytest.mark.parametrize("name", [*LEARNERS, "boosted_as_if_large"])
 def test_a_reloaded_model_scores_as_before(spark, examples, tmp_path, name):
-    learner = partial(boosted_trees, trees=10) if name == "boosted_trees" else LEARNERS[name]
+    learner = LEARNERS.get(name, partial(boosted_trees, shape=Boosting(trees=10), committee_up_to=0))
     model = learner(TrainingSet.of(examples.where(is_train())))
     save_bundle(spark, Bundle(model, FEATURES, "80/20", name), str(tmp_path))
     before = score(model, examples).select("seq", "is_extreme", "probability")
@@ -85,6 +86,24 @@ def test_a_reloaded_model_scores_as_before(spark, examples, tmp_path, name):
     assert rows.probability.between(0, 1).all() and pairwise_auc(rows.is_extreme, rows.probability) > 0.9
 
 
+def test_both_ways_of_boosting_agree_on_held_out_rows(spark, small_dir):
+    rows = stage_examples(inputs.processed(spark, small_dir))
+    training, test = TrainingSet.of(rows.where(is_train())), rows.where(~is_train())
+    in_lots, by_mllib = (
+        score(boosted_trees(training, Boosting(trees=30), bound), test).toPandas().set_index("seq").sort_index()
+        for bound in (training.size, 0)
+    )
+    assert all(pairwise_auc(scored.is_extreme, scored.probability) > 0.99 for scored in (in_lots, by_mllib))
+    assert ((in_lots.probability >= 0.3) == (by_mllib.probability >= 0.3)).mean() > 0.97
+
+
+def test_copies_of_one_reading_are_dealt_evenly(examples):
+    copies = examples.withColumns({name: F.lit(1.0) for name in FEATURES})
+    lots = TrainingSet.of(copies).shuffled(4).groupBy(F.spark_partition_id()).count()
+    sizes = column(lots, "count")
+    assert len(sizes) == 4 and sizes[-1] < 2 * sizes[0]
+
+
 def test_the_coefficients_minimize_the_objective(spark, small_dir):
     training = stage_examples(inputs.processed(spark, small_dir)).where(is_train()).toPandas()
     table = models.logistic_coefficients(spark, small_dir).toPandas().sort_values("feature_no")

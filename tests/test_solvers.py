@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from squallcast.ml import station_trees
+from squallcast.ml import trees
 from squallcast.ml.arrays import sum_over_tasks, to_lists, to_probability
 from squallcast.ml.linear import fit_pooled, log_loss, squared_hinge
 from squallcast.ml.network import Network
@@ -57,9 +57,9 @@ def test_averaging_the_tasks_networks_learns_a_ring(spark):
 def test_a_tree_takes_the_split_that_trying_them_all_finds():
     rng = np.random.default_rng(3)
     bins, y = rng.integers(0, 32, (300, 4)).astype(np.uint8), rng.random(300)
-    limits = station_trees.Limits(depth=1, split_size=2, leaf_size=20, penalty=1e-12)
+    limits = trees.Limits(depth=1, split_size=2, leaf_size=20, penalty=1e-12)
     sums = np.stack([y, np.ones(300)])
-    stump = station_trees.grow(bins, np.zeros(300, int), sums, lambda nodes: np.arange(4)[None], limits)
+    stump = trees.grow(bins, np.zeros(300, int), sums, lambda nodes: np.arange(4)[None], limits)
     sides = [column > cut for column in bins.T for cut in range(32) if 20 <= (column > cut).sum() <= 280]
     fits = [np.where(side, y[side].mean(), y[~side].mean()) for side in sides]
-    assert station_trees.leaf_total(stump, bins) == pytest.approx(min(fits, key=lambda fit: ((fit - y) ** 2).sum()))
+    assert trees.leaf_total(stump, bins) == pytest.approx(min(fits, key=lambda fit: ((fit - y) ** 2).sum()))
