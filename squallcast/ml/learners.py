@@ -40,11 +40,12 @@ from squallcast.sources.tables import empty_table
 
 Learner = Callable[[TrainingSet], PipelineModel]
 
-_MAX_LOTS = 10
 _MIN_ROWS_PER_LOT = 5_000
+_MAX_FOREST_LOTS = 10
+_MAX_COMMITTEE_LOTS = 8
 
-# MLlib runs a job for every level of every boosted tree. Up to this many rows, starting those jobs is most of its time.
-MAX_ROWS_FOR_COMMITTEE = 100_000
+# MLlib runs a job for every level of every boosted tree. Starting them all takes as long as boosting 50,000 rows.
+MAX_ROWS_FOR_COMMITTEE = _MAX_COMMITTEE_LOTS * 50_000
 
 
 def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def random_forest(training: TrainingSet, shape: Forest = Forest()) -> PipelineMo
     Growing every tree on every row costs rows times trees. So a large training set is dealt into up to ten lots,
     each of which grows its share of the trees (Breiman, 1999). Every row is used, and all trees vote.
     """
-    most = min(_MAX_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 1))
+    most = min(_MAX_FOREST_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 1))
     lots = max(count for count in range(1, most + 1) if shape.trees % count == 0)
     assembler = Assemble(features=list(training.features))
     # A pass sends each row down many trees, which is enough work for all cores even if the rows are few.
@@ -198,7 +199,7 @@ def _boosted_committee(training: TrainingSet, shape: Boosting) -> PipelineModel:
             member = boost(to_matrix(lot["x"]), lot[LABEL].to_numpy(), np.random.default_rng(SEED), shape)
             yield pa.record_batch({"member": [json.dumps({part: values.tolist() for part, values in member.items()})]})
 
-    lots = min(_MAX_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 2))
+    lots = min(_MAX_COMMITTEE_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 2))
     rows = training.shuffled(lots).select(feature_array(training.features).alias("x"), LABEL)
     members = [json.loads(row.member) for row in rows.mapInArrow(boost_lot, "member string").collect()]
     output = CommitteeMargin(features=list(training.features), members=members)

@@ -17,6 +17,9 @@ Trees = dict[str, np.ndarray]
 _BINS = 32
 _MIN_GAIN = 1e-7
 
+# This many pairs of a row and a tree stay in the processor's cache.
+_CELLS_AT_ONCE = 16_000
+
 
 class Forest(NamedTuple):
     """The number and depth of a forest's trees, and the fewest rows in a node that is split and in a leaf."""
@@ -76,11 +79,11 @@ def output(trees: Trees, x: np.ndarray) -> np.ndarray:
     return trees["start"] + leaf_total(trees, _binned(x, trees["edges"]))
 
 
-def grow(bins: np.ndarray, nodes: np.ndarray, sums: np.ndarray, candidates: Callable, limits: Limits) -> Trees:
+def grow(bins: np.ndarray, nodes: np.ndarray, sums: np.ndarray, candidates: Callable | None, limits: Limits) -> Trees:
     """Grow several trees at once, level by level. Row ``i`` of ``bins`` belongs to tree ``nodes[i]``.
 
     A node's value is its total of ``sums[0]`` over that of ``sums[1]``, and ``sums[-1]`` measures its size.
-    ``candidates(n)`` gives the features that each of ``n`` nodes may test.
+    ``candidates(n)`` gives the features that each of ``n`` nodes may test; without it, they may test all.
     """
     rows, roots = np.arange(len(bins)), np.arange(nodes.max() + 1)
     levels, ids = [], roots
@@ -88,16 +91,19 @@ def grow(bins: np.ndarray, nodes: np.ndarray, sums: np.ndarray, candidates: Call
         totals = np.stack([np.bincount(nodes, part, len(ids)) for part in sums])
         feature, cut = np.zeros_like(ids), np.full_like(ids, _BINS)
         if len(levels) < limits.depth and totals[-1].max() >= limits.split_size:
-            tried = candidates(len(ids))
-            choice, cut = _best_cuts(bins[rows[:, None], tried[nodes]], nodes, sums, totals, limits)
-            feature = tried[np.arange(len(ids)), choice]
+            if candidates is None:
+                feature, cut = _best_cuts(bins[rows], nodes, sums, totals, limits)
+            else:
+                tried = candidates(len(ids))
+                choice, cut = _best_cuts(_cells(bins, rows[:, None], tried[nodes]), nodes, sums, totals, limits)
+                feature = tried[np.arange(len(ids)), choice]
         splits = cut < _BINS
         child = 2 * (splits.cumsum() - 1)
         left = np.where(splits, ids[-1] + 1 + child, ids)
         levels.append((feature, cut, left, totals[0] / (totals[1] + limits.penalty)))
         going_on = splits[nodes]
         rows, nodes, sums = rows[going_on], nodes[going_on], sums[:, going_on]
-        nodes = child[nodes] + (bins[rows, feature[nodes]] > cut[nodes])
+        nodes = child[nodes] + (_cells(bins, rows, feature[nodes]) > cut[nodes])
         ids = ids[-1] + 1 + np.arange(2 * splits.sum())
     feature, cut, left, value = map(np.concatenate, zip(*levels))
     compact = {"feature": feature.astype(np.int16), "cut": cut.astype(np.uint8), "left": left.astype(np.int32)}
@@ -105,13 +111,21 @@ def grow(bins: np.ndarray, nodes: np.ndarray, sums: np.ndarray, candidates: Call
 
 
 def leaf_total(trees: Trees, bins: np.ndarray) -> np.ndarray:
-    """Send every row down every tree at once, and add up the values of the leaves it reaches."""
-    rows, nodes = np.arange(len(bins))[:, None], trees["roots"][None, :]
-    while True:
-        below = trees["left"][nodes] + (bins[rows, trees["feature"][nodes]] > trees["cut"][nodes])
-        if (below == nodes).all():
-            return trees["value"][below].sum(axis=1)
-        nodes = below
+    """Send every row down every tree, and add up the values of the leaves it reaches."""
+    totals, step = np.empty(len(bins)), math.ceil(_CELLS_AT_ONCE / len(trees["roots"]))
+    for start in range(0, len(bins), step):
+        rows = np.arange(start, min(start + step, len(bins)))
+        nodes = trees["roots"][None, :]
+        while (cuts := trees["cut"].take(nodes)).min() < _BINS:
+            goes_right = _cells(bins, rows[:, None], trees["feature"].take(nodes)) > cuts
+            nodes = np.add(trees["left"].take(nodes), goes_right, dtype=int)
+        totals[rows] = trees["value"].take(nodes).sum(axis=1)
+    return totals
+
+
+def _cells(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The same as ``matrix[rows, columns]``, in a third of the time."""
+    return matrix.take(rows * matrix.shape[1] + columns)
 
 
 def _bin_edges(x: np.ndarray) -> np.ndarray:
@@ -119,7 +133,7 @@ def _bin_edges(x: np.ndarray) -> np.ndarray:
 
 
 def _binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    return (x[:, :, None] > edges).sum(axis=2, dtype=np.uint8)
+    return np.column_stack([np.searchsorted(*pair) for pair in zip(edges, x.T)]).astype(np.uint8)
 
 
 def _concatenate(groves: list[Trees]) -> Trees:
@@ -135,8 +149,8 @@ def _correcting_tree(
     rows, columns = (rng.permutation(size)[: math.ceil(shape.sampling * size)] for size in bins.shape)
     sums = np.stack([y - chances, chances * (1 - chances)])[:, rows]
     limits = Limits(shape.depth, split_size=2, leaf_size=1, penalty=1.0)
-    tree = grow(bins[rows], np.zeros_like(rows), sums, lambda nodes: columns[None].repeat(nodes, axis=0), limits)
-    return {**tree, "value": shape.learning_rate * tree["value"]}
+    tree = grow(bins[rows].take(columns, axis=1), np.zeros_like(rows), sums, None, limits)
+    return {**tree, "feature": columns[tree["feature"]].astype(np.int16), "value": shape.learning_rate * tree["value"]}
 
 
 def _best_cuts(
@@ -145,8 +159,10 @@ def _best_cuts(
     """For each node, the best column of ``bins`` and its cut. A node not worth splitting gets a cut beyond all bins."""
     width, columns = totals.shape[1], bins.shape[1]
     # With the bin as the outermost axis, the running totals over bins are sums of whole slices.
-    slots = ((bins.astype(int) * width + nodes[:, None]) * columns + np.arange(columns)).ravel()
-    histograms = [np.bincount(slots, part.repeat(columns), _BINS * width * columns) for part in sums]
+    slots = np.multiply(bins, width * columns, dtype=int)
+    slots += (nodes * columns)[:, None]
+    slots += np.arange(columns)
+    histograms = [np.bincount(slots.ravel(), part.repeat(columns), _BINS * width * columns) for part in sums]
     low = np.reshape(histograms, (len(sums), _BINS, width, columns)).cumsum(axis=1)
     high = totals[:, None, :, None] - low
 
