@@ -12,14 +12,7 @@ from squallcast.plans import layout
 from squallcast.plans.train import train_one
 from squallcast.queries import inputs
 from squallcast.queries.inputs import output_folder
-from squallcast.schema import (
-    OBSERVATION_ORDER,
-    PRECIP_LAG_FEATURES,
-    ROLLING_FEATURES,
-    STATION,
-    STREAK_FEATURES,
-    WIND_LAG_FEATURES,
-)
+from squallcast.schema import OBSERVATION_ORDER, STATION
 from squallcast.sources.tables import empty_table, load_table
 from squallcast.streaming.alerts import DECISIONS_SCHEMA, FirstRedAlerts, ModelAlerts, RearmedAlerts
 from squallcast.streaming.features import WindowFeatures
@@ -39,8 +32,7 @@ def stream_window_features(spark: SparkSession, data_dir: str, output_dir: str |
     """Lags, rolling statistics and wet streaks of the observations that arrive in order."""
     job = WindowFeatures(spark, output_folder(spark, output_dir))
     replay(load_table(spark, data_dir, "observations"), job)
-    features = (*PRECIP_LAG_FEATURES, *WIND_LAG_FEATURES, *ROLLING_FEATURES, *STREAK_FEATURES)
-    return job.ledger.read("features").select("seq", STATION, "obs_ts", *features)
+    return job.ledger.read("features")
 
 
 def stream_monthly_precip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
