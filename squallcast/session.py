@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -20,7 +21,16 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     builder = SparkSession.builder.appName("squallcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map=_DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=_DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        # On one machine, Spark's default of 200 only multiplies tasks and files.
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
