@@ -47,6 +47,12 @@ _MAX_COMMITTEE_LOTS = 8
 # MLlib runs a job for every level of every boosted tree. Starting them all takes as long as boosting 50,000 rows.
 MAX_ROWS_FOR_COMMITTEE = _MAX_COMMITTEE_LOTS * 50_000
 
+# Keeps a tree, which has to fit in memory, from growing with the data. Small lots never get this far.
+_MAX_LEAVES = 50_000
+
+# MLlib would otherwise count the classes itself, and find only one in a lot that a rare class has missed.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add the model's ``probability`` of an extreme event. Where no model could be fitted there are no rows."""
@@ -80,6 +86,7 @@ def random_forest(training: TrainingSet, shape: Forest = Forest()) -> PipelineMo
             numTrees=shape.trees // lots,
             maxDepth=shape.depth,
             minInstancesPerNode=shape.leaf_rows,
+            minWeightFractionPerNode=1 / _MAX_LEAVES,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             cacheNodeIds=True,
@@ -87,7 +94,7 @@ def random_forest(training: TrainingSet, shape: Forest = Forest()) -> PipelineMo
             **_columns(f"_classes_{lot}"),
         )
         own_rows = dealt.where(F.col("lot") == lot).coalesce(math.ceil(tasks / lots))
-        return estimator.fit(assembler.transform(own_rows))
+        return estimator.fit(assembler.transform(own_rows).withMetadata(LABEL, _TWO_CLASSES))
 
     forests = concurrently(rows.sparkSession, [partial(grow, lot) for lot in range(lots)])
     return PipelineModel([assembler, *forests, Vote(columns=[forest.getProbabilityCol() for forest in forests])])

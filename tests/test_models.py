@@ -14,7 +14,7 @@ from squallcast.ml.comparison import compare
 from squallcast.ml.examples import TrainingSet, stage_examples, with_feature_vector
 from squallcast.ml.learners import LEARNERS, boosted_trees, fit, from_estimator, logistic_regression, score
 from squallcast.ml.station_learners import STATION_LEARNERS, predict
-from squallcast.ml.trees import Boosting
+from squallcast.ml.trees import Boosting, Forest
 from squallcast.operators.splits import is_train
 from squallcast.plans.end_to_end import run_files
 from squallcast.plans.monitor import monitor_saved_model
@@ -97,6 +97,13 @@ def test_both_ways_of_boosting_agree_on_held_out_rows(spark, small_dir):
     assert ((in_lots.probability >= 0.3) == (by_mllib.probability >= 0.3)).mean() > 0.97
 
 
+def test_trees_cope_with_lots_that_a_rare_class_misses(spark):
+    rows = spark.range(10_000).select(F.col("id").alias("seq"), (F.col("id") == 0).cast("int").alias("is_extreme"))
+    training = TrainingSet.of(rows, ["seq"])
+    for model in (LEARNERS["random_forest"](training, Forest(trees=10)), boosted_trees(training, Boosting(trees=5))):
+        assert score(model, rows).where("probability BETWEEN 0 AND 1").count() == 10_000
+
+
 def test_copies_of_one_reading_are_dealt_evenly(examples):
     copies = examples.withColumns({name: F.lit(1.0) for name in FEATURES})
     lots = TrainingSet.of(copies).shuffled(4).groupBy(F.spark_partition_id()).count()
