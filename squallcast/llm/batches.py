@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,7 +14,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The arrays that a task derives from a batch of text take about twenty times its size.
 BATCH_BYTES = 4 << 20
-_BATCH_ROWS = 10_000
+BATCH_ROWS = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -26,7 +27,8 @@ def text_of(name: str = "text") -> Column:
 def map_batches(table: DataFrame, function: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
     """Apply ``function`` to the batches of each partition. It yields columns by name, which get the schema's types.
 
-    Unless the session has its own limit on the bytes of an Arrow batch, it is given ``BATCH_BYTES``.
+    No batch is empty or has more than ``BATCH_ROWS`` rows. Unless the session has its own limit on the bytes of an
+    Arrow batch, it is given ``BATCH_BYTES``.
     """
     settings = table.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
@@ -35,29 +37,38 @@ def map_batches(table: DataFrame, function: Callable[[Batches], Iterable[dict]],
     arrow_schema = to_arrow_schema(fields)
 
     def typed(batches: Batches) -> Batches:
-        for columns in function(batch for batch in batches if batch.num_rows):
+        bounded = (batch.slice(start, BATCH_ROWS) for batch in batches for start in range(0, len(batch), BATCH_ROWS))
+        for columns in function(bounded):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return table.mapInArrow(typed, fields)
 
 
-def map_rows(table: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Like ``map_batches``, for work that goes record by record: ``function`` takes and yields tuples."""
+def batches_to_rows(table: DataFrame, function: Callable[[Batches], Iterable[tuple]], schema: str) -> DataFrame:
+    """Like ``map_batches``, for a ``function`` that yields one tuple per row."""
     names = StructType.fromDDL(schema).names
 
-    def in_batches(batches: Batches) -> Iterator[dict]:
-        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+    def gathered(batches: Batches) -> Iterator[dict]:
         held, size = [], 0
-        for row in function(rows):
+        for row in function(batches):
             held.append(row)
-            size += sum(len(value) for value in row if isinstance(value, (str, bytes, list)))
-            if size >= BATCH_BYTES or len(held) == _BATCH_ROWS:
+            size += sum(len(value) for value in row if isinstance(value, (str, bytes, list, np.ndarray)))
+            if size >= BATCH_BYTES or len(held) == BATCH_ROWS:
                 yield dict(zip(names, zip(*held)))
                 held, size = [], 0
         if held:
             yield dict(zip(names, zip(*held)))
 
-    return map_batches(table, in_batches, schema)
+    return map_batches(table, gathered, schema)
+
+
+def map_rows(table: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Like ``map_batches``, for work that goes record by record: ``function`` takes and yields tuples."""
+
+    def on_rows(batches: Batches) -> Iterable[tuple]:
+        return function(row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+
+    return batches_to_rows(table, on_rows, schema)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +78,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """What stands between white space in all texts, end to end, and the bounds between the texts."""
+    lists = pc.utf8_split_whitespace(texts)
+    is_word = pc.binary_length(lists.values).to_numpy() > 0
+    return lists.values.filter(is_word), bounds_of(is_word)[lists.offsets.to_numpy()]
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -7,21 +7,26 @@ from urllib.parse import quote, urlsplit
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from squallcast.sources.filesystem import locate
 from squallcast.sources.scratch import temporary_folder
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(table: DataFrame) -> DataFrame:
-    """Write a table to the shared folder and return the stored copy, which no lost executor can take away.
+    """Write a table to the shared folder and return the stored copy, which no lost executor can take away."""
+    return _write(table, temporary_folder(table.sparkSession, "corpus"))
 
-    Nothing can need the shuffle files behind the table after that, so Spark is asked to free them at once.
-    """
-    spark = table.sparkSession
-    folder = f"{temporary_folder(spark, 'corpus')}/rows"
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
-        table.write.option("parquet.enable.dictionary", False).parquet(folder, compression="zstd")
-    return spark.read.schema(table.schema).parquet(folder)
+
+@contextmanager
+def settled(table: DataFrame) -> Iterator[DataFrame]:
+    """Like ``settle``, for a table that is needed only inside the block and is removed after it."""
+    folder = temporary_folder(table.sparkSession, "corpus")
+    try:
+        yield _write(table, folder)
+    finally:
+        system, location = locate(table.sparkSession, folder)
+        system.delete(location, True)
 
 
 def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
@@ -31,6 +36,14 @@ def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
+def _write(table: DataFrame, folder: str) -> DataFrame:
+    """Nothing can need the shuffle files behind a written table, so Spark is asked to free them at once."""
+    spark = table.sparkSession
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        table.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/rows", compression="zstd")
+    return spark.read.schema(table.schema).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
