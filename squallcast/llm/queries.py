@@ -9,8 +9,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squallcast.llm import bpe, packing, web_archives
+from squallcast.llm import bpe, packing, quality, web_archives
 from squallcast.llm.exact_dedup import exact_duplicates
+from squallcast.llm.jaccard_join import near_duplicates
 from squallcast.llm.line_chunks import remove_repeated_chunks
 from squallcast.llm.site_templates import extract_main_text
 from squallcast.llm.token_counts import count_tokens
@@ -99,11 +100,22 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return sequence_layout(read(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good, and whether that is low enough to keep it."""
+    docs = read(spark, data_dir, "documents")
+    return quality.classify(docs, quality.trusted_documents(docs, read(spark, data_dir, "labels")))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the last of those with the same text up to the case of A-Z, and how many they are."""
     return exact_duplicates(read(spark, data_dir, "documents"), fold_ascii_case=True, keep_largest=True)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, where a link is a Jaccard similarity of 0.8 on five-word shingles."""
+    return near_duplicates(read(spark, data_dir, "documents"))
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack these documents, and give each piece's place with a checksum instead of its ids."""
     pieces = packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), SEQUENCE_LENGTH, SEPARATOR_ID)
