@@ -4,7 +4,7 @@ import html
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
@@ -39,11 +39,14 @@ _FURNITURE_WORDS = frozenset(
     menu breadcrumb breadcrumbs pagination pager masthead footer sidebar cookie cookies consent notice popup modal
     newsletter subscribe share sharing social related comment comments replies respond disqus""".split()
 )
-# A class that begins with one of these describes the element's state or topic, as in "has-sidebar".
-_STATE_WORDS = frozenset("has no with without is show tag category".split())
+# A class with one of these words describes the element's state or topic, as in "has-sidebar".
+_STATE_WORDS = frozenset("has no with without is show open closed enabled disabled tag category".split())
 # The end tags that also end the blocks left open inside them.
 _CLOSING = _BLOCKS | _FURNITURE_TAGS
 
+# Recurring paragraphs of less than half this length are never taken for an article.
+_ARTICLE_CHARS = 200
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
          |!--(?:-?>|.*?(?:--!?>|\Z))
@@ -70,6 +73,7 @@ class Element:
     subtree_hash: int = 0
     chars: int = 0
     link_chars: int = 0
+    prose_chars: int = 0
     children: list[str] = field(default_factory=list)
 
     @property
@@ -110,10 +114,20 @@ class Page:
         """The blocks that could be part of a template: all but the article and what encloses it."""
         return [block for block in self._elements if block.tag in _BLOCKS and not self._holds_article(block)]
 
-    def main_text(self, template: Container[int] = ()) -> str:
-        """The article's blocks, one per line, without furniture and the subtrees whose hash is in ``template``."""
-        deleted = [block for block in self.subtrees() if block.subtree_hash in template] if template else []
-        deleted += [element for element in self._elements if self._is_furniture(element)]
+    def template_subtrees(self, template: Container[int]) -> list[Element]:
+        """The subtrees whose hash is in ``template``.
+
+        If these hold most of the page's paragraphs, the page is a near copy of others and they are its article. Only
+        the subtrees without paragraphs then count.
+        """
+        found = [block for block in self.subtrees() if block.subtree_hash in template]
+        if 2 * sum(block.prose_chars for block in _outermost(found)) > max(self._open[0].prose_chars, _ARTICLE_CHARS):
+            return [block for block in found if not block.prose_chars]
+        return found
+
+    def main_text(self, without: Iterable[Element] = ()) -> str:
+        """The article's blocks, one per line, without furniture and the given subtrees."""
+        deleted = [*without, *filter(self._is_furniture, self._elements)]
         keep = bytearray([not self._articles]) * len(self._fragments)
         for elements, flag in ((self._articles, b"\1"), (deleted, b"\0")):
             for element in _outermost(elements):
@@ -210,6 +224,9 @@ class Page:
             parent = self._open[-1]
             parent.children.append(f"<{element.subtree_hash}>")
             parent.chars += element.chars
+            if element.tag == "p" or element.tag in _HEADINGS:
+                element.prose_chars = element.chars
+            parent.prose_chars += element.prose_chars
             if not element.is_furniture and not element.is_layout:
                 parent.link_chars += element.chars if element.tag == "a" else element.link_chars
             self._elements.append(element)
@@ -228,7 +245,7 @@ def _declared_part(tag: str, attributes: str, in_article: bool) -> tuple[bool, s
     names = values.get("class", "").split() * (tag in _BLOCKS or tag == "ins") + [values.get("id", "")] * (tag in _LAYOUT)
     for name in names:
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in _STATE_WORDS:
+        if _STATE_WORDS.isdisjoint(words):
             is_site_header = words in (["header"], ["site", "header"], ["page", "header"]) and not in_article
             is_furniture |= is_site_header or not _FURNITURE_WORDS.isdisjoint(words)
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -53,7 +53,9 @@ def extract_main_text(
 
     def delete(rows: Iterator[tuple]) -> Iterator[tuple]:
         for page_id, url, markup, template in rows:
-            yield page_id, url, Page(markup).main_text(frozenset(template or ())), len(template or ())
+            page = Page(markup)
+            recurring = page.template_subtrees(frozenset(template or ()))
+            yield page_id, url, page.main_text(recurring), len(recurring)
 
     matched = keyed.join(deletions, "page", "left").select("page_id", "url", "html", "template")
     return map_rows(matched, delete, "page_id long, url string, text string, template_subtrees int")
