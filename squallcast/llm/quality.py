@@ -30,9 +30,9 @@ def classify(
     The distinct ``trusted`` texts are split by their hash. All but ``held_out_share`` train the model. The rest show
     how it scores good text that it has not seen: the limit is ``margin`` times the ``quantile`` of their perplexities.
 
-    A document at the limit is kept. So is every document of a language that has too little trusted text to get a
-    limit, and a null language is one of its own. Null, empty and blank texts are rejected.
-    Repeated rows give one row.
+    A document at the limit is kept. A language without held-out text takes the highest limit of the others, and one
+    without any trusted text is kept unjudged. A null language is one of its own. Null, empty and blank texts are
+    rejected. Repeated rows give one row.
     """
     has_words = F.col("text").rlike(r"(?U)\S")
     texts = trusted.select("lang", text_of()).where(has_words).distinct().withColumn("doc_id", F.xxhash64("text"))
@@ -44,7 +44,9 @@ def classify(
         held_out = kneser_ney.perplexities(distinct.where(is_held_out), model)
         limits = settle(held_out.groupBy(F.struct("lang").alias("key")).agg((margin * F.exp(level)).alias("limit")))
     scores = settle(kneser_ney.perplexities(docs, model).withColumn("key", F.struct("lang")))
-    is_likely = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
+    highest = F.lit(limits.agg(F.max("limit")).first()[0])
+    limit = F.when(F.col("perplexity").isNotNull(), F.coalesce("limit", highest))
+    is_likely = F.coalesce(F.col("perplexity") <= limit, F.lit(True))
     return lookup(scores, limits, ["key"], "doc_id").select(
-        "doc_id", "lang", "perplexity", "limit", (is_likely & (F.col("n_words") > 0)).alias("kept")
+        "doc_id", "lang", "perplexity", limit.alias("limit"), (is_likely & (F.col("n_words") > 0)).alias("kept")
     )
