@@ -62,7 +62,10 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
             raise ValueError(f"Member {name} is encrypted")
         # The local header's name and extra field may differ in length from the directory's.
         skipped = _LOCAL_HEADER.read(read_range(file, header, _LOCAL_HEADER.size))
-        yield Member(name, method, header + _LOCAL_HEADER.size + sum(skipped), packed)
+        start = header + _LOCAL_HEADER.size + sum(skipped)
+        if start + packed > file.size():
+            raise ValueError(f"Member {name} reaches beyond the file")
+        yield Member(name, method, start, packed)
 
 
 def read_range(file: pa.NativeFile, start: int, size: int) -> bytes:
