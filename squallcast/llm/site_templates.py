@@ -29,6 +29,8 @@ LAYOUT_RECURRENCE = Recurrence(pages=3, share=0.01)
 # Articles may quote the same sentence, so running text is template only if nearly every page has it.
 PROSE_RECURRENCE = Recurrence(pages=6, share=0.8)
 
+MAX_BROADCAST_SUBTREES = 1_000_000
+
 
 def extract_main_text(
     pages: DataFrame, layout: Recurrence = LAYOUT_RECURRENCE, prose: Recurrence = PROSE_RECURRENCE
@@ -42,14 +44,11 @@ def extract_main_text(
     Every input row gives one row, whatever its id. Null or empty markup gives an empty text. A page without a host
     in its ``url`` has no template.
     """
-    host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)", 1))
+    host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]{0,255})", 1))
     # Subtrees are named by their hash, so pages that share this key by chance lose nothing by it.
-    keyed = pages.select("page_id", "url", text_of("html"), F.xxhash64("page_id", "url").alias("page"))
-    subtrees = settle(_subtrees(keyed.select("page", host.alias("host"), "html").where("host != ''")))
+    keyed = pages.select("page_id", "url", text_of("html"), host.alias("host"), F.xxhash64("page_id", "url").alias("page"))
+    subtrees = settle(_subtrees(keyed.select("page", "host", "html").where("host != ''")))
     templates = settle(_templates(subtrees, layout, prose))
-    occurrences = subtrees.select("page", "host", F.explode(F.concat("layout", "prose")).alias("subtree"))
-    recurring = lookup(occurrences, templates, ["host", "subtree"], "page", "inner")
-    deletions = settle(recurring.groupBy("page").agg(F.collect_set("subtree").alias("template")))
 
     def delete(rows: Iterator[tuple]) -> Iterator[tuple]:
         for page_id, url, markup, template in rows:
@@ -57,10 +56,20 @@ def extract_main_text(
             recurring = page.template_subtrees(frozenset(template or ()))
             yield page_id, url, page.main_text(recurring), len(recurring)
 
-    matched = keyed.join(deletions, "page", "left").select("page_id", "url", "html", "template")
+    matched = _with_template(keyed, subtrees, templates).select("page_id", "url", "html", "template")
     return map_rows(matched, delete, "page_id long, url string, text string, template_subtrees int")
 
 
+def _with_template(pages: DataFrame, subtrees: DataFrame, templates: DataFrame) -> DataFrame:
+    """Give each page the hashes to delete: its host's by broadcast while all are few, else its own by a shuffle."""
+    template = F.collect_set("subtree").alias("template")
+    if templates.count() <= MAX_BROADCAST_SUBTREES:
+        return pages.join(F.broadcast(templates.groupBy("host").agg(template)), "host", "left")
+    occurrences = subtrees.select("page", "host", F.explode(F.concat("layout", "prose")).alias("subtree"))
+    recurring = lookup(occurrences, templates, ["host", "subtree"], "page", "inner")
+    return pages.join(settle(recurring.groupBy("page").agg(template)), "page", "left")
+
+
 def _subtrees(pages: DataFrame) -> DataFrame:
     """Per page, a hash of its ``content`` and the distinct hashes of its ``layout`` and ``prose`` subtrees."""
 
