@@ -1,6 +1,7 @@
 """Ready-made queries. Each takes ``(spark, data_dir)``, reads ``<data_dir>/<table>.parquet`` and returns a DataFrame.
 
-Queries that store results accept an ``output_dir``; by default they use a new folder under ``spark.checkpoint.dir``.
+Queries that store results accept an ``output_dir``; by default they use a new folder under
+``spark.squallcast.outputDir``, or without that setting in the warehouse.
 """
 
 import inspect

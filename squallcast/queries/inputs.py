@@ -1,6 +1,7 @@
 """The starting points that many queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squallcast.operators.cleaning import clean_series
 from squallcast.operators.features import with_features
@@ -8,13 +9,23 @@ from squallcast.operators.labels import drop_unfinished, label, observed_series,
 from squallcast.operators.series import Series
 from squallcast.operators.settings import station_profiles
 from squallcast.schema import OBSERVATION_ORDER, READINGS, STATION
-from squallcast.sources.scratch import new_folder
+from squallcast.sources.scratch import new_output_folder
 from squallcast.sources.tables import load_table
 
+# Where the queries on updates divide the observations into a first delivery and a later one.
+SECOND_DELIVERY_FROM = "2025-12-01 00:00:00"
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a query stores its results: the given folder, or a new one in the shared folder."""
-    return str(output_dir) if output_dir else new_folder(spark, "output")
+    """Where a query stores its results: the given folder, or a new one."""
+    return str(output_dir) if output_dir else new_output_folder(spark)
+
+
+def deliveries(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The observations received before ``cutoff``, and the others."""
+    observations = load_table(spark, data_dir, "observations")
+    is_first = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return observations.where(is_first), observations.where(~is_first)
 
 
 def readings(spark: SparkSession, data_dir: str) -> Series:

@@ -33,10 +33,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Submit independent actions at once, so that one's short stages fill the cores another leaves idle."""
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 8) -> list:
+    """Submit independent actions side by side, so that one's short stages fill the cores another leaves idle."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max(len(targets), 1)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return [future.result() for future in [pool.submit(target) for target in targets]]
 
 

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable
 from os import PathLike
+from urllib.parse import quote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 Paths = str | PathLike | Iterable[str | PathLike]
@@ -14,6 +16,19 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system through which a task reaches a ``qualified`` path, and the path within it."""
+    if urlsplit(path).scheme == "file":
+        return fs.LocalFileSystem(), path.removeprefix("file:").removeprefix("//")
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -52,6 +67,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its name, so that no reader sees half of it. The name must be free."""
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(f"Another job has written {path} meanwhile")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

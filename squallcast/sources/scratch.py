@@ -1,8 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +11,7 @@ from squallcast.session import is_local
 from squallcast.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.squallcast.outputDir"
 
 _made_in_block: ContextVar[list[str]] = ContextVar("temporary folders of the enclosing short_lived block")
 
@@ -19,25 +19,28 @@ _made_in_block: ContextVar[list[str]] = ContextVar("temporary folders of the enc
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then uses a folder in its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="squallcast-"))
+        context.setCheckpointDir(configured or f"{_warehouse(spark)}/scratch")
+        # Spark has just made a folder of this application's own in there.
+        system, location = locate(spark, context.getCheckpointDir())
+        system.deleteOnExit(location)
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_output_folder(spark: SparkSession) -> str:
+    """An unused path for results that are to last: under ``spark.squallcast.outputDir``, or else in the warehouse."""
+    return f"{spark.conf.get(OUTPUT_SETTING, None) or f'{_warehouse(spark)}/outputs'}/{uuid.uuid4().hex}"
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """A ``new_folder`` that is removed when the application ends, or with the enclosing ``short_lived`` block."""
-    folder = new_folder(spark, purpose)
+    """A new shared folder that is removed when the application ends, or with the enclosing ``short_lived`` block."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     system, location = locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
@@ -66,10 +69,14 @@ def pin(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def stage(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(table: DataFrame) -> DataFrame:
     """Compute a table once into Parquet, so that each later reader prunes columns and knows its size."""
     spark = table.sparkSession
     folder = f"{temporary_folder(spark, 'stage')}/rows"
     # Building dictionaries takes longer than their saving in bytes earns back in a table that is soon gone.
-    table.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(folder)
+    table.write.option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/squallcast"
