@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squallcast.llm.batches import map_rows
-from squallcast.llm.storage import settle, task_filesystem
+from squallcast.llm.storage import settle
+from squallcast.sources.filesystem import task_filesystem
 from squallcast.sources.scratch import temporary_folder
 
 TABLE_BYTES = 32 << 20

@@ -1,10 +1,8 @@
-"""Intermediate tables and task files in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote, urlsplit
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from squallcast.sources.filesystem import locate
@@ -29,13 +27,6 @@ def settled(table: DataFrame) -> Iterator[DataFrame]:
         system.delete(location, True)
 
 
-def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system through which a task reaches a path that Spark names, and the path within it."""
-    if not urlsplit(path).scheme:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _write(table: DataFrame, folder: str) -> DataFrame:
     """Nothing can need the shuffle files behind a written table, so Spark is asked to free them at once."""
     spark = table.sparkSession

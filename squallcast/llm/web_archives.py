@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squallcast.llm.batches import BATCH_BYTES, map_rows
-from squallcast.llm.storage import settle, task_filesystem
+from squallcast.llm.storage import settle
 from squallcast.llm.warc_records import RECORD_SCHEMA, Record, base32, format_record, index_line, parse_record
 from squallcast.llm.zip_directory import DEFLATED, STORED, Member, members, read_range
 from squallcast.operators.skew import lookup
-from squallcast.sources.filesystem import list_names, locate
+from squallcast.sources.filesystem import list_names, locate, qualified, task_filesystem
 
 # A writing task holds a package's index in memory.
 RECORDS_PER_PACKAGE = 200_000
@@ -49,7 +49,7 @@ def write_packages(
         raise FileExistsError(f"The folder for the packages is not empty: {folder}")
     system, location = locate(spark, folder)
     system.mkdirs(location)
-    folder, date = system.makeQualified(location).toString(), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    folder, date = qualified(spark, folder), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1"))
