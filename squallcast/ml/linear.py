@@ -8,9 +8,9 @@ Each row has a vector ``x`` and two weights: ``for_one`` on the loss of class 1
 The objective is the weighted loss plus ``penalty / 2`` times the squared coefficients, the intercept excepted.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from squallcast.ml.arrays import Batches, sum_over_tasks, to_matrix, with_ones
 from squallcast.operators.series import named
 from squallcast.operators.skew import heavy_keys
 from squallcast.session import cached
+from squallcast.sources.scratch import stage
 
 # Maps margins to the loss of a row of class 1, and to that loss's first and second derivative.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -31,7 +32,7 @@ MAX_ROWS_IN_TASK = 250_000
 
 # A pass costs far more than the arithmetic in it, so each one tries several multiples of the Newton step.
 _STEP_LENGTHS = np.array([[3], [1], [1 / 3], [1 / 9]])
-_MAX_STEPS = 100
+MAX_STEPS = 2_000
 _TOLERANCE = 1e-9
 _HEAVY_GROUPS_PER_PASS = 500
 
@@ -76,10 +77,11 @@ class Search:
             self._step = self._step * _STEP_LENGTHS.min() ** 2
         self._steps_taken += 1
         self.trials = self.coefficients - _STEP_LENGTHS * self._step
-        has_converged = self._gradient @ self._step <= _TOLERANCE * self.objective
-        if has_converged:
+        self.done = self._gradient @ self._step <= _TOLERANCE * self.objective
+        if self.done:
             self.coefficients = self.coefficients - self._step
-        self.done = has_converged or self._steps_taken == _MAX_STEPS
+        elif self._steps_taken == MAX_STEPS:
+            raise ArithmeticError(f"The fit has not converged after {MAX_STEPS} steps")
 
 
 def loss_terms(x: np.ndarray, for_one: np.ndarray, for_zero: np.ndarray, trials: np.ndarray, loss: Loss) -> np.ndarray:
@@ -121,34 +123,32 @@ def fit_per_group(
     schema = StructType([rows.schema[key] for key in keys]).toNullable()
     schema.add("coefficients", ArrayType(DoubleType())).add("objective", DoubleType())
 
-    def posed(part: DataFrame, summaries: DataFrame) -> DataFrame:
-        return part.join(summaries, list(keys)).select(*keys, *named(problem))
-
     def solve_group(group: pa.Table) -> pa.Table:
         search = solve(*_unpack(group), penalty)
         solution = group.select(keys).slice(0, 1).append_column("coefficients", pa.array([search.coefficients]))
         return solution.append_column("objective", pa.array([search.objective]))
 
-    light = rows if heavy is None else rows.where(heavy.is_light)
-    solutions = posed(light, summary).groupBy(*keys).applyInArrow(solve_group, schema)
+    posed = [*keys, *named(problem)]
+    light = rows if heavy is None else heavy.without(rows)
+    solutions = light.join(summary, list(keys)).select(*posed).groupBy(*keys).applyInArrow(solve_group, schema)
     if heavy is not None:
-        spread = rows.where(heavy.is_heavy).repartition(heavy.tasks(rows.sparkSession))
-        solved = _solve_heavy(posed(spread, F.broadcast(summary.where(heavy.is_heavy))), keys, penalty)
-        solutions = solutions.unionByName(rows.sparkSession.createDataFrame(solved, schema))
+        spread = heavy.only(rows).repartition(heavy.tasks(rows.sparkSession))
+        lots = math.ceil(heavy.count / _HEAVY_GROUPS_PER_PASS)
+        for lot in range(lots):
+            is_due = F.pmod(F.xxhash64(*keys), F.lit(lots)) == lot
+            due = spread.where(is_due).join(F.broadcast(heavy.only(summary).where(is_due)), list(keys))
+            solved = _solve_heavy(due.select(*posed), keys, penalty)
+            solutions = solutions.unionByName(stage(rows.sparkSession.createDataFrame(solved, schema)))
     return solutions.join(summary, list(keys))
 
 
 def _solve_heavy(rows: DataFrame, keys: Sequence[str], penalty: float) -> list[tuple]:
-    """The solutions of the groups that are too large for a task, of which ``heavy_keys`` bounds the number."""
-    solutions = []
+    """The solutions of a bounded number of groups that are each too large for a task."""
     with cached(rows.withColumn("_group", F.xxhash64(*keys))) as labelled:
         groups = labelled.select("_group", F.size("x"), *keys).distinct().collect()
-        for chunk in batched(groups, _HEAVY_GROUPS_PER_PASS):
-            searches = {group: Search(width, penalty) for group, width, *_ in chunk}
-            _iterate(labelled, searches, log_loss)
-            for group, _, *key in chunk:
-                solutions.append((*key, searches[group].coefficients.tolist(), searches[group].objective))
-    return solutions
+        searches = {group: Search(width, penalty) for group, width, *_ in groups}
+        _iterate(labelled, searches, log_loss)
+    return [(*key, searches[group].coefficients.tolist(), searches[group].objective) for group, _, *key in groups]
 
 
 def _iterate(rows: DataFrame, searches: dict[int, Search], loss: Loss) -> None:

@@ -100,7 +100,7 @@ def drop_unfinished(labelled: Series, strict: bool = True) -> Series:
 
 def process(observed: Series, strict: bool = True) -> Series:
     """Turn an ``observed_series`` into processed rows: 40 features, and labels by the whole series' thresholds."""
-    return drop_unfinished(with_labels(with_thresholds(with_features(observed))), strict)
+    return drop_unfinished(with_labels(with_thresholds(with_features(observed).settled())), strict)
 
 
 def with_label_inputs(observed: Series) -> Series:

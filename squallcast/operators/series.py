@@ -17,13 +17,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from squallcast.operators.skew import HeavyKeys, heavy_keys
+from squallcast.operators.skew import MAX_BROADCAST_ROWS, HeavyKeys, heavy_keys
 from squallcast.schema import OBSERVATION_ORDER, STATION, quoted
 from squallcast.session import cached
 from squallcast.sources.scratch import pin, stage
 
-# Blocks are a fraction of what a task may hold, so that hashing spreads them evenly. Their number, and with it
-# every table broadcast below, stays within a small multiple of ``skew.MAX_HEAVY_KEYS`` at any data size.
+# Blocks are a fraction of what a task may hold, so that hashing spreads them evenly.
 BLOCKS_PER_TASK = 8
 
 _POSITION = "_position"
@@ -71,9 +70,9 @@ class Series:
             rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(0)), (_WHOLE_TABLE,)
         if heavy is None:
             return cls(rows, tuple(keys), tuple(order))
-        numbered = _numbered(rows.where(heavy.is_heavy), keys, order, heavy.tasks(rows.sparkSession))
+        numbered = _numbered(heavy.only(rows), keys, order, heavy)
         cut = numbered.withColumn(_BLOCK, _block_of(heavy))
-        return cls(rows.where(heavy.is_light), tuple(keys), tuple(order), cut, heavy)
+        return cls(heavy.without(rows), tuple(keys), tuple(order), cut, heavy)
 
     @property
     def rows(self) -> DataFrame:
@@ -98,11 +97,11 @@ class Series:
         return self.drop(*set(self.whole.columns) - {*self.keys, *self.order, *names})
 
     def join(self, table: DataFrame) -> Series:
-        """Left-join a table of any size with one row per key. Only the rows of the heavy keys are broadcast."""
+        """Left-join a table of any size with one row per key. Only the rows of the heavy keys are copied."""
         joined = replace(self, whole=self.whole.join(table, list(self.keys), "left"))
         if self.cut is None:
             return joined
-        return replace(joined, cut=_attach(self.cut, table.where(self.heavy.is_heavy), self.keys))
+        return replace(joined, cut=_attach(self.cut, self.heavy.only(table), self.keys, self.heavy))
 
     def settled(self) -> Series:
         """Store the heavy series as they are now, so that later steps need not repeat their windows."""
@@ -166,7 +165,8 @@ class Series:
         if self.cut is None:
             return replace(self, whole=whole)
         summary = pin(self._summary_of_cut(aggregates, by, if_heavy).select(*self.keys, *by, *aggregates))
-        return replace(self, whole=whole, cut=_attach(self.cut.drop(*aggregates), summary, [*self.keys, *by]))
+        cut = _attach(self.cut.drop(*aggregates), summary, [*self.keys, *by], self.heavy)
+        return replace(self, whole=whole, cut=cut)
 
     @property
     def _window(self) -> WindowSpec:
@@ -201,7 +201,7 @@ class Series:
         totals = self.cut.groupBy(*block).agg(*[aggregate(value).alias(name) for name, value in values.items()])
         earlier_blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*[aggregate(name).over(earlier_blocks).alias(name) for name in values])
-        informed = _attach(self.cut, pin(totals.select(*block, before.alias("_before"))), block)
+        informed = _attach(self.cut, pin(totals.select(*block, before.alias("_before"))), block, self.heavy)
         inside = Window.partitionBy(*block).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, last)
         combined = {
             name: combine(aggregate(value).over(inside), F.col("_before")[name]) for name, value in values.items()
@@ -209,24 +209,28 @@ class Series:
         return replace(self, whole=whole, cut=informed.withColumns(combined).drop("_before"))
 
 
-def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int) -> DataFrame:
+def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
     """Give each row its position in its series: sort into ranges, count inside each, and add the earlier ranges.
 
     Range bounds come from a sample and differ between evaluations, so the sorted rows are stored before any use.
     """
-    ordered = rows.repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
+    ordered = rows.repartitionByRange(heavy.tasks(rows.sparkSession), *keys, *order).sortWithinPartitions(*keys, *order)
     stored = stage(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     ranges = stored.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     last_position = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = pin(ranges.select(*keys, "_range", (last_position - F.col("_last_id")).alias("_shift")))
-    shifted = _attach(stored, shifts, [*keys, "_range"]).withColumn(_POSITION, F.col("_id") + F.col("_shift"))
-    return shifted.drop("_range", "_id", "_shift")
+    shifted = _attach(stored.withColumnRenamed("_id", _POSITION), shifts, [*keys, "_range"], heavy)
+    return shifted.withColumn(_POSITION, F.col(_POSITION) + F.col("_shift")).drop("_range", "_shift")
 
 
 def _block_of(heavy: HeavyKeys, rows_ahead: int = 0) -> Column:
     return F.expr(f"({_POSITION} + {rows_ahead}) div {math.ceil(heavy.limit / BLOCKS_PER_TASK)}")
 
 
-def _attach(cut: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a table with at most a few rows per heavy key or block, which bounds what is broadcast."""
-    return cut.join(F.broadcast(summary), list(keys), "left")
+def _attach(cut: DataFrame, summary: DataFrame, keys: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    """Join a table with at most a few rows per heavy key or block: by broadcast while there are few blocks."""
+    if BLOCKS_PER_TASK * heavy.rows / heavy.limit <= MAX_BROADCAST_ROWS:
+        return cut.join(F.broadcast(summary), list(keys), "left")
+    if keys[-1] in (_BLOCK, "_range"):
+        return cut.join(summary, list(keys), "left")
+    return heavy.join(cut, summary, keys, _POSITION, "left")

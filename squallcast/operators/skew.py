@@ -7,46 +7,76 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squallcast.sources.scratch import stage
+
 MIN_HEAVY_ROWS_SETTING = "spark.squallcast.minHeavyRows"
 
 # One task gets through this many rows in about the time that the extra jobs of splitting them would take.
 DEFAULT_MIN_HEAVY_ROWS = 250_000
 MAX_LIGHT_ROWS = 2_000_000
-MAX_HEAVY_KEYS = 100_000
 
-_SALT = "_salt"
+# Up to this many heavy keys are named in the plan, so that filters on them reach the scan. More are joined.
+MAX_LISTED_KEYS = 100
+MAX_BROADCAST_ROWS = 1_000_000
+
+_KEY, _SALT, _SALTS = "_heavy_key", "_salt", "_salts"
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The keys with more than ``limit`` rows: ``sizes`` maps each one's value of ``label`` to its row count."""
+    """The ``count`` values of ``label`` that each have more than ``limit`` rows, and ``rows`` in all.
+
+    ``sizes`` gives each one's row count: as a dictionary if they are few, else as a stored table.
+    """
 
     label: Column
-    sizes: dict
+    sizes: dict | DataFrame
     limit: int
+    count: int
+    rows: int
 
     def tasks(self, spark: SparkSession) -> int:
         """Enough tasks to keep every core busy and each task's share of the heavy rows within the limit."""
-        return max(math.ceil(sum(self.sizes.values()) / self.limit), spark.sparkContext.defaultParallelism)
-
-    @property
-    def is_heavy(self) -> Column:
-        return self.label.isin(list(self.sizes))
-
-    @property
-    def is_light(self) -> Column:
-        return self.label.isNull() | ~self.is_heavy
+        return max(math.ceil(self.rows / self.limit), spark.sparkContext.defaultParallelism)
+
+    def only(self, table: DataFrame) -> DataFrame:
+        """The rows of the heavy keys."""
+        if isinstance(self.sizes, dict):
+            return table.where(self.label.isin(list(self.sizes)))
+        return self._with_salts(table).where(F.col(_SALTS) > 1).drop(_SALTS)
+
+    def without(self, table: DataFrame) -> DataFrame:
+        """All other rows."""
+        if isinstance(self.sizes, dict):
+            return table.where(self.label.isNull() | ~self.label.isin(list(self.sizes)))
+        return self._with_salts(table).where(F.col(_SALTS) == 1).drop(_SALTS)
+
+    def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+        """Salt the rows of each heavy key by a hash of ``spread_by``, and copy only its rows of ``table`` to match."""
+        salted = self._with_salts(rows).withColumn(_SALT, F.pmod(F.hash(spread_by), _SALTS)).drop(_SALTS)
+        copies = self._with_salts(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
+        return salted.join(copies.drop(_SALTS), [*keys, _SALT], how).drop(_SALT)
+
+    def _with_salts(self, table: DataFrame) -> DataFrame:
+        """Add the number of parts that each row's key is split into, which is 1 unless it is heavy."""
+        if isinstance(self.sizes, dict):
+            size = F.map_from_arrays(F.lit(list(self.sizes)), F.lit(list(self.sizes.values())))[self.label]
+        else:
+            sizes = self.sizes.toDF(_KEY, _SALTS)
+            sizes = F.broadcast(sizes) if self.count <= MAX_BROADCAST_ROWS else sizes
+            table, size = table.join(sizes, self.label == F.col(_KEY), "left").drop(_KEY), F.col(_SALTS)
+        return table.withColumn(_SALTS, F.coalesce(F.ceil(size / self.limit * _SALTS_PER_TASK), F.lit(1)))
 
 
 def row_limit(spark: SparkSession, total_rows: int, upper_bound: int = MAX_LIGHT_ROWS) -> int:
     """The most rows that one key may bring to one task: a shuffle partition's fair share, within bounds.
 
-    Below the lower bound, splitting costs more than it saves. The limit is never less than
-    ``total_rows / MAX_HEAVY_KEYS``, which proves that no table has more than ``MAX_HEAVY_KEYS`` heavy keys.
+    Below the lower bound, splitting costs more than it saves. The limit never exceeds ``upper_bound``.
     """
     fair_share = total_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
     lower_bound = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
-    return max(min(max(fair_share, lower_bound), upper_bound), math.ceil(total_rows / MAX_HEAVY_KEYS))
+    return min(max(fair_share, lower_bound), upper_bound)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], upper_bound: int = MAX_LIGHT_ROWS) -> HeavyKeys | None:
@@ -57,17 +87,21 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], upper_bound: int = MAX_LIGH
     spark = rows.sparkSession
     if not keys:
         total = rows.count()
-        return HeavyKeys(F.lit(0), {0: total}, row_limit(spark, total, upper_bound))
+        return HeavyKeys(F.lit(0), {0: total}, row_limit(spark, total, upper_bound), 1, total)
     # A plain column lets the filter for heavy keys reach the scan.
-    label = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    sizes = rows.where(label.isNotNull()).groupBy(label).count()
+    is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] in ("int", "bigint", "string")
+    label = F.col(keys[0]) if is_plain else F.xxhash64(*keys)
+    sizes = rows.where(label.isNotNull()).groupBy(label.alias(_KEY)).count()
     large = sizes.where(F.col("count") > row_limit(spark, 0, upper_bound))
-    largest = large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
+    largest = large.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS + 1).collect()
     if not largest:
         return None
     limit = row_limit(spark, rows.count(), upper_bound)
-    heavy = {key: size for key, size in largest if size > limit}
-    return HeavyKeys(label, heavy, limit) if heavy else None
+    listed = {key: size for key, size in largest if size > limit}
+    if len(listed) <= MAX_LISTED_KEYS:
+        return HeavyKeys(label, listed, limit, len(listed), sum(listed.values())) if listed else None
+    stored = stage(sizes.where(F.col("count") > limit))
+    return HeavyKeys(label, stored, limit, *stored.agg(F.count("*"), F.sum("count")).first())
 
 
 def lookup(
@@ -80,13 +114,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``table``, which has one row per key, to ``rows``, in which one key may dominate.
 
-    The rows of heavy keys are salted by a hash of ``spread_by``, and only those keys' rows of ``table`` are
-    copied. Neither side has to be small. ``sized_by`` is a cheaper table with the same keys to count on.
+    Neither side has to be small. ``sized_by`` is a cheaper table with the same keys to count on.
     """
     heavy = heavy_keys(rows if sized_by is None else sized_by, keys)
-    if heavy is None:
-        return rows.join(table, list(keys), how)
-    salts = F.when(heavy.is_heavy, math.ceil(4 * max(heavy.sizes.values()) / heavy.limit)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return rows.join(table, list(keys), how) if heavy is None else heavy.join(rows, table, keys, spread_by, how)

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from squallcast.operators import series as series_module
+from squallcast.operators import skew
 from squallcast.operators.quantiles import quantile_table, with_quantiles
 from squallcast.operators.series import BLOCKS_PER_TASK, Series
-from squallcast.operators.skew import MAX_HEAVY_KEYS, MAX_LIGHT_ROWS, heavy_keys, lookup, row_limit
+from squallcast.operators.skew import MAX_LIGHT_ROWS, heavy_keys, lookup, row_limit
 from tests.support import heavy_from, setting, table
 
 SIZES = {1: 400, 2: 150, 3: 30, 4: 1}
@@ -81,9 +83,20 @@ def test_no_block_of_a_heavy_series_is_large(spark, rows):
     assert blocks.agg(F.max("count")).first()[0] <= heavy.limit / BLOCKS_PER_TASK + 1
 
 
-def test_the_number_of_heavy_keys_is_bounded_at_any_size(spark):
-    assert row_limit(spark, 10**10) == MAX_LIGHT_ROWS
-    assert 10**14 / row_limit(spark, 10**14) <= MAX_HEAVY_KEYS
+def test_the_limit_per_task_holds_at_any_size(spark):
+    assert row_limit(spark, 10**14) == MAX_LIGHT_ROWS
+    assert row_limit(spark, 10**12, 250_000) == 250_000
+
+
+@pytest.mark.parametrize("broadcast_up_to", [0, 1_000])
+def test_heavy_keys_that_are_too_many_to_list_or_broadcast_are_joined(spark, rows, records, monkeypatch, broadcast_up_to):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
+    for module in (skew, series_module):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", broadcast_up_to)
+    with heavy_from(spark, 1):
+        assert dict(heavy_keys(rows, ["key"]).sizes.collect()) == {1: 400, 2: 150}
+        test_lookback_and_running_values(rows, records, None, 0.5)
+        test_joins_without_broadcast_match_each_row_once(spark, rows, records, None)
 
 
 def test_joins_without_broadcast_match_each_row_once(spark, rows, records, either_way):
