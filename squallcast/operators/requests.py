@@ -18,6 +18,8 @@ from squallcast.schema import LABEL, STATION
 STATE_COLUMNS = ("temp_min", "temp_max", "wind_max", "precip", "wet_streak", "risk_score")
 
 _BEYOND_ANY_SLOT = 2**40
+# Larger amounts are counted in units of this one, so that no running total of them overflows.
+_ABSURD_RAIN = 2.0**40
 
 
 def latest_rows(processed: DataFrame, requests: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
@@ -38,13 +40,13 @@ def period_totals(processed: DataFrame, requests: DataFrame) -> DataFrame:
     the subtraction is exact. Absurd amounts, such as a logger's fill value, are carried apart and spoil only the
     periods they lie in.
     """
-    rain = F.sum(to_millionths("precip"))
+    is_absurd = F.col("precip") >= _ABSURD_RAIN
     totals = {
         "rows": F.count("*"),
         "extremes": F.sum(LABEL),
         "points": F.sum("risk_score"),
-        "rain": F.when(rain < 1e28, rain).otherwise(0).cast("decimal(28,0)"),
-        "absurd_rain": F.when(rain < 1e28, 0).otherwise(rain),
+        "rain": F.sum(F.when(is_absurd, 0).otherwise(to_millionths("precip"))).cast("decimal(28,0)"),
+        "absurd_rain": F.sum(F.when(is_absurd, F.col("precip") / _ABSURD_RAIN).otherwise(0)),
     }
     slots = processed.groupBy(STATION, _slot(F.col("obs_ts")).alias("slot")).agg(*named(totals))
     before = F.least(F.coalesce(_slot(F.col("period_from")) - 1, F.lit(-_BEYOND_ANY_SLOT)), _last_slot())
@@ -62,7 +64,7 @@ def period_totals(processed: DataFrame, requests: DataFrame) -> DataFrame:
         STATION,
         F.col("rows").alias("row_count"),
         F.col("extremes").alias("extreme_events"),
-        from_millionths(F.col("rain").cast("double") + F.col("absurd_rain")).alias("precip_total"),
+        (from_millionths(F.col("rain").cast("double")) + F.col("absurd_rain") * _ABSURD_RAIN).alias("precip_total"),
         F.try_divide("points", "rows").alias("mean_risk_score"),
     )
 
