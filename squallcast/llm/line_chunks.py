@@ -29,7 +29,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3
 
     found = _with(lines, lambda each: _chunks(each, window, mean_lines, min_lines))
     chunks = settle(rows.select("doc", F.inline(found)))
-    repeated = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    repeated = settle(chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     suspects = settle(
         lookup(chunks, repeated, ["fingerprint"], "doc", "left_semi")
         .groupBy("doc")
@@ -37,13 +37,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3
     )
     content = F.array_join(F.slice("all_lines", F.col("line") + 1, F.col("lines")), "\n").cast("binary")
     contents = settle(
-        rows.join(suspects, "doc")
+        _beside(rows, suspects, "inner")
         .select("doc", "suspects", lines.alias("all_lines"))
         .select("doc", "all_lines", F.inline("suspects"))
         .select("doc", "line", "lines", "fingerprint", content.alias("content"))
     )
     place = F.struct("doc", "line")
-    firsts = contents.groupBy("fingerprint", "content").agg(F.min(place).alias("first"))
+    firsts = settle(contents.groupBy("fingerprint", "content").agg(F.min(place).alias("first")))
     removals = settle(
         lookup(contents, firsts, ["fingerprint", "content"], "doc", "inner")
         .where(place > F.col("first"))
@@ -52,7 +52,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3
     )
     removed = F.coalesce("removed", F.array().cast(removals.schema["removed"].dataType))
     shortened = _with(lines, lambda each: _without(each, F.col("removed")))
-    return rows.join(removals, "doc", "left").select(
+    return _beside(rows, removals, "left").select(
         "doc.doc_id",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(shortened).alias("text"),
         removed.alias("removed"),
@@ -60,6 +60,14 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3
     )
 
 
+def _beside(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join each document's spans by hashing them per partition, which spares sorting the texts.
+
+    The spans grow with the corpus and compress so well that Spark would otherwise take them for small and broadcast.
+    """
+    return rows.join(spans.hint("shuffle_hash"), "doc", how)
+
+
 def _chunks(lines: Column, window: int, mean_lines: int, min_lines: int) -> Column:
     """The first ``line``, number of ``lines`` and ``fingerprint`` of every chunk with enough lines that hold text."""
 
