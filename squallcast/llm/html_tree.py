@@ -1,26 +1,20 @@
-"""A forgiving reading of one HTML page: its text in order, and a hash of every element's subtree."""
+"""A forgiving reading of HTML: its text in order, and a hash of every element's subtree."""
 
 import html
 import re
-from bisect import bisect_right
 from collections import Counter
-from collections.abc import Container, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
 
-# Tag names by their part in HTML's syntax and layout.
+from squallcast.llm.html_names import BLOCKS, FURNITURE_TAGS, HEADINGS, LAYOUT, declared_part
+
+# Tags that have no content, and tags whose content is not markup and is never shown as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style title textarea noscript iframe noembed noframes".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("p li dt dd pre blockquote tr td th caption figcaption summary address".split())
-_LAYOUT = frozenset(
-    """html body main article section div center header footer nav aside menu form fieldset dialog details figure
-    hgroup ul ol dl table thead tbody tfoot""".split()
-)
-_BLOCKS = _PROSE | _LAYOUT
-# A start tag on the left ends an open element of the first set, unless one of the second set lies between them.
 _CELLS = frozenset({"td", "th"})
+# A start tag on the left ends an open element of the first set, unless one of the second set lies between them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
@@ -28,24 +22,10 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "td": (_CELLS, {"table"}),
     "th": (_CELLS, {"table"}),
-    "a": ({"a"}, _CELLS),
+    "a": ({"a"}, BLOCKS),
 }
-
-# What pages call their furniture: tags, ARIA roles, and words in a class or id.
-_FURNITURE_TAGS = frozenset("nav aside footer menu dialog button select template svg canvas object audio video".split())
-_FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner nav navbar navigation
-    menu breadcrumb breadcrumbs pagination pager masthead footer sidebar cookie cookies consent notice popup modal
-    newsletter subscribe share sharing social related comment comments replies respond disqus""".split()
-)
-# A class with one of these words describes the element's state or topic, as in "has-sidebar".
-_STATE_WORDS = frozenset("has no with without is show open closed enabled disabled tag category".split())
 # The end tags that also end the blocks left open inside them.
-_CLOSING = _BLOCKS | _FURNITURE_TAGS
-
-# Recurring paragraphs of less than half this length are never taken for an article.
-_ARTICLE_CHARS = 200
+_CLOSING = BLOCKS | FURNITURE_TAGS
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
@@ -53,47 +33,50 @@ _MARKUP = re.compile(
          |[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}
+# Python refuses to convert numbers of thousands of digits. Eight are already beyond any character.
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element that covers the page's fragments from ``start`` up to ``end``."""
+    """An element that covers the fragments from ``start`` up to ``end``, with counts of the characters in it."""
 
     tag: str
     start: int
     is_furniture: bool = False
+    mark: str = ""
+    classes: str = ""
     in_article: bool = False
-    marks: str = ""
     end: int = 0
     subtree_hash: int = 0
     chars: int = 0
     link_chars: int = 0
-    prose_chars: int = 0
+    paragraph_chars: int = 0
     children: list[str] = field(default_factory=list)
 
     @property
     def is_layout(self) -> bool:
         """Whether this is a box around the article rather than running text or a part of the article."""
-        return self.tag in _LAYOUT and not self.in_article
+        return self.tag in LAYOUT and not self.in_article
+
+    def holds(self, other: "Element") -> bool:
+        return self.start <= other.start and other.end <= self.end
 
 
-class Page:
-    """The text fragments of a page, with None wherever a block ends, and the elements over them that hold text.
+class Tree:
+    """The text ``fragments`` of a page, with None wherever a block ends, and the ``elements`` that hold any text.
 
-    A subtree's hash covers its tags and text. Attributes and comments are left out, since they hold what varies
-    between the pages of a site: the active menu item, tracking ids.
+    Inner elements come before outer ones. A subtree's hash covers its tags and text. Attributes and comments are left
+    out, since they hold what varies between the pages of a site: the active menu item, tracking ids.
     """
 
     def __init__(self, markup: str):
-        self._fragments: list[str | None] = []
-        self._elements: list[Element] = []
-        self._open, self._open_tags = [Element("", 0)], Counter()
-        position = int(markup.startswith("﻿"))
+        self.fragments: list[str | None] = []
+        self.elements: list[Element] = []
+        self.root = Element("", 0)
+        self._open, self._open_tags = [self.root], Counter()
+        markup, position = markup.removeprefix("\N{BYTE ORDER MARK}"), 0
         while match := _MARKUP.search(markup, position):
             if match.start() > position:
                 self._add_text(markup[position : match.start()])
@@ -108,99 +91,37 @@ class Page:
         self._add_text(markup[position:])
         while len(self._open) > 1:
             self._close()
-        self._articles = self._find_articles()
-
-    def subtrees(self) -> list[Element]:
-        """The blocks that could be part of a template: all but the article and what encloses it."""
-        return [block for block in self._elements if block.tag in _BLOCKS and not self._holds_article(block)]
-
-    def template_subtrees(self, template: Container[int]) -> list[Element]:
-        """The subtrees whose hash is in ``template``.
-
-        If these hold most of the page's paragraphs, the page is a near copy of others and they are its article. Only
-        the subtrees without paragraphs then count.
-        """
-        found = [block for block in self.subtrees() if block.subtree_hash in template]
-        if 2 * sum(block.prose_chars for block in _outermost(found)) > max(self._open[0].prose_chars, _ARTICLE_CHARS):
-            return [block for block in found if not block.prose_chars]
-        return found
-
-    def main_text(self, without: Iterable[Element] = ()) -> str:
-        """The article's blocks, one per line, without furniture and the given subtrees."""
-        deleted = [*without, *filter(self._is_furniture, self._elements)]
-        keep = bytearray([not self._articles]) * len(self._fragments)
-        for elements, flag in ((self._articles, b"\1"), (deleted, b"\0")):
-            for element in _outermost(elements):
-                keep[element.start : element.end] = flag * (element.end - element.start)
-        blocks = [[]]
-        for fragment, kept in zip(self._fragments, keep):
-            if fragment is None:
-                blocks.append([])
-            elif kept:
-                blocks[-1].append(fragment)
-        return "\n".join(filter(None, [" ".join("".join(block).split()) for block in blocks if block]))
-
-    def _is_furniture(self, element: Element) -> bool:
-        is_link_list = element.is_layout and element.link_chars > 0.8 * element.chars
-        if not (element.is_furniture or is_link_list) or self._holds_article(element):
-            return False
-        # Some sites wrap the whole page in one form.
-        return element.tag != "form" or bool(self._articles) or element.chars < 0.9 * self._open[0].chars
-
-    def _holds_article(self, element: Element) -> bool:
-        if element.tag in ("html", "body"):
-            return True
-        return bool(self._articles) and element.start <= self._articles[0].start <= self._articles[0].end <= element.end
-
-    def _find_articles(self) -> list[Element]:
-        """The elements that the page marks as its content, largest first: articles, or else its main part.
-
-        Teasers and reader comments are often marked as articles too, but lie in furniture. A marked element in
-        furniture counts only if nothing of weight lies outside, as when a wrapper is named after its sidebar.
-        """
-        furniture = _outermost([element for element in self._elements if element.is_furniture])
-        starts = [element.start for element in furniture]
-        outside = self._open[0].chars - sum(element.chars for element in furniture)
-
-        def is_free(element: Element) -> bool:
-            at = bisect_right(starts, element.start)
-            return not at or furniture[at - 1].end < element.end
-
-        for mark in ("article", "main"):
-            if free := _outermost([e for e in self._elements if e.marks == mark and is_free(e)]):
-                return sorted(free, key=lambda element: -element.chars)
-        wrapped = [e for e in self._elements if e.marks and e.chars > 10 * outside]
-        return [max(wrapped, key=lambda element: element.chars)] if wrapped else []
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text))
-        self._fragments.append(text)
+        self.fragments.append(text)
         if visible := text.strip():
             self._open[-1].children.append(visible)
             self._open[-1].chars += len(visible)
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS or tag == "hr":
-            self._close_nearest({"p"} | _HEADINGS if tag in _HEADINGS else {"p"}, _CELLS)
+        if tag in BLOCKS or tag == "hr":
+            self._close_nearest({"p"} | HEADINGS if tag in HEADINGS else {"p"}, _CELLS)
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
-        if tag in _BLOCKS or tag in ("br", "hr"):
-            self._fragments.append(None)
-        if tag in _VOID or (tag not in _BLOCKS and attributes.endswith("/") and tag != "a"):
+        if tag in BLOCKS or tag in ("br", "hr"):
+            self.fragments.append(None)
+        # A link's unquoted address may end in a slash without the link closing itself.
+        if tag in _VOID or (attributes.endswith("/") and tag not in BLOCKS and tag != "a"):
             return
-        is_furniture, marks = _declared_part(tag, attributes, self._open[-1].in_article)
-        in_article = bool(marks) or self._open[-1].in_article
-        self._open.append(Element(tag, len(self._fragments), is_furniture, in_article, marks))
+        element = Element(tag, len(self.fragments), *declared_part(tag, attributes, self._open[-1].in_article))
+        element.in_article = bool(element.mark) or self._open[-1].in_article
+        self._open.append(element)
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
         if tag not in ("html", "body"):
-            self._close_nearest(_HEADINGS if tag in _HEADINGS else {tag}, () if tag in _CLOSING else _BLOCKS)
+            self._close_nearest(HEADINGS if tag in HEADINGS else {tag}, () if tag in _CLOSING else BLOCKS)
         if tag in ("p", "br"):
-            self._fragments.append(None)
+            self.fragments.append(None)
 
-    def _close_nearest(self, tags: Container[str], barriers: Container[str]) -> None:
+    def _close_nearest(self, tags: Collection[str], barriers: Collection[str]) -> None:
         """End the innermost open element among ``tags`` and all within it, unless a barrier comes first."""
         if any(map(self._open_tags.get, tags)):
             for depth in range(len(self._open) - 1, 0, -1):
@@ -212,47 +133,28 @@ class Page:
                     return
 
     def _close(self) -> None:
-        element = self._open.pop()
+        element, parent = self._open.pop(), self._open[-1]
         self._open_tags[element.tag] -= 1
-        element.end = len(self._fragments)
-        if element.tag in _BLOCKS:
-            self._fragments.append(None)
-        if element.chars:
-            content = "\0".join([element.tag, *element.children])
-            element.subtree_hash = xxh3_64_intdigest(content.encode(), element.in_article) >> 1
-            element.children.clear()
-            parent = self._open[-1]
-            parent.children.append(f"<{element.subtree_hash}>")
-            parent.chars += element.chars
-            if element.tag == "p" or element.tag in _HEADINGS:
-                element.prose_chars = element.chars
-            parent.prose_chars += element.prose_chars
-            if not element.is_furniture and not element.is_layout:
-                parent.link_chars += element.chars if element.tag == "a" else element.link_chars
-            self._elements.append(element)
-
-
-def _declared_part(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
-    """Whether a start tag declares furniture, and whether it marks the "article", the "main" part or neither."""
-    marks = tag if tag in ("article", "main") else ""
-    is_furniture = tag in _FURNITURE_TAGS or tag == "form" or (tag == "header" and not in_article)
-    if not attributes or tag in ("html", "body"):
-        return is_furniture, marks
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    role = values.get("role", "").lower()
-    marks = marks or (role if role in ("article", "main") else "main" * (values.get("itemprop") == "articleBody"))
-    # A heading's id is made from its words, and inline classes mostly colour code.
-    names = values.get("class", "").split() * (tag in _BLOCKS or tag == "ins") + [values.get("id", "")] * (tag in _LAYOUT)
-    for name in names:
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _STATE_WORDS.isdisjoint(words):
-            is_site_header = words in (["header"], ["site", "header"], ["page", "header"]) and not in_article
-            is_furniture |= is_site_header or not _FURNITURE_WORDS.isdisjoint(words)
-    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return is_furniture or is_hidden or role in _FURNITURE_ROLES, marks
-
-
-def _outermost(elements: list[Element]) -> list[Element]:
+        element.end = len(self.fragments)
+        if element.tag in BLOCKS:
+            self.fragments.append(None)
+        if not element.chars:
+            return
+        content = "\0".join([element.tag, *element.children])
+        element.subtree_hash = xxh3_64_intdigest(content.encode(), element.in_article) >> 1
+        element.children.clear()
+        if element.tag == "p":
+            element.paragraph_chars = element.chars
+        parent.children.append(f"<{element.subtree_hash}>")
+        parent.chars += element.chars
+        parent.paragraph_chars += element.paragraph_chars
+        # Links count for the innermost box only, so a long menu does not condemn the page around it.
+        if not element.is_furniture and not element.is_layout:
+            parent.link_chars += element.chars if element.tag == "a" else element.link_chars
+        self.elements.append(element)
+
+
+def outermost(elements: Collection[Element]) -> list[Element]:
     """The elements that lie in no other of them, in page order."""
     kept = []
     for element in sorted(elements, key=lambda element: (element.start, -element.end)):

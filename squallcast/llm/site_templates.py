@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from squallcast.llm.batches import map_rows, text_of
-from squallcast.llm.html_tree import Page
+from squallcast.llm.page import Page
 from squallcast.llm.storage import settle
 from squallcast.operators.skew import lookup
 
@@ -46,7 +46,8 @@ def extract_main_text(
     """
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]{0,255})", 1))
     # Subtrees are named by their hash, so pages that share this key by chance lose nothing by it.
-    keyed = pages.select("page_id", "url", text_of("html"), host.alias("host"), F.xxhash64("page_id", "url").alias("page"))
+    key = F.xxhash64("page_id", "url")
+    keyed = pages.select("page_id", "url", text_of("html"), host.alias("host"), key.alias("page"))
     subtrees = settle(_subtrees(keyed.select("page", "host", "html").where("host != ''")))
     templates = settle(_templates(subtrees, layout, prose))
 

@@ -8,11 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from squallcast.llm import queries, site_templates
-from squallcast.llm.html_tree import Page
+from squallcast.llm.page import Page
 from squallcast.llm.site_templates import extract_main_text
 from tests.llm.corpus import documents, unordered
 
 PAGES = "page_id long, url string, html string"
+SOME_TAGS = "<p> </p> <article> <main> </div> <div> <li> <td> <nav> <form> <a> <h1> </h1>".split()
 
 READINGS = {
     "<p>a \n\t b&nbsp;<b>c</b>d<p>&lt;e&gt; &amp;amp; &#x1F600;<br>f": "a b cd\n<e> &amp; 😀\nf",
@@ -26,6 +27,12 @@ READINGS = {
     "<article class='post comments-open'><h2 id=related-work>Related work</h2></article>by": "Related work",
     "<body class=menu><div class=has-sidebar><div role=alert>cookies</div>text</div>": "text",
     "<div><a href=/>Home</a> <a href=/a/>About</a></div><p>See <a href=x>this</a>.": "See this.",
+    "<div class=a><h1>T</h1><p>first part<p>second part</div><div class=b><p>remark</div><div class=a>end</div>": (
+        "T\nfirst part\nsecond part\nend"
+    ),
+    "<div class=a><h1>T</h1><p>a rather long lead</div><div class=b><p>body</div>": "T\na rather long lead\nbody",
+    "<article><h2>teaser for another</h2></article><article><h1>T</h1>x</article>": "T\nx",
+    "<div class='sidebar-left'><h1>T</h1>text<div class=sidebar>s</div></div>": "T\ntext",
     "<form><div>all of the page</div></form>": "all of the page",
     "<b><div class=ad>one</b> advert</div><p style='display: none'>x</p></span>text<script>cut off": "text",
     "a&#" + "9" * 5_000 + ";b&#000000000065;": "a�bA",
@@ -50,7 +57,7 @@ def test_reading_one_page(markup, text):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/ =\"'!-&#a", *"<p> </p> <article> </div> <div> <li> <td> <nav> <a> <h1>".split()])))
+@given(st.lists(st.sampled_from([*"<>/ =\"'!-&#a", *SOME_TAGS])))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = Page("".join(parts)).main_text()
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
