@@ -1,7 +1,7 @@
 """Word trigrams as integers, the shard that each belongs to, and their compact form in a shuffle.
 
-A trigram (first, middle, last) is the number ``middle << 32 | first << 16 | last`` and a bigram ``middle << 16 | last``,
-so dropping the low 16 bits of any n-gram gives its context.
+A trigram (first, middle, last) is the number ``middle << 32 | first << 16 | last`` and a bigram
+``middle << 16 | last``, so dropping the low 16 bits of any n-gram gives its context.
 """
 
 import math

@@ -70,7 +70,8 @@ def pack(pieces: DataFrame, capacity: int, carry: Sequence[str] = ("ids",)) -> D
             number, length = batch["number"].to_numpy(), batch["item"].field("length").to_numpy()
             run = np.searchsorted(first, number, side="right") - 1
             copy, position = np.divmod(number - first[run], each[run])
-            yield {"item": batch["item"], "sequence_id": sequence[run] + copy, "offset": offset[run] + position * length}
+            offsets = offset[run] + position * length
+            yield {"item": batch["item"], "sequence_id": sequence[run] + copy, "offset": offsets}
 
     schema = f"item {pieces.schema.simpleString()}, sequence_id long, offset long"
     return map_batches(_number_by_length(pieces, demand), place, schema).select("item.*", "sequence_id", "offset")

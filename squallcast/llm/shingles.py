@@ -46,7 +46,7 @@ def sign(texts: pa.Array, width: int, hashes: int) -> tuple[list[bytes], np.ndar
 
 
 def jaccard(texts: pa.Array, width: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of the pairs of texts at these positions. Shingles are compared word by word, not by hash."""
+    """The exact similarity of the pairs of texts at these positions. Shingles are compared by words, not hashes."""
     words, bounds = split_words(pc.utf8_lower(texts))
     windows, starts, bounds = _windows(words.dictionary_encode().indices.to_numpy() + 1, bounds, width)
     spelled = pa.Array.from_buffers(pa.binary(4 * width), len(starts), [None, pa.py_buffer(windows[starts])])

@@ -68,7 +68,8 @@ def test_sharded_perplexities_equal_the_textbooks(spark, words_per_shard, words_
     vocabulary = {word for word, count in uses.items() if count > 1}
     books = {lang: Textbook([row[2] for row in trusted if row[1] == lang], vocabulary) for lang in ("en", None, "tiny")}
     assert books["en"].discounts[3][1] != 0.5
-    assert sum(books["en"].probability(("en1", "en2", word)) for word in [*vocabulary, EDGE, UNKNOWN]) == pytest.approx(1)
+    chances = [books["en"].probability(("en1", "en2", word)) for word in [*vocabulary, EDGE, UNKNOWN]]
+    assert sum(chances) == pytest.approx(1)
     expected = [
         (n, lang, len((text or "").split()), pytest.approx(books[lang].perplexity(text)) if lang in books else None)
         for n, lang, text in docs
@@ -105,7 +106,7 @@ def test_junk_goes_and_each_language_has_its_own_limit(spark):
         ("unlabelled", "anything at all"): True,
     }
     docs = [(n, *row) for n, row in enumerate(verdicts)]
-    result = quality.classify(documents(spark, docs * 2, DOCS), documents(spark, trusted, DOCS)).sort("doc_id").collect()
+    result = sorted(quality.classify(documents(spark, docs * 2, DOCS), documents(spark, trusted, DOCS)).collect())
     assert [row.kept for row in result] == list(verdicts.values())
     assert len({row.limit for row in result}) == 3
 

@@ -17,6 +17,7 @@ from tests.llm.corpus import documents, odd_documents, unordered
 BYTES, WORDS = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(WORD_TOKENIZER)
 LIBRARY = {file: Tokenizer.from_file(str(file)) for file in (BYTES, WORDS)}
 CODECS = {file: bpe.Codec(file) for file in (BYTES, WORDS)}
+DECISIVE = [*" \n'.sStré<|", "<|endoftext|>"]
 
 either_file = pytest.mark.parametrize("file", LIBRARY, ids=lambda file: file.stem)
 
@@ -27,7 +28,7 @@ def library_ids(file, text: str | None) -> list[int]:
 
 @either_file
 @settings(database=None, deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.characters(codec="utf-8") | st.sampled_from([*" \n'.sStré<|", "<|endoftext|>"])), min_size=1))
+@given(st.lists(st.lists(st.characters(codec="utf-8") | st.sampled_from(DECISIVE)), min_size=1))
 def test_any_text_gets_the_librarys_ids(file, characters):
     texts = ["".join(text) for text in characters]
     assert CODECS[file].encode(pa.array(texts)).to_pylist() == [library_ids(file, text) for text in texts]
