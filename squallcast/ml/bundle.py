@@ -34,10 +34,10 @@ class Bundle:
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
-    """Save under ``folder``. The metadata is written last and names the model, so a reader never gets half of one."""
+    """Save under ``folder``. The metadata is written last and names the folder of the model and its features."""
     model_folder = f"pipeline-{uuid.uuid4().hex[:12]}"
     bundle.model.save(f"{folder}/{model_folder}")
-    write_json(spark, f"{folder}/features.json", list(bundle.features))
+    write_json(spark, f"{folder}/{model_folder}/features.json", list(bundle.features))
     metadata = {name: getattr(bundle, name) for name in _METADATA}
     write_json(spark, f"{folder}/metadata.json", {**metadata, "model_folder": model_folder})
 
@@ -45,8 +45,9 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
 def load_bundle(spark: SparkSession, folder: str) -> Bundle:
     """Load what ``save_bundle`` wrote, or raise ``FileNotFoundError`` with the part that is missing."""
     metadata = read_json(spark, require_trained(spark, f"{folder}/metadata.json", "model metadata"))
-    features = read_json(spark, require_trained(spark, f"{folder}/features.json", "feature list"))
-    model = PipelineModel.load(require_trained(spark, f"{folder}/{metadata['model_folder']}", "model"))
+    model_folder = require_trained(spark, f"{folder}/{metadata['model_folder']}", "model")
+    features = read_json(spark, require_trained(spark, f"{model_folder}/features.json", "feature list"))
+    model = PipelineModel.load(model_folder)
     return Bundle(model, tuple(features), **{name: metadata[name] for name in _METADATA})
 
 

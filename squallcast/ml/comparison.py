@@ -14,12 +14,15 @@ from squallcast.ml.examples import TrainingSet
 from squallcast.ml.learners import LEARNERS, Learner, score
 from squallcast.operators.evaluation import CANDIDATE, METRICS, evaluate, with_place
 from squallcast.operators.splits import SPLITS, is_train
-from squallcast.schema import FEATURES, LABEL
+from squallcast.schema import FEATURES, LABEL, STATION
 from squallcast.session import concurrently
 from squallcast.sources.scratch import pin
 from squallcast.sources.tables import empty_table
 
-_CASES_SCHEMA = "split_name string, model_name string, train_rows bigint, outcome int, probability double"
+_CASES_SCHEMA = (
+    "split_name string, model_name string, train_rows bigint, station_id bigint, outcome int, probability double"
+)
+_FITS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -37,24 +40,36 @@ def compare(
     features: Sequence[str] = FEATURES,
     threshold: float = DECISION_THRESHOLD,
 ) -> Comparison:
-    """Compare ``learners`` on the pooled rows of ``stage_examples``. A split that lacks a class is left out.
+    """Compare ``learners`` on the pooled rows of ``stage_examples``."""
+    models, cases = fit_candidates(examples, learners, splits, features)
+    board = pin(leaderboard(cases, list(splits), list(learners), threshold))
+    best = board.where(F.col("place") == 1).select(*CANDIDATE).first()
+    return Comparison(board, best and Bundle(models[best], tuple(features), *best, threshold=threshold))
+
+
+def fit_candidates(
+    examples: DataFrame,
+    learners: Mapping[str, Learner],
+    splits: Mapping[str, float],
+    features: Sequence[str] = FEATURES,
+) -> tuple[dict[tuple[str, str], PipelineModel], DataFrame]:
+    """Every learner's model for every split, and all their scored test rows. A split that lacks a class is left out.
 
-    The fits run side by side: each is a long chain of short jobs that alone would leave most of a cluster waiting.
+    A few fits run side by side: each is a long chain of short jobs that alone would leave most of a cluster waiting.
     """
     spark = examples.sparkSession
     training = {name: TrainingSet.of(examples.where(is_train(share)), features) for name, share in splits.items()}
-    candidates = [(split, name) for split in splits if training[split].has_both_classes for name in learners]
+    candidates = [(split, name) for name in learners for split in splits if training[split].has_both_classes]
 
     def fit_and_test(split: str, name: str) -> tuple[PipelineModel, DataFrame]:
         model = learners[name](training[split])
         tested = score(model, examples.where(~is_train(splits[split])))
-        return model, pin(tested.select(F.lit(split), F.lit(name), F.lit(training[split].size), LABEL, "probability"))
+        origin = map(F.lit, (split, name, training[split].size))
+        return model, pin(tested.select(*origin, STATION, LABEL, "probability"))
 
-    fits = dict(zip(candidates, concurrently(spark, [partial(fit_and_test, *candidate) for candidate in candidates])))
-    cases = reduce(DataFrame.union, [tested for _, tested in fits.values()], empty_table(spark, _CASES_SCHEMA))
-    board = pin(leaderboard(cases, list(splits), list(learners), threshold))
-    best = board.where(F.col("place") == 1).select(*CANDIDATE).first()
-    return Comparison(board, best and Bundle(fits[best][0], tuple(features), *best, threshold=threshold))
+    fits = concurrently(spark, [partial(fit_and_test, *candidate) for candidate in candidates], _FITS_AT_ONCE)
+    cases = reduce(DataFrame.union, [tested for _, tested in fits], empty_table(spark, _CASES_SCHEMA))
+    return {candidate: model for candidate, (model, _) in zip(candidates, fits)}, cases
 
 
 def leaderboard(

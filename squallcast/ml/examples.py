@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from threading import Lock
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallcast.operators.series import Series
 from squallcast.operators.splits import with_split_position
 from squallcast.schema import FEATURES, FILE_ROW_ORDER, LABEL, OBSERVATION_ORDER, quoted, require_columns
-from squallcast.sources.scratch import stage
+from squallcast.sources.scratch import pin, stage
 
 SEED = 42
 
 # A feature that varies less than this counts as constant and is only centred.
 MIN_DEVIATION = 1e-6
 
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 500_000
+# A small training set is spread over up to eight tasks, and a large one over as many as keep each task bounded.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK, _FEW_TASKS = 10_000, 250_000, 8
 
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
@@ -52,26 +56,17 @@ def weights_by_class() -> dict[str, Column]:
     return {"for_one": weight * label, "for_zero": weight * (1 - label)}
 
 
-def training_summary(training: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per key: ``train_rows``, ``train_extremes``, and the features' ``means`` and population ``deviations``.
-
-    Features are aggregated as rows: side by side, their aggregates would be too many for Spark to generate code.
-    """
+def training_summary(training: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per key: ``train_rows``, ``train_extremes``, and the features' ``means`` and population ``deviations``."""
     require_columns(training, [*features, LABEL])
-    values = training.select(*keys, LABEL, F.posexplode(feature_array(features)).alias("place", "value"))
-    deviation = F.stddev_pop("value")
-    per_feature = values.groupBy(*keys, "place").agg(
-        F.count("*").alias("rows"),
-        F.sum(LABEL).alias("extremes"),
-        F.avg("value").alias("mean"),
-        F.when(deviation < MIN_DEVIATION, 1.0).otherwise(deviation).alias("deviation"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "mean", "deviation")))
-    return per_feature.groupBy(*keys).agg(
-        F.zeroifnull(F.max("rows")).alias("train_rows"),
-        F.zeroifnull(F.max("extremes")).alias("train_extremes"),
-        in_order["mean"].alias("means"),
-        in_order["deviation"].alias("deviations"),
+    moments = Summarizer.metrics("mean", "variance").summary(array_to_vector(feature_array(features)))
+    rows = F.count("*")
+    deviations = F.transform(vector_to_array(moments["variance"]), lambda sample: F.sqrt(sample * (rows - 1) / rows))
+    return training.groupBy(*keys).agg(
+        rows.alias("train_rows"),
+        F.sum(LABEL).alias("train_extremes"),
+        vector_to_array(moments["mean"]).alias("means"),
+        F.transform(deviations, lambda value: F.when(value < MIN_DEVIATION, 1.0).otherwise(value)).alias("deviations"),
     )
 
 
@@ -90,14 +85,13 @@ class TrainingSet:
     extremes: int
     means: list[float]
     deviations: list[float]
+    _dealing: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
         """Summarize stored rows. Stored, they come back in the same order if a lost partition is read again."""
-        size, extremes, means, deviations = training_summary(rows, (), features).first()
-        if not size:
-            means, deviations = [0.0] * len(features), [1.0] * len(features)
-        return cls(rows, tuple(features), size, extremes, means, deviations)
+        summary = training_summary(rows.withColumn("_all", F.lit(0)), ["_all"], features).drop("_all").first()
+        return cls(rows, tuple(features), *(summary or (0, 0, [0.0] * len(features), [1.0] * len(features))))
 
     @property
     def has_both_classes(self) -> bool:
@@ -109,18 +103,29 @@ class TrainingSet:
 
     @property
     def tasks(self) -> int:
-        """How many tasks a pass over the rows should have: all cores if each gets enough to do, and none too large."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, math.ceil(self.size / _MIN_ROWS_PER_TASK)), math.ceil(self.size / _MAX_ROWS_PER_TASK))
+        """How many tasks a pass over the rows has. It depends on their number alone, never on the cluster."""
+        few = min(_FEW_TASKS, math.ceil(self.size / _MIN_ROWS_PER_TASK))
+        return max(few, math.ceil(self.size / _MAX_ROWS_PER_TASK))
 
-    def weighted(self, tasks: int | None = None) -> DataFrame:
+    def weighted(self) -> DataFrame:
         """The rows with their balanced ``weight``, in at most ``tasks`` partitions."""
         sizes = {"train_rows": F.lit(self.size).cast("long"), "train_extremes": F.lit(self.extremes).cast("long")}
-        return self.rows.withColumns(sizes).withColumn("weight", balanced_weight()).coalesce(tasks or self.tasks)
+        return self.rows.withColumns(sizes).withColumn("weight", balanced_weight()).coalesce(self.tasks)
 
-    def shuffled(self, lots: int) -> DataFrame:
-        """The rows dealt into that many partitions in random order, so that each has all stations and seasons."""
-        return self.rows.withColumn("_key", self.random_key()).repartition(lots, "_key").sortWithinPartitions("_key")
+    def dealt(self) -> DataFrame:
+        """The ``random_key`` as ``key``, the feature array ``x``, label and ``weight``, stored once for all learners.
+
+        The key alone chooses a row's partition and its place there, so a learner that draws random numbers per
+        partition fits the same model on any cluster.
+        """
+        with self._dealing:
+            return self._dealt
+
+    @cached_property
+    def _dealt(self) -> DataFrame:
+        key, x = self.random_key().alias("key"), feature_array(self.features).alias("x")
+        rows = self.weighted().select(key, x, LABEL, "weight")
+        return pin(rows.repartition(self.tasks, "key").sortWithinPartitions("key"))
 
     def random_key(self) -> Column:
         """A number that looks random but depends on the row alone, so that a repeated task draws it again.

@@ -1,56 +1,42 @@
 """The five candidate classifiers. Each learner turns a ``TrainingSet`` into a model that adds ``probability``."""
 
-import json
-import math
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squallcast.ml.arrays import Batches, to_matrix
 from squallcast.ml.calibration import fit_sigmoids
-from squallcast.ml.examples import SEED, TrainingSet, feature_array, weights_by_class
+from squallcast.ml.examples import SEED, TrainingSet, weights_by_class
 from squallcast.ml.linear import Search, fit_pooled, squared_hinge
 from squallcast.ml.network import HIDDEN_UNITS, Network
 from squallcast.ml.stages import (
     ARRAY,
+    CLASSES,
     LANDMARKS,
     VECTOR,
     Assemble,
     Calibrate,
-    CommitteeMargin,
+    ExtremeClass,
     KernelMargin,
     Logistic,
     NetworkMargin,
     Standardize,
-    Vote,
     kernel_basis,
     kernel_projection,
 )
-from squallcast.ml.trees import Boosting, Forest, boost
 from squallcast.schema import LABEL, quoted
-from squallcast.session import concurrently
-from squallcast.sources.scratch import pin, stage
 from squallcast.sources.tables import empty_table
 
 Learner = Callable[[TrainingSet], PipelineModel]
 
-_MIN_ROWS_PER_LOT = 5_000
-_MAX_FOREST_LOTS = 10
-_MAX_COMMITTEE_LOTS = 8
+# Deep trees grow with the rows they are fitted on, and every task has to hold all of them to score.
+MAX_FOREST_ROWS = 5_000_000
 
-# MLlib runs a job for every level of every boosted tree. Starting them all takes as long as boosting 50,000 rows.
-MAX_ROWS_FOR_COMMITTEE = _MAX_COMMITTEE_LOTS * 50_000
-
-# Keeps a tree, which has to fit in memory, from growing with the data. Small lots never get this far.
-_MAX_LEAVES = 50_000
-
-# MLlib would otherwise count the classes itself, and find only one in a lot that a rare class has missed.
+# MLlib would otherwise count the classes itself, in a pass of its own.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -67,56 +53,24 @@ def logistic_regression(training: TrainingSet, c: float = 1.0) -> PipelineModel:
     return PipelineModel([Logistic(**training.scaling, coefficients=_regress(training, c).coefficients.tolist())])
 
 
-def random_forest(training: TrainingSet, shape: Forest = Forest()) -> PipelineModel:
-    """A class-balanced forest of deep trees on unscaled features.
+def random_forest(training: TrainingSet, trees: int = 300, max_train_rows: int = MAX_FOREST_ROWS) -> PipelineModel:
+    """A class-balanced forest of deep trees on unscaled features, fitted on up to ``max_train_rows`` rows."""
+    estimator = RandomForestClassifier(
+        numTrees=trees,
+        maxDepth=30,
+        minInstancesPerNode=2,
+        featureSubsetStrategy="sqrt",
+        weightCol="weight",
+        cacheNodeIds=True,
+        seed=SEED,
+    )
+    return from_estimator(estimator, max_train_rows)(training)
 
-    Growing every tree on every row costs rows times trees. So a large training set is dealt into up to ten lots,
-    each of which grows its share of the trees (Breiman, 1999). Every row is used, and all trees vote.
-    """
-    most = min(_MAX_FOREST_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 1))
-    lots = max(count for count in range(1, most + 1) if shape.trees % count == 0)
-    assembler = Assemble(features=list(training.features))
-    # A pass sends each row down many trees, which is enough work for all cores even if the rows are few.
-    tasks = max(training.tasks, training.rows.sparkSession.sparkContext.defaultParallelism)
-    rows = training.weighted(tasks).withColumn("lot", F.pmod(training.random_key(), F.lit(lots)))
-    dealt = stage(rows.select(*map(quoted, training.features), LABEL, "weight", "lot"), partition_by=["lot"])
-
-    def grow(lot: int):
-        estimator = RandomForestClassifier(
-            numTrees=shape.trees // lots,
-            maxDepth=shape.depth,
-            minInstancesPerNode=shape.leaf_rows,
-            minWeightFractionPerNode=1 / _MAX_LEAVES,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=SEED + lot,
-            **_columns(f"_classes_{lot}"),
-        )
-        own_rows = dealt.where(F.col("lot") == lot).coalesce(math.ceil(tasks / lots))
-        return estimator.fit(assembler.transform(own_rows).withMetadata(LABEL, _TWO_CLASSES))
-
-    forests = concurrently(rows.sparkSession, [partial(grow, lot) for lot in range(lots)])
-    return PipelineModel([assembler, *forests, Vote(columns=[forest.getProbabilityCol() for forest in forests])])
-
-
-def boosted_trees(
-    training: TrainingSet, shape: Boosting = Boosting(), committee_up_to: int = MAX_ROWS_FOR_COMMITTEE
-) -> PipelineModel:
-    """Unweighted gradient-boosted trees with log loss, on unscaled features.
-
-    MLlib grows them, unless there are no more than ``committee_up_to`` rows. Those are dealt into lots instead,
-    each lot is boosted in a task of its own, and the outputs are averaged.
-    """
-    if training.size <= committee_up_to:
-        return _boosted_committee(training, shape)
+
+def boosted_trees(training: TrainingSet, trees: int = 300) -> PipelineModel:
+    """Unweighted gradient-boosted trees with log loss, on unscaled features."""
     estimator = GBTClassifier(
-        maxIter=shape.trees,
-        stepSize=shape.learning_rate,
-        maxDepth=shape.depth,
-        subsamplingRate=shape.sampling,
-        featureSubsetStrategy=str(shape.sampling),
-        seed=SEED,
+        maxIter=trees, stepSize=0.05, maxDepth=4, subsamplingRate=0.85, featureSubsetStrategy="0.85", seed=SEED
     )
     return from_estimator(estimator)(training)
 
@@ -144,20 +98,23 @@ def rbf_svm(training: TrainingSet, c: float = 1.0, landmarks: int = LANDMARKS) -
 def neural_network(training: TrainingSet, hidden: tuple[int, ...] = HIDDEN_UNITS, **settings) -> PipelineModel:
     """An unweighted network of rectified units on scaled features. ``settings`` are those of ``Network``."""
     scaler, network = Standardize(**training.scaling), Network((len(training.features), *hidden, 1), **settings)
-    weights = network.fit(scaler.transform(training.shuffled(training.tasks)).select(ARRAY, LABEL).toDF("x", "y"))
+    weights = network.fit(training.dealt().select("x", F.col(LABEL).alias("y")), training.means, training.deviations)
     output = NetworkMargin(sizes=list(network.sizes), weights=weights.tolist())
     return PipelineModel([scaler, output, Calibrate(slope=1.0, intercept=0.0)])
 
 
-def from_estimator(estimator: Estimator) -> Learner:
-    """Make a learner of any MLlib classifier that gives probabilities. It sees unscaled features and ``weight``."""
+def from_estimator(estimator: Estimator, max_train_rows: int | None = None) -> Learner:
+    """Make a learner of any MLlib classifier that gives probabilities. It sees unscaled features and ``weight``.
+
+    Of more than ``max_train_rows`` training rows it sees a uniform sample of about that many.
+    """
+    columns = {"features": VECTOR, "label": LABEL, "probability": CLASSES, "rawPrediction": "", "prediction": ""}
 
     def learn(training: TrainingSet) -> PipelineModel:
-        assembler = Assemble(features=list(training.features))
-        # An iterative estimator would otherwise ship the rows' whole lineage with each of its many jobs.
-        rows = pin(assembler.transform(training.weighted()).select(VECTOR, LABEL, "weight"))
-        columns = {estimator.getParam(role): name for role, name in _columns("_classes").items()}
-        return PipelineModel([assembler, estimator.fit(rows, columns), Vote(columns=["_classes"])])
+        sample = training.dealt().where(F.pmod("key", F.lit(training.size)) < (max_train_rows or training.size))
+        rows = sample.withColumn(VECTOR, array_to_vector(F.col("x"))).withMetadata(LABEL, _TWO_CLASSES)
+        fitted = estimator.fit(rows, {estimator.getParam(f"{role}Col"): name for role, name in columns.items()})
+        return PipelineModel([Assemble(features=list(training.features)), fitted, ExtremeClass()])
 
     return learn
 
@@ -197,28 +154,3 @@ def coefficient_table(training: TrainingSet) -> DataFrame:
 def _regress(training: TrainingSet, c: float = 1.0) -> Search:
     scaled = Standardize(**training.scaling).transform(training.weighted())
     return fit_pooled(scaled.withColumns({"x": F.col(ARRAY), **weights_by_class()}), len(training.features), 1 / c)
-
-
-def _boosted_committee(training: TrainingSet, shape: Boosting) -> PipelineModel:
-    def boost_lot(batches: Batches) -> Batches:
-        if parts := list(batches):
-            lot = pa.Table.from_batches(parts)
-            member = boost(to_matrix(lot["x"]), lot[LABEL].to_numpy(), np.random.default_rng(SEED), shape)
-            yield pa.record_batch({"member": [json.dumps({part: values.tolist() for part, values in member.items()})]})
-
-    lots = min(_MAX_COMMITTEE_LOTS, max(training.size // _MIN_ROWS_PER_LOT, 2))
-    rows = training.shuffled(lots).select(feature_array(training.features).alias("x"), LABEL)
-    members = [json.loads(row.member) for row in rows.mapInArrow(boost_lot, "member string").collect()]
-    output = CommitteeMargin(features=list(training.features), members=members)
-    return PipelineModel([output, Calibrate(slope=1.0, intercept=0.0)])
-
-
-def _columns(output: str) -> dict[str, str]:
-    """An MLlib classifier's column settings, with the class probabilities as its only output."""
-    return {
-        "featuresCol": VECTOR,
-        "labelCol": LABEL,
-        "probabilityCol": output,
-        "rawPredictionCol": "",
-        "predictionCol": "",
-    }

@@ -5,17 +5,17 @@ weights on its own rows, and a shuffle averages the results for the next pass (M
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from squallcast.ml.arrays import Batches, sum_over_tasks, to_matrix, to_probability
 from squallcast.ml.examples import SEED
-from squallcast.session import cached
 
 HIDDEN_UNITS = (64, 32)
 
@@ -45,58 +45,49 @@ class Network:
         """The log odds of class 1 for each row."""
         return self._forward(self._layers(weights), x)[-1][:, 0]
 
-    def fit(self, rows: DataFrame) -> np.ndarray:
-        """Learn the weights from the columns ``x`` and ``y`` of rows in random order, one pass per ten epochs."""
+    def fit(self, rows: DataFrame, means: Sequence[float], deviations: Sequence[float]) -> np.ndarray:
+        """Learn the weights from ``y`` and from ``x`` as standardized by these statistics.
 
-        def one_pass(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            (totals,) = sum_over_tasks(rows, partial(self._train_task, weights)).values()
-            return totals[1] / totals[0], totals[2:] / totals[0]
-
-        with cached(rows):
-            return self._until_stalled(one_pass)
-
-    def fit_in_task(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Like ``fit``, for rows that one task has at hand."""
-        return self._until_stalled(lambda weights: (self._error(weights, x, y), self._train(weights, x, y)))
-
-    def _until_stalled(self, check_and_train: Callable[[np.ndarray], tuple[float, np.ndarray]]) -> np.ndarray:
+        The rows are stored, in random order, and few enough per partition for a task to hold. A pass is ten epochs.
+        """
         rng = np.random.default_rng(SEED)
         layers = [rng.uniform(-1, 1, (n + 1) * m) * math.sqrt(6 / (n + m)) for n, m in pairwise(self.sizes)]
-        best = weights = np.concatenate(layers)
-        least_error = math.inf
-        for _ in range(self.max_epochs // _EPOCHS_PER_CHECK + 1):
-            error, trained = check_and_train(weights)
-            if not error < least_error - _MIN_GAIN:
+        best, least_error = np.concatenate(layers), math.inf
+        # The weights and Adam's two moments, which are averaged and carried on together.
+        state = np.stack([best, 0 * best, 0 * best])
+        for done in range(0, self.max_epochs + 1, _EPOCHS_PER_CHECK):
+            (totals,) = sum_over_tasks(rows, partial(self._train_task, state, done, means, deviations)).values()
+            # Single precision hides the order in which the tasks' sums happened to be added.
+            averages = (totals[1:] / totals[0]).astype(np.float32).astype(float)
+            if not averages[0] < least_error - _MIN_GAIN:
                 break
-            best, least_error, weights = weights, error, trained
+            best, least_error, state = state[0], averages[0], averages[1:].reshape(3, -1)
         return best
 
-    def _train_task(self, weights: np.ndarray, batches: Batches) -> dict[int, np.ndarray]:
-        """The task's row count, and times that count the error of ``weights`` and the weights after training."""
-        count, error, trained = 0, 0.0, weights
-        for batch in batches:
-            x, y = to_matrix(batch["x"]), batch["y"].to_numpy()
-            count += len(y)
-            error += len(y) * self._error(weights, x, y)
-            trained = self._train(trained, x, y)
-        return {0: np.r_[count, error, count * trained]}
-
-    def _error(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> float:
-        chances = to_probability(self.margins(weights, x[::_HELD_BACK_EVERY]))
-        return np.mean((chances - y[::_HELD_BACK_EVERY]) ** 2)
-
-    def _train(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        rng, used = np.random.default_rng(SEED), np.flatnonzero(np.arange(len(y)) % _HELD_BACK_EVERY)
-        epochs = (rng.permutation(used) for _ in range(_EPOCHS_PER_CHECK))
-        steps = (epoch[at : at + _ROWS_PER_STEP] for epoch in epochs for at in range(0, len(used), _ROWS_PER_STEP))
-        mean = square = 0.0
-        for number, rows in enumerate(steps, 1):
+    def _train_task(
+        self, state: np.ndarray, done: int, means: Sequence[float], deviations: Sequence[float], batches: Batches
+    ) -> dict[int, np.ndarray]:
+        """The task's row count, and times that count the error before and the state after ten more epochs."""
+        if not (parts := list(batches)):
+            return {}
+        rows = pa.Table.from_batches(parts)
+        x, y = ((to_matrix(rows["x"]) - means) / deviations).astype(np.float32), rows["y"].to_numpy()
+        chances = to_probability(self.margins(state[0], x[::_HELD_BACK_EVERY]))
+        error = np.mean((chances - y[::_HELD_BACK_EVERY]) ** 2)
+        return {0: len(y) * np.r_[1, error, *self._train(state, done, x, y)]}
+
+    def _train(self, state: np.ndarray, done: int, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+        rng, used = np.random.default_rng([SEED, done]), np.flatnonzero(np.arange(len(y)) % _HELD_BACK_EVERY)
+        epochs, starts = (rng.permutation(used) for _ in range(_EPOCHS_PER_CHECK)), range(0, len(used), _ROWS_PER_STEP)
+        steps = (epoch[at : at + _ROWS_PER_STEP] for epoch in epochs for at in starts)
+        weights, mean, square = state
+        for number, rows in enumerate(steps, done * len(starts) + 1):
             gradient = self._gradient(weights, x[rows], y[rows])
             mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
             square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
             rate = self.learning_rate * math.sqrt(1 - _SQUARE_DECAY**number) / (1 - _MEAN_DECAY**number)
             weights = weights - rate * mean / (np.sqrt(square) + 1e-8)
-        return weights
+        return weights, mean, square
 
     def _gradient(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The gradient of the rows' mean log loss and of the L2 penalty, which spares the biases."""

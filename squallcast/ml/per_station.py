@@ -1,111 +1,91 @@
-"""Models that each see one station only. Scaling, class weights, tests and ranks are all the station's own."""
+"""Regressions that each see one group of rows only, and each station's choice between its own and the pooled models."""
 
-import io
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallcast.functions.metrics import DECISION_THRESHOLD
-from squallcast.ml.arrays import to_matrix
-from squallcast.ml.comparison import leaderboard
-from squallcast.ml.examples import SEED, scaled_array, training_summary, weights_by_class
+from squallcast.ml.bundle import Bundle, load_bundle, require_trained, save_bundle
+from squallcast.ml.comparison import fit_candidates, leaderboard
+from squallcast.ml.examples import scaled_array, training_summary, weights_by_class
+from squallcast.ml.learners import LEARNERS, Learner
 from squallcast.ml.linear import fit_per_group
 from squallcast.ml.stages import sigmoid
-from squallcast.ml.station_learners import STATION_LEARNERS, constant, predict
-from squallcast.operators.evaluation import CANDIDATE
+from squallcast.operators.evaluation import CANDIDATE, SELECTION_RULE
 from squallcast.operators.skew import lookup
 from squallcast.operators.splits import SPLITS, per_split
-from squallcast.schema import LABEL, STATION
+from squallcast.schema import FEATURES, LABEL, STATION
+from squallcast.session import concurrently
 from squallcast.sources.scratch import pin, stage
+from squallcast.sources.tables import write_table
 
-# A station with more rows than this, over 27 years of daily ones, is dealt into shards of at most this size.
-MAX_SHARD_ROWS = 10_000
+OWN_MODEL = "own_logistic"
 
-_SHARD = (STATION, "split_name", "shard")
-_FITS_SCHEMA = (
-    "station_id bigint, split_name string, shard bigint, shards bigint, train_rows bigint, "
-    "model_name string, arrays binary, outcome array<int>, probability array<double>"
-)
+_REGRESSION = ("means", "deviations", "coefficients")
 
 
-def fit_station_regressions(training: DataFrame) -> DataFrame:
-    """One class-balanced logistic regression, with its scaling, per station whose training rows hold both classes."""
-    scaling = pin(_learnable(training_summary(training, [STATION])))
-    return fit_per_group(training, scaling, [STATION], {"x": scaled_array(), **weights_by_class()}, penalty=1.0)
+def fit_regressions(training: DataFrame, keys: Sequence[str] = (STATION,)) -> DataFrame:
+    """One class-balanced logistic regression, with its scaling, per key whose training rows hold both classes."""
+    summary = training_summary(training, keys)
+    scaling = pin(summary.where(F.col("train_extremes").between(1, F.col("train_rows") - 1)))
+    return fit_per_group(training, scaling, keys, {"x": scaled_array(), **weights_by_class()}, penalty=1.0)
 
 
-def score_with_regressions(rows: DataFrame, regressions: DataFrame) -> DataFrame:
-    """Add ``probability`` by each row's own station's regression. Stations without one are left out."""
-    coefficients = F.col("coefficients")
-    terms = F.transform("x", lambda value, place: value * coefficients[place + 1])
-    margin = F.aggregate(terms, coefficients[0], lambda total, term: total + term)
-    return _with_scaled_features(rows, regressions, [STATION]).withColumn("probability", sigmoid(margin))
+def score_with_regressions(rows: DataFrame, regressions: DataFrame, keys: Sequence[str] = (STATION,)) -> DataFrame:
+    """Add ``probability`` by the regression of each row's own key. Keys without one are left out."""
+    return lookup(rows, regressions, keys, "seq", "inner").withColumn("probability", _by_own_regression())
 
 
-def compare_per_station(
-    examples: DataFrame, splits: Mapping[str, float] = SPLITS, shard_rows: int = MAX_SHARD_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """Fit the five candidates on each split of each station; return the stations' leaderboards and their winners.
+def choose_winners(
+    examples: DataFrame, folder: str, learners: Mapping[str, Learner] = LEARNERS, splits: Mapping[str, float] = SPLITS
+) -> DataFrame:
+    """Rank the pooled fits and each station's own regressions on its test rows, and return the leaderboards.
 
-    Each task fits the shards it is given. A long series is dealt row by row into several shards, and its model is
-    then a committee: every member learns from its own share of the training rows and answers for its share of rows.
+    Each station's first place is saved under ``folder`` as it was ranked: a regression in the station's row of the
+    table ``stations``, a pooled model once for all the stations whose rows name it.
     """
-    rows = per_split(examples, splits)
-    scaling = pin(_learnable(training_summary(rows.where("is_train"), [STATION, "split_name"])))
-    dealt = (
-        _with_scaled_features(rows, scaling, [STATION, "split_name"])
-        .withColumn("shards", F.ceil(F.col("station_rows") / shard_rows))
-        .withColumn("shard", F.col("row_pos") % F.col("shards"))
-        .select(*_SHARD, "shards", "train_rows", "row_pos", "is_train", "x", LABEL)
+    spark, keys = examples.sparkSession, [STATION, "split_name"]
+    pooled, pooled_cases = fit_candidates(examples, learners, splits)
+    sides = per_split(examples, splits)
+    regressions = stage(fit_regressions(sides.where("is_train"), keys))
+    own = score_with_regressions(sides.where("NOT is_train"), regressions, keys)
+    own_cases = own.withColumns({"model_name": F.lit(OWN_MODEL), "outcome": F.col(LABEL)}).select(pooled_cases.columns)
+    names = [*learners, OWN_MODEL]
+    board = pin(leaderboard(pooled_cases.union(own_cases), list(splits), names, DECISION_THRESHOLD, [STATION]))
+
+    winners = board.where("place = 1").select(STATION, *CANDIDATE, "threshold")
+    chosen = pooled.keys() & winners.select(*CANDIDATE).distinct().collect()
+    bundles = {f"pooled-{uuid.uuid4().hex[:12]}": Bundle(pooled[fit], FEATURES, *fit) for fit in chosen}
+    concurrently(spark, [partial(save_bundle, spark, bundle, f"{folder}/{name}") for name, bundle in bundles.items()])
+    saved = spark.createDataFrame(
+        [(bundle.split_name, bundle.model_name, name) for name, bundle in bundles.items()],
+        "split_name string, model_name string, bundle string",
+    )
+    own_models = regressions.select(*keys, F.lit(OWN_MODEL).alias("model_name"), *_REGRESSION)
+    described = (
+        winners.withColumns({"selection_rule": F.lit(SELECTION_RULE), "features": F.lit(list(FEATURES))})
+        .join(saved, list(CANDIDATE), "left")
+        .join(own_models, [STATION, *CANDIDATE], "left")
     )
-    # An explicit count keeps Spark from merging partitions that are small in bytes but long in work.
-    tasks = 4 * int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fits = stage(dealt.repartition(tasks, *_SHARD).groupBy(*_SHARD).applyInArrow(_fit_shard, _FITS_SCHEMA))
-    cases = fits.select(STATION, *CANDIDATE, "train_rows", F.inline(F.arrays_zip("outcome", "probability")))
-    board = pin(leaderboard(cases, list(splits), list(STATION_LEARNERS), DECISION_THRESHOLD, [STATION]))
-    winners = fits.drop("outcome", "probability").join(board.where("place = 1"), [STATION, *CANDIDATE], "left_semi")
-    return board, winners.join(scaling.select(STATION, "split_name", "means", "deviations"), [STATION, "split_name"])
-
-
-def score_with_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """Return ``seq``, the station and ``probability`` for rows whose station has a winner."""
-    scaling = winners.where(F.col("shard") == 0).select(STATION, "shards", "means", "deviations")
-    dealt = _with_scaled_features(rows, scaling, [STATION]).withColumn("shard", F.pmod(F.xxhash64("seq"), "shards"))
-    members = winners.selectExpr(f"{STATION} as owner", "shard as member", "arrays").groupBy("owner", "member")
-    paired = dealt.select("seq", STATION, "shard", "x").groupBy(STATION, "shard").cogroup(members)
-    return paired.applyInArrow(_score_shard, "seq bigint, station_id bigint, probability double")
-
-
-def _learnable(summary: DataFrame) -> DataFrame:
-    return summary.where(F.col("train_extremes").between(1, F.col("train_rows") - 1))
-
-
-def _with_scaled_features(rows: DataFrame, scaling: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup(rows, scaling, keys, "seq", "inner").withColumn("x", scaled_array())
-
-
-def _fit_shard(shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("row_pos")
-    x, y, trains = to_matrix(shard["x"]), shard[LABEL].to_numpy(), shard["is_train"].to_numpy()
-    identity = shard.select([*_SHARD, "shards", "train_rows"]).slice(0, 1).to_pylist()[0]
-    fits = []
-    for name, learner in STATION_LEARNERS.items():
-        if len(np.unique(y[trains])) == 2:
-            model = learner(x[trains], y[trains], np.random.default_rng(SEED))
-        else:
-            # A rare class can miss a shard altogether, whose member then always answers with the other.
-            model = constant(x.shape[1], is_extreme=y[trains].any())
-        arrays = io.BytesIO()
-        np.savez(arrays, **model)
-        tested = {"outcome": y[~trains], "probability": predict(model, x[~trains])}
-        fits.append({**identity, "model_name": name, "arrays": arrays.getvalue(), **tested})
-    return pa.Table.from_pylist(fits)
-
-
-def _score_shard(rows: pa.Table, member: pa.Table) -> pa.Table:
-    model = dict(np.load(io.BytesIO(member["arrays"][0].as_py())))
-    chances = [predict(model, to_matrix(batch["x"])) for batch in rows.to_batches(MAX_SHARD_ROWS) if len(batch)]
-    return rows.select(["seq", STATION]).append_column("probability", pa.chunked_array(chances, pa.float64()))
+    write_table(described, f"{folder}/stations")
+    return board
+
+
+def score_with_winners(rows: DataFrame, folder: str) -> DataFrame:
+    """Return ``seq``, the station and ``probability`` for the rows whose station has a winner saved in ``folder``."""
+    spark = rows.sparkSession
+    winners = spark.read.parquet(require_trained(spark, f"{folder}/stations", "table of winners"))
+    routed = stage(lookup(rows, winners.select(STATION, "bundle"), [STATION], "seq", "inner"))
+    scored = [score_with_regressions(routed.where("bundle IS NULL"), winners.select(STATION, *_REGRESSION))]
+    for (name,) in winners.select("bundle").dropna().distinct().collect():
+        scored.append(load_bundle(spark, f"{folder}/{name}").score(routed.where(F.col("bundle") == name)))
+    return reduce(DataFrame.union, [part.select("seq", STATION, "probability") for part in scored])
+
+
+def _by_own_regression() -> Column:
+    coefficients = F.col("coefficients")
+    terms = F.transform(scaled_array(), lambda value, place: value * coefficients[place + 1])
+    return sigmoid(F.aggregate(terms, coefficients[0], lambda total, term: total + term))

@@ -9,7 +9,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squallcast.ml import trees
 from squallcast.ml.arrays import to_lists, to_matrix
 from squallcast.ml.examples import feature_array
 from squallcast.ml.network import Network
@@ -17,6 +16,7 @@ from squallcast.schema import quoted
 
 ARRAY = "_feature_array"
 VECTOR = "_feature_vector"
+CLASSES = "_classes"
 
 # The number of rows against which the radial kernel is taken.
 LANDMARKS = 128
@@ -77,11 +77,11 @@ class Standardize(_Stage):
         return rows.withColumn(ARRAY, F.expr(f"array({', '.join(_scaled(features, means, deviations))})"))
 
 
-class Vote(_Stage):
-    """Average the chance of an extreme event over the class-probability vectors in ``columns``."""
+class ExtremeClass(_Stage):
+    """Take the chance of an extreme event from an MLlib classifier's vector of class probabilities."""
 
-    def apply(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        return rows.withColumn("probability", sum(vector_to_array(name)[1] for name in columns) / len(columns))
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("probability", vector_to_array(CLASSES)[1])
 
 
 class Logistic(_Stage):
@@ -113,19 +113,6 @@ class NetworkMargin(_Stage):
         return _with_margin(rows, output(ARRAY))
 
 
-class CommitteeMargin(_Stage):
-    """The mean output of several sets of boosted trees."""
-
-    def apply(self, rows: DataFrame, features: list[str], members: list[dict]) -> DataFrame:
-        committee = [{part: np.array(values) for part, values in member.items()} for member in members]
-
-        @F.arrow_udf("double")
-        def output(points: pa.Array) -> pa.Array:
-            return pa.array(sum(trees.output(member, to_matrix(points)) for member in committee) / len(committee))
-
-        return rows.withColumn("_margin", output(feature_array(features)))
-
-
 class Calibrate(_Stage):
     """Turn a decision value into a probability."""
 

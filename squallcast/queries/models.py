@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squallcast.functions.metrics import predicted
-from squallcast.ml import per_station
+from squallcast.functions.metrics import COUNTS, predicted
+from squallcast.ml import backtest, per_station
 from squallcast.ml.examples import TrainingSet, stage_examples, with_feature_vector
 from squallcast.ml.learners import coefficient_table, fit, score
 from squallcast.ml.stages import ARRAY, Standardize
 from squallcast.operators import splits
+from squallcast.operators.evaluation import CANDIDATE, evaluate
 from squallcast.operators.labels import drop_unfinished, with_early_labels
 from squallcast.operators.splits import SPLITS, is_train
 from squallcast.plans import layout
@@ -95,16 +96,27 @@ def fit_without_label_leak(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_model_per_station(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a logistic regression for every station, and score each station's test rows with its own."""
     examples = _examples(spark, data_dir)
-    regressions = per_station.fit_station_regressions(examples.where(is_train()))
+    regressions = per_station.fit_regressions(examples.where(is_train()))
     saved = write_table(regressions, f"{output_folder(spark, output_dir)}/{layout.STATION_MODELS}")
     return _decisions(per_station.score_with_regressions(examples.where(~is_train()), saved), "train_rows")
 
 
-def compare_models_per_station(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every station's own leaderboard of five models on two splits. Each station's winner is saved."""
-    leaderboards, winners = per_station.compare_per_station(_examples(spark, data_dir))
-    write_table(winners, f"{output_folder(spark, output_dir)}/{layout.STATION_MODELS}")
-    return leaderboards
+def choose_pooled_or_own_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every station's leaderboard of the ten pooled fits and its own regressions. Each station's winner is saved."""
+    folder = output_folder(spark, output_dir)
+    boards = per_station.choose_winners(_examples(spark, data_dir), f"{folder}/{layout.STATION_WINNERS}")
+    columns = (STATION, *CANDIDATE, "place", "test_rows", "test_extremes", *COUNTS, "recall", "f1", "roc_auc")
+    return write_table(boards, f"{folder}/{layout.STATION_LEADERBOARDS}").select(*columns)
+
+
+def backtest_next_day_warnings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each station's next day as predicted by a regression on earlier years. Every year's skill is a report."""
+    cases = backtest.next_day_cases(stage(inputs.processed(spark, data_dir).rows))
+    scored = backtest.walk_forward(cases).withColumnsRenamed({"train_rows": "train_cases", LABEL: "outcome"})
+    scored = stage(scored.select(STATION, "target_date", "seq", "train_cases", "outcome", "probability", backtest.YEAR))
+    skill = evaluate(scored, [backtest.YEAR]).select(backtest.YEAR, *COUNTS, "recall", "f1", "roc_auc")
+    write_report(skill, f"{output_folder(spark, output_dir)}/{layout.YEARLY_SKILL}", [backtest.YEAR])
+    return scored.drop(backtest.YEAR).withColumn("predicted", predicted())
 
 
 def train_and_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

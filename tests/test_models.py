@@ -5,6 +5,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
@@ -12,17 +13,28 @@ from squallcast.ml import per_station
 from squallcast.ml.bundle import Bundle, load_bundle, save_bundle
 from squallcast.ml.comparison import compare
 from squallcast.ml.examples import TrainingSet, stage_examples, with_feature_vector
-from squallcast.ml.learners import LEARNERS, boosted_trees, fit, from_estimator, logistic_regression, score
-from squallcast.ml.station_learners import STATION_LEARNERS, predict
-from squallcast.ml.trees import Boosting, Forest
+from squallcast.ml.learners import LEARNERS, fit, from_estimator, logistic_regression, random_forest, score
+from squallcast.ml.stages import Logistic
+from squallcast.operators.series import Series
 from squallcast.operators.splits import is_train
+from squallcast.plans.dispatch import send_model_reds
 from squallcast.plans.end_to_end import run_files
 from squallcast.plans.monitor import monitor_saved_model
 from squallcast.plans.train import train_one
 from squallcast.queries import alerts, inputs, models, monitoring
 from squallcast.schema import FEATURES
-from tests.samples import csv_text, observation, weather
-from tests.support import assert_same_rows, column, pairwise_auc
+from squallcast.sources.alert_store import AlertStore
+from tests.samples import csv_text, observation, situation, upload, weather, write_tables
+from tests.support import assert_same_rows, column, heavy_from, pairwise_auc, setting, table
+
+# For tests of what happens around the fits. The full ensembles have tests of their own.
+QUICK_LEARNERS = LEARNERS | {name: partial(LEARNERS[name], trees=12) for name in ("random_forest", "boosted_trees")}
+
+
+@pytest.fixture
+def quick_learners(monkeypatch):
+    for name, learner in QUICK_LEARNERS.items():
+        monkeypatch.setitem(LEARNERS, name, learner)
 
 
 @pytest.fixture(scope="module")
@@ -74,10 +86,9 @@ def test_full_training_ranks_ten_good_fits_and_saves_the_winner(spark, small_dir
         assert len(pd.read_csv(written)) == lines and pd.read_csv(written).place.is_monotonic_increasing
 
 
-@pytest.mark.parametrize("name", [*LEARNERS, "boosted_as_if_large"])
+@pytest.mark.parametrize("name", LEARNERS)
 def test_a_reloaded_model_scores_as_before(spark, examples, tmp_path, name):
-    learner = LEARNERS.get(name, partial(boosted_trees, shape=Boosting(trees=10), committee_up_to=0))
-    model = learner(TrainingSet.of(examples.where(is_train())))
+    model = QUICK_LEARNERS[name](TrainingSet.of(examples.where(is_train())))
     save_bundle(spark, Bundle(model, FEATURES, "80/20", name), str(tmp_path))
     before = score(model, examples).select("seq", "is_extreme", "probability")
     after = load_bundle(spark, str(tmp_path)).score(examples.repartition(3)).select(*before.columns)
@@ -86,27 +97,37 @@ def test_a_reloaded_model_scores_as_before(spark, examples, tmp_path, name):
     assert rows.probability.between(0, 1).all() and pairwise_auc(rows.is_extreme, rows.probability) > 0.9
 
 
-def test_both_ways_of_boosting_agree_on_held_out_rows(spark, small_dir):
-    rows = stage_examples(inputs.processed(spark, small_dir))
-    training, test = TrainingSet.of(rows.where(is_train())), rows.where(~is_train())
-    in_lots, by_mllib = (
-        score(boosted_trees(training, Boosting(trees=30), bound), test).toPandas().set_index("seq").sort_index()
-        for bound in (training.size, 0)
-    )
-    assert all(pairwise_auc(scored.is_extreme, scored.probability) > 0.99 for scored in (in_lots, by_mllib))
-    assert ((in_lots.probability >= 0.3) == (by_mllib.probability >= 0.3)).mean() > 0.97
+@pytest.mark.parametrize("name", LEARNERS)
+def test_each_fit_at_its_defaults_scores_all_test_rows_well(spark, small_dir, name):
+    rows = getattr(models, f"fit_{name}")(spark, small_dir).toPandas()
+    assert sorted(rows.seq) == column(models.temporal_split(spark, small_dir).where("side_80 = 'test'"), "seq")
+    assert pairwise_auc(rows.is_extreme, rows.probability) >= 0.95
+    assert rows.predicted[rows.is_extreme == 1].mean() >= 0.75
 
 
-def test_trees_cope_with_lots_that_a_rare_class_misses(spark):
-    rows = spark.range(10_000).select(F.col("id").alias("seq"), (F.col("id") == 0).cast("int").alias("is_extreme"))
-    training = TrainingSet.of(rows, ["seq"])
-    for model in (LEARNERS["random_forest"](training, Forest(trees=10)), boosted_trees(training, Boosting(trees=5))):
-        assert score(model, rows).where("probability BETWEEN 0 AND 1").count() == 10_000
+@pytest.mark.parametrize("name", ["random_forest", "boosted_trees", "neural_network"])
+def test_a_model_depends_neither_on_parallelism_nor_on_the_arrow_batch_size(spark, name):
+    noisy = (F.hash("id", F.lit(1)) / 2**31).alias("a"), (F.hash("id", F.lit(2)) / 2**31).alias("b")
+    scores = []
+    for tasks, batch_rows in [(1, 10_000), (5, 700)]:
+        rows = spark.range(21_000, numPartitions=tasks).select(F.col("id").alias("seq"), *noisy)
+        rows = rows.withColumn("is_extreme", (F.hypot("a", "b") > 0.9).cast("int"))
+        with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+            model = QUICK_LEARNERS[name](TrainingSet.of(rows, ["a", "b"]))
+            scores.append(score(model, rows).select("seq", "probability").toArrow())
+    assert_same_rows(*scores, tolerance=1e-6)
 
 
-def test_copies_of_one_reading_are_dealt_evenly(examples):
-    copies = examples.withColumns({name: F.lit(1.0) for name in FEATURES})
-    lots = TrainingSet.of(copies).shuffled(4).groupBy(F.spark_partition_id()).count()
+def test_a_bound_on_the_forests_training_rows_leaves_every_row_scored(examples):
+    training = TrainingSet.of(examples)
+    bounded, whole = (random_forest(training, trees=3, max_train_rows=rows) for rows in (50, 10**6))
+    assert 3 * bounded.stages[1].totalNumNodes < whole.stages[1].totalNumNodes
+    assert score(bounded, examples).where("probability BETWEEN 0 AND 1").count() == training.size
+
+
+def test_copies_of_one_reading_are_dealt_evenly(spark):
+    copies = spark.range(40_000).selectExpr("id AS seq", "1 AS reading", "1 AS is_extreme")
+    lots = TrainingSet.of(copies, ["reading"]).dealt().groupBy(F.spark_partition_id()).count()
     sizes = column(lots, "count")
     assert len(sizes) == 4 and sizes[-1] < 2 * sizes[0]
 
@@ -154,8 +175,7 @@ def test_monitoring_says_which_part_of_training_is_missing(spark, examples, tmp_
     with pytest.raises(FileNotFoundError, match="processed table is missing"):
         monitor_saved_model(spark, str(tmp_path))
     (tmp_path / "copy").mkdir()
-    for name in ("metadata.json", "features.json"):
-        (tmp_path / "copy" / name).write_text((tmp_path / "model" / name).read_text())
+    (tmp_path / "copy/metadata.json").write_text((tmp_path / "model/metadata.json").read_text())
     with pytest.raises(FileNotFoundError, match="model is missing"):
         load_bundle(spark, str(tmp_path / "copy"))
 
@@ -182,39 +202,73 @@ def test_each_stations_regression_is_its_own_optimum(spark, awkward_dir, example
     assert checked == len(result) > 0
 
 
-@pytest.mark.parametrize("name", STATION_LEARNERS)
-def test_station_learners_generalize(name):
-    rng = np.random.default_rng(0)
-    x = rng.normal(size=(2_500, 6)) * [1, 1, 1, 1, 1, 0]
-    y = (x[:, 0] + x[:, 1] > 1 if name == "logistic_regression" else np.hypot(x[:, 0], x[:, 1]) > 1.6).astype(int)
-    chances = predict(STATION_LEARNERS[name](x[:2_000], y[:2_000], rng), x[2_000:])
-    assert ((chances >= 0) & (chances <= 1)).all()
-    assert pairwise_auc(y[2_000:], chances) > 0.98 and ((chances > 0.5) == y[2_000:]).mean() > 0.93
-    assert np.isfinite(predict(STATION_LEARNERS[name](np.zeros((2, 6)), np.array([0, 1]), rng), x)).all()
-
-
-def test_saved_station_winners_repeat_their_test_results(spark, awkward_dir, examples, tmp_path):
-    board = models.compare_models_per_station(spark, awkward_dir, tmp_path).toPandas()
-    assert {station: sorted(rows.place) for station, rows in board.groupby("station_id")} == dict.fromkeys(
-        [1, 2, 4, 5], list(range(1, 11))
-    )
-    scores = per_station.score_with_winners(examples, spark.read.parquet(str(tmp_path / "station_models")))
-    rows = scores.toPandas().merge(examples.toPandas())
+def test_saved_station_winners_repeat_their_test_results(spark, examples, tmp_path):
+    # Station 1 becomes thirty copies of itself, over 10,000 rows, whose last part is tested.
+    copies = examples.withColumn("copy", F.expr("explode(sequence(0, if(station_id = 1, 29, 0)))"))
+    rows = stage_examples(Series.of(copies.withColumn("seq", F.col("seq") * 30 + F.col("copy"))))
+    stump = {"stump": from_estimator(DecisionTreeClassifier(maxDepth=1, seed=1))}
+    with heavy_from(spark, 5_000):
+        board = per_station.choose_winners(rows, str(tmp_path), stump).toPandas()
+        scored = per_station.score_with_winners(rows, str(tmp_path)).toPandas().merge(rows.toPandas())
+    places = {station: sorted(ranked.place) for station, ranked in board.groupby("station_id")}
+    assert places == dict.fromkeys([1, 2, 4, 5], [1, 2, 3, 4]) | dict.fromkeys([3, 9], [1, 2])
+    assert set(board[board.place == 1].model_name) == {"stump", "own_logistic"}
     for best in board[board.place == 1].itertuples():
-        tested = rows[(rows.station_id == best.station_id) & (rows.row_pos > best.train_rows)]
-        assert (len(tested), (tested.probability >= 0.3).sum()) == (best.test_rows, best.tp + best.fp)
-
-
-def test_a_long_station_is_fitted_in_shards_and_loses_no_row(examples):
-    long_station = examples.where("station_id = 1")
-    board, winners = per_station.compare_per_station(long_station, shard_rows=150)
-    assert column(winners, "shard") == [0, 1, 2]
-    assert {row.train_rows + row.test_rows for row in board.collect()} == {long_station.count()}
-    assert column(per_station.score_with_winners(examples, winners), "seq") == column(long_station, "seq")
+        tested = scored[scored.station_id == best.station_id].nlargest(best.test_rows, "row_pos")
+        flagged = tested[tested.probability >= 0.3]
+        assert (flagged.is_extreme.sum(), len(flagged)) == (best.tp, best.tp + best.fp)
+    assert len(scored) == rows.count() > 10_000
+    assert (scored.groupby(scored.seq // 30).probability.nunique() == 1).all()
+
+
+def test_each_year_is_predicted_by_the_optimum_of_the_years_before(spark, tiny_dir, tmp_path):
+    result = models.backtest_next_day_warnings(spark, tiny_dir, tmp_path).toPandas().set_index("seq")
+    rows = inputs.processed(spark, tiny_dir).rows.toPandas().sort_values(["obs_ts", "seq"])
+    days = rows.assign(day=rows.obs_ts.dt.normalize()).groupby(["station_id", "day"])
+    evenings = days.tail(1).drop(columns="is_extreme").assign(day=lambda last: last.day + pd.Timedelta(days=1))
+    cases, checked = evenings.merge(days.is_extreme.max().reset_index()), []
+    for year, test in cases.groupby(cases.day.dt.year):
+        training = cases[cases.day.dt.year < year]
+        if training.is_extreme.nunique() == 2:
+            exact = (1 + np.tanh(scaled(training, test) @ optimum(training) / 2)) / 2
+            assert result.probability[test.seq].tolist() == pytest.approx(exact.tolist(), abs=1e-4)
+            assert result.outcome[test.seq].tolist() == test.is_extreme.tolist()
+            assert set(result.train_cases[test.seq]) == {len(training)}
+            checked.append(len(test))
+    (report,) = (tmp_path / "reports/next_day_skill").glob("*.csv")
+    assert pd.read_csv(report)[["tn", "fp", "fn", "tp"]].sum(axis=1).tolist() == checked
+    assert sum(checked) == len(result) > 0
+
+
+def test_live_readings_that_only_the_model_turns_red_are_sent_once(spark, examples, tmp_path):
+    # A model that goes by the maximum temperature alone, and limits that no rule can reach.
+    thermometer = PipelineModel([Logistic(features=["temp_max"], means=[45], deviations=[1], coefficients=[0, 1])])
+    save_bundle(spark, Bundle(thermometer, ("temp_max",), "80/20", "thermometer"), str(tmp_path / "model"))
+    examples.write.parquet(str(tmp_path / "processed"))
+    stations = table(spark, "stations", [{"station_id": n, "precip_limit": 200.0, "score_limit": 10} for n in (1, 2)])
+    states = table(spark, "alert_states", [{"station_id": 2, "state_line": "RED|x"}])
+    hot = [situation(number, 0.0, temp_max=50.0, station_id=station) for number, station in enumerate([1, 1, 2, 6], 2)]
+    feed = table(spark, "situations", [situation(1, 1.0, temp_max=float("nan")), *hot, hot[0]])
+    for is_first_run in (True, False):
+        as_observed, *others = send_model_reds(feed, str(tmp_path), stations, states).orderBy("situation_id").collect()
+        assert (as_observed.status, as_observed.probability) == ("NORMAL", as_observed.base_probability)
+        assert [(row.status, row.alert_sent) for row in others] == [("RED", is_first_run), *[("RED", False)] * 2]
+    (message,) = AlertStore(str(tmp_path / "alerts"), states).outbox().collect()
+    assert message.situation_id == 2 and "99.33%" in message.body
+    assert column(spark.read.parquet(str(tmp_path / "quarantine/situations")), "situation_id") == [5]
+
+
+def test_delivered_files_end_in_alerts_for_the_stations_not_stored_as_red(spark, tmp_path, quick_learners):
+    rng = random.Random(9)
+    days = [observation(day, **weather(rng)) for day in range(1, 200)] + [observation(200, precip=80.0)]
+    uploads = [upload(station, "days.csv", csv_text(days), station) for station in (1, 2)]
+    data_dir = write_tables(tmp_path, uploads=uploads, alert_states=[{"station_id": 2, "state_line": "RED|x"}])
+    statuses = monitoring.files_to_alerts(spark, data_dir).select("station_id", "row_no", "status", "alert_sent")
+    assert sorted(statuses.collect()) == [(1, 200, "RED", True), (2, 200, "RED", False)]
 
 
 @pytest.mark.parametrize("query", [monitoring.monitor_with_saved_model, monitoring.monitor_with_station_winners])
-def test_monitoring_with_a_model_follows_the_same_rules_as_with_forecasts(spark, awkward_dir, either_way, query):
+def test_monitoring_with_a_model_follows_the_rules_for_forecasts(spark, awkward_dir, either_way, quick_learners, query):
     by_model, by_forecast = query(spark, awkward_dir), monitoring.monitor_with_forecasts(spark, awkward_dir)
     shared = ["station_id", "seq", "obs_ts", "precip", "wind_max", "live_score", "extreme_events"]
     assert_same_rows(by_model.select(shared), by_forecast.select(shared))

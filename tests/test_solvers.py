@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from squallcast.ml import trees
+from squallcast.ml import linear
 from squallcast.ml.arrays import sum_over_tasks, to_lists, to_probability
 from squallcast.ml.linear import fit_pooled, log_loss, squared_hinge
 from squallcast.ml.network import Network
@@ -50,16 +50,12 @@ def test_averaging_the_tasks_networks_learns_a_ring(spark):
     rows = spark.createDataFrame(pa.table({"x": to_lists(x[:5_000]), "y": y[:5_000]}))
     network = Network((3, 64, 32, 1), max_epochs=100)
     # One task has a single row and another has none.
-    weights = network.fit(rows.repartition(3).union(rows.limit(1).repartition(2)))
+    weights = network.fit(rows.repartition(3).union(rows.limit(1).repartition(2)), [0, 0, 0], [1, 1, 1])
     assert pairwise_auc(y[5_000:], to_probability(network.margins(weights, x[5_000:]))) > 0.99
 
 
-def test_a_tree_takes_the_split_that_trying_them_all_finds():
-    rng = np.random.default_rng(3)
-    bins, y = rng.integers(0, 32, (300, 4)).astype(np.uint8), rng.random(300)
-    limits = trees.Limits(depth=1, split_size=2, leaf_size=20, penalty=1e-12)
-    sums = np.stack([y, np.ones(300)])
-    stump = trees.grow(bins, np.zeros(300, int), sums, lambda nodes: np.arange(4)[None], limits)
-    sides = [column > cut for column in bins.T for cut in range(32) if 20 <= (column > cut).sum() <= 280]
-    fits = [np.where(side, y[side].mean(), y[~side].mean()) for side in sides]
-    assert trees.leaf_total(stump, bins) == pytest.approx(min(fits, key=lambda fit: ((fit - y) ** 2).sum()))
+def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(linear, "MAX_STEPS", 2)
+    y = np.arange(10) >= 5
+    with pytest.raises(ArithmeticError, match="not converged after 2 steps"):
+        linear.solve(np.arange(10.0)[:, None], 1.0 * y, 1.0 * ~y, penalty=0.01)
