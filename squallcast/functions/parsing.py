@@ -23,7 +23,7 @@ def parse_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
         F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X")) for pattern in other_formats
     ]
     others = [F.convert_timezone(None, F.lit("UTC"), instant) for instant in in_utc]
-    return F.coalesce(iso, *others)
+    return F.coalesce(iso, *[F.when(F.year(time) > 0, time) for time in others])
 
 
 def parse_number(text: Column) -> Column:

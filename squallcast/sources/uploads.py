@@ -1,29 +1,25 @@
-"""Delivered CSV files and workbooks: finding them, judging them and reading their rows by header name.
+"""Delivered CSV files and workbooks: judging them and reading their rows by header name.
 
 Files are spread over tasks and opened there by ``open_files``; the other functions take its result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from functools import partial
 from itertools import batched
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squallcast.functions.parsing import parse_number, parse_time
+from squallcast.operators.series import named
 from squallcast.schema import FILE_HEADERS, READINGS, STATION, require_columns
-from squallcast.sources.filesystem import Paths, existing_paths
 from squallcast.sources.sheets import Record, UnreadableFile, csv_records, workbook_records
 
 ACCEPTED = "accepted"
 VERDICT_COLUMNS = ("file_id", STATION, "file_name", "file_format", "verdict", "missing_headers")
 
-# The first group of this pattern, found anywhere in a file's path, is the sending station.
-STATION_IN_PATH = r"station_id=(\d+)/"
-
 _DATE_HEADER = next(header for header, column in FILE_HEADERS.items() if column == "obs_ts")
 _OPENED_SCHEMA = (
     "file_id bigint, station_id bigint, file_name string, file_format string, "
@@ -33,26 +29,6 @@ _RECORDS_PER_PART = 5_000
 _PARTS_PER_BATCH = 16
 
 
-def read_files(spark: SparkSession, paths: Paths, station_pattern: str = STATION_IN_PATH) -> DataFrame:
-    """Turn files, or folders of files, into an uploads table. A path that does not exist is an error.
-
-    Files whose path names no station all belong to station 0, and so form one series.
-    """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(existing_paths(spark, paths))
-    # The scan lists files of zero bytes but yields no row for them, and they too must get a verdict.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, found.inputFiles()), pa.string())}))
-    found, listed = found.withColumn("path", _plain_uri()), listed.withColumn("path", _plain_uri())
-    files = found.unionByName(listed.join(found, "path", "left_anti"), allowMissingColumns=True)
-    return _as_uploads(files, station_pattern)
-
-
-def watch_files(spark: SparkSession, folder: str, station_pattern: str = STATION_IN_PATH) -> DataFrame:
-    """Like ``read_files``, but as a stream of the files that appear in a folder."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
-    found = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
-    return _as_uploads(found.withColumn("path", _plain_uri()), station_pattern)
-
-
 def file_format() -> Column:
     """csv or xlsx by the suffix of ``file_name``, in any case, else null."""
     name = F.col("file_name")
@@ -88,11 +64,12 @@ def refused_files(files: DataFrame, uploads: DataFrame) -> DataFrame:
     return refused.join(uploads.select("file_id", "file_bytes"), "file_id")
 
 
-def data_rows(files: DataFrame) -> DataFrame:
+def data_rows(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """One typed row per record of the accepted files. Nothing is range-checked or deduplicated.
 
-    Unparseable values are null; ``obs_text`` keeps the time as written. ``extras`` maps every other header to its
-    cell, leaving out empty ones. Of repeated headers the first counts.
+    Times are ISO text or in one of ``date_formats``. Unparseable values are null; ``obs_text`` keeps the time as
+    written. ``extras`` maps every other header to its cell, leaving out empty ones. Of repeated headers the first
+    counts.
     """
     columns = {**FILE_HEADERS, "remark": "remark"}
     places = {f"_{column}_at": _place(F.lit(header)) for header, column in columns.items()}
@@ -111,7 +88,7 @@ def data_rows(files: DataFrame) -> DataFrame:
         "file_id",
         (F.col("records_before") + F.col("_at") + 1).alias("row_no"),
         STATION,
-        parse_time(cell(F.col("_obs_ts_at"))).alias("obs_ts"),
+        parse_time(cell(F.col("_obs_ts_at")), date_formats).alias("obs_ts"),
         *[parse_number(cell(F.col(f"_{name}_at"))).alias(name) for name in READINGS],
         cell(F.col("_remark_at")).alias("remark"),
         F.col("file_name").alias("source_file"),
@@ -120,6 +97,21 @@ def data_rows(files: DataFrame) -> DataFrame:
     )
 
 
+def date_summary(files: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Per accepted file: how many times are ISO, in one of ``date_formats`` or unread, and the first and last."""
+    is_standard = parse_time(F.col("obs_text")).isNotNull()
+    counts = {
+        "data_rows": F.count("*"),
+        "standard_dates": F.count_if(is_standard),
+        "local_dates": F.count_if(~is_standard & F.col("obs_ts").isNotNull()),
+        "unread_dates": F.count_if(F.col("obs_ts").isNull()),
+    }
+    figures = {**counts, "first_ts": F.min("obs_ts"), "last_ts": F.max("obs_ts")}
+    by_file = data_rows(files, date_formats).groupBy("file_id").agg(*named(figures))
+    accepted = _accepted(files).where("records_before = 0").select("file_id", STATION, "file_name")
+    return accepted.join(by_file, "file_id", "left").fillna(0, list(counts))
+
+
 def extra_column_counts(files: DataFrame) -> DataFrame:
     """Per station that has any, the number of different extra headers in its accepted files."""
     headers = _accepted(files).select(STATION, F.explode(_extra_headers()).alias("name"))
@@ -155,20 +147,6 @@ def column_coverage(files: DataFrame) -> DataFrame:
     ).where(F.col("column_name").isNotNull())
 
 
-def _plain_uri() -> Column:
-    return F.regexp_replace("path", r"^(\w+):/+", "$1:/")
-
-
-def _as_uploads(files: DataFrame, station_pattern: str) -> DataFrame:
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.coalesce(F.regexp_extract("path", station_pattern, 1).try_cast("long"), F.lit(0)).alias(STATION),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def _accepted(files: DataFrame) -> DataFrame:
     return files.where(F.col("verdict") == ACCEPTED)
 

@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from squallcast.queries import intake
 from squallcast.schema import FILE_HEADERS, READINGS
+from squallcast.sources.deliveries import read_files
 from squallcast.sources.sheets import UnreadableFile, csv_records, workbook_records
-from squallcast.sources.uploads import column_coverage, data_rows, open_files, read_files
+from squallcast.sources.uploads import column_coverage, data_rows, open_files
 from tests.samples import HEADER, upload, workbook, write_tables
 from tests.support import column, table
 
@@ -134,9 +135,13 @@ def test_files_by_path_get_their_station_and_a_verdict(spark, tmp_path):
     folder.mkdir()
     (folder / "ceață 100%+.csv").write_text(HEADER)
     (folder / "empty file.csv").touch()
-    (tmp_path / "notes.txt").write_text(HEADER)
-    files = open_files(read_files(spark, [folder, tmp_path / "notes.txt"]))
+    (folder / ".late").mkdir()
+    for file in (folder / "_x.csv", folder / ".late/[a].csv", tmp_path / "notes.txt"):
+        file.write_text(HEADER)
+    files = open_files(read_files(spark, [folder, folder / "_x.csv", tmp_path / "notes.txt"]))
     assert sorted(files.select("file_name", "station_id", "verdict").collect()) == [
+        ("[a].csv", 7, "accepted"),
+        ("_x.csv", 7, "accepted"),
         ("ceață 100%+.csv", 7, "accepted"),
         ("empty file.csv", 7, "unreadable"),
         ("notes.txt", 0, "unsupported_format"),
