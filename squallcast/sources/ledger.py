@@ -1,11 +1,12 @@
 """Appends and upserts on plain Parquet that take effect together or not at all.
 
-A commit writes its rows to new folders and then leaves one empty marker file; readers see only marked commits.
-A job that stops halfway has therefore changed nothing and can simply run again. Nothing is ever overwritten or
-deleted, and an upsert writes only the rows that changed. One job at a time may write to a ledger.
+A commit writes its rows to new folders and then one small numbered file that lists every table's folders; readers
+see only the last such file. A job that stops halfway has therefore changed nothing and can simply run again. Nothing
+is ever overwritten or deleted. One job at a time may write to a ledger.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -14,69 +15,115 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squallcast.session import concurrently
-from squallcast.sources.filesystem import list_names, write_text
+from squallcast.sources.filesystem import exists, publish
+from squallcast.sources.tables import read_json, write_json
 
-# Every so many commits a keyed table is written in full, which bounds what a reader has to merge.
-SNAPSHOT_EVERY = 16
+# This many folders of one generation are merged into one of the next, and a keyed table into one in full. A million
+# commits then leave a reader fewer than fifty folders, and each appended row is rewritten at most six times.
+MERGE_EVERY = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's content before the first commit, and the ``keys`` it is upserted by. Without keys it is appended."""
+    """A table's content before the first commit, and the ``keys`` it is upserted by. Without keys it is appended.
+
+    Filters on the ``partition`` column, which must be among any keys, skip the files of its other values.
+    """
 
     initial: DataFrame
     keys: Sequence[str] = ()
+    partition: str | None = None
+
+
+@dataclass(frozen=True)
+class BatchId:
+    """A stream's name and the number of one of its batches."""
+
+    stream: str
+    number: int
 
 
 class Ledger:
-    """The named ``tables`` stored under ``folder``, as of the moment the ledger was opened plus its own commits."""
+    """The named ``tables`` stored under ``folder``. Jobs that share a folder need not know each other's tables."""
 
     def __init__(self, folder: str, **tables: Table):
-        self._folder = folder
-        self._tables = tables
+        self._folder, self._tables = folder, tables
         self._spark = next(iter(tables.values())).initial.sparkSession
-        self._commits = list_names(self._spark, f"{folder}/_commits")
-
-    def has(self, tag: str) -> bool:
-        """Whether a commit with this tag went through. Streams use it to skip a batch that is delivered again."""
-        return any(commit.endswith(f"-{tag}") for commit in self._commits)
+        self._commits, self._folders, self._batches = 0, {}, {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed. The last commit is found by bisection, not by listing all."""
+        reach = 1
+        while not self._is_unused(self._commits + reach - 1):
+            reach *= 2
+        if newer := bisect_left(range(self._commits, self._commits + reach), True, key=self._is_unused):
+            self._commits += newer
+            last = read_json(self._spark, self._commit_file(self._commits - 1))
+            self._folders, self._batches = last["folders"], last["batches"]
+
+    def has(self, batch: BatchId) -> bool:
+        """Whether this batch was committed. Streams use it to skip one that is delivered again."""
+        return batch.number <= self._batches.get(batch.stream, -1)
 
     def read(self, name: str) -> DataFrame:
         """The table's present rows. Later commits do not change what the returned DataFrame reads."""
-        table = self._tables[name]
-        if not self._commits:
+        table, folders = self._tables[name], list(self._folders.get(name, ()))
+        if not folders:
             return table.initial
-        if not table.keys:
-            return self._scan(name, *self._commits)
-        snapshot, *later = self._commits[(len(self._commits) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
-        rows = self._scan(name, snapshot)
-        return _upsert(rows, self._newest(name, later), table.keys) if later else rows
-
-    def commit(self, changes: Mapping[str, DataFrame], tag: str = "run") -> None:
-        """Apply new rows to every table at once. The rows for a keyed table hold each key at most once."""
-        commit = f"{len(self._commits):09d}-{uuid.uuid4().hex[:12]}-{tag}"
-        writes = []
-        for name, table in self._tables.items():
-            rows = changes[name].to(table.initial.schema.toNullable())
-            if not self._commits or (table.keys and len(self._commits) % SNAPSHOT_EVERY == 0):
-                rows = _upsert(self.read(name), rows, table.keys)
-            writes.append(partial(rows.write.parquet, f"{self._folder}/{name}/{commit}"))
-        concurrently(self._spark, writes)
-        write_text(self._spark, f"{self._folder}/_commits/{commit}", "")
-        self._commits.append(commit)
-
-    def _scan(self, name: str, *commits: str) -> DataFrame:
-        folders = [f"{self._folder}/{name}/{commit}" for commit in commits]
-        return self._spark.read.schema(self._tables[name].initial.schema).parquet(*folders)
-
-    def _newest(self, name: str, commits: list[str]) -> DataFrame:
-        """Each key's row from the last of ``commits`` that has it."""
-        if len(commits) == 1:
-            return self._scan(name, *commits)
-        tagged = [self._scan(name, commit).withColumn("_commit", F.lit(commit)) for commit in commits]
+        if not table.keys or len(folders) == 1:
+            return self._scan(name, folders)
+        return _upsert(self._scan(name, folders[:1]), self._newest(name, folders[1:]), table.keys)
+
+    def commit(self, changes: Mapping[str, DataFrame], batch: BatchId | None = None) -> None:
+        """Apply new rows to some tables at once. The rows for a keyed table hold each key at most once."""
+        names = [name for name in self._tables if name in changes or name not in self._folders]
+        written = concurrently(self._spark, [partial(self._write, name, changes.get(name)) for name in names])
+        state = {
+            "folders": self._folders | dict(zip(names, written)),
+            "batches": self._batches | ({batch.stream: batch.number} if batch else {}),
+        }
+        draft = f"{self._folder}/_commits/draft-{uuid.uuid4().hex}"
+        write_json(self._spark, draft, state)
+        publish(self._spark, draft, self._commit_file(self._commits))
+        self._commits, self._folders, self._batches = self._commits + 1, state["folders"], state["batches"]
+
+    def _write(self, name: str, changes: DataFrame | None) -> dict[str, int]:
+        """Write a table's changes, merged with earlier folders if that is due. Returns its folders and generations."""
+        table, folders, generation = self._tables[name], dict(self._folders.get(name, {})), 0
+        rows = (table.initial.limit(0) if changes is None else changes).to(table.initial.schema.toNullable())
+        if not folders or (table.keys and len(folders) == MERGE_EVERY):
+            rows, folders = _upsert(self.read(name), rows, table.keys), {}
+        while not table.keys and len(due := [f for f in folders if folders[f] == generation]) == MERGE_EVERY - 1:
+            rows, generation = rows.unionByName(self._scan(name, due)), generation + 1
+            folders = {folder: age for folder, age in folders.items() if folder not in due}
+        new = f"{self._commits:09d}-{uuid.uuid4().hex[:12]}"
+        partition = [table.partition] if table.partition else []
+        even = rows.hint("rebalance", *partition) if partition or generation else rows
+        even.write.partitionBy(*partition).parquet(f"{self._folder}/{name}/{new}")
+        return folders | {new: generation}
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        table, paths = self._tables[name], [f"{self._folder}/{name}/{folder}" for folder in folders]
+        reader = self._spark.read.schema(table.initial.schema)
+        # Spark finds partitions under one root at a time.
+        scans = [reader.parquet(path) for path in paths] if table.partition else [reader.parquet(*paths)]
+        return reduce(DataFrame.unionByName, scans)
+
+    def _newest(self, name: str, folders: list[str]) -> DataFrame:
+        """Each key's row from the last of ``folders`` that has it."""
+        if len(folders) == 1:
+            return self._scan(name, folders)
+        tagged = [self._scan(name, [folder]).withColumn("_commit", F.lit(folder)) for folder in folders]
         age = F.row_number().over(Window.partitionBy(*self._tables[name].keys).orderBy(F.desc("_commit")))
         return reduce(DataFrame.unionByName, tagged).withColumn("_age", age).where("_age = 1").drop("_commit", "_age")
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self._folder}/_commits/{number:09d}.json"
+
+    def _is_unused(self, number: int) -> bool:
+        return not exists(self._spark, self._commit_file(number))
+
 
 def _upsert(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.unionByName(rows.join(changes, list(keys), "left_anti") if keys else rows)

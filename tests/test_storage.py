@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from squallcast.sources import ledger as ledger_module
-from squallcast.sources.ledger import Ledger, Table
-from squallcast.sources.scratch import shared_folder, short_lived, stage
+from squallcast.sources.ledger import BatchId, Ledger, Table
+from squallcast.sources.scratch import OUTPUT_SETTING, new_output_folder, shared_folder, short_lived, stage
 from squallcast.sources.tables import read_as, read_csv, read_table, write_csv
-from tests.support import table
+from tests.support import setting, table
 
 PAIR = "key int, value int"
+FIRST = BatchId("stream", 0)
 
 
 def pairs(spark, content: dict):
@@ -62,9 +63,9 @@ def test_a_handwritten_table_needs_only_its_ids(spark, tmp_path):
 
 
 def test_upserts_equal_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ledger_module, "SNAPSHOT_EVERY", 4)
+    monkeypatch.setattr(ledger_module, "MERGE_EVERY", 3)
     rng, state, log = random.Random(5), {0: 0, 1: 0}, []
-    for number in range(1, 7):
+    for number in range(1, 11):
         changes = dict.fromkeys(rng.sample(range(1, 6), 2), number)
         open_ledger(spark, tmp_path).commit(dict.fromkeys(["log", "state"], pairs(spark, changes)))
         state, log = state | changes, [*log, *changes.items()]
@@ -76,11 +77,38 @@ def test_a_commit_that_fails_halfway_changes_nothing(spark, tmp_path):
     good = pairs(spark, {1: 1})
     broken = good.withColumn("value", F.raise_error("stopped for the test").cast("int"))
     with pytest.raises(Exception, match="stopped for the test"):
-        open_ledger(spark, tmp_path).commit({"log": good, "state": broken}, "first")
+        open_ledger(spark, tmp_path).commit({"log": good, "state": broken}, FIRST)
     ledger = open_ledger(spark, tmp_path)
-    assert not ledger.has("first") and ledger.read("log").collect() == []
-    ledger.commit({"log": good, "state": good}, "first")
-    assert ledger.has("first") and ledger.read("log").collect() == [(1, 1)]
+    assert not ledger.has(FIRST) and ledger.read("log").collect() == []
+    ledger.commit({"log": good, "state": good}, FIRST)
+    assert ledger.has(FIRST) and ledger.read("log").collect() == [(1, 1)]
+
+
+def test_after_a_hundred_batches_a_read_scans_a_few_folders(spark, tmp_path):
+    log = Table(spark.range(0))
+    ledger = Ledger(str(tmp_path), log=log)
+    for number in range(100):
+        ledger.commit({"log": spark.range(number, number + 1, numPartitions=1)}, BatchId("stream", number))
+    reopened = Ledger(str(tmp_path), log=log)
+    assert reopened.has(BatchId("stream", 99)) and not reopened.has(BatchId("another", 0))
+    assert sorted(row.id for row in reopened.read("log").collect()) == list(range(100))
+    assert len({Path(file).parent for file in reopened.read("log").inputFiles()}) == 9
+
+
+def test_a_writer_that_missed_a_commit_is_refused_until_it_catches_up(spark, tmp_path):
+    one, other = open_ledger(spark, tmp_path), open_ledger(spark, tmp_path)
+    one.commit({"log": pairs(spark, {1: 1})})
+    with pytest.raises(FileExistsError):
+        other.commit({"log": pairs(spark, {2: 2})})
+    other.refresh()
+    other.commit({"log": pairs(spark, {2: 2})})
+    assert sorted(other.read("log").collect()) == [(1, 1), (2, 2)]
+
+
+def test_lasting_results_stay_out_of_the_checkpoint_folder(spark):
+    assert new_output_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    with setting(spark, OUTPUT_SETTING, "hdfs:///weather"):
+        assert new_output_folder(spark).startswith("hdfs:///weather/")
 
 
 def test_only_tables_staged_inside_a_short_lived_block_are_removed(spark):
