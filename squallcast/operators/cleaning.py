@@ -114,6 +114,12 @@ def funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def intake_counts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Per station, its ``raw_rows`` and how many of them are ``clean_rows``."""
+    is_clean = reduce(and_, _checks(_time(raw, rules), rules).values())
+    return raw.groupBy(STATION).agg(F.count("*").alias("raw_rows"), F.count_if(is_clean).alias("clean_rows"))
+
+
 def coverage(clean_rows: DataFrame) -> DataFrame:
     """Per station, test the assumption of one row per day: date bounds, gaps, crowded days and repeated times.
 

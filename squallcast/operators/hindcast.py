@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from squallcast.functions.numeric import step_reached
 from squallcast.functions.status import RED, STATUS_COLOURS, reaches, red_triggers
+from squallcast.operators.series import Series
 from squallcast.operators.settings import LIMIT_RANGES
 from squallcast.schema import LABEL, STATION
 
@@ -21,6 +22,45 @@ def status_history(graded: DataFrame) -> DataFrame:
     )
 
 
+def warning_times(graded: Series) -> DataFrame:
+    """Per run of extreme rows, the first row of the earliest red run that overlaps it, and how long before it came.
+
+    A red run begins at a red row whose predecessor is not red. Every red row learns the latest such beginning from a
+    running maximum, so runs and episodes are never paired.
+    """
+    is_red, place = F.col("is_red"), F.struct(*graded.order)
+    marked = graded.with_columns({"is_red": F.col("status") == RED}).select("is_red", LABEL).settled()
+    beginning = F.when(is_red & ~F.col("was_red").eqNullSafe(True), place)
+    episodes = (
+        marked.with_lags({"was_red": ("is_red", 1)})
+        .with_previous_max("red_since", beginning)
+        .with_running_sums({"episode": 1 - F.col(LABEL)})
+        .where(F.col(LABEL) == 1)
+        .aggregate(
+            {
+                "start": F.min(place),
+                "row_count": F.count("*"),
+                "red_rows": F.count_if(is_red),
+                "warning": F.min(F.when(is_red, F.coalesce(beginning, "red_since"))),
+            },
+            by=["episode"],
+        )
+    )
+    start, warning = F.col("start"), F.col("warning")
+    timing = F.when(warning < start, "ahead").when(warning == start, "at_start").when(warning > start, "late")
+    return episodes.select(
+        start["seq"].alias("first_seq"),
+        STATION,
+        start["obs_ts"].alias("start_ts"),
+        "row_count",
+        "red_rows",
+        warning["seq"].alias("warning_seq"),
+        warning["obs_ts"].alias("warning_ts"),
+        (start["obs_ts"] - warning["obs_ts"]).cast("long").alias("lead_seconds"),
+        timing.otherwise("missed").alias("timing"),
+    )
+
+
 def limit_sweep(graded: DataFrame, steps: int = 20) -> DataFrame:
     """Count caught events, false alarms and misses under every pair of probability limit and score limit.
 

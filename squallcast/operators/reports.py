@@ -18,9 +18,18 @@ QUARTILES = {"q1": 0.25, "median": 0.50, "q3": 0.75}
 WHISKER_REACH = 1.5
 
 
+def alert_flags() -> dict[str, Column]:
+    """Whether a row's precipitation, probability and historical risk score reach their limits."""
+    return {
+        "precip_alert": reaches("precip", "precip_limit"),
+        "prob_alert": reaches("probability", "prob_limit"),
+        "score_alert": reaches("risk_score", "score_limit"),
+    }
+
+
 def daily_flags(rows: DataFrame, identity: Sequence[str] = ("seq",)) -> DataFrame:
     """Each row's precipitation, probability and historical risk score beside their limits, flagged if reached."""
-    above = reaches("precip", "precip_limit")
+    flags = alert_flags()
     return rows.select(
         *identity,
         STATION,
@@ -29,10 +38,8 @@ def daily_flags(rows: DataFrame, identity: Sequence[str] = ("seq",)) -> DataFram
         "probability",
         "risk_score",
         *LIMITS,
-        above.alias("precip_alert"),
-        reaches("probability", "prob_limit").alias("prob_alert"),
-        reaches("risk_score", "score_limit").alias("score_alert"),
-        F.when(above, "above threshold").otherwise("normal").alias("precip_class"),
+        *named(flags),
+        F.when(flags["precip_alert"], "above threshold").otherwise("normal").alias("precip_class"),
     )
 
 

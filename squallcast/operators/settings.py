@@ -1,5 +1,8 @@
 """What each station is judged by: live thresholds from its history, alert limits and the report period."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,26 @@ LIMITS = tuple(LIMIT_RANGES)
 DEFAULT_PROB_LIMIT = 0.80
 DEFAULT_SCORE_LIMIT = 2
 
+_PERIOD = ("period_start", "period_end")
+
+
+@dataclass(frozen=True)
+class RunSettings:
+    """Limits and a period for all stations of one run. Each that is given replaces the stations' own."""
+
+    precip_limit: float | None = None
+    prob_limit: float | None = None
+    score_limit: int | None = None
+    period: tuple[date, date] | None = None
+
+    def __post_init__(self):
+        for limit, (least, most) in LIMIT_RANGES.items():
+            if (value := getattr(self, limit)) is not None and not least <= value <= most:
+                raise ValueError(f"{limit} must lie between {least} and {most}, not {value}")
+
+
+STATIONS_OWN = RunSettings()
+
 
 def live_threshold_table(processed: Series) -> DataFrame:
     """One row per station with its number of processed rows and its live thresholds."""
@@ -36,10 +59,10 @@ def station_profiles(processed: Series, stations: DataFrame) -> DataFrame:
     return live_threshold_table(processed).drop("processed_rows").join(own, STATION, "left").withColumns(_limits())
 
 
-def with_profile(processed: Series, stations: DataFrame) -> Series:
+def with_profile(processed: Series, stations: DataFrame, run: RunSettings = STATIONS_OWN) -> Series:
     """Put the columns of ``station_profiles`` beside every processed row, without moving the rows again."""
     attached = with_quantiles(processed, LIVE_QUANTILES).with_columns(rounded(LIVE_QUANTILES))
-    return attached.join(stations.select(STATION, *LIMITS)).with_columns(_limits())
+    return attached.join(stations.select(STATION, *LIMITS)).with_columns(_limits(run))
 
 
 def period_bounds() -> dict[str, Column]:
@@ -56,14 +79,14 @@ def is_in_period(time: Column) -> Column:
     return F.col("period_from").isNull() | time.between(F.col("period_from"), F.col("period_to"))
 
 
-def inside_period(processed: Series, stations: DataFrame) -> Series:
+def inside_period(processed: Series, stations: DataFrame, run: RunSettings = STATIONS_OWN) -> Series:
     """Keep the rows in their station's report period. Apply it after whatever must see the whole history."""
-    return _with_period(processed, stations).where(is_in_period(F.col("obs_ts"))).drop("period_from", "period_to")
+    return _with_period(processed, stations, run).where(is_in_period(F.col("obs_ts"))).drop("period_from", "period_to")
 
 
-def report_rows(processed: Series, stations: DataFrame) -> Series:
+def report_rows(processed: Series, stations: DataFrame, run: RunSettings = STATIONS_OWN) -> Series:
     """The rows that reports are made from: those in the period, with a profile taken from the whole history."""
-    return inside_period(with_profile(processed, stations), stations)
+    return inside_period(with_profile(processed, stations, run), stations, run)
 
 
 def settings_table(processed: Series, stations: DataFrame) -> DataFrame:
@@ -81,14 +104,47 @@ def settings_table(processed: Series, stations: DataFrame) -> DataFrame:
     )
 
 
-def _with_period(processed: Series, stations: DataFrame) -> Series:
-    return processed.join(stations.withColumns(period_bounds()).select(STATION, "period_from", "period_to"))
+def unmonitored(
+    processed: Series, stations: DataFrame, run: RunSettings = STATIONS_OWN, intake: DataFrame | None = None
+) -> DataFrame:
+    """A notice for every known station without a processed row in its period: the ``reason`` and the dates it has.
+
+    ``intake`` gives each station's ``raw_rows`` and ``clean_rows``, and with them the reason why none was processed.
+    """
+    history = _with_period(processed, stations, run).aggregate(
+        {
+            "processed_rows": F.count("*"),
+            "first_ts": F.min("obs_ts"),
+            "last_ts": F.max("obs_ts"),
+            "period_rows": F.count_if(is_in_period(F.col("obs_ts"))),
+        }
+    )
+    stages = {"processed_rows": "no_processed_rows"}
+    if intake is not None:
+        history = intake.join(history, STATION, "left")
+        stages = {"raw_rows": "no_observations", "clean_rows": "no_clean_rows", **stages}
+    known = history.join(stations.select(STATION, *_PERIOD), STATION, "full").withColumns(_period(run))
+    reason = F.coalesce(
+        *[F.when(F.col(count) == 0, text) for count, text in stages.items()],
+        F.when(F.col("period_start") > F.col("period_end"), "reversed_period").otherwise("empty_period"),
+    )
+    left_out = known.fillna(0, [*stages, "period_rows"]).where("period_rows = 0")
+    return left_out.select(STATION, reason.alias("reason"), *stages, "first_ts", "last_ts", *_PERIOD)
+
+
+def _with_period(processed: Series, stations: DataFrame, run: RunSettings = STATIONS_OWN) -> Series:
+    dated = processed.join(stations.select(STATION, *_PERIOD)).with_columns(_period(run))
+    return dated.with_columns(period_bounds()).drop(*_PERIOD)
+
+
+def _period(run: RunSettings) -> dict[str, Column]:
+    return dict(zip(_PERIOD, map(F.lit, run.period) if run.period else map(F.col, _PERIOD)))
 
 
-def _limits() -> dict[str, Column]:
-    """A station's own limits where they are allowed, else the defaults."""
+def _limits(run: RunSettings = STATIONS_OWN) -> dict[str, Column]:
+    """The run's limits, else a station's own where they are allowed, else the defaults."""
     defaults = (F.col("precip_q90"), F.lit(DEFAULT_PROB_LIMIT), F.lit(DEFAULT_SCORE_LIMIT))
     return {
-        limit: F.coalesce(within(F.col(limit), *allowed), default)
+        limit: F.coalesce(F.lit(getattr(run, limit)), within(F.col(limit), *allowed), default)
         for (limit, allowed), default in zip(LIMIT_RANGES.items(), defaults)
     }

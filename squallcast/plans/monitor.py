@@ -13,7 +13,15 @@ from squallcast.operators import reports
 from squallcast.operators.gate import turns_red
 from squallcast.operators.scenarios import apply_scenarios, with_fresh_flags
 from squallcast.operators.series import Series
-from squallcast.operators.settings import LIMITS, LIVE_QUANTILES, report_rows, station_profiles
+from squallcast.operators.settings import (
+    LIMITS,
+    LIVE_QUANTILES,
+    STATIONS_OWN,
+    RunSettings,
+    report_rows,
+    station_profiles,
+    unmonitored,
+)
 from squallcast.operators.situations import LIVE_READINGS, current_situations, with_forecasts, with_status
 from squallcast.plans import layout
 from squallcast.schema import FILE_ROW_ORDER, LABEL, OBSERVATION_ORDER, STATION, TABLE_SCHEMAS
@@ -56,6 +64,7 @@ def monitor_saved_model(
     stations: DataFrame | None = None,
     alert_states: DataFrame | None = None,
     scenarios: DataFrame | None = None,
+    run: RunSettings = STATIONS_OWN,
 ) -> DataFrame:
     """Monitor with the model and processed table that training stored in ``output_dir``; the result names the model.
 
@@ -68,10 +77,10 @@ def monitor_saved_model(
     processed = load_processed(spark, output_dir)
     order = series_order(processed)
     if scenarios is not None:
-        tried = what_if(report_rows(Series.of(processed, order=order), stations), scenarios, bundle.model)
+        tried = what_if(report_rows(Series.of(processed, order=order), stations, run), scenarios, bundle.model)
         write_table(tried, f"{output_dir}/{layout.REPORTS}/scenarios")
     scored = Series.of(bundle.score(processed).select(STATION, *order, *_REPORTED), order=order)
-    current = monitor(report_rows(scored, stations), alert_states, output_dir)
+    current = monitor(report_rows(scored, stations, run), unmonitored(scored, stations, run), alert_states, output_dir)
     return current.withColumns({"split_name": F.lit(bundle.split_name), "model_name": F.lit(bundle.model_name)})
 
 
@@ -80,39 +89,47 @@ def monitor_forecasts(
 ) -> DataFrame:
     """Monitor with probabilities from an outside provider instead of a model."""
     period = report_rows(processed, stations).transform(partial(with_forecasts, forecasts=forecasts))
-    return monitor(period, alert_states, output_dir)
+    return monitor(period, unmonitored(processed, stations), alert_states, output_dir)
 
 
-def monitor(period: Series, alert_states: DataFrame, output_dir: str) -> DataFrame:
+def monitor(period: Series, notices: DataFrame, alert_states: DataFrame, output_dir: str) -> DataFrame:
     """Write the reports on ``report_rows`` that have a probability, send new red alerts, and return the statuses.
 
     The result has one row per station: its last row of the period, graded, with the period's ``extreme_events``
-    and whether this run sent an alert.
+    and whether this run sent an alert. The ``notices`` of the other stations become one more report.
     """
     store = AlertStore(f"{output_dir}/{layout.ALERTS}", alert_states)
-    period = period.select(*_REPORTED, *LIMITS, *LIVE_QUANTILES)
-    with period.cached():
-        rows = period.rows
+    with period.select(*_REPORTED, *LIMITS, *LIVE_QUANTILES).cached() as period:
         current = (
             with_status(current_situations(period))
             .join(period.aggregate({"extreme_events": F.sum(LABEL)}), STATION)
             .join(store.memory().drop("last_seen"), STATION, "left")
             .withColumns({**gauge_columns(), "banner": banner(), "alert_sent": turns_red()})
         )
-        tables = {
-            "current_status": current,
-            "daily_flags": reports.daily_flags(rows, period.order[1:]),
-            "monthly_trend": reports.monthly_outlook(rows),
-            "probability_histogram": reports.histogram(rows),
-            "box_statistics": reports.box_summary(period),
-        }
-        folder = f"{output_dir}/{layout.REPORTS}"
-        writes = [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
-        current, *_ = concurrently(rows.sparkSession, writes)
+        current = _write_reports(period, output_dir, current_status=current, unmonitored_stations=notices)
     store.send(current.where("alert_sent"))
     return current
 
 
+def review_period(
+    processed: Series, forecasts: DataFrame, output_dir: str, run: RunSettings = STATIONS_OWN
+) -> DataFrame:
+    """Write the reports for all stations under the settings of one ``run``, and return a summary per station.
+
+    It counts the period's rows, extreme events and flags, and grades its last row. No alert is sent. A station whose
+    period is empty stays in the summary, with a ``notice``.
+    """
+    no_stations = empty_table(forecasts.sparkSession, TABLE_SCHEMAS["stations"])
+    period = report_rows(processed, no_stations, run).transform(partial(with_forecasts, forecasts=forecasts))
+    counts = {"period_rows": F.count("*"), "extreme_events": F.sum(LABEL)}
+    counts |= {f"{flag}s": F.count_if(is_raised) for flag, is_raised in reports.alert_flags().items()}
+    empty = unmonitored(processed, no_stations, run).select(STATION, F.lit("empty_period").alias("notice"))
+    with period.select(*_REPORTED, *LIMITS, *LIVE_QUANTILES).cached() as period:
+        last = with_status(current_situations(period)).select(STATION, "seq", "obs_ts", "live_score", "status")
+        summary = period.aggregate(counts).join(last, STATION).unionByName(empty, allowMissingColumns=True)
+        return _write_reports(period, output_dir, period_review=summary.fillna(0, list(counts)))
+
+
 def what_if(
     period: Series, scenarios: DataFrame, model: PipelineModel | None, label_thresholds: DataFrame | None = None
 ) -> DataFrame:
@@ -127,3 +144,16 @@ def what_if(
         replaced = with_fresh_flags(replaced, label_thresholds)
     verdict = ("live_score", "base_probability", "probability", "status")
     return with_status(score(model, replaced)).select(STATION, "scenario_id", *period.order, *LIVE_READINGS, *verdict)
+
+
+def _write_reports(period: Series, output_dir: str, **summaries: DataFrame) -> DataFrame:
+    """Write the period's four reports and the given tables side by side, and return the first of those as stored."""
+    rows, folder = period.rows, f"{output_dir}/{layout.REPORTS}"
+    tables = summaries | {
+        "daily_flags": reports.daily_flags(rows, period.order[1:]),
+        "monthly_trend": reports.monthly_outlook(rows),
+        "probability_histogram": reports.histogram(rows),
+        "box_statistics": reports.box_summary(period),
+    }
+    writes = [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
+    return concurrently(rows.sparkSession, writes)[0]

@@ -1,19 +1,25 @@
 """Queries that run the monitoring job: current status per station, reports and first red alerts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from squallcast.ml.examples import stage_examples
-from squallcast.ml.per_station import compare_per_station, score_with_winners
-from squallcast.operators.labels import processed_table
+from squallcast.ml.per_station import choose_winners, score_with_winners
+from squallcast.operators.cleaning import intake_counts
 from squallcast.operators.series import Series
+from squallcast.operators.settings import RunSettings, unmonitored
 from squallcast.plans import layout, monitor
 from squallcast.plans.end_to_end import run_uploads
-from squallcast.plans.prepare import process_observations
-from squallcast.plans.train import train_one
+from squallcast.plans.train import store_with_one_model
 from squallcast.queries import inputs
-from squallcast.session import concurrently
 from squallcast.sources.tables import empty_table, load_table, write_table
 
+# What the period report reviews unless it is given other settings: the warm season of 2025.
+WARM_SEASON = RunSettings(
+    precip_limit=20.0, prob_limit=0.7, score_limit=3, period=(date(2025, 3, 1), date(2025, 10, 31))
+)
+
 _BY_FORECASTS = (
     "station_id bigint, seq bigint, obs_ts timestamp_ntz, probability_pct double, precip double, wind_max double, "
     "live_score int, extreme_events bigint, status string, colour string, alert_sent boolean"
@@ -39,31 +45,39 @@ def monitor_with_forecasts(spark: SparkSession, data_dir: str, output_dir: str |
 def monitor_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the processed table and one model, then monitor every station from the stored copies."""
     folder = inputs.output_folder(spark, output_dir)
-    examples = stage_examples(process_observations(load_table(spark, data_dir, "observations")))
-    is_trained, _ = concurrently(
-        spark,
-        [
-            lambda: train_one(examples, folder),
-            lambda: write_table(processed_table(examples), f"{folder}/{layout.PROCESSED}"),
-        ],
-    )
+    is_trained = store_with_one_model(load_table(spark, data_dir, "observations"), folder)
     statuses = monitor.monitor_saved_model(spark, folder, *_settings(spark, data_dir)) if is_trained else None
     return _summary(spark, statuses, _BY_MODEL)
 
 
 def monitor_with_station_winners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare ten fits at every station, save each station's winner, and monitor the station with it.
+    """Save each station's winner among the pooled fits and its own regressions, and monitor the station with it.
 
-    A station whose history allows no model has no probability and is judged by the rules alone.
+    Where the history allows no model at all, there is no probability and the rules alone decide.
     """
     folder = inputs.output_folder(spark, output_dir)
     examples = stage_examples(inputs.processed(spark, data_dir))
-    _, winners = compare_per_station(examples)
-    scores = score_with_winners(examples, write_table(winners, f"{folder}/{layout.STATION_MODELS}"))
+    choose_winners(examples, f"{folder}/{layout.STATION_WINNERS}")
+    scores = score_with_winners(examples, f"{folder}/{layout.STATION_WINNERS}")
     statuses = monitor.monitor_forecasts(Series.of(examples), scores, *_settings(spark, data_dir), folder)
     return _summary(spark, statuses, _BY_MODEL)
 
 
+def network_period_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: RunSettings = WARM_SEASON
+) -> DataFrame:
+    """Review every station under one set of limits and one period, with a notice where that period is empty."""
+    history, forecasts = inputs.labelled(spark, data_dir), load_table(spark, data_dir, "forecasts")
+    return monitor.review_period(history, forecasts, inputs.output_folder(spark, output_dir), run)
+
+
+def unmonitored_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return a notice for every station that monitoring leaves out, with the reason and the dates it has."""
+    intake = intake_counts(load_table(spark, data_dir, "observations"))
+    notices = unmonitored(inputs.unlabelled(spark, data_dir), load_table(spark, data_dir, "stations"), intake=intake)
+    return write_table(notices, f"{inputs.output_folder(spark, output_dir)}/{layout.UNMONITORED}")
+
+
 def files_to_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From delivered files to alerts: prepare, compare ten fits, save the winner and monitor with it."""
     uploads, folder = load_table(spark, data_dir, "uploads"), inputs.output_folder(spark, output_dir)
