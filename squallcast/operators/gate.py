@@ -1,6 +1,7 @@
 """Deciding which red situations become messages.
 
-``memory`` is what the gate stored earlier: per station a ``previous_status`` and the situation ``last_seen``.
+``memory`` is what the gate stored earlier: per station a ``previous_status``, the situation ``last_seen`` and the
+``first_status`` from before any situation.
 """
 
 from collections.abc import Sequence
@@ -34,19 +35,34 @@ def first_reds(graded: DataFrame, memory: DataFrame, order: Sequence[str] = EVEN
     return first_per_key(reds, [STATION], order).join(memory, STATION, "left").where(turns_red())
 
 
-def unseen_in_event_order(feed: DataFrame, profiles: DataFrame, memory: DataFrame) -> Series:
-    """The graded situations in order of event time, without those up to the one the gate saw last."""
-    seen = F.struct("last_seen.observed_at", "last_seen.situation_id")
-    graded = _graded_series(feed, profiles, memory, EVENT_ORDER)
-    return graded.where(F.col("last_seen").isNull() | (F.struct(*EVENT_ORDER) > seen))
+def with_alert_sent(graded: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Mark the graded situations that are among ``alerts``."""
+    sent = alerts.select("situation_id", F.lit(True).alias("alert_sent"))
+    return graded.join(sent, "situation_id", "left").fillna(False, ["alert_sent"])
+
+
+def in_event_order(feed: DataFrame, profiles: DataFrame, memory: DataFrame) -> Series:
+    """All graded situations in order of event time, each with the ``previous_status`` just before it.
+
+    The situation that the gate saw last takes its place in that order, so the feed may repeat earlier ones, bring
+    late ones, or hold only new ones.
+    """
+    own = F.struct(*EVENT_ORDER, "status")
+    stored = F.struct("last_seen.observed_at", "last_seen.situation_id", F.col("previous_status").alias("status"))
+    is_later = F.col("last_seen").isNotNull() & (own.dropFields("status") > stored.dropFields("status"))
+    previous = F.coalesce(F.greatest("_previous", F.when(is_later, stored))["status"], "first_status")
+    preceded = _graded_series(feed, profiles, memory, EVENT_ORDER).with_previous_max("_previous", own)
+    return preceded.with_columns({"previous_status": previous})
 
 
 def timely_in_arrival_order(feed: DataFrame, profiles: DataFrame, memory: DataFrame) -> Series:
-    """The graded situations in order of arrival, without those observed before one that arrived earlier."""
+    """Like ``in_event_order``, but in order of arrival and without those observed before one that arrived earlier."""
     stamp = F.struct("observed_at", *ARRIVAL_ORDER)
     graded = _graded_series(feed, profiles, memory, ARRIVAL_ORDER).with_previous_max("_newest", stamp)
     newest = F.greatest("_newest", "last_seen")
-    return graded.where(newest.isNull() | (stamp > newest)).drop("_newest")
+    timely = graded.where(newest.isNull() | (stamp > newest)).drop("_newest")
+    preceded = timely.with_previous_max("_previous", F.struct(*ARRIVAL_ORDER, "status"))
+    return preceded.with_columns({"previous_status": F.coalesce("_previous.status", "previous_status")})
 
 
 def red_turns(graded: Series) -> tuple[DataFrame, DataFrame]:
@@ -56,12 +72,10 @@ def red_turns(graded: Series) -> tuple[DataFrame, DataFrame]:
     of consecutive red situations it starts.
     """
     position = F.struct(*graded.order)
-    preceded = graded.with_previous_max("_previous", F.struct(*graded.order, "status"))
-    compared = preceded.with_columns({"previous_status": F.coalesce("_previous.status", "previous_status")})
-    spells = compared.with_running_sums({"alert_no": indicator(turns_red())}).aggregate(
+    spells = graded.with_running_sums({"alert_no": indicator(turns_red())}).aggregate(
         {
             "first": F.min_by(F.struct(*_REPORTED, "previous_status"), position),
-            "last": F.max_by(F.struct(*_REMEMBERED), position),
+            "last": F.max_by(F.struct(*_REMEMBERED, "first_status", "last_seen"), position),
             "red_run": F.count_if(F.col("status") == RED),
         },
         by=["alert_no"],

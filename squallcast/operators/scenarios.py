@@ -14,6 +14,7 @@ from squallcast.operators.settings import LIVE_QUANTILES
 from squallcast.operators.situations import LIVE_READINGS
 from squallcast.schema import STATION
 
+WHAT_IF = "_what_if"
 MAX_BROADCAST_SCENARIOS = 100_000
 _SCENARIOS_PER_BUCKET = 100
 
@@ -24,13 +25,18 @@ def apply_scenarios(current: DataFrame, scenarios: DataFrame) -> DataFrame:
     Only ``temp_range`` is recomputed; all other features stay as observed. If ``scenarios`` has a station column,
     each scenario applies to that station alone.
     """
-    replacements = scenarios.withColumn("_what_if", F.struct(*LIVE_READINGS))
+    replacements = scenarios.withColumn(WHAT_IF, F.struct(*LIVE_READINGS))
     if STATION in scenarios.columns:
-        paired = current.join(replacements.select(STATION, "scenario_id", "_what_if"), STATION)
+        paired = current.join(replacements.select(STATION, "scenario_id", WHAT_IF), STATION)
     else:
-        paired = _for_every_station(current, replacements.select("scenario_id", "_what_if"))
-    readings = {name: F.coalesce(finite(F.col("_what_if")[name]), name) for name in LIVE_READINGS}
-    return paired.withColumns(readings).withColumn("temp_range", temp_range()).drop("_what_if")
+        paired = _for_every_station(current, replacements.select("scenario_id", WHAT_IF))
+    return with_replaced_readings(paired)
+
+
+def with_replaced_readings(paired: DataFrame) -> DataFrame:
+    """Let the finite values in the struct ``WHAT_IF`` replace a row's readings, and recompute ``temp_range``."""
+    readings = {name: F.coalesce(finite(F.col(WHAT_IF)[name]), name) for name in LIVE_READINGS}
+    return paired.withColumns(readings).withColumn("temp_range", temp_range()).drop(WHAT_IF)
 
 
 def with_fresh_flags(replaced: DataFrame, label_thresholds: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ def distinct_situations(feed: DataFrame) -> DataFrame:
 def as_situations(processed: DataFrame) -> DataFrame:
     """Give processed rows the columns of a situation. Rows read from files have no ``seq`` and so no id."""
     identity = F.col("seq") if "seq" in processed.columns else F.lit(None).cast("long")
-    time = F.col("obs_ts")
+    time, arrival = F.col("obs_ts"), F.col("received_at" if "received_at" in processed.columns else "obs_ts")
     return processed.withColumns(
-        {"situation_id": identity, "observed_at": time, "received_at": time, "wet_days": F.col("wet_streak")}
+        {"situation_id": identity, "observed_at": time, "received_at": arrival, "wet_days": F.col("wet_streak")}
     )
 
 

@@ -1,24 +1,78 @@
-"""Sending red alerts for a batch of situations. Either job can be run again on the same feed and adds nothing."""
+"""Sending red alerts for a batch of situations. Each job can be run again on the same feed and adds nothing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from squallcast.operators.gate import EVENT_ORDER, first_reds, red_turns, unseen_in_event_order
-from squallcast.operators.situations import grade_feed
+from squallcast.ml.bundle import load_bundle
+from squallcast.operators.gate import EVENT_ORDER, first_reds, in_event_order, red_turns, with_alert_sent
+from squallcast.operators.scenarios import WHAT_IF, with_replaced_readings
+from squallcast.operators.series import Series
+from squallcast.operators.settings import LIMITS, LIVE_QUANTILES, report_rows
+from squallcast.operators.situations import (
+    LIVE_READINGS,
+    current_situations,
+    distinct_situations,
+    grade_feed,
+    with_status,
+)
+from squallcast.operators.skew import lookup
+from squallcast.plans import layout
+from squallcast.plans.monitor import load_processed, series_order
+from squallcast.schema import STATION
 from squallcast.sources.alert_store import AlertStore
+from squallcast.sources.ledger import BatchId
 from squallcast.sources.scratch import pin, stage
+from squallcast.sources.tables import write_table
 
 
 def send_first_reds(
-    feed: DataFrame, profiles: DataFrame, store: AlertStore, order: Sequence[str] = EVENT_ORDER, tag: str = "run"
+    feed: DataFrame,
+    profiles: DataFrame,
+    store: AlertStore,
+    order: Sequence[str] = EVENT_ORDER,
+    batch: BatchId | None = None,
 ) -> None:
     """Send the first red situation of every station that is not stored as red, and store it as red."""
-    store.send(pin(first_reds(grade_feed(feed, profiles), store.memory(), order)), tag=tag)
+    store.send(pin(first_reds(grade_feed(feed, profiles), store.memory(), order)), batch=batch)
 
 
 def send_red_turns(feed: DataFrame, profiles: DataFrame, store: AlertStore) -> DataFrame:
-    """Send an alert for each time a station turns red, store its last status, and return this run's alerts."""
-    alerts, latest = red_turns(unseen_in_event_order(feed, stage(profiles), store.memory()))
-    store.send(alerts, remember=latest)
+    """Return every situation of the feed in which a station turns red, and send those that are not in the outbox.
+
+    A station's stored status moves on only if the feed reaches beyond the situation that set it.
+    """
+    alerts, latest = red_turns(in_event_order(feed, stage(profiles), store.memory()))
+    is_newer = F.struct(*EVENT_ORDER) > F.struct("last_seen.observed_at", "last_seen.situation_id")
+    store.send(alerts.join(store.outbox(), [STATION, *EVENT_ORDER], "left_anti"), remember=latest.where(is_newer))
     return alerts
+
+
+def send_model_reds(feed: DataFrame, output_dir: str, stations: DataFrame, alert_states: DataFrame) -> DataFrame:
+    """Judge live readings with the model and processed table stored in ``output_dir``, and send first red alerts.
+
+    A situation's finite readings replace those of its station's current row, as a scenario's do. Returns the graded
+    situations with ``base_probability`` and ``alert_sent``. Those of stations without a current row are set aside.
+    """
+    bundle = load_bundle(feed.sparkSession, f"{output_dir}/{layout.MODEL}")
+    processed = load_processed(feed.sparkSession, output_dir)
+    order = series_order(processed)
+    history = Series.of(processed, order=order).select(*bundle.features, *LIVE_READINGS, "wet_streak")
+    scored = bundle.score(current_situations(report_rows(history, stations)))
+    kept = dict.fromkeys([STATION, *order, *bundle.features, *LIVE_READINGS, "wet_days", *LIMITS, *LIVE_QUANTILES])
+    current = stage(scored.select(*kept, F.col("probability").alias("base_probability")))
+
+    identity = ("situation_id", STATION, "observed_at", "received_at")
+    readings = distinct_situations(feed).select(*identity, F.struct(*LIVE_READINGS).alias(WHAT_IF))
+    paired = lookup(readings, current, [STATION], "situation_id", sized_by=feed)
+    unmatched = paired.where("obs_ts IS NULL").select(*identity, f"{WHAT_IF}.*")
+    write_table(unmatched.withColumn("notice", F.lit("no_current_row")), f"{output_dir}/{layout.UNMATCHED_SITUATIONS}")
+    graded = with_status(bundle.score(with_replaced_readings(paired.where("obs_ts IS NOT NULL"))))
+    verdict = ("temp_range", "wet_days", "live_score", "base_probability", "probability", "status")
+    graded = stage(graded.select(*identity, *order[1:], *LIVE_READINGS, *verdict))
+
+    store = AlertStore(f"{output_dir}/{layout.ALERTS}", alert_states)
+    alerts = pin(first_reds(graded, store.memory()))
+    store.send(alerts)
+    return with_alert_sent(graded, alerts)

@@ -14,8 +14,9 @@ from squallcast.operators.series import Series
 from squallcast.operators.splits import MAIN_SPLIT, is_train
 from squallcast.plans import layout
 from squallcast.plans.prepare import process_observations, store_processed
+from squallcast.session import concurrently
 from squallcast.sources.filesystem import Paths
-from squallcast.sources.tables import read_table, write_report
+from squallcast.sources.tables import read_table, write_report, write_table
 
 
 def train(spark: SparkSession, inputs: Paths, output_dir: str, learners: Mapping[str, Learner] = LEARNERS) -> DataFrame:
@@ -36,6 +37,19 @@ def train_on(processed: Series, output_dir: str, learners: Mapping[str, Learner]
     return comparison
 
 
+def store_with_one_model(observations: DataFrame, output_dir: str) -> bool:
+    """Store all that monitoring needs, with ``train_one`` in place of the comparison."""
+    examples = stage_examples(process_observations(observations))
+    is_trained, _ = concurrently(
+        observations.sparkSession,
+        [
+            lambda: train_one(examples, output_dir),
+            lambda: write_table(processed_table(examples), f"{output_dir}/{layout.PROCESSED}"),
+        ],
+    )
+    return is_trained
+
+
 def train_one(examples: DataFrame, output_dir: str, model_name: str = DEFAULT_MODEL) -> bool:
     """Fit one named model on the main split and save it. Returns False if the training rows lack a class."""
     training = TrainingSet.of(examples.where(is_train()))

@@ -24,11 +24,18 @@ from squallcast.operators.situations import (
 from squallcast.operators.splits import is_train
 from squallcast.plans import dispatch, layout
 from squallcast.plans.monitor import what_if
+from squallcast.plans.train import store_with_one_model
 from squallcast.queries import inputs
 from squallcast.queries.features import label_thresholds
 from squallcast.schema import STATION
 from squallcast.sources.alert_store import AlertStore
-from squallcast.sources.tables import load_table
+from squallcast.sources.tables import empty_table, load_table
+
+_LIVE_VERDICTS = (
+    "situation_id bigint, station_id bigint, observed_at timestamp_ntz, seq bigint, temp_min double, temp_max double, "
+    "wind_max double, precip double, temp_range double, live_score int, base_probability double, probability double, "
+    "status string, alert_sent boolean"
+)
 
 
 def live_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +70,15 @@ def rearmed_red_alerts(spark: SparkSession, data_dir: str, output_dir: str | Non
     return alerts.select("situation_id", STATION, "observed_at", "previous_status", "alert_no", "red_run")
 
 
+def alert_on_live_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save a model, score every situation laid over its station's current row, and send each station's first red."""
+    folder, no_rows = inputs.output_folder(spark, output_dir), empty_table(spark, _LIVE_VERDICTS)
+    if not store_with_one_model(load_table(spark, data_dir, "observations"), folder):
+        return no_rows
+    feed, stations, states = (load_table(spark, data_dir, name) for name in ("situations", "stations", "alert_states"))
+    return dispatch.send_model_reds(feed, folder, stations, states).select(*no_rows.columns)
+
+
 def scenario_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario applied to every station's latest readings, and where the rules alone would turn red."""
     history = drop_unfinished(with_wet_streak(inputs.observed(spark, data_dir)))
@@ -83,12 +99,17 @@ def scenario_statuses_with_fresh_flags(spark: SparkSession, data_dir: str) -> Da
 
 def replay_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each status would have occurred, what triggered red, and which extreme events were missed."""
-    return hindcast.status_history(_graded_history(spark, data_dir))
+    return hindcast.status_history(_graded_history(spark, data_dir).rows)
+
+
+def episode_warning_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every extreme episode, whether the status turned red before it, at its start, late or never."""
+    return hindcast.warning_times(_graded_history(spark, data_dir))
 
 
 def alert_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caught events, false alarms and misses over all history for every allowed pair of limits."""
-    return hindcast.limit_sweep(_graded_history(spark, data_dir))
+    return hindcast.limit_sweep(_graded_history(spark, data_dir).rows)
 
 
 def _scenario_statuses(spark: SparkSession, data_dir: str, thresholds: DataFrame | None = None) -> DataFrame:
@@ -104,9 +125,10 @@ def _graded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_feed(load_table(spark, data_dir, "situations"), inputs.profiles(spark, data_dir))
 
 
-def _graded_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _graded_history(spark: SparkSession, data_dir: str) -> Series:
     history = with_profile(inputs.labelled(spark, data_dir), load_table(spark, data_dir, "stations"))
-    return with_status(as_situations(with_forecasts(history.rows, load_table(spark, data_dir, "forecasts"))))
+    forecasts = load_table(spark, data_dir, "forecasts")
+    return history.transform(lambda rows: with_status(as_situations(with_forecasts(rows, forecasts))))
 
 
 def _store(spark: SparkSession, data_dir: str, output_dir: str | None) -> AlertStore:

@@ -1,11 +1,11 @@
 """The durable outbox of warnings, and the memory that keeps the gate from sending one twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallcast.functions.messages import message_columns
 from squallcast.schema import STATION
-from squallcast.sources.ledger import Ledger, Table
+from squallcast.sources.ledger import BatchId, Ledger, Table
 from squallcast.sources.tables import empty_table
 
 OUTBOX_SCHEMA = (
@@ -23,7 +23,8 @@ class AlertStore:
     """
 
     def __init__(self, folder: str, alert_states: DataFrame, **other_tables: Table):
-        initial = alert_states.select(STATION, "state_line", F.lit(None).cast(_SEEN_TYPE).alias("last_seen"))
+        never_seen = F.lit(None).cast(_SEEN_TYPE).alias("last_seen")
+        initial = alert_states.select(STATION, "state_line", _stored_status().alias("first_status"), never_seen)
         outbox = Table(empty_table(alert_states.sparkSession, OUTBOX_SCHEMA))
         self.ledger = Ledger(folder, outbox=outbox, state=Table(initial, [STATION]), **other_tables)
 
@@ -35,18 +36,27 @@ class AlertStore:
         return self.ledger.read("state").select(STATION, "state_line")
 
     def memory(self) -> DataFrame:
-        """Per station, ``previous_status`` as stored, case and spaces included, and the situation that set it."""
-        status = F.substring_index("state_line", "|", 1).alias("previous_status")
-        return self.ledger.read("state").select(STATION, status, "last_seen")
+        """Per station: ``previous_status`` as stored, case and spaces included, the situation ``last_seen`` that set
+        it, and the ``first_status`` from before any situation.
+        """
+        status = _stored_status().alias("previous_status")
+        return self.ledger.read("state").select(STATION, status, "first_status", "last_seen")
 
-    def send(self, alerts: DataFrame, remember: DataFrame | None = None, tag: str = "run", **other: DataFrame) -> None:
+    def send(
+        self, alerts: DataFrame, remember: DataFrame | None = None, batch: BatchId | None = None, **other: DataFrame
+    ) -> None:
         """Append a message for each graded situation in ``alerts``, and store the statuses in ``remember``.
 
-        ``remember`` has one graded situation per station, and defaults to the alerts themselves.
+        ``remember`` has one graded situation per station, with its ``first_status``. It defaults to the alerts.
         """
         states = (alerts if remember is None else remember).select(
             STATION,
             F.concat_ws("|", "status", F.col("observed_at").cast("string")).alias("state_line"),
+            "first_status",
             F.struct("observed_at", "received_at", "situation_id").alias("last_seen"),
         )
-        self.ledger.commit({"outbox": alerts.withColumns(message_columns()), "state": states, **other}, tag)
+        self.ledger.commit({"outbox": alerts.withColumns(message_columns()), "state": states, **other}, batch)
+
+
+def _stored_status() -> Column:
+    return F.substring_index("state_line", "|", 1)

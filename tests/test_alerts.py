@@ -80,7 +80,7 @@ def test_a_stop_before_the_commit_neither_loses_nor_repeats_a_message(spark, tmp
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ledger, "write_text", stop)
+        patch.setattr(ledger, "publish", stop)
         send_first_reds(feed(spark, CHANCES), no_profiles(spark), store(spark, tmp_path))
     assert store(spark, tmp_path).outbox().collect() == []
     send_first_reds(feed(spark, CHANCES), no_profiles(spark), store(spark, tmp_path))
@@ -102,6 +102,20 @@ def test_a_rerun_does_not_send_the_red_that_the_first_run_held_back(spark, tmp_p
     assert column(gate.outbox(), "situation_id") == [3, 5]
 
 
+def test_a_late_red_is_sent_on_the_second_run_and_not_on_the_third(spark, tmp_path):
+    whole = feed(spark, [0.1, 0.9, 0.1])
+    for arrived, sent in [(whole.where("situation_id != 2"), []), (whole, [2]), (whole, [2])]:
+        send_red_turns(arrived, no_profiles(spark), store(spark, tmp_path))
+        assert column(store(spark, tmp_path).outbox(), "situation_id") == sent
+
+
+def test_a_feed_of_only_new_or_only_old_situations_continues_the_stored_state(spark, tmp_path):
+    whole = feed(spark, [0.1, 0.9, 0.9, 0.1, 0.9])
+    for part in ("2", "1", "3", "4, 5"):
+        send_red_turns(whole.where(f"situation_id IN ({part})"), no_profiles(spark), store(spark, tmp_path))
+    assert column(store(spark, tmp_path).outbox(), "situation_id") == [2, 5]
+
+
 def test_monitoring_writes_its_reports_and_alerts_once(spark, awkward_dir, tmp_path):
     alerted = column(monitoring.monitor_with_forecasts(spark, awkward_dir, tmp_path).where("alert_sent"), "station_id")
     assert monitoring.monitor_with_forecasts(spark, awkward_dir, tmp_path).where("alert_sent").collect() == []
@@ -117,6 +131,14 @@ def test_monitoring_writes_its_reports_and_alerts_once(spark, awkward_dir, tmp_p
         assert_same_rows(written, duck(awkward_dir).sql(statement(name)).to_arrow_table())
 
 
+def test_every_station_is_either_monitored_or_has_a_notice(spark, awkward_dir, tmp_path):
+    monitored = column(monitoring.monitor_with_forecasts(spark, awkward_dir, tmp_path), "station_id")
+    beside = spark.read.parquet(f"{tmp_path}/reports/unmonitored_stations").select("station_id", "reason")
+    assert dict(beside.collect()) == {4: "reversed_period", 8: "no_processed_rows"}
+    noticed = column(monitoring.unmonitored_stations(spark, awkward_dir), "station_id")
+    assert sorted(monitored + noticed) == list(range(1, 10))
+
+
 def test_many_scenarios_reach_every_station_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(scenario_operators, "MAX_BROADCAST_SCENARIOS", 10)
     current = table(spark, "situations", [situation(1, None, station_id=station) for station in (1, 2)])
@@ -127,11 +149,12 @@ def test_many_scenarios_reach_every_station_without_a_broadcast(spark, monkeypat
     assert sorted(own.select("station_id", "precip").collect()) == [(1, 1.0), (2, 2.0)]
 
 
-def test_a_fill_value_for_rain_spoils_only_the_periods_it_lies_in(spark):
+@pytest.mark.parametrize("fill", [9.9e36, 1e305])
+def test_a_fill_value_for_rain_spoils_only_the_periods_it_lies_in(spark, fill):
     schema = "station_id bigint, obs_ts timestamp_ntz, precip double, is_extreme int, risk_score int"
-    days = [(1, datetime(2021, 1, 1), 9.9e36, 1, 2), (1, datetime(2021, 1, 2), 0.1, 0, 0)]
+    days = [(1, datetime(2021, 1, 1), fill, 1, 2), (1, datetime(2021, 1, 2), 0.1, 0, 0)]
     rows = spark.createDataFrame(days, schema)
     second_day = {"period_start": date(2021, 1, 2), "period_end": date(2021, 1, 2)}
     asked = [{"request_id": 1, "station_id": 1}, {"request_id": 2, "station_id": 1, **second_day}]
     totals = period_totals(rows, table(spark, "report_requests", asked))
-    assert column(totals, "precip_total", "request_id") == [pytest.approx(9.9e36), 0.1]
+    assert column(totals, "precip_total", "request_id") == [pytest.approx(fill), 0.1]
