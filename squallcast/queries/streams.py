@@ -9,12 +9,20 @@ from squallcast.operators.settings import station_profiles
 from squallcast.operators.situations import LIVE_READINGS
 from squallcast.operators.splits import is_train
 from squallcast.plans import layout
+from squallcast.plans.baseline import fix_baseline
 from squallcast.plans.train import train_one
 from squallcast.queries import inputs
-from squallcast.queries.inputs import output_folder
-from squallcast.schema import OBSERVATION_ORDER, STATION
+from squallcast.queries.inputs import SECOND_DELIVERY_FROM, output_folder
+from squallcast.schema import LABEL, OBSERVATION_ORDER, STATION
 from squallcast.sources.tables import empty_table, load_table
-from squallcast.streaming.alerts import DECISIONS_SCHEMA, FirstRedAlerts, ModelAlerts, RearmedAlerts
+from squallcast.streaming.alerts import (
+    DECISIONS_SCHEMA,
+    SCORED_ROWS_SCHEMA,
+    FirstRedAlerts,
+    ModelAlerts,
+    ObservationAlerts,
+    RearmedAlerts,
+)
 from squallcast.streaming.features import WindowFeatures
 from squallcast.streaming.ingest import UploadIngest
 from squallcast.streaming.job import replay
@@ -72,10 +80,24 @@ def stream_model_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
         return empty_table(spark, DECISIONS_SCHEMA)
     history = Series.of(examples.select(STATION, *OBSERVATION_ORDER, *LIVE_READINGS))
     job = ModelAlerts(
-        f"{folder}/{layout.ALERTS}",
+        folder,
         station_profiles(history, load_table(spark, data_dir, "stations")),
         load_table(spark, data_dir, "alert_states"),
         load_bundle(spark, f"{folder}/{layout.MODEL}"),
     )
     replay(examples.where(~is_train()), job, arrival="obs_ts")
     return job.ledger.read("decisions")
+
+
+def stream_observations_to_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = SECOND_DELIVERY_FROM
+) -> DataFrame:
+    """Fix thresholds and a model as of ``cutoff``, then label, score and grade every later arrival."""
+    folder, scored = output_folder(spark, output_dir), empty_table(spark, SCORED_ROWS_SCHEMA)
+    history, arrivals = inputs.deliveries(spark, data_dir, cutoff)
+    if fix_baseline(history, load_table(spark, data_dir, "stations"), folder):
+        job = ObservationAlerts(folder, load_table(spark, data_dir, "alert_states"))
+        replay(arrivals, job)
+        scored = job.ledger.read("scored_rows")
+    verdict = ("risk_score", LABEL, "live_score", "probability", "status", "alert_sent")
+    return scored.select("seq", STATION, "obs_ts", "precip", "precip_sum_7", "wet_streak", *verdict)

@@ -1,64 +1,121 @@
-"""Alert gates on streams. Their state is the batch jobs' alert store, so either can take over from the other."""
+"""Alert gates on streams. All that write to one output folder share its alert store with the batch jobs, so any can
+take over from another without repeating a message.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squallcast.ml.bundle import Bundle
-from squallcast.operators.gate import ARRIVAL_ORDER, first_reds, red_turns, timely_in_arrival_order
+from squallcast.ml.bundle import Bundle, load_bundle, require_trained
+from squallcast.operators.cleaning import clean, rejected
+from squallcast.operators.continuation import continue_series, most_recent
+from squallcast.operators.features import row_features
+from squallcast.operators.gate import ARRIVAL_ORDER, first_reds, red_turns, timely_in_arrival_order, with_alert_sent
+from squallcast.operators.labels import with_labels
 from squallcast.operators.situations import LIVE_READINGS, as_situations, with_status
 from squallcast.operators.skew import lookup
+from squallcast.plans import layout
 from squallcast.plans.dispatch import send_first_reds
-from squallcast.schema import LABEL, STATION
+from squallcast.schema import LABEL, STATION, TABLE_SCHEMAS
 from squallcast.sources.alert_store import AlertStore
-from squallcast.sources.ledger import Table
+from squallcast.sources.ledger import BatchId, Table
 from squallcast.sources.scratch import pin, stage
 from squallcast.sources.tables import empty_table
 from squallcast.streaming.job import StreamJob
 
-DECISIONS_SCHEMA = (
-    "seq bigint, station_id bigint, obs_ts timestamp_ntz, precip double, is_extreme int, live_score int, "
-    "probability double, status string, alert_sent boolean"
-)
+_VERDICT = "live_score int, probability double, status string, alert_sent boolean"
+DECISIONS_SCHEMA = f"seq bigint, station_id bigint, obs_ts timestamp_ntz, precip double, is_extreme int, {_VERDICT}"
+SCORED_ROWS_SCHEMA = f"{TABLE_SCHEMAS['processed']}, {_VERDICT}"
 
 
 class _AlertJob(StreamJob):
     """Grades by ``profiles`` as they were at the start, and begins with the gate as ``alert_states`` left it."""
 
-    def __init__(self, folder: str, profiles: DataFrame, alert_states: DataFrame, **other_tables: Table):
-        self.store = AlertStore(folder, alert_states, **other_tables)
+    name: str
+
+    def __init__(self, output_dir: str, profiles: DataFrame, alert_states: DataFrame, **other_tables: Table):
+        self.store = AlertStore(f"{output_dir}/{layout.ALERTS}", alert_states, **other_tables)
         self._profiles = stage(profiles)
-        super().__init__(folder, self.store.ledger)
+        super().__init__(f"{output_dir}/{layout.STREAMS}/{self.name}", self.store.ledger)
 
 
 class FirstRedAlerts(_AlertJob):
     """Send the first red situation to arrive from each station, and never another."""
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        send_first_reds(batch, self._profiles, self.store, ARRIVAL_ORDER, tag)
+    name = "first-red"
+
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        send_first_reds(rows, self._profiles, self.store, ARRIVAL_ORDER, batch)
 
 
 class RearmedAlerts(_AlertJob):
     """Send an alert whenever a station turns red. Situations that arrive out of order change nothing."""
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        alerts, latest = red_turns(timely_in_arrival_order(batch, self._profiles, self.store.memory()))
-        self.store.send(alerts, remember=latest, tag=tag)
+    name = "rearmed"
+
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        alerts, latest = red_turns(timely_in_arrival_order(rows, self._profiles, self.store.memory()))
+        self.store.send(alerts, remember=latest, batch=batch)
 
 
 class ModelAlerts(_AlertJob):
     """Score a stream of processed rows, append each verdict to ``decisions``, and send each station's first red."""
 
-    def __init__(self, folder: str, profiles: DataFrame, alert_states: DataFrame, bundle: Bundle):
+    name = "model"
+
+    def __init__(self, output_dir: str, profiles: DataFrame, alert_states: DataFrame, bundle: Bundle):
         decisions = Table(empty_table(profiles.sparkSession, DECISIONS_SCHEMA))
-        super().__init__(folder, profiles, alert_states, decisions=decisions)
+        super().__init__(output_dir, profiles, alert_states, decisions=decisions)
         self._bundle = bundle
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         kept = ("seq", STATION, "obs_ts", *LIVE_READINGS, "wet_streak", LABEL, "probability")
         return self._bundle.score(stream).select(*kept)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        graded = with_status(lookup(as_situations(batch), self._profiles, [STATION], "seq"))
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        graded = with_status(lookup(as_situations(rows), self._profiles, [STATION], "seq"))
         alerts = pin(first_reds(graded, self.store.memory()))
-        sent = alerts.select(F.col("situation_id").alias("seq"), F.lit(True).alias("alert_sent"))
-        self.store.send(alerts, tag=tag, decisions=graded.join(sent, "seq", "left").fillna(False, ["alert_sent"]))
+        self.store.send(alerts, batch=batch, decisions=with_alert_sent(graded, alerts))
+
+
+class ObservationAlerts(_AlertJob):
+    """The whole warning system on raw observations, continuing from what ``plans.baseline`` fixed in ``output_dir``.
+
+    Each arrival is cleaned, extends its station's windows, is labelled by the fixed thresholds, scored and graded,
+    and joins ``scored_rows``. Any other arrival goes to ``set_aside`` with the reason.
+    """
+
+    name = "live"
+
+    def __init__(self, output_dir: str, alert_states: DataFrame):
+        spark = alert_states.sparkSession
+        self._bundle = load_bundle(spark, f"{output_dir}/{layout.MODEL}")
+        self._thresholds, profiles, recent = (
+            spark.read.parquet(require_trained(spark, f"{output_dir}/{part}", "baseline"))
+            for part in (layout.LABEL_THRESHOLDS, layout.PROFILES, layout.RECENT_ROWS)
+        )
+        tables = {
+            "recent": Table(recent, [STATION]),
+            "scored_rows": Table(empty_table(spark, SCORED_ROWS_SCHEMA)),
+            "set_aside": Table(empty_table(spark, f"{TABLE_SCHEMAS['observations']}, reason string")),
+        }
+        super().__init__(output_dir, profiles, alert_states, **tables)
+
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        accepted, late = continue_series(clean(rows), self.ledger.read("recent"))
+        labelled = with_labels(accepted.with_columns(row_features()).join(self._thresholds))
+        extended = stage(labelled.join(self._profiles).rows)
+        reason = F.when(F.col("precip_limit").isNull(), "no_history").when(F.col("remark").isNull(), "missing_extra")
+        new = extended.where("turn = 0").withColumn("reason", reason)
+        graded = with_status(as_situations(self._bundle.score(new.where("reason IS NULL"))))
+        alerts = pin(first_reds(graded, self.store.memory(), ARRIVAL_ORDER))
+        unused = [rejected(rows), late.withColumn("reason", F.lit("late")), new.where("reason IS NOT NULL")]
+        reasons = reduce(DataFrame.union, [part.select("seq", "reason") for part in unused])
+        self.store.send(
+            alerts,
+            batch=batch,
+            recent=most_recent(extended),
+            scored_rows=with_alert_sent(graded, alerts),
+            set_aside=rows.join(reasons, "seq"),
+        )

@@ -1,32 +1,21 @@
 """Lags, rolling statistics and wet streaks for observations as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from squallcast.operators.cleaning import clean
-from squallcast.operators.features import with_wet_streak, with_windows
-from squallcast.operators.series import Series
-from squallcast.schema import READINGS, STATION, TABLE_SCHEMAS, WARM_UP_ROWS, WINDOW_FEATURES
+from squallcast.operators.continuation import RECENT_SCHEMA, continue_series, most_recent
+from squallcast.schema import READINGS, STATION, TABLE_SCHEMAS, WINDOW_FEATURES
 from squallcast.session import cached
-from squallcast.sources.ledger import Ledger, Table
+from squallcast.sources.ledger import BatchId, Ledger, Table
 from squallcast.sources.tables import empty_table
 from squallcast.streaming.job import StreamJob
 
-# Remembered rows have a negative turn, which puts them in their order before the rows of a new batch.
-_ORDER = ("turn", "received_at", "seq")
-_REMEMBERED = ("turn", "obs_ts", "temp_mean", "wind_max", "precip", "known_streak")
-_RECENT_SCHEMA = (
-    "station_id bigint, rows array<struct<turn: int, obs_ts: timestamp_ntz, temp_mean: double, wind_max: double, "
-    "precip: double, known_streak: int>>"
-)
-
 
 class WindowFeatures(StreamJob):
     """Append to ``features`` one row per clean observation, in order of arrival. A written row is never revised.
 
     A row observed before one that arrived earlier goes to ``late_rows`` and feeds no window. The state, ``recent``,
-    is each station's last 14 accepted rows. They are put in front of the batch, which then goes through the same
-    window operators as stored data, so a station that floods a batch is spread over many tasks.
+    is each station's last 14 accepted rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,31 +24,15 @@ class WindowFeatures(StreamJob):
             folder,
             features=Table(no_rows.select("seq", STATION, "obs_ts", *WINDOW_FEATURES)),
             late_rows=Table(self.prepare(empty_table(spark, TABLE_SCHEMAS["observations"]))),
-            recent=Table(empty_table(spark, _RECENT_SCHEMA), [STATION]),
+            recent=Table(empty_table(spark, RECENT_SCHEMA), [STATION]),
         )
         super().__init__(folder, ledger)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean(stream).select("seq", STATION, "obs_ts", *READINGS, "received_at")
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        active = self.ledger.read("recent").join(batch.select(STATION).distinct(), STATION, "left_semi")
-        remembered = active.select(STATION, F.inline("rows"))
-        rows = batch.withColumn("turn", F.lit(0)).unionByName(remembered, allowMissingColumns=True)
-        arrivals = Series.of(rows, order=_ORDER, sized_by=batch).with_previous_max("newest", F.col("obs_ts"))
-        is_late = F.coalesce(F.col("obs_ts") < F.col("newest"), F.lit(False))
-        accepted = with_wet_streak(with_windows(arrivals.where(~is_late)), F.col("known_streak"))
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        accepted, late = continue_series(rows, self.ledger.read("recent"))
         with cached(accepted.rows) as featured:
-            written = {"features": featured.where(F.col("turn") == 0), "late_rows": arrivals.rows.where(is_late)}
-            self.ledger.commit({**written, "recent": _most_recent(featured)}, tag)
-
-
-def _most_recent(featured: DataFrame) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(STATION).orderBy(F.desc("row_pos")))
-    return (
-        featured.withColumn("age", age)
-        .where(F.col("age") <= WARM_UP_ROWS)
-        .withColumns({"turn": -F.col("age"), "known_streak": F.col("wet_streak")})
-        .groupBy(STATION)
-        .agg(F.collect_list(F.struct(*_REMEMBERED)).alias("rows"))
-    )
+            written = {"features": featured.where("turn = 0"), "late_rows": late, "recent": most_recent(featured)}
+            self.ledger.commit(written, batch)

@@ -1,19 +1,27 @@
 """Taking in delivered files as they arrive."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from squallcast.operators.cleaning import clean, rejected
+from squallcast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, rejected
+from squallcast.operators.skew import MAX_BROADCAST_ROWS
 from squallcast.session import cached
-from squallcast.sources.ledger import Ledger, Table
+from squallcast.sources.deliveries import list_files, load_files
+from squallcast.sources.ledger import BatchId, Ledger, Table
+from squallcast.sources.scratch import short_lived, stage
 from squallcast.sources.tables import empty_table
 from squallcast.sources.uploads import data_rows, open_files, refused_files
-from squallcast.streaming.job import StreamJob
+from squallcast.streaming.job import MAX_BATCH_BYTES, StreamJob
 
 _ROW = (
     "file_id bigint, row_no bigint, station_id bigint, obs_ts timestamp_ntz, temp_min double, temp_mean double, "
     "temp_max double, wind_max double, precip double, source_file string"
 )
 _SCHEMAS = {
+    "taken_files": "file_id bigint",
     "clean_rows": _ROW,
     "rejected_rows": f"{_ROW}, obs_text string, reason string, bad_columns string",
     "refused_files": (
@@ -26,18 +34,63 @@ _SCHEMAS = {
 class UploadIngest(StreamJob):
     """Validate, read and clean a stream of uploads, each ``file_id`` once.
 
-    The ledger's tables are ``clean_rows`` and the two quarantines ``rejected_rows`` and ``refused_files``.
+    The ledger's tables are ``clean_rows``, the two quarantines ``rejected_rows`` and ``refused_files``, and the ids
+    of all ``taken_files``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         tables = {name: Table(empty_table(spark, schema)) for name, schema in _SCHEMAS.items()}
         super().__init__(folder, Ledger(folder, **tables))
+        self._rules = rules
+
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        # Ids alone decide what is new, so contents are shuffled only where one batch brings a file twice.
+        ids = stage(self._untaken(rows.groupBy("file_id").count()))
+        new = rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids, "file_id")
+        self._take_in(new.where("count = 1").union(new.where("count > 1").dropDuplicates(["file_id"])), batch)
+
+    def _untaken(self, files: DataFrame) -> DataFrame:
+        return files.join(self.ledger.read("taken_files"), "file_id", "left_anti")
+
+    def _take_in(self, uploads: DataFrame, batch: BatchId | None = None) -> None:
+        with cached(open_files(uploads)) as files:
+            rows = data_rows(files, self._rules.date_formats)
+            tables = {
+                "taken_files": files.where("records_before = 0"),
+                "clean_rows": clean(rows, self._rules),
+                "rejected_rows": rejected(rows, self._rules),
+                "refused_files": refused_files(files, uploads),
+            }
+            self.ledger.commit(tables, batch)
+
+
+class FolderIngest(UploadIngest):
+    """The same for the files that appear under ``landing``, whatever their names and sizes.
+
+    Its stream is a clock. Each tick lists the folder and takes in the new files, about ``batch_bytes`` per commit.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        landing: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        batch_bytes: int = MAX_BATCH_BYTES,
+    ):
+        super().__init__(spark, folder, rules)
+        self._spark, self._landing, self._batch_bytes = spark, landing, batch_bytes
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["file_id"])
+    def watch(self, every: str | None = None) -> StreamingQuery:
+        """Take what has arrived and stop, or with ``every`` keep looking."""
+        return self.start(self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load(), every)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        with cached(open_files(batch)) as files:
-            rows = data_rows(files)
-            quarantined = {"rejected_rows": rejected(rows), "refused_files": refused_files(files, batch)}
-            self.ledger.commit({"clean_rows": clean(rows), **quarantined}, tag)
+    def take(self, rows: DataFrame, number: int) -> None:
+        with short_lived(self._spark):
+            self.ledger.refresh()
+            new = stage(self._untaken(list_files(self._spark, self._landing)))
+            files, size = new.agg(F.count("*"), F.zeroifnull(F.sum(F.col("size") + 1))).first()
+            parts = min(files, math.ceil(size / self._batch_bytes))
+            for part in range(parts):
+                with cached(load_files(new.where(F.pmod("file_id", F.lit(parts)) == part))) as uploads:
+                    self._take_in(uploads)

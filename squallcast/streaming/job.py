@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint, tables that change once per batch, and replay of stored rows."""
 
+import math
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
@@ -9,15 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from squallcast.session import cached
-from squallcast.sources.ledger import Ledger
+from squallcast.sources.ledger import BatchId, Ledger
 from squallcast.sources.scratch import short_lived, temporary_folder
+from squallcast.sources.tables import read_json
+
+# A backlog is worked off in batches of this size. What does not fit waits for the next; nothing is dropped.
+MAX_BATCH_BYTES = 8 << 30
+_MAX_REPLAYED_ROWS = 200_000_000
 
 
 class StreamJob(ABC):
-    """A stream whose results, and any state beyond Spark's own, live in a ledger under ``folder``.
+    """A stream whose checkpoint lies under ``folder``, and whose results and further state live in a ledger.
 
-    Each batch is one commit tagged with the batch's number. After a stop, Spark delivers the unfinished batch
-    again: it is then either applied for the first time or recognized and skipped.
+    Each batch is one commit that notes the stream's id and the batch's number. After a stop, Spark delivers the
+    unfinished batch again: it is then either applied for the first time or recognized and skipped.
     """
 
     output_mode = "append"
@@ -38,38 +44,46 @@ class StreamJob(ABC):
             .start()
         )
 
-    def take(self, batch: DataFrame, number: int) -> None:
-        tag = f"batch{number}"
-        with cached(batch), short_lived(batch.sparkSession):
+    def take(self, rows: DataFrame, number: int) -> None:
+        batch = BatchId(read_json(rows.sparkSession, f"{self.folder}/checkpoint/metadata")["id"], number)
+        with cached(rows), short_lived(rows.sparkSession):
             # Spark commits its state stores only when a batch is read to the end, even one that is then skipped.
-            if batch.count() and not self.ledger.has(tag):
-                self.apply(batch, tag)
+            has_rows = rows.count() > 0
+            self.ledger.refresh()
+            if has_rows and not self.ledger.has(batch):
+                self.apply(rows, batch)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is a streaming plan."""
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        """Commit one prepared batch to the ledger under ``tag``."""
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        """Commit the prepared rows of one batch to the ledger."""
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """The rows of Parquet files as they land in a folder."""
-    return spark.readStream.schema(schema).parquet(folder)
+def read_stream(
+    spark: SparkSession, folder: str, schema: str | StructType, batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The rows of Parquet files as they land in a folder, oldest first and about ``batch_bytes`` at a time."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
 def replay(rows: DataFrame, job: StreamJob, arrival: str = "received_at", batches: int = 2) -> None:
     """Feed a stored table to a new job as if it were arriving, in about equal batches by the time ``arrival``.
 
-    The job is stopped after each batch and resumed from its checkpoint for the next.
+    There are at least ``batches`` of them, and more for a large table. The job is stopped after each and resumed from
+    its checkpoint for the next.
     """
     spark, time = rows.sparkSession, F.col(arrival)
     landing = temporary_folder(spark, "landing")
+    batches = max(batches, math.ceil(rows.count() / _MAX_REPLAYED_ROWS))
     levels = [(batch + 1) / batches for batch in range(batches)]
-    ends = rows.agg(F.percentile_approx(time, levels, 100).cast("array<string>")).first()[0] or []
+    ends = rows.agg(F.percentile_approx(time, levels, 50 * batches).cast("array<string>")).first()[0] or []
     cuts = [F.lit(end).cast("timestamp_ntz") for end in ends[:-1]]
     for after, until in pairwise([F.lit(None), *cuts, F.lit(None)]):
         is_due = (after.isNull() | (time > after)) & (until.isNull() | (time <= until))
         rows.where(is_due).write.mode("append").parquet(landing)
-        job.start(read_stream(spark, landing, rows.schema)).awaitTermination()
+        # The files of one slice are in no order of arrival among themselves, so they must stay one batch.
+        job.start(read_stream(spark, landing, rows.schema, batch_bytes=None)).awaitTermination()

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from squallcast.ml.bundle import load_bundle
+from squallcast.operators.cleaning import DEFAULT_RULES, CleaningRules
 from squallcast.plans import layout
 from squallcast.plans.monitor import stored_profiles
 from squallcast.schema import TABLE_SCHEMAS
 from squallcast.sources.filesystem import existing_paths
-from squallcast.sources.uploads import watch_files
-from squallcast.streaming.alerts import FirstRedAlerts, ModelAlerts, RearmedAlerts
+from squallcast.streaming.alerts import FirstRedAlerts, ModelAlerts, ObservationAlerts, RearmedAlerts
 from squallcast.streaming.features import WindowFeatures
-from squallcast.streaming.ingest import UploadIngest
-from squallcast.streaming.job import StreamJob, read_stream
+from squallcast.streaming.ingest import FolderIngest, UploadIngest
+from squallcast.streaming.job import MAX_BATCH_BYTES, StreamJob, read_stream
 from squallcast.streaming.totals import CurrentStatus, MonthlyRainfall
 
 # Each job, and what lands in its folder: the delivered files themselves, or Parquet files of the named table.
@@ -20,6 +20,7 @@ STREAMS = {
     "ingest": "files",
     "features": "observations",
     "rainfall": "observations",
+    "live": "observations",
     "status": "situations",
     "first-red": "situations",
     "rearmed": "situations",
@@ -35,16 +36,20 @@ def start_stream(
     stations: DataFrame,
     alert_states: DataFrame,
     every: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
-    """Start or resume one of ``STREAMS``. Its checkpoint and tables get a folder of their own in ``output_dir``."""
+    """Start or resume one of ``STREAMS``. ``rules`` apply to delivered files."""
     (landing,), source = existing_paths(spark, landing), STREAMS[name]
-    stream = watch_files(spark, landing) if source == "files" else read_stream(spark, landing, TABLE_SCHEMAS[source])
-    return stream_job(spark, name, output_dir, stations, alert_states).start(stream, every)
+    job = stream_job(spark, name, output_dir, stations, alert_states)
+    if source == "files":
+        return FolderIngest(spark, job.folder, landing, rules, batch_bytes).watch(every)
+    return job.start(read_stream(spark, landing, TABLE_SCHEMAS[source], batch_bytes), every)
 
 
 def stream_job(spark: SparkSession, name: str, output_dir: str, stations: DataFrame, states: DataFrame) -> StreamJob:
     """The job of that name in ``output_dir``, whose ``ledger`` reads the tables it has written so far."""
-    folder = f"{output_dir}/{layout.STREAMS}/{name}"
+    folder, model_folder = f"{output_dir}/{layout.STREAMS}/{name}", f"{output_dir}/{layout.MODEL}"
 
     def profiles() -> DataFrame:
         return stored_profiles(spark, output_dir, stations)
@@ -53,9 +58,10 @@ def stream_job(spark: SparkSession, name: str, output_dir: str, stations: DataFr
         "ingest": lambda: UploadIngest(spark, folder),
         "features": lambda: WindowFeatures(spark, folder),
         "rainfall": lambda: MonthlyRainfall(spark, folder),
+        "live": lambda: ObservationAlerts(output_dir, states),
         "status": lambda: CurrentStatus(folder, profiles()),
-        "first-red": lambda: FirstRedAlerts(folder, profiles(), states),
-        "rearmed": lambda: RearmedAlerts(folder, profiles(), states),
-        "model": lambda: ModelAlerts(folder, profiles(), states, load_bundle(spark, f"{output_dir}/{layout.MODEL}")),
+        "first-red": lambda: FirstRedAlerts(output_dir, profiles(), states),
+        "rearmed": lambda: RearmedAlerts(output_dir, profiles(), states),
+        "model": lambda: ModelAlerts(output_dir, profiles(), states, load_bundle(spark, model_folder)),
     }
     return builders[name]()

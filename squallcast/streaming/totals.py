@@ -8,7 +8,7 @@ from squallcast.operators.cleaning import clean
 from squallcast.operators.gate import EVENT_ORDER
 from squallcast.operators.situations import with_status, without_bad_values
 from squallcast.schema import STATION
-from squallcast.sources.ledger import Ledger, Table
+from squallcast.sources.ledger import BatchId, Ledger, Table
 from squallcast.sources.scratch import stage
 from squallcast.sources.tables import empty_table
 from squallcast.streaming.job import StreamJob
@@ -34,8 +34,8 @@ class MonthlyRainfall(StreamJob):
             F.sum("precip").alias("precip_total"),
         )
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        self.ledger.commit({"months": batch}, tag)
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        self.ledger.commit({"months": rows}, batch)
 
 
 class CurrentStatus(StreamJob):
@@ -55,6 +55,6 @@ class CurrentStatus(StreamJob):
         latest = F.max_by(F.struct(*stream.columns), F.struct(*EVENT_ORDER))
         return stream.groupBy(STATION).agg(latest.alias("latest")).select("latest.*")
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        graded = with_status(without_bad_values(batch).join(self._profiles, STATION, "left"))
-        self.ledger.commit({"statuses": graded}, tag)
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        graded = with_status(without_bad_values(rows).join(self._profiles, STATION, "left"))
+        self.ledger.commit({"statuses": graded}, batch)

@@ -5,14 +5,15 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from squallcast.ml.bundle import load_bundle
 from squallcast.operators.cleaning import clean
+from squallcast.plans.baseline import fix_baseline
 from squallcast.queries import inputs, intake, models, streams
 from squallcast.queries.plain_sql import statement
 from squallcast.sources.tables import load_table
-from squallcast.sources.uploads import watch_files
-from squallcast.streaming.alerts import FirstRedAlerts, RearmedAlerts
+from squallcast.streaming.alerts import FirstRedAlerts, ObservationAlerts, RearmedAlerts
 from squallcast.streaming.features import WindowFeatures
-from squallcast.streaming.ingest import UploadIngest
+from squallcast.streaming.ingest import FolderIngest, UploadIngest
 from squallcast.streaming.job import read_stream, replay
 from squallcast.streaming.totals import MonthlyRainfall
 from tests.samples import START, csv_text, observation, situation, upload
@@ -81,9 +82,9 @@ def test_a_copy_delivered_in_a_later_batch_does_not_alert_again(spark, tmp_path)
 @pytest.mark.parametrize("stops_after_commit", [False, True])
 def test_a_batch_interrupted_by_a_stop_counts_once(spark, tmp_path, stops_after_commit):
     class Interrupted(MonthlyRainfall):
-        def apply(self, batch, tag):
+        def apply(self, rows, batch):
             if stops_after_commit:
-                super().apply(batch, tag)
+                super().apply(rows, batch)
             raise InterruptedError("stopped for the test")
 
     folder, rain = str(tmp_path / "job"), table(spark, "observations", [observation(1, precip=2.0)])
@@ -99,7 +100,7 @@ def test_ingest_takes_each_file_once_and_quarantines_the_rest(spark, tmp_path):
     text = csv_text([observation(1, obs_ts="n/a"), observation(2, precip=-1.0)])
     first = upload(1, "a.csv", text)
     again = {**first, "received_at": START + timedelta(days=9)}
-    for part in ([first, upload(2, "a.txt", text)], [again, upload(3, "a.csv", text)]):
+    for part in ([first, first, upload(2, "a.txt", text)], [again, upload(3, "a.csv", text)]):
         job = UploadIngest(spark, str(tmp_path / "job"))
         deliver(job, tmp_path / "landing", table(spark, "uploads", part))
     taken = job.ledger.read("clean_rows").select("file_id", "row_no", "precip")
@@ -108,15 +109,27 @@ def test_ingest_takes_each_file_once_and_quarantines_the_rest(spark, tmp_path):
     assert job.ledger.read("refused_files").select("file_id", "verdict").collect() == [(2, "unsupported_format")]
 
 
-def test_ingest_picks_up_new_files_from_a_folder(spark, tmp_path):
+def test_ingest_gives_every_new_file_in_a_folder_a_verdict(spark, tmp_path):
     inbox = tmp_path / "inbox/station_id=4"
     inbox.mkdir(parents=True)
-    job = UploadIngest(spark, str(tmp_path / "job"))
-    for day in (1, 2):
-        (inbox / f"day {day}.csv").write_text(csv_text([observation(day)]))
-        job.start(watch_files(spark, str(inbox.parent))).awaitTermination()
+    text = csv_text([observation(1)])
+    for files in ({}, {"day 1.csv": text, "empty.csv": ""}, {"_day 2.csv": text}, {}):
+        for name, content in files.items():
+            (inbox / name).write_text(content)
+        job = FolderIngest(spark, str(tmp_path / "job"), str(inbox.parent), batch_bytes=1)
+        job.watch().awaitTermination()
     rows = job.ledger.read("clean_rows").select("station_id", "source_file")
-    assert sorted(rows.collect()) == [(4, "day 1.csv"), (4, "day 2.csv")]
+    assert sorted(rows.collect()) == [(4, "_day 2.csv"), (4, "day 1.csv")]
+    assert job.ledger.read("refused_files").select("file_name", "verdict").collect() == [("empty.csv", "unreadable")]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_and_loses_nothing(spark, tmp_path):
+    rain = table(spark, "observations", [observation(day, precip=1.0) for day in range(1, 10)])
+    rain.repartitionByRange(3, "seq").write.parquet(str(tmp_path / "landing"))
+    job = MonthlyRainfall(spark, str(tmp_path / "job"))
+    job.start(read_stream(spark, str(tmp_path / "landing"), rain.schema, batch_bytes=1)).awaitTermination()
+    assert column(job.ledger.read("months"), "precip_total") == [9.0]
+    assert len(list((tmp_path / "job/_commits").glob("0*"))) == 3
 
 
 def test_ingest_equals_reading_all_files_at_once(spark, small_dir):
@@ -134,3 +147,47 @@ def test_the_model_stream_alerts_on_each_open_stations_first_red(spark, tiny_dir
     closed = tables.sql("SELECT station_id FROM alert_states WHERE split_part(state_line, '|', 1) = 'RED'").df()
     first_reds = rows[(rows.status == "RED") & ~rows.station_id.isin(closed.station_id)].groupby("station_id").head(1)
     assert len(first_reds) and rows.seq[rows.alert_sent].tolist() == first_reds.seq.tolist()
+
+
+def test_live_observations_continue_history_under_its_thresholds(spark, awkward_dir, tmp_path, either_way):
+    cutoff, folder = "2021-02-20", str(tmp_path)
+    history, arrivals = inputs.deliveries(spark, awkward_dir, cutoff)
+    assert fix_baseline(history, load_table(spark, awkward_dir, "stations"), folder)
+    job = ObservationAlerts(folder, load_table(spark, awkward_dir, "alert_states"))
+    replay(arrivals, job, batches=3)
+    scored = job.ledger.read("scored_rows")
+
+    tables = duck(awkward_dir)
+    tables.execute(
+        f"""CREATE TABLE timely AS
+            SELECT * EXCLUDE (parsed_ts, reason), received_at >= '{cutoff}' AS is_new,
+                   row_number() OVER (ORDER BY greatest(received_at, TIMESTAMP '{cutoff}'), is_new, seq) AS arrival
+            FROM ({statement("checked_observations")})
+            WHERE reason IS NULL
+            QUALIFY NOT is_new OR parsed_ts = max(parsed_ts) OVER (PARTITION BY station_id ORDER BY received_at, seq);
+            CREATE OR REPLACE VIEW observations AS FROM timely WHERE NOT is_new;
+            CREATE TABLE fixed AS
+            FROM ({statement("label_thresholds")}) SEMI JOIN ({statement("live_thresholds")}) USING (station_id);
+            CREATE OR REPLACE VIEW observations AS SELECT * REPLACE (arrival AS seq) FROM timely"""
+    )
+    expected = tables.sql(
+        f"""SELECT timely.seq, precip_sum_7, temp_std_14, wet_streak,
+                   if(greatest(precip, 0) >= precip_q90, 2, 0) + if(precip_sum_7 >= precip_sum_7_q90, 2, 0)
+                   + (wind_max >= wind_max_q90)::INT + (temp_max >= temp_max_q95)::INT
+                   + (temp_min <= temp_min_q10)::INT + (wet_streak >= 3)::INT AS risk_score
+            FROM timely
+            JOIN fixed USING (station_id)
+            JOIN ({statement("rolling_features")}) AS rolling ON rolling.seq = arrival
+            JOIN ({statement("wet_streaks")}) AS streaks ON streaks.seq = arrival
+            WHERE is_new AND remark IS NOT NULL"""
+    ).to_arrow_table()
+    assert_same_rows(scored.select(expected.column_names), expected)
+    rescored = load_bundle(spark, f"{folder}/model").score(scored)
+    assert_same_rows(scored.select("seq", "probability"), rescored.select("seq", "probability"))
+
+    aside = job.ledger.read("set_aside")
+    assert {"late", "no_history", "bad_date"} <= set(column(aside, "reason"))
+    assert sorted(column(aside, "seq") + column(scored, "seq")) == column(arrivals, "seq")
+    reds = arrivals.join(scored.where("status = 'RED' AND station_id = 1"), "seq", "left_semi")
+    first_red = column(reds, "seq", "received_at", "seq")[:1]
+    assert first_red == column(scored.where("alert_sent"), "seq") == column(job.store.outbox(), "situation_id") != []
