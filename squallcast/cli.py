@@ -3,10 +3,14 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squallcast.operators.cleaning import CleaningRules
+from squallcast.operators.settings import RunSettings
 from squallcast.plans import dispatch, layout
+from squallcast.plans.baseline import fix_baseline
 from squallcast.plans.end_to_end import run_files
 from squallcast.plans.incremental import merge_corrections, refresh_processed
 from squallcast.plans.monitor import load_processed, monitor_saved_model, stored_profiles
@@ -17,6 +21,7 @@ from squallcast.schema import STATION, TABLE_SCHEMAS
 from squallcast.session import get_session
 from squallcast.sources.alert_store import AlertStore
 from squallcast.sources.tables import empty_table, read_as, write_csv, write_table
+from squallcast.streaming.job import MAX_BATCH_BYTES
 from squallcast.streaming.launch import STREAMS, start_stream
 
 # The optional input tables, each a Parquet table or a CSV file.
@@ -25,6 +30,7 @@ _TABLE_HELP = {
     "alert_states": "the gate's memory from before the first run",
     "scenarios": "what-if readings to try on every station",
 }
+_DATE_FORMAT_HELP = "a form of date to accept besides ISO, such as dd.MM.yyyy; may be repeated"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,12 +69,23 @@ def _parser() -> ArgumentParser:
     add("refresh", _refresh)
     add("merge", _merge)
     add("train", _train)
-    add("monitor", _monitor, "stations", "alert_states", "scenarios", inputs=None)
+    monitor = add("monitor", _monitor, "stations", "alert_states", "scenarios", inputs=None)
     alerts = add("dispatch", _dispatch, "stations", "alert_states")
     alerts.add_argument("--rearm", action="store_true", help="alert each time a station turns red, not just once")
+    add("judge", _judge, "stations", "alert_states")
+    add("baseline", _baseline, "stations")
     stream = add("stream", _stream, "stations", "alert_states", inputs=1)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" or so')
+    stream.add_argument("--batch-bytes", type=int, default=MAX_BATCH_BYTES, help="bytes of a backlog per batch")
+    for command in (run, files, table, stream):
+        command.add_argument("--date-format", action="append", default=[], metavar="PATTERN", help=_DATE_FORMAT_HELP)
+    for command in (run, monitor):
+        for_all = command.add_argument_group("settings for all stations, in place of their own")
+        for_all.add_argument("--precip-limit", type=float, metavar="MM")
+        for_all.add_argument("--prob-limit", type=float, metavar="PROBABILITY")
+        for_all.add_argument("--score-limit", type=int, metavar="POINTS")
+        for_all.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("START", "END"))
     query = add("query", _query, inputs=None)
     query.add_argument("name", choices=sorted(catalog()), metavar="NAME")
     query.add_argument("--data", required=True, metavar="FOLDER", help="holds <table>.parquet for each input table")
@@ -78,19 +95,21 @@ def _parser() -> ArgumentParser:
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read CSV files and workbooks, compare the models and save the winner."""
     settings = _table(spark, options, "stations"), _table(spark, options, "alert_states")
-    outcome = run_files(spark, options.input, options.output, options.monitor, *settings)
+    choices = {"rules": _rules(options), "run": _run_settings(options)}
+    outcome = run_files(spark, options.input, options.output, options.monitor, *settings, **choices)
     return outcome.leaderboard.orderBy("place") if outcome.statuses is None else _key_figures(outcome.statuses)
 
 
 def _prepare_files(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build the processed table from CSV files and workbooks."""
-    return _size(prepare_files(spark, options.input, options.output, not options.keep_sparse_rows))
+    return _size(prepare_files(spark, options.input, options.output, not options.keep_sparse_rows, _rules(options)))
 
 
 def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build the processed table from tables of observations."""
     keys = () if options.single_series else (STATION,)
-    return _size(prepare_table(spark, options.input, options.output, keys, not options.keep_sparse_rows))
+    strict = not options.keep_sparse_rows
+    return _size(prepare_table(spark, options.input, options.output, keys, strict, _rules(options)))
 
 
 def _export(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -121,7 +140,7 @@ def _monitor(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report on every station with the saved model and send red alerts."""
     settings = _table(spark, options, "stations"), _table(spark, options, "alert_states")
     scenarios = _table(spark, options, "scenarios") if options.scenarios else None
-    return _key_figures(monitor_saved_model(spark, options.output, *settings, scenarios))
+    return _key_figures(monitor_saved_model(spark, options.output, *settings, scenarios, _run_settings(options)))
 
 
 def _dispatch(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -134,10 +153,25 @@ def _dispatch(spark: SparkSession, options: Namespace) -> DataFrame:
     return store.outbox().drop("body")
 
 
+def _judge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Score a table of situations with the saved model and send red alerts."""
+    settings = _table(spark, options, "stations"), _table(spark, options, "alert_states")
+    graded = dispatch.send_model_reds(read_as(spark, options.input, "situations"), options.output, *settings)
+    return write_table(graded, f"{options.output}/{layout.LIVE_VERDICTS}")
+
+
+def _baseline(spark: SparkSession, options: Namespace) -> None:
+    """Fix the thresholds and the model that the live stream judges observations by."""
+    history = read_as(spark, options.input, "observations")
+    if not fix_baseline(history, _table(spark, options, "stations"), options.output):
+        raise ValueError("The history needs both normal and extreme rows to train a model")
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job on the files that land in a folder."""
     settings = _table(spark, options, "stations"), _table(spark, options, "alert_states")
-    start_stream(spark, options.name, *options.input, options.output, *settings, options.every).awaitTermination()
+    choices = options.every, _rules(options), options.batch_bytes
+    start_stream(spark, options.name, *options.input, options.output, *settings, *choices).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -148,6 +182,14 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return write_table(result, f"{options.output}/{options.name}")
 
 
+def _rules(options: Namespace) -> CleaningRules:
+    return CleaningRules(date_formats=tuple(options.date_format))
+
+
+def _run_settings(options: Namespace) -> RunSettings:
+    return RunSettings(options.precip_limit, options.prob_limit, options.score_limit, options.period)
+
+
 def _table(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
     path = getattr(options, name)
     return read_as(spark, path, name) if path else empty_table(spark, TABLE_SCHEMAS[name])

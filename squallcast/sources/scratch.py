@@ -26,10 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or f"{_warehouse(spark)}/scratch")
-        # Spark has just made a folder of this application's own in there.
-        system, location = locate(spark, context.getCheckpointDir())
-        system.deleteOnExit(location)
+        context.setCheckpointDir(_own_folder(spark, configured or f"{_warehouse(spark)}/scratch", "application"))
     return context.getCheckpointDir()
 
 
@@ -40,10 +37,7 @@ def new_output_folder(spark: SparkSession) -> str:
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that is removed when the application ends, or with the enclosing ``short_lived`` block."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    system, location = locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+    folder = _own_folder(spark, shared_folder(spark), purpose)
     _made_in_block.get([]).append(folder)
     return folder
 
@@ -78,5 +72,14 @@ def stage(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def _own_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder with a new name, which goes again when the application ends."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def _warehouse(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir')}/squallcast"
