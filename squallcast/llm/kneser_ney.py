@@ -8,15 +8,26 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squallcast.llm.batches import Batches, batches_to_rows, bounds_of, map_batches, map_rows, owners, run_bounds, text_of
+from squallcast.llm.batches import (
+    Batches,
+    batches_to_rows,
+    bounds_of,
+    map_batches,
+    map_rows,
+    owners,
+    run_bounds,
+    text_of,
+)
 from squallcast.llm.ngrams import (
     BOUNDARY,
     ID_BITS,
@@ -45,6 +56,11 @@ _SPECTRUM, _QUESTIONS = 0, 4
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _MOST_COPIED_SHARDS = 1_000_000
 _PARTS_SCHEMA = "lang string, shard int, part int, packed binary"
+_ROUTE = ("lang", "shard", "lane")
+_DOCUMENT = ("doc_id", "variant", "lang")
+_SUMS = ("logs", "predicted", "ends")
+
+Lanes = defaultdict[str | None, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -64,13 +80,8 @@ def train(trusted: DataFrame, words_per_shard: int = WORDS_PER_SHARD) -> Languag
     trigrams = settle(_trigram_counts(texts, vocabulary))
     with settled(_continuation_counts(trigrams)) as bigrams:
         unigrams = bigrams.groupBy("lang", F.col("key").bitwiseAND(ID_MASK).alias("key")).count()
-        # The spectrum says how many n-grams of each order were counted once, twice, three and four times.
-        spectra = [trigrams.select("lang", F.posexplode("spectrum")).selectExpr("lang", "8L + pos as key", "col")]
-        for first_key, counts in ((0, unigrams), (4, bigrams)):
-            spectra.append(counts.where("count <= 4").select("lang", first_key + F.col("count") - 1, F.lit(1)))
-        spectrum = spectra[0].union(spectra[1]).union(spectra[2]).groupBy("lang", "key").agg(F.sum("col").alias("count"))
-        lower = [_dealt(counts, part, vocabulary) for part, counts in enumerate((spectrum, unigrams, bigrams))]
-        parts = settle(lower[0].union(lower[1]).union(lower[2]))
+        lower = _spectrum(unigrams, bigrams, trigrams), unigrams, bigrams
+        parts = settle(reduce(DataFrame.union, [_dealt(counts, part, vocabulary) for part, counts in enumerate(lower)]))
     highest = trigrams.select("lang", "shard", F.lit(3), "packed")
     return LanguageModel(vocabulary, parts.union(highest), trigrams.select("lang", "shard", "words"), texts.count())
 
@@ -81,60 +92,21 @@ def perplexities(docs: DataFrame, model: LanguageModel, words_per_task: int = WO
     The perplexity is null in a language that the model has no text of. A null or empty text has only an end.
     Repeated rows give one row, and a null id is an id like any other.
     """
-    spark, vocabulary = docs.sparkSession, model.vocabulary
     texts = docs.select("doc_id", F.col("lang").cast("string"), text_of()).withColumn("variant", F.hash("text"))
     lanes = _lanes(model, docs.count() / max(model.texts, 1) / words_per_task)
-    one_lane = np.ones(vocabulary.shards, np.int64)
-    schema = f"{_PARTS_SCHEMA}, lane int, doc_ids array<long>, variants array<int>"
-
-    def ask(batches: Batches) -> Iterator[tuple]:
-        for lang, batch in by_language(batches):
-            trigrams, row = vocabulary.trigrams(batch["text"])
-            uses, times = np.unique((trigrams << ID_BITS | row).view(np.uint64), return_counts=True)
-            shard = vocabulary.trigram_shards((uses >> ID_BITS).view(np.int64))
-            uses, variants = uses.view(np.int64), batch["variant"].to_numpy()
-            spreader = batch["doc_id"].fill_null(0).to_numpy() ^ variants
-            lane = spreader[uses & ID_MASK] % lanes.get(lang, one_lane)[shard]
-            for route, chosen in groups_of(shard << 32 | lane):
-                row = uses[chosen] & ID_MASK
-                asks = np.bincount(row, minlength=len(batch)) > 0
-                packed = pack(uses[chosen] - row + bounds_of(asks)[row], times[chosen])
-                doc_ids = batch["doc_id"].filter(asks).to_pylist()
-                yield lang, route >> 32, _QUESTIONS, packed, route & 0xFFFFFFFF, doc_ids, variants[asks]
-
-    def copy(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for lang, shard, part, packed in rows:
-            for lane in range(lanes.get(lang, one_lane)[shard]):
-                yield lang, shard, part, packed, lane, None, None
-
-    def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (lang, _, _), parts in groupby(rows, itemgetter(0, 1, 4)):
-            shard = _Shard(vocabulary.size)
-            for part, pieces in groupby(parts, itemgetter(2)):
-                if part != _QUESTIONS:
-                    shard.load(part, *add_up(piece[3] for piece in pieces))
-                    continue
-                for _, _, _, packed, _, doc_ids, variants in pieces:
-                    uses, times = unpack(packed)
-                    trigrams = (uses.view(np.uint64) >> ID_BITS).view(np.int64)
-                    terms = shard.log_probabilities(trigrams), 1, trigrams & ID_MASK == BOUNDARY
-                    yield lang, doc_ids, variants, *(np.bincount(uses & ID_MASK, times * term) for term in terms)
-
-    questions = batches_to_rows(texts, ask, schema)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(sum(map(sum, lanes.values()))))
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(sum(map(sum, lanes.values()))))
     joined = (
-        questions.union(map_rows(model.parts, copy, schema))
-        .repartition(tasks, "lang", "shard", "lane")
-        .sortWithinPartitions("lang", "shard", "lane", "part")
+        _questions(texts, model.vocabulary, lanes)
+        .unionByName(_copies(model.parts, lanes), allowMissingColumns=True)
+        .repartition(tasks, *_ROUTE)
+        .sortWithinPartitions(*_ROUTE, "part")
     )
-    sums = "log_sum array<double>, predicted array<double>, ends array<double>"
     return (
-        map_rows(joined, answer, f"lang string, doc_id array<long>, variant array<int>, {sums}")
-        .select("lang", F.inline(F.arrays_zip("doc_id", "variant", "log_sum", "predicted", "ends")))
-        .groupBy("doc_id", "variant", "lang")
+        _per_document(_answers(joined, model.vocabulary.size))
+        .groupBy(*_DOCUMENT)
         .agg(
             (F.sum("predicted") / F.sum("ends") - 1).cast("long").alias("n_words"),
-            F.nanvl(F.exp(-F.sum("log_sum") / F.sum("predicted")), F.lit(None)).alias("perplexity"),
+            F.nanvl(F.exp(-F.sum("logs") / F.sum("predicted")), F.lit(None)).alias("perplexity"),
         )
         .drop("variant")
     )
@@ -200,8 +172,8 @@ def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
             yield lang, shard, pack(trigrams, counts), int(counts.sum()), spectrum
 
-    partial = batches_to_rows(texts, count, "lang string, shard int, packed binary")
-    shards = partial.repartition("lang", "shard").sortWithinPartitions("lang", "shard")
+    tallies = batches_to_rows(texts, count, "lang string, shard int, packed binary")
+    shards = tallies.repartition("lang", "shard").sortWithinPartitions("lang", "shard")
     return map_rows(shards, merge, "lang string, shard int, packed binary, words long, spectrum array<long>")
 
 
@@ -214,8 +186,18 @@ def _continuation_counts(trigrams: DataFrame) -> DataFrame:
                 keys, counts = np.unique(bigrams_of(unpack(packed.as_py())[0]), return_counts=True)
                 yield {"lang": pa.repeat(lang, len(keys)), "key": keys, "count": counts}
 
-    partial = map_batches(trigrams.select("lang", "packed"), count, "lang string, key long, count long")
-    return partial.groupBy("lang", "key").agg(F.sum("count").alias("count"))
+    tallies = map_batches(trigrams.select("lang", "packed"), count, "lang string, key long, count long")
+    return tallies.groupBy("lang", "key").agg(F.sum("count").alias("count"))
+
+
+def _spectrum(unigrams: DataFrame, bigrams: DataFrame, trigrams: DataFrame) -> DataFrame:
+    """Per language, how many n-grams were counted once, twice, three and four times, under four keys per order."""
+    rare = [
+        unigrams.where("count <= 4").selectExpr("lang", "count - 1 AS key", "1L AS count"),
+        bigrams.where("count <= 4").selectExpr("lang", "4 + count - 1", "1L"),
+        trigrams.select("lang", F.posexplode("spectrum")).selectExpr("lang", "8L + pos", "col"),
+    ]
+    return reduce(DataFrame.union, rare).groupBy("lang", "key").agg(F.sum("count").alias("count"))
 
 
 def _dealt(counts: DataFrame, part: int, vocabulary: Vocabulary) -> DataFrame:
@@ -235,10 +217,78 @@ def _dealt(counts: DataFrame, part: int, vocabulary: Vocabulary) -> DataFrame:
     return batches_to_rows(counts.sortWithinPartitions("lang", "key"), deal, _PARTS_SCHEMA)
 
 
-def _lanes(model: LanguageModel, tasks_per_word: float) -> dict[str | None, np.ndarray]:
-    """For the languages with busy shards, the number of tasks per shard, judged by its share of the training text."""
-    busy = model.words.select("lang", "shard", F.ceil(F.col("words") * tasks_per_word).alias("lanes")).where("lanes > 1")
-    lanes = defaultdict(lambda: np.ones(model.vocabulary.shards, np.int64))
-    for lang, shard, count in busy.orderBy(F.desc("lanes"), "lang", "shard").limit(_MOST_COPIED_SHARDS).collect():
+def _lanes(model: LanguageModel, tasks_per_word: float) -> Lanes:
+    """Per language, the number of tasks that each shard is copied to, judged by its share of the training text."""
+    busy = model.words.withColumn("words", F.ceil(F.col("words") * tasks_per_word)).where("words > 1")
+    lanes = defaultdict(partial(np.ones, model.vocabulary.shards, np.int64))
+    for lang, shard, count in busy.orderBy(F.desc("words"), "lang", "shard").limit(_MOST_COPIED_SHARDS).collect():
         lanes[lang][shard] = count
-    return dict(lanes)
+    return lanes
+
+
+def _copies(parts: DataFrame, lanes: Lanes) -> DataFrame:
+    def copy(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((*row, lane) for row in rows for lane in range(lanes[row[0]][row[1]]))
+
+    return map_rows(parts, copy, f"{_PARTS_SCHEMA}, lane int")
+
+
+def _questions(texts: DataFrame, vocabulary: Vocabulary, lanes: Lanes) -> DataFrame:
+    """Per batch of documents and route, how often each of those documents has each trigram.
+
+    A packed key is a trigram followed by 16 bits that give the document's place in ``doc_id``.
+    """
+
+    def ask(batches: Batches) -> Iterator[tuple]:
+        for lang, batch in by_language(batches):
+            trigrams, row = vocabulary.trigrams(batch["text"])
+            uses, times = np.unique((trigrams << ID_BITS | row).view(np.uint64), return_counts=True)
+            shard = vocabulary.trigram_shards((uses >> ID_BITS).view(np.int64))
+            uses, variants = uses.view(np.int64), batch["variant"].to_numpy()
+            spreader = batch["doc_id"].fill_null(0).to_numpy() ^ variants
+            for route, chosen in groups_of(shard << 32 | spreader[uses & ID_MASK] % lanes[lang][shard]):
+                row = uses[chosen] & ID_MASK
+                asks = np.bincount(row, minlength=len(batch)) > 0
+                packed = pack(uses[chosen] - row + bounds_of(asks)[row], times[chosen])
+                asking = int(spreader[0]), batch["doc_id"].filter(asks).to_pylist(), variants[asks]
+                yield lang, route >> 32, _QUESTIONS, packed, route & 0xFFFFFFFF, *asking
+
+    schema = f"{_PARTS_SCHEMA}, lane int, batch long, doc_id array<long>, variant array<int>"
+    return batches_to_rows(texts, ask, schema)
+
+
+def _answers(joined: DataFrame, vocabulary_size: int) -> DataFrame:
+    """Per row of questions, each document's total of ``logs`` and its numbers of ``predicted`` words and ``ends``."""
+
+    def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, parts in groupby(rows, itemgetter(0, 1, 4)):
+            shard = _Shard(vocabulary_size)
+            for part, pieces in groupby(parts, itemgetter(2)):
+                if part != _QUESTIONS:
+                    shard.load(part, *add_up(piece[3] for piece in pieces))
+                    continue
+                for lang, _, _, packed, _, *asking in pieces:
+                    uses, times = unpack(packed)
+                    trigrams = (uses.view(np.uint64) >> ID_BITS).view(np.int64)
+                    terms = shard.log_probabilities(trigrams), 1, trigrams & ID_MASK == BOUNDARY
+                    yield lang, *asking, *(np.bincount(uses & ID_MASK, times * term) for term in terms)
+
+    sums = ", ".join(f"{name} array<double>" for name in _SUMS)
+    return map_rows(joined, answer, f"lang string, batch long, doc_id array<long>, variant array<int>, {sums}")
+
+
+def _per_document(answers: DataFrame) -> DataFrame:
+    """Bring the shards' answers to each batch together and add them up, so that no row per document and shard arises.
+
+    The batch only decides where that happens. The sums are right even if a repeated task cut its batches differently.
+    """
+
+    def add(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            columns = {name: batch[name].flatten() for name in ("doc_id", "variant", *_SUMS)}
+            rows = pa.table(columns | {"lang": batch["lang"].take(pc.list_parent_indices(batch["doc_id"]))})
+            totals = rows.group_by(_DOCUMENT, use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+            yield {name.removesuffix("_sum"): totals[name].combine_chunks() for name in totals.column_names}
+
+    schema = "doc_id long, variant int, lang string, " + ", ".join(f"{name} double" for name in _SUMS)
+    return map_batches(answers.repartition("batch").sortWithinPartitions("batch"), add, schema)
