@@ -89,7 +89,7 @@ def test_the_limit_per_task_holds_at_any_size(spark):
 
 
 @pytest.mark.parametrize("broadcast_up_to", [0, 1_000])
-def test_heavy_keys_that_are_too_many_to_list_or_broadcast_are_joined(spark, rows, records, monkeypatch, broadcast_up_to):
+def test_heavy_keys_too_many_to_list_or_broadcast_are_joined(spark, rows, records, monkeypatch, broadcast_up_to):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
     for module in (skew, series_module):
         monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", broadcast_up_to)
