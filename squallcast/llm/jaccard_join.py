@@ -27,6 +27,9 @@ from squallcast.operators.skew import lookup
 _TILE = ("bucket", "band", "low", "high")
 _HASHES_PER_STEP = 32
 _PAIRS_AT_ONCE = 1 << 17
+# For the narrow side of a join that grows with the corpus: it is hashed per partition and never broadcast, however
+# well it compresses, and the wide side needs no sort.
+_GROWS = "shuffle_hash"
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
         distinct = signed.groupBy("digest").agg(first, F.count("*").alias("copies"))
         nodes = settle(distinct.select("digest", "copies", "first.*"))
     with settled(_prune(_tiles(nodes, settings), settings)) as candidates:
-        links = settle(_verify(candidates.join(texts, ["doc_id", "variant"]), settings))
+        links = settle(_verify(candidates.hint(_GROWS).join(texts, ["doc_id", "variant"]), settings))
     classes = (
         nodes.select("digest", "copies", F.col("doc_id").alias("node"))
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -116,7 +119,7 @@ def _tiles(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     return (
         entries.drop("size")
-        .join(settle(shared.drop("texts")), "bucket")
+        .join(settle(shared.drop("texts")).hint(_GROWS), "bucket")
         .join(nodes.select("doc_id", "variant", "copies", "signature"), "doc_id")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
