@@ -73,10 +73,20 @@ def pack(pieces: DataFrame, capacity: int, carry: Sequence[str] = ("ids",)) -> D
             offsets = offset[run] + position * length
             yield {"item": batch["item"], "sequence_id": sequence[run] + copy, "offset": offsets}
 
-    schema = f"item {pieces.schema.simpleString()}, sequence_id long, offset long"
+    schema = f"item struct<{pieces.schema.toDDL()}>, sequence_id long, offset long"
     return map_batches(_number_by_length(pieces, demand), place, schema).select("item.*", "sequence_id", "offset")
 
 
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Per ``sequence_id`` of ``pack``, its pieces' ``ids`` end to end, and their ``doc_ids`` and ``offsets``."""
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    return placed.groupBy("sequence_id").agg(
+        F.aggregate(pieces["ids"], F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),
+        pieces["doc_id"].alias("doc_ids"),
+        pieces["offset"].alias("offsets"),
+    )
+
+
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     demand = np.zeros(capacity + 1, np.int64)

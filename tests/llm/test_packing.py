@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from squallcast.llm import queries
-from squallcast.llm.packing import cut_pieces, pack
+from squallcast.llm.packing import assemble_sequences, cut_pieces, pack
 from squallcast.llm.packing_plan import best_fit, knapsack_values, plan_packing
 from tests.llm.corpus import documents, odd_documents, unordered
 
@@ -76,6 +76,15 @@ def test_every_id_of_every_odd_row_gets_one_place(spark):
     assert max(lengths) <= 64 and len(lengths) <= sum(lengths) / 64 + 4
 
 
+def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
+    placed = pack(cut_pieces(documents(spark, odd_documents()[:8]), WORDS, 16, 1), 16)
+    sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}
+    for piece in placed.collect():
+        sequence = sequences[piece.sequence_id]
+        assert sequence.ids[4 * piece.offset :].startswith(piece.ids)
+        assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
+
+
 def test_a_frequent_length_is_placed_alike_under_any_partitioning(spark):
     pieces = documents(spark, [(n, 0, 0, 3 if n % 4 else n % 10 + 1) for n in range(2_000)], PIECES)
     first, second = (pack(pieces.repartition(tasks), 10, carry=[]).collect() for tasks in (1, 5))
