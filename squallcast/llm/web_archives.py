@@ -23,7 +23,7 @@ from squallcast.llm.batches import BATCH_BYTES, map_rows
 from squallcast.llm.storage import settle
 from squallcast.llm.warc_records import RECORD_SCHEMA, Record, base32, format_record, index_line, parse_record
 from squallcast.llm.zip_directory import DEFLATED, STORED, Member, members, read_range
-from squallcast.operators.skew import lookup
+from squallcast.operators.skew import MAX_BROADCAST_ROWS, lookup
 from squallcast.sources.filesystem import list_names, locate, qualified, task_filesystem
 
 # A writing task holds a package's index in memory.
@@ -62,6 +62,8 @@ def write_packages(
         .select(key, "original_id")
         .distinct()
     )
+    # While the revisits are few, the payloads are written where they are read.
+    revisits = revisits.hint("broadcast" if revisits.count() <= MAX_BROADCAST_ROWS else "shuffle_hash")
     records = (
         rows.select(key, "url", "payload")
         .join(revisits, "key", "left")
