@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squallcast.llm.storage import settle
+from squallcast.operators.skew import lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node from its parent's least parent."""
     upward = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
-    return edges.join(upward, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    return lookup(edges, upward, ["parent"], "node").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

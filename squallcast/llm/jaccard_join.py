@@ -109,7 +109,8 @@ def _signed(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 def _tiles(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every text that shares a bucket, once for each tile of its block."""
     width = 2 * settings.band_hashes
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
+    bands = [F.substring("signature", band * width + 1, width) for band in range(settings.bands)]
+    keys = [F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)]
     entries = nodes.select("doc_id", "size", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     load = F.greatest(F.count("*") / settings.block_texts, F.sum("size") / settings.block_shingles)
     shared = (
@@ -136,17 +137,17 @@ def _prune(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
 
     def prune(rows: Iterator[tuple]) -> Iterator[tuple]:
         for tile, group in groupby(rows, lambda row: row[: len(_TILE)]):
-            (_, band, low, high), members = tile, [row[len(_TILE) :] for row in group]
-            signatures = np.frombuffer(b"".join(member[-1] for member in members), "<u2").reshape(len(members), -1)
-            in_low = sum(member[0] == low for member in members)
-            band_keys = (signatures.reshape(len(members), settings.bands, -1)[:, : band + 1] @ factors).T.copy()
+            _, band, low, high = tile
+            blocks, ids, variants, copies, packed = zip(*[row[len(_TILE) :] for row in group])
+            signatures, in_low = np.frombuffer(b"".join(packed), "<u2").reshape(len(ids), -1), blocks.count(low)
+            band_keys = (signatures.reshape(len(ids), settings.bands, -1)[:, : band + 1] @ factors).T.copy()
             survives = _surviving_pairs(signatures, band_keys, in_low, 0 if low == high else in_low, steps)
             (involved,) = np.nonzero(survives.any(axis=0) | survives.any(axis=1))
-            for place, member in enumerate(involved):
-                yield *tile, place, *members[member][1:4], np.packbits(survives[member, involved]).tobytes()
+            for place, at in enumerate(involved):
+                yield *tile, place, ids[at], variants[at], copies[at], np.packbits(survives[at, involved]).tobytes()
 
-    schema = "bucket long, band int, low int, high int, place int, doc_id long, variant int, copies long, partners binary"
-    return map_rows(_by_tile(tiles, "block", "doc_id"), prune, schema)
+    member = "place int, doc_id long, variant int, copies long, partners binary"
+    return map_rows(_by_tile(tiles, "block", "doc_id"), prune, f"bucket long, band int, low int, high int, {member}")
 
 
 def _surviving_pairs(
