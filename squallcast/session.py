@@ -11,6 +11,8 @@ _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative fits and streams come back to the same plans, more of them than Spark's default keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
