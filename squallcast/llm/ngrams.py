@@ -114,8 +114,18 @@ def by_language(batches: Batches) -> Iterator[tuple[str | None, pa.RecordBatch]]
 
 
 def pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Compress keys and their counts byte plane by byte plane. Sorted n-grams then take two to three bytes each."""
-    planes = np.column_stack([keys, counts]).astype("<i8", copy=False).view(np.uint8).T
+    """Compress keys and their counts. Sorted n-grams take two to three bytes each.
+
+    A key is four ids. As long as the ids above it repeat the previous key's, an id is stored as its step from that
+    key's. The result is compressed byte plane by byte plane.
+    """
+    ids = keys.astype("<i8").view("<u2").reshape(-1, 4)
+    repeats = np.ones(len(keys) - 1, bool)
+    for column in ids.T[::-1]:
+        steps = np.diff(column)
+        column[1:] = np.where(repeats, steps, column[1:])
+        repeats &= steps == 0
+    planes = np.column_stack([ids.view("<i8"), counts]).astype("<i8", copy=False).view(np.uint8).T
     compressor = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
     end_of_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
     parts = [compressor.compress(plane.tobytes()) + compressor.flush(end_of_plane) for plane in planes]
@@ -125,8 +135,15 @@ def pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The keys and counts that ``pack`` was given."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1)
-    keys, counts = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[..., 0]
-    return keys, counts
+    keys, counts = planes.transpose(0, 2, 1).copy()
+    positions = np.arange(len(keys))
+    repeats = positions > 0
+    for column in keys.view("<u2").T[::-1]:
+        totals = np.cumsum(column, dtype=np.uint16)
+        totals -= (totals - column)[np.maximum.accumulate(positions * ~repeats)]
+        repeats &= column == 0
+        column[:] = totals
+    return keys.view("<i8")[:, 0], counts.view("<i8")[:, 0]
 
 
 def add_up(parts: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:

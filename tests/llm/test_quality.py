@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from squallcast.llm import kneser_ney, quality, queries
 from squallcast.llm.ngrams import add_up, pack, unpack
@@ -85,9 +87,15 @@ def test_words_with_the_highest_ids_are_scored_like_any_other(spark):
     assert high == pytest.approx([low, low])
 
 
-def test_packed_counts_come_back_and_add_up():
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 300, 65_535])] * 4), min_size=1))
+def test_packed_keys_come_back_in_any_order(ids):
+    keys = np.array(ids, np.uint16).view(np.int64)[:, 0]
+    assert [part.tolist() for part in unpack(pack(keys, ~keys))] == [keys.tolist(), (~keys).tolist()]
+
+
+def test_packed_counts_add_up():
     keys, counts = np.array([-5, 0, 2**47]), np.array([1, 2**40, 3])
-    assert [part.tolist() for part in unpack(pack(keys, counts))] == [keys.tolist(), counts.tolist()]
     assert add_up(iter([pack(keys[1:], counts[1:]), pack(keys, counts)]))[1].tolist() == [1, 2**41, 6]
 
 
