@@ -5,7 +5,8 @@ scans for the least rank, deletes that boundary and looks up the ranks of its tw
 batch that have equally many parts form one matrix and take the step together.
 
 The operators give one row per input row, whatever its ``doc_id``. A null or empty text has no ids, and no text is
-truncated. Special tokens inside a text get their own ids.
+truncated. Special tokens inside a text get their own ids, and of equal ranks the leftmost merges first. Other columns
+are ignored, and an empty table gives no rows.
 """
 
 import heapq

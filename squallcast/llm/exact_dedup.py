@@ -45,7 +45,7 @@ def exact_duplicates(
     shuffled in bulk nor gathered in one task.
 
     Null and empty texts are equal. Rows without a ``doc_id`` are left out. Repeated rows each count in
-    ``group_size`` and get the same answer.
+    ``group_size`` and get the same answer. Other columns are ignored, and an empty table gives no rows.
     """
     spill_root = temporary_folder(docs.sparkSession, "spill")
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")

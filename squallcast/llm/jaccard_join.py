@@ -59,7 +59,7 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
     Copies are joined as one text that counts for all of them. Null, empty and blank texts are copies of each other.
     Rows without an id are left out. Rows with the same id are one document, which has one of their texts, the same in
-    every run.
+    every run. Texts of any length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_of()).withColumn("variant", F.hash("text"))
     with settled(_signed(texts, settings)) as signed:
@@ -107,7 +107,10 @@ def _signed(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Every text that shares a bucket, once for each tile of its block."""
+    """Every text that shares a bucket, once for each tile of its block.
+
+    Both sides of the join on the bucket are plain shuffles, which lets adaptive execution split a very large one.
+    """
     width = 2 * settings.band_hashes
     bands = [F.substring("signature", band * width + 1, width) for band in range(settings.bands)]
     keys = [F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)]

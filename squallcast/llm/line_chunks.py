@@ -21,7 +21,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3
     ``removed`` lists the ``line`` (from 0) and number of ``lines`` of each; ``removed_lines`` is their total.
 
     Every input row gives one row. A null text becomes empty, and a null id comes before all others. Repeated rows are
-    one document and do not remove each other's text.
+    one document and do not remove each other's text. Texts of any length are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.struct("doc_id", F.hash(text).alias("variant")).alias("doc"), text.alias("text"))

@@ -26,7 +26,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | PathLike, capacity: int, s
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and the ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds the separator. Every row is cut,
-    also where ``doc_id`` is null or repeated.
+    also where ``doc_id`` is null or repeated. Other columns are ignored, and an empty table gives no pieces.
     """
     codec = Codec(tokenizer_file)
 
@@ -59,7 +59,7 @@ def pack(pieces: DataFrame, capacity: int, carry: Sequence[str] = ("ids",)) -> D
     length are numbered in parallel and the n-th takes the n-th place. The columns in ``carry`` are passed on.
 
     Equal lengths and repeated rows each get a place of their own, the same in every run. A length that is null or
-    outside 1 to ``capacity`` is an error.
+    outside 1 to ``capacity`` is an error. No pieces give no sequences.
     """
     pieces = settle(pieces.select(*_PIECE, *carry))
     demand = _histogram(pieces, capacity)

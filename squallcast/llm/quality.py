@@ -32,7 +32,8 @@ def classify(
 
     A document at the limit is kept. A language without held-out text takes the highest limit of the others, and one
     without any trusted text is kept unjudged. A null language is one of its own. Null, empty and blank texts are
-    rejected. Repeated rows give one row.
+    rejected. Repeated rows give one row. Texts of any length are scored whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     has_words = F.col("text").rlike(r"(?U)\S")
     texts = trusted.select("lang", text_of()).where(has_words).distinct().withColumn("doc_id", F.xxhash64("text"))

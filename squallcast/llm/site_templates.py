@@ -42,7 +42,8 @@ def extract_main_text(
     menu of a host with one page, goes by what its markup declares it to be.
 
     Every input row gives one row, whatever its id. Null or empty markup gives an empty text. A page without a host
-    in its ``url`` has no template.
+    in its ``url`` has no template. Pages of any length are read whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]{0,255})", 1))
     # Subtrees are named by their hash, so pages that share this key by chance lose nothing by it.

@@ -1,6 +1,7 @@
 """The steps from raw documents to packed training sequences. Each takes ``(spark, docs, data_dir)``.
 
 A filtering step returns the rows that stay with all their columns, one row per ``doc_id``. Rows without an id go.
+Null, empty and very long texts fare as the step's operator says, and an empty table passes through every step.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

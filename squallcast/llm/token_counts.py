@@ -25,7 +25,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | PathLike, common_words:
     The ``common_words`` most frequent pre-tokens are the hot keys of the join, so they are broadcast and summed where
     the documents lie. All others are joined by a shuffle. The counts do not depend on that split.
 
-    Every input row gives one row, also where ``doc_id`` is null or repeated. A null or empty text counts 0.
+    Every input row gives one row, also where ``doc_id`` is null or repeated. A null or empty text counts 0, and no
+    text is truncated. Other columns are ignored, and an empty table gives no rows.
     """
     codec = Codec(tokenizer_file)
     texts = docs.select("doc_id", text_of()).withColumn("variant", F.hash("text"))

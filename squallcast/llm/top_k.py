@@ -41,7 +41,8 @@ def top_k(
 
     Both tables have the columns of ``quantize``. Ties go to the smaller ``vec_id``, and rows with the query's own id
     are no candidates. A shorter vector counts as filled up with zeros. Repeated rows are each a candidate, and a
-    repeated query id is answered once, for its least vector.
+    repeated query id is answered once, for its least vector. Other columns are ignored, and if either table is empty
+    there are no rows.
 
     Rows are dealt to shards by id, so copies of one vector spread evenly. Each pair of a shard and a block is a task
     that passes on ``k`` rows per query.

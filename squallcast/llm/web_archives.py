@@ -42,7 +42,8 @@ def write_packages(
     revisit of it. A package gets its name only when it is whole, and a task that runs again writes the same packages.
 
     Null markup is an empty payload, and a null ``url`` is read back as null. Repeated rows are each written. A row
-    without an id is a response only if no row with an id shares its payload.
+    without an id is a response only if no row with an id shares its payload. Pages of any length are written whole,
+    other columns are ignored, and an empty table gives no package.
     """
     spark = pages.sparkSession
     if list_names(spark, folder):
@@ -87,7 +88,8 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(packages: DataFrame) -> DataFrame:
     """Every indexed record of the packages at ``path``, with the fields of ``warc_records.Record``.
 
-    A package or record that cannot be read gives a row with its ``path`` and the ``error`` and stops nothing.
+    A package or record that cannot be read gives a row with its ``path`` and the ``error`` and stops nothing. Null
+    paths are skipped, a repeated one is read once, other columns are ignored, and no packages give no rows.
     """
     spark = packages.sparkSession
     schema = "path string, span long, starts array<long>, sizes array<long>, error string"
