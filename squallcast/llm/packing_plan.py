@@ -10,6 +10,7 @@ Time and memory depend on the capacity alone, not on the number of items.
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 
@@ -17,21 +18,23 @@ Configuration = tuple[int, ...]
 
 # One step covers at most this share of any length's demand, unless that is less than one item.
 _STEP_SHARE = 0.125
-# A length's price falls by the factor exp(-_DECAY) between no cover and full cover.
-_DECAY = 1.0
+# A length's price falls by the factor exp(-_DECAY) between no cover and full cover. A small rate keeps prices close to
+# lengths, so a configuration with a gap rarely outbids a full one.
+_DECAY = 0.02
 # The knapsack is solved again once its choices are worth less than this share of what it promised.
-_STALE_BELOW = 0.9
+_STALE_BELOW = 1 - _DECAY / 5
 
 
 def plan_packing(demand: np.ndarray) -> Counter[Configuration]:
     """How many sequences to fill with each configuration, so that each length ``n`` has exactly ``demand[n]`` places.
 
-    The capacity is ``len(demand) - 1``. The fractional solution is rounded down, and its configurations are kept
-    from the fullest to the emptiest as far as that pays; best fit places the items that remain.
+    The capacity is ``len(demand) - 1``. The fractional solution is rounded in a few ways and best fit places the items
+    that each leaves. Holding back the emptiest configurations, or a share of all, gives it small items to close gaps
+    with. The rounding with the fewest sequences wins, and among equals the one that holds back least.
     """
     capacity, solution = len(demand) - 1, fractional_cover(demand)
-    allowed_gaps = sorted({0, *(capacity >> shift for shift in (10, 8, 6, 3, 0))})
-    return min((_rounded(solution, demand, gap) for gap in allowed_gaps), key=Counter.total)
+    roundings = product((1, 15 / 16, 3 / 4), (capacity, capacity // 256, 0))
+    return min((_rounded(solution, demand, share, gap) for share, gap in roundings), key=Counter.total)
 
 
 def fractional_cover(demand: np.ndarray) -> dict[Configuration, float]:
@@ -76,16 +79,21 @@ def _trace(prices: np.ndarray, worth: np.ndarray) -> Configuration:
     return tuple(sorted(chosen, reverse=True))
 
 
-def _rounded(solution: dict[Configuration, float], demand: np.ndarray, allowed_gap: int) -> Counter[Configuration]:
-    """Take the whole copies of the configurations that leave at most ``allowed_gap`` free, then place the rest."""
-    capacity, remaining, plan = len(demand) - 1, demand.tolist(), Counter()
+def _rounded(
+    solution: dict[Configuration, float], demand: np.ndarray, share: float, allowed_gap: int
+) -> Counter[Configuration]:
+    """Take ``share`` of the configurations that leave at most ``allowed_gap`` free, then place the rest.
+
+    Amounts are rounded down, and what is cut off is carried over to the next configuration.
+    """
+    capacity, remaining, plan, carried = len(demand) - 1, demand.tolist(), Counter(), 0.0
     for configuration, amount in solution.items():
-        uses = Counter(configuration).items()
-        copies = min(int(amount), *(remaining[n] // times for n, times in uses))
-        if copies and capacity - sum(configuration) <= allowed_gap:
-            plan[configuration] += copies
+        if capacity - sum(configuration) <= allowed_gap:
+            whole, carried = divmod(share * amount + carried, 1)
+            uses = Counter(configuration).items()
+            plan[configuration] = min(int(whole), *(remaining[n] // times for n, times in uses))
             for n, times in uses:
-                remaining[n] -= copies * times
+                remaining[n] -= plan[configuration] * times
     return best_fit(plan, remaining)
 
 
