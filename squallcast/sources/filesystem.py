@@ -70,8 +70,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file its name, so that no reader sees half of it. The name must be free."""
     system, location = locate(spark, path)
-    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
+    if system.exists(location):
         raise FileExistsError(f"Another job has written {path} meanwhile")
+    if not system.rename(locate(spark, draft)[1], location):
+        raise OSError(f"Could not rename {draft} to {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

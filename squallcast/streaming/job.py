@@ -50,8 +50,12 @@ class StreamJob(ABC):
             # Spark commits its state stores only when a batch is read to the end, even one that is then skipped.
             has_rows = rows.count() > 0
             self.ledger.refresh()
-            if has_rows and not self.ledger.has(batch):
-                self.apply(rows, batch)
+            while has_rows and not self.ledger.has(batch):
+                try:
+                    self.apply(rows, batch)
+                except FileExistsError:
+                    # A batch job has committed meanwhile, so the batch is judged again against what it left.
+                    self.ledger.refresh()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is a streaming plan."""

@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 from squallcast.ml.bundle import load_bundle
 from squallcast.operators.cleaning import clean
 from squallcast.plans.baseline import fix_baseline
+from squallcast.plans.dispatch import send_first_reds
 from squallcast.queries import inputs, intake, models, streams
 from squallcast.queries.plain_sql import statement
+from squallcast.sources.alert_store import AlertStore
 from squallcast.sources.tables import load_table
 from squallcast.streaming.alerts import FirstRedAlerts, ObservationAlerts, RearmedAlerts
 from squallcast.streaming.features import WindowFeatures
@@ -79,6 +81,20 @@ def test_a_copy_delivered_in_a_later_batch_does_not_alert_again(spark, tmp_path)
     assert column(job.store.outbox(), "situation_id") == [1]
 
 
+def test_a_stream_that_a_batch_job_overtakes_does_not_repeat_its_alert(spark, tmp_path):
+    red, no_states = table(spark, "situations", [situation(1, 0.9)]), table(spark, "alert_states", [])
+
+    class Overtaken(FirstRedAlerts):
+        def apply(self, rows, batch):
+            if not self.store.outbox().count():
+                send_first_reds(red, no_profiles(spark), AlertStore(f"{tmp_path}/alerts", no_states))
+            super().apply(rows, batch)
+
+    job = Overtaken(str(tmp_path), no_profiles(spark), no_states)
+    deliver(job, tmp_path / "landing", red)
+    assert column(job.store.outbox(), "situation_id") == [1]
+
+
 @pytest.mark.parametrize("stops_after_commit", [False, True])
 def test_a_batch_interrupted_by_a_stop_counts_once(spark, tmp_path, stops_after_commit):
     class Interrupted(MonthlyRainfall):
