@@ -54,7 +54,8 @@ UNKNOWN_WORDS = 10**7
 _SPECTRUM, _QUESTIONS = 0, 4
 # For counts of 1, 2 and more, where too little text leaves the estimate undefined.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-_MOST_COPIED_SHARDS = 1_000_000
+_MOST_LISTED_SHARDS = 1_000_000
+_UNJUDGED_PER_TASK = 2_000_000
 _PARTS_SCHEMA = "lang string, shard int, part int, packed binary"
 _ROUTE = ("lang", "shard", "lane")
 _DOCUMENT = ("doc_id", "variant", "lang")
@@ -93,8 +94,9 @@ def perplexities(docs: DataFrame, model: LanguageModel, words_per_task: int = WO
     Repeated rows give one row, and a null id is an id like any other.
     """
     texts = docs.select("doc_id", F.col("lang").cast("string"), text_of()).withColumn("variant", F.hash("text"))
-    lanes = _lanes(model, docs.count() / max(model.texts, 1) / words_per_task)
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(sum(map(sum, lanes.values()))))
+    lanes = _lanes(model, docs.count(), words_per_task)
+    copies = sum(int((counts - 1).sum()) for counts in lanes.values())
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + copies
     joined = (
         _questions(texts, model.vocabulary, lanes)
         .unionByName(_copies(model.parts, lanes), allowMissingColumns=True)
@@ -217,13 +219,18 @@ def _dealt(counts: DataFrame, part: int, vocabulary: Vocabulary) -> DataFrame:
     return batches_to_rows(counts.sortWithinPartitions("lang", "key"), deal, _PARTS_SCHEMA)
 
 
-def _lanes(model: LanguageModel, tasks_per_word: float) -> Lanes:
-    """Per language, the number of tasks that each shard is copied to, judged by its share of the training text."""
-    busy = model.words.withColumn("words", F.ceil(F.col("words") * tasks_per_word)).where("words > 1")
-    lanes = defaultdict(partial(np.ones, model.vocabulary.shards, np.int64))
-    for lang, shard, count in busy.orderBy(F.desc("words"), "lang", "shard").limit(_MOST_COPIED_SHARDS).collect():
-        lanes[lang][shard] = count
-    return lanes
+def _lanes(model: LanguageModel, documents: int, words_per_task: int) -> Lanes:
+    """Per language, the number of tasks that each shard is copied to, judged by its share of the training text.
+
+    The words of a language without a model are nearly all unknown and meet in one shard. It has nothing to copy, so
+    it gets lanes enough for the whole corpus.
+    """
+    shards, tasks_per_word = model.vocabulary.shards, documents / max(model.texts, 1) / words_per_task
+    busiest = model.words.orderBy(F.desc("words"), "lang", "shard").limit(_MOST_LISTED_SHARDS)
+    listed = defaultdict(partial(np.ones, shards, np.int64))
+    for lang, shard, words in busiest.collect():
+        listed[lang][shard] = max(math.ceil(words * tasks_per_word), 1)
+    return defaultdict(partial(np.full, shards, documents // _UNJUDGED_PER_TASK + 1), listed)
 
 
 def _copies(parts: DataFrame, lanes: Lanes) -> DataFrame:
