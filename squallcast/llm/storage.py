@@ -1,12 +1,12 @@
 """Intermediate tables in the folder that all executors share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from squallcast.sources.filesystem import locate
-from squallcast.sources.scratch import temporary_folder
+from squallcast.sources.scratch import short_lived, temporary_folder
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,6 +27,13 @@ def settled(table: DataFrame) -> Iterator[DataFrame]:
         system.delete(location, True)
 
 
+def settle_and_tidy(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Settle what ``build`` returns, and remove the tables that it settled on the way."""
+    folder = temporary_folder(spark, "corpus")
+    with short_lived(spark):
+        return _write(build(), folder)
+
+
 def _write(table: DataFrame, folder: str) -> DataFrame:
     """Nothing can need the shuffle files behind a written table, so Spark is asked to free them at once."""
     spark = table.sparkSession
