@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences: filter by quality, remove exact and near copies, and pack."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from squallcast.llm import stages
 from squallcast.llm.queries import read
-from squallcast.llm.storage import settle
+from squallcast.llm.storage import settle_and_tidy
 
 STAGES = [
     ("quality", stages.drop_low_quality),
@@ -18,5 +20,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of a folder. Each result is written as Parquet and read again."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle_and_tidy(spark, partial(stage, spark, docs, sf_dir))
     return docs
