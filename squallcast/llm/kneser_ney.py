@@ -1,62 +1,54 @@
 """An interpolated modified Kneser-Ney word trigram model per language (Chen and Goodman, 1998), kept in shards.
 
-The model is a table of counts that grows with the training text and is never gathered in one place. Scoring joins
-the documents' trigrams to it shard by shard: a task loads one shard's counts and streams that shard's trigrams by.
+The model is a table of counts with every word and n-gram of the training text. It grows with that text and is never
+gathered in one place. Scoring joins the documents' trigrams to it shard by shard: a task loads one shard's counts and
+streams that shard's trigrams by.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squallcast.llm.batches import (
-    Batches,
-    batches_to_rows,
-    bounds_of,
-    map_batches,
-    map_rows,
-    owners,
-    run_bounds,
-    text_of,
-)
+from squallcast.llm.batches import Batches, batches_to_rows, bounds_of, map_batches, map_rows, run_bounds, text_of
+from squallcast.llm.kneser_ney_shard import ShardCounts, ShardWeights, spectrum_of
 from squallcast.llm.ngrams import (
     BOUNDARY,
-    ID_BITS,
-    ID_MASK,
-    UNKNOWN,
-    Vocabulary,
+    SHORT_IDS,
+    Codebook,
     add_up,
-    bigrams_of,
-    build_vocabulary,
+    build_codebook,
     by_language,
     groups_of,
+    keys_of,
     pack,
     unpack,
 )
-from squallcast.llm.storage import settle, settled
+from squallcast.llm.storage import settle
 
-WORDS_PER_SHARD = 4_000_000
+WORDS_PER_SHARD = 2_000_000
 # A shard that would be asked about more words than this is copied to several tasks.
 WORDS_PER_TASK = 40_000_000
-# The unknown word stands for this many words, which share its probability evenly.
-UNKNOWN_WORDS = 10**7
+# The trigrams of a corpus take more room than its compressed text, so only a part of them is shuffled at a time.
+PASSES = 3
 
-# The parts of a shard in the order a task reads them; 1 to 3 are the counts of that order.
-_SPECTRUM, _QUESTIONS = 0, 4
-# For counts of 1, 2 and more, where too little text leaves the estimate undefined.
-_DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# The parts of a shard in the order a task reads them. The totals come as one part for each task that summed some.
+_SPECTRA, _TRIGRAMS, _FIRST_TOTALS, _QUESTIONS = 0, 1, 2, 2**31 - 1
 _MOST_LISTED_SHARDS = 1_000_000
 _UNJUDGED_PER_TASK = 2_000_000
 _PARTS_SCHEMA = "lang string, shard int, part int, packed binary"
+_COUNTS_SCHEMA = f"{_PARTS_SCHEMA}, spectra array<long>"
+_SPECTRA_SHAPE = (3, 5)
 _ROUTE = ("lang", "shard", "lane")
 _DOCUMENT = ("doc_id", "variant", "lang")
 _SUMS = ("logs", "predicted", "ends")
@@ -68,43 +60,41 @@ Lanes = defaultdict[str | None, np.ndarray]
 class LanguageModel:
     """The packed ``parts`` of every language's shards, the ``words`` behind each shard, and the number of ``texts``."""
 
-    vocabulary: Vocabulary
+    codebook: Codebook
     parts: DataFrame
     words: DataFrame
     texts: int
 
 
-def train(trusted: DataFrame, words_per_shard: int = WORDS_PER_SHARD) -> LanguageModel:
-    """Count all of every ``text`` by ``lang``. A null language is one of its own, and repeated rows count again."""
+def train(trusted: DataFrame, words_per_shard: int = WORDS_PER_SHARD, short_ids: int = SHORT_IDS) -> LanguageModel:
+    """Count all of every ``text`` by ``lang``. A null language is one of its own, and repeated rows count again.
+
+    ``words_per_shard`` and ``short_ids`` shape how the counts are stored and change no probability.
+    """
     texts = trusted.select(F.col("lang").cast("string"), text_of())
-    vocabulary = build_vocabulary(texts, words_per_shard)
-    trigrams = settle(_trigram_counts(texts, vocabulary))
-    with settled(_continuation_counts(trigrams)) as bigrams:
-        unigrams = bigrams.groupBy("lang", F.col("key").bitwiseAND(ID_MASK).alias("key")).count()
-        lower = _spectrum(unigrams, bigrams, trigrams), unigrams, bigrams
-        parts = settle(reduce(DataFrame.union, [_dealt(counts, part, vocabulary) for part, counts in enumerate(lower)]))
-    highest = trigrams.select("lang", "shard", F.lit(3), "packed")
-    return LanguageModel(vocabulary, parts.union(highest), trigrams.select("lang", "shard", "words"), texts.count())
+    codebook = build_codebook(texts, words_per_shard, short_ids)
+    trigrams = settle(_trigram_counts(texts, codebook))
+    counts = trigrams.drop("words").union(settle(_totals(trigrams, codebook)))
+    parts = counts.drop("spectra").dropna(subset="packed").union(settle(_spectra(counts, codebook.shards)))
+    return LanguageModel(codebook, parts, trigrams.select("lang", "shard", "words"), texts.count())
 
 
-def perplexities(docs: DataFrame, model: LanguageModel, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: LanguageModel, words_per_task: int = WORDS_PER_TASK, passes: int = PASSES
+) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words`` and the ``perplexity`` of every whole ``text``, over its words and its end.
 
     The perplexity is null in a language that the model has no text of. A null or empty text has only an end.
     Repeated rows give one row, and a null id is an id like any other.
+
+    The texts are read ``passes`` times, each time for some of the shards. More passes need less disk and more time.
     """
     texts = docs.select("doc_id", F.col("lang").cast("string"), text_of()).withColumn("variant", F.hash("text"))
     lanes = _lanes(model, docs.count(), words_per_task)
-    copies = sum(int((counts - 1).sum()) for counts in lanes.values())
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + copies
-    joined = (
-        _questions(texts, model.vocabulary, lanes)
-        .unionByName(_copies(model.parts, lanes), allowMissingColumns=True)
-        .repartition(tasks, *_ROUTE)
-        .sortWithinPartitions(*_ROUTE, "part")
-    )
+    shards, passes = model.codebook.shards, min(passes, model.codebook.shards)
+    turns = [range(shards * turn // passes, shards * (turn + 1) // passes) for turn in range(passes)]
     return (
-        _per_document(_answers(joined, model.vocabulary.size))
+        reduce(DataFrame.union, [settle(_sums(texts, model, lanes, turn)) for turn in turns])
         .groupBy(*_DOCUMENT)
         .agg(
             (F.sum("predicted") / F.sum("ends") - 1).cast("long").alias("n_words"),
@@ -114,118 +104,81 @@ def perplexities(docs: DataFrame, model: LanguageModel, words_per_task: int = WO
     )
 
 
-def discounts(spectrum: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 1, 2 and more, given how many n-grams have the counts 1 to 4."""
-    if spectrum.all():
-        counts = np.arange(1, 4)
-        estimate = counts - (counts + 1) * spectrum[0] / (spectrum[0] + 2 * spectrum[1]) * spectrum[1:] / spectrum[:-1]
-        if (estimate > 0).all():
-            return estimate
-    return np.array(_DEFAULT_DISCOUNTS)
-
-
-class _Shard:
-    """Per order, each n-gram's discounted share of its context and the share each context leaves to the order below."""
-
-    def __init__(self, vocabulary_size: int):
-        self._uniform, self._spectrum, self._orders = 1 / vocabulary_size, np.zeros(12), {}
-
-    def load(self, part: int, keys: np.ndarray, counts: np.ndarray) -> None:
-        if part == _SPECTRUM:
-            self._spectrum[keys] = counts
-            return
-        taken = discounts(self._spectrum.reshape(3, 4)[part - 1])[np.minimum(counts, 3) - 1]
-        bounds = run_bounds(keys >> ID_BITS)
-        totals, freed = (np.add.reduceat(values, bounds[:-1]) for values in (counts, taken))
-        shares = (counts - taken) / totals[owners(bounds)]
-        self._orders[part] = keys, shares, keys[bounds[:-1]] >> ID_BITS, freed / totals
-
-    def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
-        if not self._orders:
-            return np.full(len(trigrams), np.nan)
-        asked, probability = {1: trigrams & ID_MASK, 2: bigrams_of(trigrams), 3: trigrams}, self._uniform
-        for order, (keys, shares, contexts, left_over) in self._orders.items():
-            own = _look_up(asked[order], keys, shares, 0.0)
-            probability = own + _look_up(asked[order] >> ID_BITS, contexts, left_over, 1.0) * probability
-        return np.log(probability) - (asked[1] == UNKNOWN) * math.log(UNKNOWN_WORDS)
-
-
-def _look_up(asked: np.ndarray, keys: np.ndarray, values: np.ndarray, default: float) -> np.ndarray:
-    if max(keys[-1], asked.max()) <= ID_MASK:
-        dense = np.full(ID_MASK + 1, default)
-        dense[keys] = values
-        return dense[asked]
-    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    return np.where(keys[at] == asked, values[at], default)
-
-
-def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per language and shard: the ``packed`` counts, their total of ``words`` and their ``spectrum``."""
+def _trigram_counts(texts: DataFrame, codebook: Codebook) -> DataFrame:
+    """For every shard of every language: the ``packed`` counts, their ``spectra`` and their total of ``words``."""
 
     def count(batches: Batches) -> Iterator[tuple]:
         for lang, batch in by_language(batches):
-            trigrams, counts = np.unique(vocabulary.trigrams(batch["text"])[0], return_counts=True)
-            for shard, chosen in groups_of(vocabulary.trigram_shards(trigrams)):
-                yield lang, shard, pack(trigrams[chosen], counts[chosen])
+            trigrams, text = codebook.trigrams(batch["text"])
+            table = add_up([np.vstack([trigrams, np.ones_like(text)])])
+            for shard, chosen in groups_of(codebook.shards_of(table)):
+                yield lang, shard, pack(table.take(chosen, axis=1))
 
     def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (lang, shard), pieces in groupby(rows, itemgetter(0, 1)):
-            trigrams, counts = add_up(piece[2] for piece in pieces)
-            spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-            yield lang, shard, pack(trigrams, counts), int(counts.sum()), spectrum
+            table = add_up(unpack(packed) for _, _, packed in pieces if packed)
+            table = table.take(np.lexsort((table[2], table[1])), axis=1)
+            spectra = np.zeros(_SPECTRA_SHAPE, np.int64)
+            spectra[1:] = spectrum_of(np.diff(run_bounds(keys_of(table[1:3])))), spectrum_of(table[3])
+            yield lang, shard, _TRIGRAMS, pack(table), spectra.ravel(), int(table[3].sum())
 
-    tallies = batches_to_rows(texts, count, "lang string, shard int, packed binary")
-    shards = tallies.repartition("lang", "shard").sortWithinPartitions("lang", "shard")
-    return map_rows(shards, merge, "lang string, shard int, packed binary, words long, spectrum array<long>")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(codebook.shards - 1)))
+    blanks = texts.select("lang").distinct().select("lang", every_shard, F.lit(None))
+    tallies = batches_to_rows(texts, count, "lang string, shard int, packed binary").union(blanks)
+    return map_rows(_in_groups(tallies, ["lang", "shard"]), merge, f"{_COUNTS_SCHEMA}, words long")
 
 
-def _continuation_counts(trigrams: DataFrame) -> DataFrame:
-    """Per language and bigram ``key``, the ``count`` of different words that it was seen after."""
+def _totals(trigrams: DataFrame, codebook: Codebook) -> DataFrame:
+    """Add up the shards' tallies by key, and return to each shard the totals of its own keys, in its own order.
 
-    def count(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
-            for lang, packed in zip(batch["lang"], batch["packed"]):
-                keys, counts = np.unique(bigrams_of(unpack(packed.as_py())[0]), return_counts=True)
-                yield {"lang": pa.repeat(lang, len(keys)), "key": keys, "count": counts}
+    A key is tallied once per shard however frequent it is. Rows without a shard hold the unigrams' ``spectra``.
+    """
 
-    tallies = map_batches(trigrams.select("lang", "packed"), count, "lang string, key long, count long")
-    return tallies.groupBy("lang", "key").agg(F.sum("count").alias("count"))
+    def send(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for lang, shard, packed in rows:
+            counts = ShardCounts(unpack(packed), codebook.roaming_words())
+            keys, tallies = counts.keys, counts.tallies()
+            for part, chosen in _parts_of_totals(keys, codebook):
+                yield lang, shard, part, pack(np.vstack([keys[chosen], tallies.take(chosen, axis=1)]))
 
+    def add(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (lang, part), pieces in groupby(rows, itemgetter(0, 2)):
+            sent = {shard: unpack(packed) for _, shard, _, packed in pieces}
+            columns = (np.concatenate(column) for column in zip(*sent.values()))
+            numbers, _ = pd.factorize(next(columns))
+            totals = np.stack([np.bincount(numbers, column).astype(np.int64) for column in columns])
+            bounds = bounds_of([table.shape[1] for table in sent.values()])
+            for shard, own in zip(sent, np.split(numbers, bounds[1:-1])):
+                yield lang, shard, part, pack(totals.take(own, axis=1)), None
+            yield lang, None, None, None, spectrum_of(totals[4])
 
-def _spectrum(unigrams: DataFrame, bigrams: DataFrame, trigrams: DataFrame) -> DataFrame:
-    """Per language, how many n-grams were counted once, twice, three and four times, under four keys per order."""
-    rare = [
-        unigrams.where("count <= 4").selectExpr("lang", "count - 1 AS key", "1L AS count"),
-        bigrams.where("count <= 4").selectExpr("lang", "4 + count - 1", "1L"),
-        trigrams.select("lang", F.posexplode("spectrum")).selectExpr("lang", "8L + pos", "col"),
-    ]
-    return reduce(DataFrame.union, rare).groupBy("lang", "key").agg(F.sum("count").alias("count"))
+    tallies = map_rows(trigrams.select("lang", "shard", "packed"), send, _PARTS_SCHEMA)
+    return map_rows(_in_groups(tallies, ["lang", "part"]), add, _COUNTS_SCHEMA)
 
 
-def _dealt(counts: DataFrame, part: int, vocabulary: Vocabulary) -> DataFrame:
-    """Pack counts for the shards that need them: a bigram for those of its context, and the few others for all."""
+def _parts_of_totals(keys: np.ndarray, codebook: Codebook) -> Iterator[tuple[int, np.ndarray]]:
+    return groups_of(_FIRST_TOTALS + keys % codebook.shards)
 
-    def deal(batches: Batches) -> Iterator[tuple]:
-        for lang, batch in by_language(batches):
-            keys, values = batch["key"].to_numpy(), batch["count"].to_numpy()
-            if part == 2:
-                shards, positions = vocabulary.bigram_shards(keys)
-                for shard, chosen in groups_of(shards):
-                    yield lang, shard, part, pack(keys[positions[chosen]], values[positions[chosen]])
-            else:
-                packed = pack(keys, values)
-                yield from ((lang, shard, part, packed) for shard in range(vocabulary.shards))
 
-    return batches_to_rows(counts.sortWithinPartitions("lang", "key"), deal, _PARTS_SCHEMA)
+def _spectra(counts: DataFrame, shards: int) -> DataFrame:
+    """For every shard, how many n-grams of each order its whole language has with each small count."""
+
+    def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for lang, *spectra in rows:
+            packed = pack(np.reshape(spectra, _SPECTRA_SHAPE))
+            yield from ((lang, shard, _SPECTRA, packed) for shard in range(shards))
+
+    sums = [F.sum(F.get("spectra", place)) for place in range(math.prod(_SPECTRA_SHAPE))]
+    return map_rows(counts.groupBy("lang").agg(*sums), deal, _PARTS_SCHEMA)
 
 
 def _lanes(model: LanguageModel, documents: int, words_per_task: int) -> Lanes:
     """Per language, the number of tasks that each shard is copied to, judged by its share of the training text.
 
-    The words of a language without a model are nearly all unknown and meet in one shard. It has nothing to copy, so
-    it gets lanes enough for the whole corpus.
+    Nothing tells which shards are busy in a language without a model. It has nothing to copy, so it gets lanes enough
+    for the whole corpus.
     """
-    shards, tasks_per_word = model.vocabulary.shards, documents / max(model.texts, 1) / words_per_task
+    shards, tasks_per_word = model.codebook.shards, documents / max(model.texts, 1) / words_per_task
     busiest = model.words.orderBy(F.desc("words"), "lang", "shard").limit(_MOST_LISTED_SHARDS)
     listed = defaultdict(partial(np.ones, shards, np.int64))
     for lang, shard, words in busiest.collect():
@@ -233,57 +186,69 @@ def _lanes(model: LanguageModel, documents: int, words_per_task: int) -> Lanes:
     return defaultdict(partial(np.full, shards, documents // _UNJUDGED_PER_TASK + 1), listed)
 
 
-def _copies(parts: DataFrame, lanes: Lanes) -> DataFrame:
+def _sums(texts: DataFrame, model: LanguageModel, lanes: Lanes, shards: range) -> DataFrame:
+    """What these ``shards`` contribute to each document's sums."""
+
     def copy(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((*row, lane) for row in rows for lane in range(lanes[row[0]][row[1]]))
 
-    return map_rows(parts, copy, f"{_PARTS_SCHEMA}, lane int")
+    parts = model.parts.where(F.col("shard").between(shards[0], shards[-1]))
+    copies = map_rows(parts, copy, f"{_PARTS_SCHEMA}, lane int")
+    joined = _questions(texts, model.codebook, lanes, shards).unionByName(copies, allowMissingColumns=True)
+    more_tasks = sum(int((counts[shards] - 1).sum()) for counts in lanes.values())
+    return _per_document(_answers(_in_groups(joined, _ROUTE, ["part"], more_tasks), model.codebook))
 
 
-def _questions(texts: DataFrame, vocabulary: Vocabulary, lanes: Lanes) -> DataFrame:
-    """Per batch of documents and route, how often each of those documents has each trigram.
-
-    A packed key is a trigram followed by 16 bits that give the document's place in ``doc_id``.
-    """
+def _questions(texts: DataFrame, codebook: Codebook, lanes: Lanes, shards: range) -> DataFrame:
+    """Per batch of documents and route, their ``packed`` trigrams, and where each document's trigrams start."""
 
     def ask(batches: Batches) -> Iterator[tuple]:
         for lang, batch in by_language(batches):
-            trigrams, row = vocabulary.trigrams(batch["text"])
-            uses, times = np.unique((trigrams << ID_BITS | row).view(np.uint64), return_counts=True)
-            shard = vocabulary.trigram_shards((uses >> ID_BITS).view(np.int64))
-            uses, variants = uses.view(np.int64), batch["variant"].to_numpy()
+            trigrams, row = codebook.trigrams(batch["text"], distrust_repeats=True)
+            shard, variants = codebook.shards_of(trigrams), batch["variant"].to_numpy()
             spreader = batch["doc_id"].fill_null(0).to_numpy() ^ variants
-            for route, chosen in groups_of(shard << 32 | spreader[uses & ID_MASK] % lanes[lang][shard]):
-                row = uses[chosen] & ID_MASK
-                asks = np.bincount(row, minlength=len(batch)) > 0
-                packed = pack(uses[chosen] - row + bounds_of(asks)[row], times[chosen])
-                asking = int(spreader[0]), batch["doc_id"].filter(asks).to_pylist(), variants[asks]
-                yield lang, route >> 32, _QUESTIONS, packed, route & 0xFFFFFFFF, *asking
-
-    schema = f"{_PARTS_SCHEMA}, lane int, batch long, doc_id array<long>, variant array<int>"
+            due = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
+            for route, chosen in groups_of(shard[due] << 32 | spreader[row[due]] % lanes[lang][shard[due]]):
+                chosen = due[chosen]
+                starts = run_bounds(row[chosen])[:-1]
+                asking = row[chosen[starts]]
+                askers = int(spreader[0]), batch["doc_id"].take(asking).to_pylist(), variants[asking]
+                packed = pack(trigrams.take(chosen, axis=1))
+                yield lang, route >> 32, _QUESTIONS, packed, route & 0xFFFFFFFF, starts, *askers
+
+    schema = f"{_PARTS_SCHEMA}, lane int, starts array<long>, batch long, doc_id array<long>, variant array<int>"
     return batches_to_rows(texts, ask, schema)
 
 
-def _answers(joined: DataFrame, vocabulary_size: int) -> DataFrame:
+def _answers(joined: DataFrame, codebook: Codebook) -> DataFrame:
     """Per row of questions, each document's total of ``logs`` and its numbers of ``predicted`` words and ``ends``."""
 
     def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, parts in groupby(rows, itemgetter(0, 1, 4)):
-            shard = _Shard(vocabulary_size)
-            for part, pieces in groupby(parts, itemgetter(2)):
-                if part != _QUESTIONS:
-                    shard.load(part, *add_up(piece[3] for piece in pieces))
+        for _, route in groupby(rows, itemgetter(0, 1, 4)):
+            weights = None
+            for are_questions, pieces in groupby(route, lambda row: row[2] == _QUESTIONS):
+                if not are_questions:
+                    weights = _load((unpack(piece[3]) for piece in pieces), codebook)
                     continue
-                for lang, _, _, packed, _, *asking in pieces:
-                    uses, times = unpack(packed)
-                    trigrams = (uses.view(np.uint64) >> ID_BITS).view(np.int64)
-                    terms = shard.log_probabilities(trigrams), 1, trigrams & ID_MASK == BOUNDARY
-                    yield lang, *asking, *(np.bincount(uses & ID_MASK, times * term) for term in terms)
+                for lang, _, _, packed, _, starts, *askers in pieces:
+                    trigrams = unpack(packed)
+                    logs = weights.of(trigrams) if weights else np.full(trigrams.shape[1], np.nan)
+                    terms = logs, np.ones_like(logs), trigrams[2] == BOUNDARY
+                    yield lang, *askers, *(np.add.reduceat(term, starts, dtype=float) for term in terms)
 
     sums = ", ".join(f"{name} array<double>" for name in _SUMS)
     return map_rows(joined, answer, f"lang string, batch long, doc_id array<long>, variant array<int>, {sums}")
 
 
+def _load(parts: Iterator[np.ndarray], codebook: Codebook) -> ShardWeights:
+    spectra, counts = next(parts), ShardCounts(next(parts), codebook.roaming_words())
+    keys = counts.keys
+    totals = np.empty((5, len(keys)), np.int64)
+    for (_, chosen), part in zip(_parts_of_totals(keys, codebook), parts, strict=True):
+        totals[:, chosen] = part
+    return ShardWeights(counts, totals, spectra)
+
+
 def _per_document(answers: DataFrame) -> DataFrame:
     """Bring the shards' answers to each batch together and add them up, so that no row per document and shard arises.
 
@@ -299,3 +264,9 @@ def _per_document(answers: DataFrame) -> DataFrame:
 
     schema = "doc_id long, variant int, lang string, " + ", ".join(f"{name} double" for name in _SUMS)
     return map_batches(answers.repartition("batch").sortWithinPartitions("batch"), add, schema)
+
+
+def _in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), more_tasks: int = 0) -> DataFrame:
+    # Packed rows are small in bytes and long in work, so Spark is not left to merge their partitions.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + more_tasks
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)

@@ -1,79 +1,89 @@
 """Word trigrams as integers, the shard that each belongs to, and their compact form in a shuffle.
 
-A trigram (first, middle, last) is the number ``middle << 32 | first << 16 | last`` and a bigram
-``middle << 16 | last``, so dropping the low 16 bits of any n-gram gives its context.
+Every word has an id of its own, however many words there are: a short one if it is frequent, else 47 bits of its hash.
+Tables of integers are arrays with one line per column, so trigrams are the three lines first, middle and last.
 """
 
 import math
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from squallcast.llm.batches import Batches, bounds_of, map_batches, owners, run_bounds, split_words
+from squallcast.llm.shingles import odd_numbers
 from squallcast.llm.storage import settled
 
-ID_BITS = 16
-ID_MASK = (1 << ID_BITS) - 1
-BOUNDARY, UNKNOWN = 0, 1
-MAX_WORDS = ID_MASK - 1
+# The ids of a text's two ends, and of a word that no training text holds.
+BOUNDARY, UNSEEN = 0, 1
 
-_LONGEST_WORD_BYTES = 100
+_ESCAPE = 0xFFFF
+SHORT_IDS = _ESCAPE - 2
+
+_LONGEST_SHORT_WORD_BYTES = 100
+_HASHED = 1 << 47
+_KEY_OFFSET, *_KEY_FACTORS = odd_numbers(4, 4).view(np.int64)
+# A packed table begins with its numbers of columns and rows.
+_SHAPE = "<BQ"
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The model's ``words`` by falling frequency, with ids from 2, and the division of its n-grams into ``shards``.
+class Codebook:
+    """The frequent ``words``, with short ids from 2, and the division of n-grams into ``shards``.
 
-    All counts that a trigram's probability needs share its middle word, so that word chooses the shard. A frequent
-    word owns ``spread`` consecutive shards from ``home`` on, among which the first word chooses.
+    It decides how many bytes a trigram takes and which task meets it, never how likely it is. A trigram's middle word
+    chooses the shard. A frequent word is ``spread`` over consecutive shards, among which the last word chooses.
     """
 
     words: pa.StringArray
     shards: int
-    home: np.ndarray
     spread: np.ndarray
 
-    @property
-    def size(self) -> int:
-        return len(self.words) + 2
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def trigrams(self, texts: pa.Array, distrust_repeats: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The trigram that ends at every word and at every text's end, and the number of the text it is in.
 
-        The third equal word in a row counts as unknown. A likely word said over and over would otherwise pass for
-        likely text.
+        With ``distrust_repeats``, the third equal word in a row counts as unseen. A likely word said over and over
+        would otherwise pass for likely text.
         """
         words, bounds = split_words(texts)
         # Each text is laid out as two boundaries, its words and one more boundary.
         padded = np.full(len(words) + 3 * len(texts), BOUNDARY, np.int64)
-        ids = pc.index_in(words, self.words).fill_null(-1).to_numpy() + 2
-        padded[np.arange(len(words)) + 3 * owners(bounds) + 2] = ids
+        padded[np.arange(len(words)) + 3 * owners(bounds) + 2] = self._ids(words)
         first, middle, last = padded[:-2], padded[1:-1], padded[2:]
-        last[(first == last) & (middle == last) & (last != BOUNDARY)] = UNKNOWN
+        if distrust_repeats:
+            last[(first == last) & (middle == last) & (last != BOUNDARY)] = UNSEEN
         text = owners(bounds + np.arange(len(bounds)))
-        return (middle << 2 * ID_BITS | first << ID_BITS | last)[np.arange(len(text)) + 2 * text], text
+        starts = np.arange(len(text)) + 2 * text
+        return np.stack([first[starts], middle[starts], last[starts]]), text
 
-    def trigram_shards(self, trigrams: np.ndarray) -> np.ndarray:
-        middle, first = trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & ID_MASK
-        return (self.home[middle] + first % self.spread[middle]) % self.shards
+    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
+        middle, last = trigrams[1:3]
+        spread, listed = np.append(self.spread, 1), np.minimum(middle, len(self.spread))
+        return (middle + bounds_of(spread - 1)[listed] + last % spread[listed]) % self.shards
 
-    def bigram_shards(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every shard that needs one of the bigrams, and that bigram's position."""
-        middle = bigrams >> ID_BITS
-        bounds = bounds_of(self.spread[middle])
-        position = owners(bounds)
-        return (self.home[middle][position] + np.arange(len(position)) - bounds[position]) % self.shards, position
+    def roaming_words(self) -> np.ndarray:
+        """The middle words that a shard may be asked about although they were seen only in other shards."""
+        return np.append(np.flatnonzero(self.spread > 1), BOUNDARY)
 
+    def _ids(self, words: pa.StringArray) -> np.ndarray:
+        places = pc.index_in(words, self.words)
+        ids = places.fill_null(-2).to_numpy().astype(np.int64) + 2
+        others = words.filter(places.is_null()).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ids[ids == 0] = np.fromiter(map(xxh3_64_intdigest, others), np.uint64, len(others)) % _HASHED + _HASHED
+        return ids
 
-def build_vocabulary(texts: DataFrame, words_per_shard: int) -> Vocabulary:
-    """The ``MAX_WORDS`` most frequent words. Those seen once stay unknown, which tells how likely a new word is."""
+
+def build_codebook(texts: DataFrame, words_per_shard: int, short_ids: int) -> Codebook:
+    """Give short ids to the ``short_ids`` most frequent words, and spread each by its share of all words."""
 
     def tally(batches: Batches) -> Iterator[dict]:
         for batch in batches:
@@ -84,25 +94,33 @@ def build_vocabulary(texts: DataFrame, words_per_shard: int) -> Vocabulary:
     tallies = map_batches(texts.select("text"), tally, "word string, uses long")
     with settled(tallies.groupBy("word").agg(F.sum("uses").alias("uses"))) as counts:
         total, ends = counts.selectExpr("nvl(sum(uses), 1)", "nvl(max(if(word is null, uses, 0)), 1)").first()
-        known = counts.where((F.col("uses") > 1) & (F.octet_length("word") <= _LONGEST_WORD_BYTES))
-        top = known.orderBy(F.desc("uses"), "word").limit(MAX_WORDS).toArrow()
-    uses = top["uses"].to_numpy()
-    shares = np.concatenate([[ends, total - ends - uses.sum()], uses]) / total
+        short = counts.where(F.octet_length("word") <= _LONGEST_SHORT_WORD_BYTES)
+        top = short.orderBy(F.desc("uses"), "word").limit(short_ids).toArrow()
+    shares = np.concatenate([[ends, 0], top["uses"].to_numpy()]) / total
     shards = math.ceil(total / words_per_shard)
     spread = np.clip(np.ceil(4 * shards * shares), 1, shards).astype(np.int64)
-    return Vocabulary(top["word"].combine_chunks(), shards, bounds_of(spread)[:-1], spread)
+    return Codebook(top["word"].combine_chunks(), shards, spread)
+
 
+def keys_of(ngrams: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each bigram or trigram."""
+    return sum((ids * factor for ids, factor in zip(ngrams, _KEY_FACTORS)), _KEY_OFFSET)
 
-def bigrams_of(trigrams: np.ndarray) -> np.ndarray:
-    """Each trigram without its first word."""
-    return trigrams >> 2 * ID_BITS << ID_BITS | trigrams & ID_MASK
+
+def one_of_each(numbers: np.ndarray) -> np.ndarray:
+    """For every number from 0 to the highest, all of which occur, a position that holds it."""
+    positions = np.empty(numbers.max(initial=-1) + 1, np.int64)
+    positions[numbers] = np.arange(len(numbers))
+    return positions
 
 
 def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Every distinct label with the positions that hold it, in their order."""
-    order = np.argsort(labels, kind="stable")
-    for start, end in pairwise(run_bounds(labels[order])):
-        yield int(labels[order[start]]), order[start:end]
+    numbers, distinct = pd.factorize(labels, sort=True)
+    # Narrow integers are sorted by radix.
+    order = np.argsort(numbers.astype(np.min_scalar_type(len(distinct))), kind="stable")
+    for label, (start, end) in zip(distinct.tolist(), pairwise(run_bounds(numbers[order]))):
+        yield label, order[start:end]
 
 
 def by_language(batches: Batches) -> Iterator[tuple[str | None, pa.RecordBatch]]:
@@ -113,54 +131,46 @@ def by_language(batches: Batches) -> Iterator[tuple[str | None, pa.RecordBatch]]
             yield languages.dictionary[number].as_py(), batch.take(rows)
 
 
-def pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Compress keys and their counts. Sorted n-grams take two to three bytes each.
-
-    A key is four ids. As long as the ids above it repeat the previous key's, an id is stored as its step from that
-    key's. The result is compressed byte plane by byte plane.
-    """
-    ids = keys.astype("<i8").view("<u2").reshape(-1, 4)
-    repeats = np.ones(len(keys) - 1, bool)
-    for column in ids.T[::-1]:
-        steps = np.diff(column)
-        column[1:] = np.where(repeats, steps, column[1:])
-        repeats &= steps == 0
-    planes = np.column_stack([ids.view("<i8"), counts]).astype("<i8", copy=False).view(np.uint8).T
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+def pack(table: np.ndarray) -> bytes:
+    """Compress a table of integers byte plane by byte plane. The values that need over two bytes are set apart."""
+    values = np.ascontiguousarray(table, "<i8").view("<u8")
+    short = np.minimum(values, _ESCAPE).astype(np.uint16)
+    wide = values[short == _ESCAPE].view(np.uint8).reshape(-1, 8)
+    planes = [*short.astype(np.uint8), *(short >> 8).astype(np.uint8), *wide.T]
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(short.nbytes + wide.nbytes)
     end_of_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
     parts = [compressor.compress(plane.tobytes()) + compressor.flush(end_of_plane) for plane in planes]
-    return b"".join([*parts, compressor.flush()])
-
-
-def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1)
-    keys, counts = planes.transpose(0, 2, 1).copy()
-    positions = np.arange(len(keys))
-    repeats = positions > 0
-    for column in keys.view("<u2").T[::-1]:
-        totals = np.cumsum(column, dtype=np.uint16)
-        totals -= (totals - column)[np.maximum.accumulate(positions * ~repeats)]
-        repeats &= column == 0
-        column[:] = totals
-    return keys.view("<i8")[:, 0], counts.view("<i8")[:, 0]
-
-
-def add_up(parts: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys of packed counts, with their totals. Memory follows the result, not the input."""
-    held, pending = [(np.empty(0, np.int64),) * 2], 0
-    for part in parts:
-        held.append(unpack(part))
-        pending += len(held[-1][0])
-        if pending > max(len(held[0][0]), 1 << 20):
+    return b"".join([struct.pack(_SHAPE, *values.shape), *parts, compressor.flush()])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The table that ``pack`` was given."""
+    shape, body = struct.unpack_from(_SHAPE, packed), packed[struct.calcsize(_SHAPE) :]
+    size, planes = math.prod(shape), np.frombuffer(zstandard.decompress(body), np.uint8)
+    short = planes[size : 2 * size].astype(np.uint16) << 8 | planes[:size]
+    values = short.astype(np.int64)
+    values[short == _ESCAPE] = planes[2 * size :].reshape(8, -1).T.flatten().view("<i8")
+    return values.reshape(shape)
+
+
+def add_up(tallies: Iterable[np.ndarray]) -> np.ndarray:
+    """Of trigrams with a count as their fourth column, the distinct ones with their totals.
+
+    Memory follows the result, not the input.
+    """
+    held, pending = [np.empty((4, 0), np.int64)], 0
+    for tally in tallies:
+        held.append(tally)
+        pending += tally.shape[1]
+        if pending > max(held[0].shape[1], 1 << 20):
             held, pending = [_merged(held)], 0
-    return _merged(held)
+    return _merged(held) if pending else held[0]
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
-    parts.clear()
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    starts = run_bounds(keys)[:-1]
-    return keys[starts], np.add.reduceat(counts, starts)
+def _merged(tallies: list[np.ndarray]) -> np.ndarray:
+    table = np.concatenate(tallies, axis=1)
+    tallies.clear()
+    numbers, _ = pd.factorize(keys_of(table[:3]))
+    merged = table.take(one_of_each(numbers), axis=1)
+    merged[3] = np.bincount(numbers, table[3])
+    return merged

@@ -42,7 +42,7 @@ def classify(
         model = kneser_ney.train(distinct.where(~is_held_out))
         # In steps of one per cent, a language has a few thousand different values however many texts it has.
         level = F.percentile(F.round(F.log("perplexity"), 2), quantile)
-        held_out = kneser_ney.perplexities(distinct.where(is_held_out), model)
+        held_out = kneser_ney.perplexities(distinct.where(is_held_out), model, passes=1)
         limits = settle(held_out.groupBy(F.struct("lang").alias("key")).agg((margin * F.exp(level)).alias("limit")))
     scores = settle(kneser_ney.perplexities(docs, model).withColumn("key", F.struct("lang")))
     highest = F.lit(limits.agg(F.max("limit")).first()[0])

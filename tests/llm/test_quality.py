@@ -12,15 +12,15 @@ from squallcast.llm.ngrams import add_up, pack, unpack
 from tests.llm.corpus import documents, prose, unordered
 
 DOCS = "doc_id long, lang string, text string"
-EDGE, UNKNOWN = "<s>", "<unk>"
+EDGE, UNSEEN = "<s>", "<unseen>"
 
 
 class Textbook:
     """Interpolated modified Kneser-Ney, formula by formula, in dictionaries."""
 
-    def __init__(self, texts: list[str], vocabulary: set[str]):
-        self.vocabulary = vocabulary
-        counts = {3: Counter(trigram for text in texts for trigram in self.trigrams(text))}
+    def __init__(self, texts: list[str]):
+        self.vocabulary = {EDGE, *(word for text in texts for word in (text or "").split())}
+        counts = {3: Counter(trigram for text in texts for trigram in self.trigrams((text or "").split()))}
         for order in (2, 1):
             counts[order] = Counter(ngram[1:] for ngram in counts[order + 1])
         self.following, self.discounts = defaultdict(dict), {}
@@ -33,15 +33,13 @@ class Textbook:
                 estimated = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
                 self.discounts[order][1:] = estimated if min(estimated) > 0 else self.discounts[order][1:]
 
-    def trigrams(self, text: str | None) -> list[tuple]:
-        words = [word if word in self.vocabulary else UNKNOWN for word in (text or "").split()]
-        words = [UNKNOWN if words[max(at - 2, 0) : at] == [word, word] else word for at, word in enumerate(words)]
+    def trigrams(self, words: list[str]) -> list[tuple]:
         padded = [EDGE, EDGE, *words, EDGE]
         return list(zip(padded, padded[1:], padded[2:]))
 
     def probability(self, ngram: tuple) -> float:
         if not ngram:
-            return 1 / (len(self.vocabulary) + 2)
+            return 1 / (len(self.vocabulary) + 10**7)
         seen, lower, taken = self.following.get(ngram[:-1]), self.probability(ngram[1:]), self.discounts[len(ngram)]
         if not seen:
             return lower
@@ -49,13 +47,18 @@ class Textbook:
         return (count - taken[min(count, 3)] + freed * lower) / sum(seen.values())
 
     def perplexity(self, text: str | None) -> float:
-        trigrams = Counter(self.trigrams(text))
-        chances = [self.probability(ngram) / (10**7 if ngram[-1] == UNKNOWN else 1) for ngram in trigrams]
+        words = (text or "").split()
+        words = [UNSEEN if words[max(at - 2, 0) : at] == [word, word] else word for at, word in enumerate(words)]
+        trigrams = Counter(self.trigrams(words))
+        chances = [self.probability(ngram) for ngram in trigrams]
         return math.exp(-np.average(np.log(chances), weights=list(trigrams.values())))
 
 
-@pytest.mark.parametrize(("words_per_shard", "words_per_task"), [(10**6, 10**6), (1_500, 100)])
-def test_sharded_perplexities_equal_the_textbooks(spark, words_per_shard, words_per_task):
+@pytest.mark.parametrize(
+    ("words_per_shard", "short_ids", "words_per_task", "passes"),
+    [(10**6, 65_000, 10**6, 3), (1_500, 20, 100, 3), (700, 0, 10**6, 1)],
+)
+def test_sharded_perplexities_equal_the_textbooks(spark, words_per_shard, short_ids, words_per_task, passes):
     rng = random.Random(5)
     trusted = [(n, lang, prose(rng, 100, str(lang))) for n, lang in enumerate(["en"] * 70 + [None] * 20)]
     trusted += [(1, "tiny", "one two one"), (2, "en", None), trusted[0]]
@@ -63,15 +66,13 @@ def test_sharded_perplexities_equal_the_textbooks(spark, words_per_shard, words_
     docs = [(n, "en", text) for n, text in enumerate(texts)]
     docs += [(20, None, prose(rng, 50, "None")), (None, "tiny", "one one"), (21, "other", "en1"), (2, "en", "en2")]
 
-    model = kneser_ney.train(documents(spark, trusted, DOCS), words_per_shard)
-    result = kneser_ney.perplexities(documents(spark, docs + docs[3:5], DOCS), model, words_per_task)
+    model = kneser_ney.train(documents(spark, trusted, DOCS), words_per_shard, short_ids)
+    result = kneser_ney.perplexities(documents(spark, docs + docs[3:5], DOCS), model, words_per_task, passes)
 
-    uses = Counter(word for _, _, text in trusted for word in (text or "").split())
-    vocabulary = {word for word, count in uses.items() if count > 1}
-    books = {lang: Textbook([row[2] for row in trusted if row[1] == lang], vocabulary) for lang in ("en", None, "tiny")}
+    books = {lang: Textbook([row[2] for row in trusted if row[1] == lang]) for lang in ("en", None, "tiny")}
     assert books["en"].discounts[3][1] != 0.5
-    chances = [books["en"].probability(("en1", "en2", word)) for word in [*vocabulary, EDGE, UNKNOWN]]
-    assert sum(chances) == pytest.approx(1)
+    unseen, *seen = [books["en"].probability(("en1", "en2", word)) for word in [UNSEEN, *books["en"].vocabulary]]
+    assert sum(seen) + 10**7 * unseen == pytest.approx(1)
     expected = [
         (n, lang, len((text or "").split()), pytest.approx(books[lang].perplexity(text)) if lang in books else None)
         for n, lang, text in docs
@@ -79,24 +80,26 @@ def test_sharded_perplexities_equal_the_textbooks(spark, words_per_shard, words_
     assert unordered(result) == unordered(expected)
 
 
-def test_words_with_the_highest_ids_are_scored_like_any_other(spark):
-    words = [f"w{number:05d}" for number in range(65_534)]
+def test_words_beyond_the_short_ids_are_scored_like_any_other(spark):
+    words = [f"w{number:06d}" for number in range(150_000)]
     model = kneser_ney.train(documents(spark, [(1, "en", " ".join(words))] * 2, DOCS), 50_000)
-    docs = [(start, "en", " ".join(words[start : start + 20])) for start in (10, 40_000, 65_510)]
-    low, *high = [row.perplexity for row in kneser_ney.perplexities(documents(spark, docs, DOCS), model).collect()]
-    assert high == pytest.approx([low, low])
+    docs = [(start, "en", " ".join(words[start : start + 20])) for start in (10, 40_000, 65_520, 149_000)]
+    backwards = (150_000, "en", " ".join(words[149_020:149_000:-1]))
+    result = sorted(kneser_ney.perplexities(documents(spark, [*docs, backwards], DOCS), model).collect())
+    low, *high, disordered = [row.perplexity for row in result]
+    assert high == pytest.approx([low] * 3) and disordered > 100 * low
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 300, 65_535])] * 4), min_size=1))
-def test_packed_keys_come_back_in_any_order(ids):
-    keys = np.array(ids, np.uint16).view(np.int64)[:, 0]
-    assert [part.tolist() for part in unpack(pack(keys, ~keys))] == [keys.tolist(), (~keys).tolist()]
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 300, 65_534, 65_535, 2**47, -1, -(2**63)])] * 3)))
+def test_packed_tables_come_back(rows):
+    table = np.array(rows, np.int64).reshape(-1, 3).T
+    assert unpack(pack(table)).tolist() == table.tolist()
 
 
-def test_packed_counts_add_up():
-    keys, counts = np.array([-5, 0, 2**47]), np.array([1, 2**40, 3])
-    assert add_up(iter([pack(keys[1:], counts[1:]), pack(keys, counts)]))[1].tolist() == [1, 2**41, 6]
+def test_counts_add_up():
+    table = np.array([(0, 0, 2, 1), (0, 2, 0, 2**40), (2**47, 0, 2, 3)]).T
+    assert sorted(add_up([table[:, 1:], table]).T.tolist()) == [[0, 0, 2, 1], [0, 2, 0, 2**41], [2**47, 0, 2, 6]]
 
 
 def test_junk_goes_and_each_language_has_its_own_limit(spark):
