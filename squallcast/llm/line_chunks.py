@@ -12,12 +12,15 @@ from squallcast.operators.skew import lookup
 _BASE, _MODULUS = 1_000_003, 2**31 - 1
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3, min_lines: int = 2) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
     """``doc_id`` and ``text`` without the chunks that also stand earlier in the corpus, by ``doc_id`` and line.
 
-    A chunk ends after a line where the rolling hash of the last ``window`` line hashes divides by ``mean_lines``. That
-    depends on those lines alone, so a passage is cut alike wherever it stands. Chunks with at least ``min_lines``
-    lines that are not blank are matched by fingerprint, and one is removed only if its bytes equal those of the first.
+    A chunk begins at a line where the rolling hash of the last ``window`` line hashes is lower than at the
+    ``min_lines - 1`` lines on either side. That depends on those lines alone, so a passage is cut alike wherever it
+    stands, and it leaves no chunk shorter than ``min_lines``. Blank lines do not count and go with the line before
+    them. A text with fewer lines has no chunk and stays.
+
+    Chunks are matched by fingerprint, and one is removed only if its bytes equal those of the first.
     ``removed`` lists the ``line`` (from 0) and number of ``lines`` of each; ``removed_lines`` is their total.
 
     Every input row gives one row. A null text becomes empty, and a null id comes before all others. Repeated rows are
@@ -28,7 +31,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3
     rows = docs.select(F.struct("doc_id", F.hash(text).alias("variant")).alias("doc"), text.alias("text"))
     lines = F.split("text", "\n")
 
-    found = _with(lines, lambda each: _chunks(each, window, mean_lines, min_lines))
+    found = _with(lines, lambda each: _chunks(each, window, min_lines))
     chunks = settle(rows.select("doc", F.inline(found)))
     repeated = settle(chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     suspects = settle(
@@ -69,30 +72,37 @@ def _beside(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return rows.join(spans.hint("shuffle_hash"), "doc", how)
 
 
-def _chunks(lines: Column, window: int, mean_lines: int, min_lines: int) -> Column:
-    """The first ``line``, number of ``lines`` and ``fingerprint`` of every chunk with enough lines that hold text."""
+def _chunks(lines: Column, window: int, min_lines: int) -> Column:
+    """The first ``line``, number of ``lines`` and ``fingerprint`` of every chunk, or null for too few lines."""
 
-    def ends_chunk(hashes: Column, at: Column) -> Column:
-        rolling = F.lit(0).cast("long")
+    def rolling(hashes: Column, at: Column) -> Column:
+        value = F.lit(0).cast("long")
         for back in range(window - 1, -1, -1):
-            rolling = (rolling * _BASE + F.coalesce(F.get(hashes, at - back), F.lit(0))) % _MODULUS
-        return (rolling % mean_lines == 0) | (at == F.size(hashes) - 1)
+            value = (value * _BASE + F.coalesce(F.get(hashes, at - back), F.lit(0))) % _MODULUS
+        return value
+
+    def begins_chunk(rolled: Column, at: Column) -> Column:
+        is_least = at.between(min_lines, F.size(rolled) - min_lines)
+        for away in range(1, min_lines):
+            is_least &= (rolled[at] < F.get(rolled, at - away)) & (rolled[at] <= F.get(rolled, at + away))
+        return is_least
+
+    def bounds_among(filled: Column) -> Column:
+        hashes = F.transform(filled, lambda place: F.pmod(F.xxhash64(lines[place]), _MODULUS))
+        rolled = _with(hashes, lambda each: F.transform(each, lambda _, at: rolling(each, at)))
+        cuts = _with(rolled, lambda each: F.filter(filled, lambda _, at: begins_chunk(each, at)))
+        return F.when(F.size(filled) >= min_lines, F.concat(F.array(F.lit(0)), cuts, F.array(F.size(lines))))
+
+    def chunk(start: Column, end: Column) -> Column:
+        fingerprint = F.xxhash64(F.slice(lines, start + 1, end - start))
+        return F.struct(start.alias("line"), (end - start).alias("lines"), fingerprint.alias("fingerprint"))
 
     def between(bounds: Column) -> Column:
-        ends = F.slice(bounds, 2, F.size(bounds))
-        return F.transform(ends, lambda end, at: F.struct(bounds[at].alias("line"), (end - bounds[at]).alias("lines")))
-
-    def lines_of(span: Column) -> Column:
-        return F.slice(lines, span["line"] + 1, span["lines"])
-
-    line_hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), _MODULUS))
-    places = F.sequence(F.lit(0), F.size(lines))
-    bounds = _with(line_hashes, lambda hashes: F.filter(places, lambda at: (at == 0) | ends_chunk(hashes, at - 1)))
-    spans = F.filter(
-        _with(bounds, between),
-        lambda span: F.size(F.filter(lines_of(span), lambda line: F.btrim(line, F.lit(" \t\r")) != "")) >= min_lines,
-    )
-    return F.transform(spans, lambda span: span.withField("fingerprint", F.xxhash64(lines_of(span))))
+        return F.transform(F.slice(bounds, 2, F.size(lines)), lambda end, at: chunk(bounds[at], end))
+
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+    with_text = F.filter(places, lambda place: F.btrim(lines[place], F.lit(" \t\r")) != "")
+    return _with(_with(with_text, bounds_among), between)
 
 
 def _without(lines: Column, spans: Column) -> Column:

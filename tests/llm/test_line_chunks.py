@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import pytest
 import xxhash
@@ -9,23 +10,27 @@ from squallcast.llm.line_chunks import remove_repeated_chunks
 from tests.llm.corpus import documents, unordered
 
 
-def chunks(lines: list[str], window: int, mean_lines: int) -> list[tuple[int, list[str]]]:
-    modulus, found, start = 2**31 - 1, [], 0
-    hashes = [int.from_bytes(xxhash.xxh64_digest(line.encode(), 42), signed=True) % modulus for line in lines]
-    for end in range(1, len(lines) + 1):
-        rolling = sum(value * 1_000_003**age for age, value in enumerate(hashes[max(end - window, 0) : end][::-1]))
-        if rolling % modulus % mean_lines == 0 or end == len(lines):
-            found.append((start, lines[start:end]))
-            start = end
-    return found
+def chunks(lines: list[str], window: int, min_lines: int) -> list[tuple[int, list[str]]]:
+    modulus, filled = 2**31 - 1, [place for place, line in enumerate(lines) if line.strip(" \t\r")]
+    hashes = [int.from_bytes(xxhash.xxh64_digest(lines[place].encode(), 42), signed=True) % modulus for place in filled]
+    rolled = [
+        sum(value * 1_000_003**age for age, value in enumerate(hashes[max(end - window, 0) : end][::-1])) % modulus
+        for end in range(1, len(filled) + 1)
+    ]
+    cuts = [
+        filled[at]
+        for at in range(min_lines, len(filled) - min_lines + 1)
+        if at == min(range(at - min_lines + 1, at + min_lines), key=rolled.__getitem__)
+    ]
+    return [(start, lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
 
 
-def one_by_one(rows, window: int = 2, mean_lines: int = 3) -> list[tuple]:
+def one_by_one(rows, window: int = 2, min_lines: int = 2) -> list[tuple]:
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         kept, removed = [], []
-        for start, chunk in chunks((text or "").split("\n"), window, mean_lines):
-            if tuple(chunk) in seen and sum(bool(line.strip(" \t\r")) for line in chunk) >= 2:
+        for start, chunk in chunks((text or "").split("\n"), window, min_lines):
+            if tuple(chunk) in seen and sum(bool(line.strip(" \t\r")) for line in chunk) >= min_lines:
                 removed.append((start, len(chunk)))
             else:
                 kept += chunk
@@ -51,15 +56,25 @@ def planted_corpus() -> list[tuple]:
     return [*rows, rows[0], rows[5], (None, "\n".join(own(4)))]
 
 
-@pytest.mark.parametrize(("window", "mean_lines"), [(2, 3), (3, 5)])
-def test_removals_equal_a_walk_through_the_corpus(spark, either_way, window, mean_lines):
+@pytest.mark.parametrize(("window", "min_lines"), [(2, 2), (3, 3)])
+def test_removals_equal_a_walk_through_the_corpus(spark, either_way, window, min_lines):
     rows = planted_corpus()
-    result = remove_repeated_chunks(documents(spark, rows), window, mean_lines)
-    assert plain(result) == unordered(one_by_one(rows, window, mean_lines))
+    result = remove_repeated_chunks(documents(spark, rows), window, min_lines)
+    assert plain(result) == unordered(one_by_one(rows, window, min_lines))
     removed = dict(result.where("doc_id < 25").select("doc_id", "removed_lines").collect())
     assert removed.pop(0) == 0 and min(removed.values()) >= 20
 
 
+def test_a_copy_goes_whole_and_a_passage_without_holes(spark):
+    texts = [gap.join(f"{size} {len(gap)} {n}" for n in range(size)) for gap in ("\n", "\n\n") for size in range(2, 30)]
+    quoting = f"before\n\n{texts[-1]}\n\nafter"
+    rows = list(enumerate([*texts, *texts, quoting]))
+    *results, quoted = sorted(remove_repeated_chunks(documents(spark, rows)).collect())
+    assert [row.text for row in results] == texts + [""] * len(texts)
+    assert quoted.text.startswith("before") and quoted.text.endswith("after") and quoted.removed_lines >= 30
+    assert all(one.line + one.lines == following.line for one, following in pairwise(quoted.removed))
+
+
 def test_equal_fingerprints_remove_nothing_whose_bytes_differ(spark, monkeypatch):
     find = line_chunks._chunks
 
