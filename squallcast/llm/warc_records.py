@@ -6,6 +6,8 @@ import json
 import re
 import uuid
 import zlib
+from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -15,6 +17,7 @@ _PAGE_ID_FIELD = "WARC-Page-ID"
 _NO_URL = "urn:unknown"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 31
+_WALK_BYTES = 1 << 16
 _CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9a-fA-F]+)[^\r\n]*\r\n")
 
 
@@ -80,6 +83,8 @@ def parse_record(data: bytes) -> Record:
     length = int(fields.get("content-length", -1))
     if not data.startswith(b"WARC/") or not 0 <= length <= len(rest):
         raise ValueError("Not a whole WARC record")
+    if rest[length:].lstrip().startswith(b"WARC/"):
+        raise ValueError("Several records are compressed or indexed as one")
     kind, payload = fields.get("warc-type"), rest[:length]
     algorithm, _, declared = fields.get("warc-payload-digest", "").upper().partition(":")
     digest = (base32(bytes.fromhex(declared)) if len(declared) == 40 else declared) if algorithm == "SHA1" else None
@@ -106,6 +111,39 @@ def parse_record(data: bytes) -> Record:
     )
 
 
+def walk_records(read: Callable[[int, int], bytes], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The start and size of every record of an archive without an index. ``read`` takes a start and a size.
+
+    Nothing tells where a damaged record ends. Its beginning is the last range, so that parsing it reports the damage.
+    """
+    while start < end:
+        size = _record_size(read(at, min(_WALK_BYTES, end - at)) for at in range(start, end, _WALK_BYTES))
+        if size is None or start + size > end:
+            yield start, min(_WALK_BYTES, end - start)
+            return
+        yield start, size
+        start += size
+
+
+def _record_size(blocks: Iterator[bytes]) -> int | None:
+    """The size of the record that the blocks begin with, if it can be told."""
+    first = next(blocks)
+    if first.startswith(b"WARC/"):
+        fields, rest = _split_head(first)
+        length = fields.get("content-length", "")
+        return len(first) - len(rest) + int(length) + len(_BLANK_LINE) if length.isdecimal() else None
+    inflater, size = zlib.decompressobj(_GZIP_WINDOW), 0
+    for block in chain([first], blocks):
+        try:
+            inflater.decompress(block)
+        except zlib.error:
+            break
+        size += len(block)
+        if inflater.eof:
+            return size - len(inflater.unused_data)
+    return None
+
+
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     """The header fields of a message by lower-case name, and what follows them."""
     head, _, rest = message.partition(_BLANK_LINE)

@@ -12,6 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain, count, groupby, islice
 
 import pyarrow as pa
@@ -21,7 +22,15 @@ from pyspark.sql import functions as F
 
 from squallcast.llm.batches import BATCH_BYTES, map_rows
 from squallcast.llm.storage import settle
-from squallcast.llm.warc_records import RECORD_SCHEMA, Record, base32, format_record, index_line, parse_record
+from squallcast.llm.warc_records import (
+    RECORD_SCHEMA,
+    Record,
+    base32,
+    format_record,
+    index_line,
+    parse_record,
+    walk_records,
+)
 from squallcast.llm.zip_directory import DEFLATED, STORED, Member, members, read_range
 from squallcast.operators.skew import MAX_BROADCAST_ROWS, lookup
 from squallcast.sources.filesystem import list_names, locate, qualified, task_filesystem
@@ -30,6 +39,7 @@ from squallcast.sources.filesystem import list_names, locate, qualified, task_fi
 RECORDS_PER_PACKAGE = 200_000
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+_ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
 _INDEX_SUFFIXES = (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
 
 
@@ -86,7 +96,9 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(packages: DataFrame) -> DataFrame:
-    """Every indexed record of the packages at ``path``, with the fields of ``warc_records.Record``.
+    """Every record of the packages at ``path``, with the fields of ``warc_records.Record``.
+
+    The indexes say where the records lie. An archive that none of them names is first walked from record to record.
 
     A package or record that cannot be read gives a row with its ``path`` and the ``error`` and stops nothing. Null
     paths are skipped, a repeated one is read once, other columns are ignored, and no packages give no rows.
@@ -140,7 +152,7 @@ def _locate_records(rows: Iterator[tuple]) -> Iterator[tuple]:
         system, name = task_filesystem(path)
         with system.open_input_file(name) as file:
             try:
-                ranges = _indexed_ranges(file)
+                ranges = _record_ranges(file)
                 while part := sorted(islice(ranges, RECORDS_PER_PACKAGE)):
                     for span, within in groupby(part, lambda place: place[0] // BATCH_BYTES):
                         yield path, span, *map(list, zip(*within)), None
@@ -148,13 +160,12 @@ def _locate_records(rows: Iterator[tuple]) -> Iterator[tuple]:
                 yield path, -1, [], [], f"{type(error).__name__}: {error}"
 
 
-def _indexed_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
-    """The start in the file and the size of every record that one of the package's indexes lists."""
+def _record_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
+    """The start in the file and the size of every record: first those that an index lists, then the others."""
     listed = list(members(file))
     archives = {member.name.rpartition("/")[2]: member for member in listed if ".warc" in member.name}
     indexes = [member for member in listed if member.name.endswith(_INDEX_SUFFIXES)]
-    if archives and not indexes:
-        raise ValueError("The package has no index")
+    unindexed = {member.name: member for member in listed if member.name.endswith(_ARCHIVE_SUFFIXES)}
     for index in indexes:
         stream = io.BufferedReader(_MemberStream(file, index), 1 << 20)
         for line in gzip.open(stream) if index.name.endswith(".gz") else stream:
@@ -164,7 +175,12 @@ def _indexed_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
                 offset, size = int(entry["offset"]), int(entry["length"])
                 if archive.method != STORED or not 0 <= offset <= offset + size <= archive.size:
                     raise ValueError(f"{archive.name} is not stored, or is shorter than its index says")
+                unindexed.pop(archive.name, None)
                 yield archive.start + offset, size
+    for archive in unindexed.values():
+        if archive.method != STORED:
+            raise ValueError(f"{archive.name} is not stored")
+        yield from walk_records(partial(read_range, file), archive.start, archive.start + archive.size)
 
 
 def _fetch_records(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -7,6 +7,7 @@ import io
 import json
 import random
 import zipfile
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -19,6 +20,7 @@ from tests.llm.corpus import documents, unordered
 
 PAGES = "page_id long, url string, html string"
 DESCRIPTION = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+MISLEADING_COMMENT = b"a comment with PK\x05\x06 and enough bytes after it to pass for a record"
 
 
 def described(rows, min_revisit_bytes: int = 0) -> list[tuple]:
@@ -36,7 +38,7 @@ def resource(payload: bytes, *fields: str) -> bytes:
     return "\r\n".join(head).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
 
-def foreign_package(archive_method: int = zipfile.ZIP_STORED) -> bytes:
+def foreign_package(archive_method: int = zipfile.ZIP_STORED, comment: bytes = MISLEADING_COMMENT) -> bytes:
     """A package as another tool might write it: a plain and a gzipped archive, with a deflated and a gzipped index."""
 
     def index(name: str, records: list[bytes]) -> bytes:
@@ -46,7 +48,7 @@ def foreign_package(archive_method: int = zipfile.ZIP_STORED) -> bytes:
     plain, packed = [resource(b"a"), resource(b"b")], [gzip.compress(resource(text)) for text in (b"c", b"d")]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as package:
-        package.comment = b"a comment with PK\x05\x06 and enough bytes after it to pass for a record"
+        package.comment = comment
         package.writestr("indexes/plain.cdxj", index("plâin.warc", plain), zipfile.ZIP_DEFLATED)
         package.writestr("archive/plâin.warc", b"".join(plain), archive_method)
         package.writestr("archive/packed.warc.gz", b"".join(packed))
@@ -110,6 +112,29 @@ def test_foreign_packages_are_read_and_damaged_ones_reported(spark, tmp_path):
     assert read == {"whole.wacz": b"abcd", "cut.wacz": b"!", "deflated.zip": b"!", "torn.wacz": b"!bcd"}
 
 
+def test_archives_without_an_index_are_walked(spark, tmp_path):
+    payloads = [b"", random.Random(3).randbytes(200_000), b"WARC/1.0\r\n\r\n", b"last"]
+    plain = [resource(payload) for payload in payloads]
+    gzipped = b"".join(map(gzip.compress, plain))
+    archives = {
+        "plain": (b"".join(plain), payloads),
+        "gzipped": (gzipped, payloads),
+        "empty": (b"", []),
+        "cut_plain": (b"".join(plain)[:-6], [*payloads[:3], None]),
+        "cut_gzipped": (gzipped[:100_000], [b"", None]),
+        "gzipped_as_one": (gzip.compress(b"".join(plain)), [None]),
+        "beside_indexed": (gzipped, [*payloads, b"a", b"b", b"c", b"d"]),
+    }
+    (tmp_path / "beside_indexed.zip").write_bytes(foreign_package(comment=b""))
+    for name, (content, _) in archives.items():
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "a") as package:
+            package.writestr("crawl.warc" if "plain" in name else "crawl.warc.gz", content)
+    rows = read_records(list_packages(spark, tmp_path)).collect()
+    assert all((row.payload is None) == bool(row.error) for row in rows)
+    for name, (_, expected) in archives.items():
+        assert Counter(row.payload for row in rows if row.path.endswith(f"/{name}.zip")) == Counter(expected)
+
+
 def test_payloads_are_unchunked_and_checked_against_their_digest():
     chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding:\r\n chunked\r\n\r\n2;x=y\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
     fields = "Content-Type: application/http", f"WARC-Payload-Digest: sha1:{hashlib.sha1(b'abc').hexdigest()}"
