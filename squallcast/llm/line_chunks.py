@@ -10,18 +10,24 @@ from squallcast.operators.skew import lookup
 
 # The rolling hash is a polynomial in this base, modulo a prime.
 _BASE, _MODULUS = 1_000_003, 2**31 - 1
+# Where a passage lies: ``line`` and ``lines`` count all lines, ``start`` and ``end`` only those with text.
+_EXTENT = ("line", "lines", "start", "end")
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """``doc_id`` and ``text`` without the chunks that also stand earlier in the corpus, by ``doc_id`` and line.
+    """``doc_id`` and ``text`` without the passages of ``min_lines`` or more lines that stand earlier in the corpus.
+
+    Earlier goes by ``doc_id`` and line. Blank lines do not count and go with the line before them. A text with fewer
+    lines stays.
 
     A chunk begins at a line where the rolling hash of the last ``window`` line hashes is lower than at the
     ``min_lines - 1`` lines on either side. That depends on those lines alone, so a passage is cut alike wherever it
-    stands, and it leaves no chunk shorter than ``min_lines``. Blank lines do not count and go with the line before
-    them. A text with fewer lines has no chunk and stays.
+    stands, and it leaves no chunk shorter than ``min_lines``. Repeated chunks go first, each line compared once. Short
+    passages and the ends of long ones share a chunk with other text, so the remaining spans of ``min_lines`` lines are
+    counted too, and a text is also cut where a run of repeated spans begins and ends.
 
-    Chunks are matched by fingerprint, and one is removed only if its bytes equal those of the first.
-    ``removed`` lists the ``line`` (from 0) and number of ``lines`` of each; ``removed_lines`` is their total.
+    Chunks and spans are matched by fingerprint, and one is removed only if its lines' bytes equal those of the first.
+    ``removed`` lists the ``line`` (from 0) and number of ``lines`` of each gap; ``removed_lines`` is their total.
 
     Every input row gives one row. A null text becomes empty, and a null id comes before all others. Repeated rows are
     one document and do not remove each other's text. Texts of any length are read whole, other columns are ignored,
@@ -31,28 +37,17 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
     rows = docs.select(F.struct("doc_id", F.hash(text).alias("variant")).alias("doc"), text.alias("text"))
     lines = F.split("text", "\n")
 
-    found = _with(lines, lambda each: _chunks(each, window, min_lines))
-    chunks = settle(rows.select("doc", F.inline(found)))
-    repeated = settle(chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    suspects = settle(
-        lookup(chunks, repeated, ["fingerprint"], "doc", "left_semi")
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("line", "lines", "fingerprint")).alias("suspects"))
-    )
-    content = F.array_join(F.slice("all_lines", F.col("line") + 1, F.col("lines")), "\n").cast("binary")
-    contents = settle(
-        _beside(rows, suspects, "inner")
-        .select("doc", "suspects", lines.alias("all_lines"))
-        .select("doc", "all_lines", F.inline("suspects"))
-        .select("doc", "line", "lines", "fingerprint", content.alias("content"))
-    )
-    place = F.struct("doc", "line")
-    firsts = settle(contents.groupBy("fingerprint", "content").agg(F.min(place).alias("first")))
+    chunks = rows.select("doc", F.inline(_with(lines, lambda each: _chunks(each, window, min_lines))))
+    later_chunks = _later_copies(rows, chunks)
+    # A span inside a removed chunk is gone already, and cannot be the first of its kind.
+    inside = later_chunks.select("doc", F.explode(F.sequence("start", F.col("end") - min_lines)).alias("start"))
+    spans = rows.select("doc", F.inline(_with(lines, lambda each: _spans(each, min_lines))))
+    later_spans = _later_copies(rows, spans.join(inside.hint("shuffle_hash"), ["doc", "start"], "left_anti"))
     removals = settle(
-        lookup(contents, firsts, ["fingerprint", "content"], "doc", "inner")
-        .where(place > F.col("first"))
+        later_chunks.unionByName(later_spans)
         .groupBy("doc")
-        .agg(F.array_sort(F.collect_set(F.struct("line", "lines"))).alias("removed"))
+        .agg(F.sort_array(F.collect_set(F.struct("line", "lines"))).alias("spans"))
+        .select("doc", _with(F.col("spans"), _runs).alias("removed"))
     )
     removed = F.coalesce("removed", F.array().cast(removals.schema["removed"].dataType))
     shortened = _with(lines, lambda each: _without(each, F.col("removed")))
@@ -64,6 +59,34 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
     )
 
 
+def _later_copies(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``passages`` that begin after the end of the first one with the same lines."""
+    passages = settle(passages)
+    repeated = settle(passages.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    suspects = settle(
+        lookup(passages, repeated.hint("shuffle_hash"), ["fingerprint"], "doc", "left_semi")
+        .groupBy("doc")
+        .agg(F.collect_set(F.struct(*_EXTENT, "fingerprint")).alias("suspects"))
+    )
+
+    def with_content(lines: Column) -> Column:
+        def content(passage: Column) -> Column:
+            own = _part(lines, passage["line"], passage["line"] + passage["lines"])
+            return F.array_join(F.filter(own, _has_text), "\n").cast("binary")
+
+        return F.transform("suspects", lambda passage: passage.withField("content", content(passage)))
+
+    filled_in = _with(F.split("text", "\n"), with_content)
+    contents = settle(_beside(rows, suspects, "inner").select("doc", F.inline(filled_in)))
+    ending = F.struct("doc", (F.col("line") + F.col("lines")).alias("line"))
+    firsts = settle(contents.groupBy("fingerprint", "content").agg(F.min(ending).alias("first_ending")))
+    return settle(
+        lookup(contents, firsts.hint("merge"), ["fingerprint", "content"], "doc", "inner")
+        .where(F.struct("doc", "line") >= F.col("first_ending"))
+        .select("doc", *_EXTENT)
+    )
+
+
 def _beside(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Join each document's spans by hashing them per partition, which spares sorting the texts.
 
@@ -73,7 +96,7 @@ def _beside(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 
 
 def _chunks(lines: Column, window: int, min_lines: int) -> Column:
-    """The first ``line``, number of ``lines`` and ``fingerprint`` of every chunk, or null for too few lines."""
+    """The extent and ``fingerprint`` of every chunk, or null for too few lines."""
 
     def rolling(hashes: Column, at: Column) -> Column:
         value = F.lit(0).cast("long")
@@ -87,22 +110,75 @@ def _chunks(lines: Column, window: int, min_lines: int) -> Column:
             is_least &= (rolled[at] < F.get(rolled, at - away)) & (rolled[at] <= F.get(rolled, at + away))
         return is_least
 
-    def bounds_among(filled: Column) -> Column:
-        hashes = F.transform(filled, lambda place: F.pmod(F.xxhash64(lines[place]), _MODULUS))
-        rolled = _with(hashes, lambda each: F.transform(each, lambda _, at: rolling(each, at)))
-        cuts = _with(rolled, lambda each: F.filter(filled, lambda _, at: begins_chunk(each, at)))
-        return F.when(F.size(filled) >= min_lines, F.concat(F.array(F.lit(0)), cuts, F.array(F.size(lines))))
-
-    def chunk(start: Column, end: Column) -> Column:
-        fingerprint = F.xxhash64(F.slice(lines, start + 1, end - start))
-        return F.struct(start.alias("line"), (end - start).alias("lines"), fingerprint.alias("fingerprint"))
+    def bounds_among(hashes: Column) -> Column:
+        reduced = F.transform(hashes, lambda value: F.pmod(value, _MODULUS))
+        rolled = _with(reduced, lambda each: F.transform(each, lambda _, at: rolling(each, at)))
+        cuts = _with(rolled, lambda each: F.filter(_places(each), lambda at: begins_chunk(each, at)))
+        return F.concat(F.array(F.lit(0)), cuts, F.array(F.size(hashes)))
 
     def between(bounds: Column) -> Column:
-        return F.transform(F.slice(bounds, 2, F.size(lines)), lambda end, at: chunk(bounds[at], end))
+        return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda end, at: F.array(bounds[at], end))
+
+    return _passages(lines, min_lines, lambda hashes: _with(bounds_among(hashes), between))
+
+
+def _spans(lines: Column, min_lines: int) -> Column:
+    """The extent and ``fingerprint`` of every ``min_lines`` lines in a row, or null for too few lines."""
+
+    def sliding(hashes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - min_lines), lambda at: F.array(at, at + min_lines))
+
+    return _passages(lines, min_lines, sliding)
+
+
+def _passages(lines: Column, min_lines: int, choose: Callable[[Column], Column]) -> Column:
+    """Describe the pairs of start and end that ``choose`` makes from the hashes of the lines with text."""
+
+    def describe(filled: Column, hashes: Column) -> Column:
+        def passage(pair: Column) -> Column:
+            start, end = pair[0], pair[1]
+            line = F.when(start > 0, filled[start]).otherwise(0)
+            return F.struct(
+                line.alias("line"),
+                (F.coalesce(F.get(filled, end), F.size(lines)) - line).alias("lines"),
+                start.alias("start"),
+                end.alias("end"),
+                F.xxhash64(_part(hashes, start, end)).alias("fingerprint"),
+            )
+
+        return F.when(F.size(filled) >= min_lines, F.transform(choose(hashes), passage))
+
+    def among(filled: Column) -> Column:
+        return _with(F.transform(filled, lambda place: F.xxhash64(lines[place])), lambda each: describe(filled, each))
+
+    return _with(F.filter(_places(lines), lambda place: _has_text(lines[place])), among)
+
+
+def _runs(spans: Column) -> Column:
+    """Unite the ordered ``spans`` that touch or overlap. None of them may lie inside another."""
+
+    def end(span: Column) -> Column:
+        return span["line"] + span["lines"]
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct(first["line"].alias("line"), (end(last) - first["line"]).alias("lines"))
+
+    firsts = F.filter(spans, lambda span, at: F.coalesce(end(F.get(spans, at - 1)) < span["line"], F.lit(True)))
+    lasts = F.filter(spans, lambda span, at: F.coalesce(end(span) < F.get(spans, at + 1)["line"], F.lit(True)))
+    return F.zip_with(firsts, lasts, run)
+
+
+def _part(array: Column, start: Column, end: Column) -> Column:
+    """One or more elements from ``start`` to before ``end``. In a lambda, ``slice`` takes time for the whole array."""
+    return F.transform(F.sequence(start, end - 1), lambda at: array[at])
+
+
+def _places(array: Column) -> Column:
+    return F.transform(array, lambda _, at: at)
+
 
-    places = F.sequence(F.lit(0), F.size(lines) - 1)
-    with_text = F.filter(places, lambda place: F.btrim(lines[place], F.lit(" \t\r")) != "")
-    return _with(_with(with_text, bounds_among), between)
+def _has_text(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
 
 
 def _without(lines: Column, spans: Column) -> Column:

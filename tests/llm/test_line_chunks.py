@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 import xxhash
@@ -25,17 +25,20 @@ def chunks(lines: list[str], window: int, min_lines: int) -> list[tuple[int, lis
     return [(start, lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
 
 
-def one_by_one(rows, window: int = 2, min_lines: int = 2) -> list[tuple]:
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
-        kept, removed = [], []
-        for start, chunk in chunks((text or "").split("\n"), window, min_lines):
-            if tuple(chunk) in seen and sum(bool(line.strip(" \t\r")) for line in chunk) >= min_lines:
-                removed.append((start, len(chunk)))
-            else:
-                kept += chunk
-            seen.add(tuple(chunk))
-        results[doc_id] = (doc_id, "\n".join(kept), removed, sum(size for _, size in removed))
+def one_by_one(rows, min_lines: int = 2) -> list[tuple]:
+    """Remove every ``min_lines`` lines in a row that were read before, without any hashes or chunks."""
+    endings, results = {}, {}
+    for turn, (doc_id, text) in enumerate(sorted(set(rows), key=lambda row: (row[0] is not None, row[0]))):
+        lines, gone = (text or "").split("\n"), set()
+        filled = [place for place, line in enumerate(lines) if line.strip(" \t\r")]
+        bounds = [0, *filled[1:], len(lines)]
+        for at in range(len(filled) - min_lines + 1):
+            passage = tuple(lines[place] for place in filled[at : at + min_lines])
+            if endings.setdefault(passage, (turn, at + min_lines)) <= (turn, at):
+                gone.update(range(bounds[at], bounds[at + min_lines]))
+        runs = [list(run) for is_gone, run in groupby(range(len(lines)), gone.__contains__) if is_gone]
+        kept = "\n".join(line for place, line in enumerate(lines) if place not in gone)
+        results[doc_id] = (doc_id, kept, [(run[0], len(run)) for run in runs], len(gone))
     return [results[doc_id] for doc_id, _ in rows]
 
 
@@ -60,9 +63,9 @@ def planted_corpus() -> list[tuple]:
 def test_removals_equal_a_walk_through_the_corpus(spark, either_way, window, min_lines):
     rows = planted_corpus()
     result = remove_repeated_chunks(documents(spark, rows), window, min_lines)
-    assert plain(result) == unordered(one_by_one(rows, window, min_lines))
+    assert plain(result) == unordered(one_by_one(rows, min_lines))
     removed = dict(result.where("doc_id < 25").select("doc_id", "removed_lines").collect())
-    assert removed.pop(0) == 0 and min(removed.values()) >= 20
+    assert removed.pop(0) == 0 and set(removed.values()) == {40}
 
 
 def test_a_copy_goes_whole_and_a_passage_without_holes(spark):
@@ -71,17 +74,35 @@ def test_a_copy_goes_whole_and_a_passage_without_holes(spark):
     rows = list(enumerate([*texts, *texts, quoting]))
     *results, quoted = sorted(remove_repeated_chunks(documents(spark, rows)).collect())
     assert [row.text for row in results] == texts + [""] * len(texts)
-    assert quoted.text.startswith("before") and quoted.text.endswith("after") and quoted.removed_lines >= 30
-    assert all(one.line + one.lines == following.line for one, following in pairwise(quoted.removed))
+    assert quoted.text == "before\n\nafter" and quoted.removed == [(2, 58)] and quoted.removed_lines == 58
+
+
+def test_short_passages_go_whole_also_where_their_source_has_a_copy(spark):
+    source = [f"source line {number}" for number in range(12)]
+    quotes = [source[start : start + size] for size in (2, 3, 4) for start in range(9)]
+    texts = [source, source, *([f"before {n}", *quote, f"after {n}"] for n, quote in enumerate(quotes))]
+    texts += [["three lines", *source[3:5]], ["a single line", source[3], "stays"], ["again"] * 5]
+    result = remove_repeated_chunks(documents(spark, list(enumerate(map("\n".join, texts)))))
+    expected = [source, [""], *([f"before {n}", f"after {n}"] for n in range(len(quotes)))]
+    expected += [["three lines"], texts[-2], ["again"] * 2]
+    assert [row.text.split("\n") for row in sorted(result.collect())] == expected
+
+
+@pytest.mark.parametrize(("window", "min_lines"), [(2, 2), (3, 3)])
+def test_chunks_begin_at_local_minima_of_the_rolling_hash(spark, window, min_lines):
+    lines = [f"line {number}" if number % 7 else "" for number in range(200)]
+    found = spark.range(1).select(F.inline(line_chunks._chunks(F.lit(lines), window, min_lines)))
+    expected = [(start, len(chunk)) for start, chunk in chunks(lines, window, min_lines)]
+    assert found.select("line", "lines").collect() == expected
 
 
 def test_equal_fingerprints_remove_nothing_whose_bytes_differ(spark, monkeypatch):
-    find = line_chunks._chunks
+    find = line_chunks._passages
 
     def colliding(*arguments):
         return F.transform(find(*arguments), lambda chunk: chunk.withField("fingerprint", F.lit(0)))
 
-    monkeypatch.setattr(line_chunks, "_chunks", colliding)
+    monkeypatch.setattr(line_chunks, "_passages", colliding)
     rows = planted_corpus()[:33]
     assert plain(remove_repeated_chunks(documents(spark, rows))) == unordered(one_by_one(rows))
 
