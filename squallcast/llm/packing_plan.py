@@ -3,13 +3,15 @@
 A configuration is a multiset of lengths that fits one sequence. The program asks for the fewest sequences, in
 fractions of configurations, that cover every length as often as it occurs (Gilmore and Gomory, 1961). It is solved by
 multiplicative weights (Plotkin, Shmoys and Tardos, 1995): every length has a price, a knapsack finds the configuration
-that is worth most, and the prices of its lengths fall in step with the share of their demand that it covers.
+that is worth most, and the prices of its lengths fall in step with the share of their demand that it covers. One
+sweep covers the demand once. The next starts from higher prices for the lengths that ended up in poor configurations.
 
 Time and memory depend on the capacity alone, not on the number of items.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -18,29 +20,63 @@ Configuration = tuple[int, ...]
 
 # One step covers at most this share of any length's demand, unless that is less than one item.
 _STEP_SHARE = 0.125
-# A length's price falls by the factor exp(-_DECAY) between no cover and full cover. A small rate keeps prices close to
-# lengths, so a configuration with a gap rarely outbids a full one.
+# A length's price falls by the factor exp(-_DECAY) between no cover and full cover. A small rate keeps prices steady
+# within a sweep; the large moves happen between sweeps.
 _DECAY = 0.02
 # The knapsack is solved again once its choices are worth less than this share of what it promised.
 _STALE_BELOW = 1 - _DECAY / 5
+# Sweeps end once a cover is proved to be within this share of the optimum, or so many in a row gain less than that.
+_TOLERANCE, _PATIENCE = 0.001, 12
 
 
 def plan_packing(demand: np.ndarray) -> Counter[Configuration]:
     """How many sequences to fill with each configuration, so that each length ``n`` has exactly ``demand[n]`` places.
 
-    The capacity is ``len(demand) - 1``. The fractional solution is rounded in a few ways and best fit places the items
+    The capacity is ``len(demand) - 1``. Each fractional cover is rounded in a few ways and best fit places the items
     that each leaves. Holding back the emptiest configurations, or a share of all, gives it small items to close gaps
-    with. The rounding with the fewest sequences wins, and among equals the one that holds back least.
+    with, and holding back all is plain best fit, so the plan is never worse than that. The rounding with the fewest
+    sequences wins, and among equals the one that holds back least.
     """
-    capacity, solution = len(demand) - 1, fractional_cover(demand)
-    roundings = product((1, 15 / 16, 3 / 4), (capacity, capacity // 256, 0))
-    return min((_rounded(solution, demand, share, gap) for share, gap in roundings), key=Counter.total)
+    capacity, plans = len(demand) - 1, []
+    fewest = -(-sum(length * count for length, count in enumerate(demand.tolist())) // capacity)
+    roundings = [*product((1, 15 / 16, 3 / 4), (capacity, capacity // 256, 0)), (0, 0)]
+    for solution in fractional_covers(demand):
+        plans.append(min((_rounded(solution, demand, share, gap) for share, gap in roundings), key=Counter.total))
+        if plans[-1].total() <= fewest * (1 + _TOLERANCE):
+            break
+    return min(plans, key=Counter.total, default=Counter())
 
 
-def fractional_cover(demand: np.ndarray) -> dict[Configuration, float]:
-    """Amounts of configurations that cover the demand with nearly the least total."""
-    lengths, open_demand = np.arange(len(demand)), demand.astype(float)
-    prices = np.where(demand > 0, lengths, 0.0)
+def fractional_covers(demand: np.ndarray) -> Iterator[dict[Configuration, float]]:
+    """Amounts of configurations that cover the demand, each time with a smaller total.
+
+    No sequence is worth more than the knapsack's best, so the worth of all items at any prices bounds the optimum.
+    """
+    prices = np.where(demand > 0, np.arange(len(demand)) / (len(demand) - 1), 0.0)
+    least, bound, idle = np.inf, 0.0, 0
+    while demand.any() and idle < _PATIENCE and least > np.ceil(bound) * (1 + _TOLERANCE):
+        solution = _sweep(demand, prices)
+        total = sum(solution.values())
+        idle = 0 if total < least * (1 - _TOLERANCE) else idle + 1
+        if total < least:
+            least = total
+            yield solution
+        bound = max(bound, demand @ prices / knapsack_values(prices)[-1])
+        prices = _repriced(prices, solution, demand, rate=(1 + idle) ** -0.5)
+
+
+def _repriced(prices: np.ndarray, solution: dict[Configuration, float], demand: np.ndarray, rate: float) -> np.ndarray:
+    """Move each price towards what an item of that length cost, if the items of a sequence share it by their prices."""
+    costs = np.zeros(len(prices))
+    for configuration, amount in solution.items():
+        lengths = list(configuration)
+        np.add.at(costs, lengths, amount * prices[lengths] / prices[lengths].sum())
+    return prices ** (1 - rate) * (costs / np.maximum(demand, 1)) ** rate
+
+
+def _sweep(demand: np.ndarray, prices: np.ndarray) -> dict[Configuration, float]:
+    """Cover the demand once, starting from these prices."""
+    prices, open_demand = prices.copy(), demand.astype(float)
     solution = defaultdict(float)
     while prices.any():
         worth = knapsack_values(prices)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from squallcast.llm import queries
 from squallcast.llm.packing import assemble_sequences, cut_pieces, pack
-from squallcast.llm.packing_plan import best_fit, knapsack_values, plan_packing
+from squallcast.llm.packing_plan import best_fit, fractional_covers, knapsack_values, plan_packing
 from tests.llm.corpus import documents, odd_documents, unordered
 
 WORDS = queries.tokenizer_file(queries.WORD_TOKENIZER)
@@ -63,6 +63,19 @@ def test_the_program_finds_the_mix_that_best_fit_misses():
     assert plan_packing(demand).total() == 200 < best_fit(Counter(), demand.tolist()).total()
 
 
+def test_two_spikes_share_their_sequences():
+    demand = np.bincount([3_000] * 10_000 + [512] * 20_000, minlength=4097)
+    assert plan_packing(demand).total() == 10_000
+    assert min(sum(cover.values()) for cover in fractional_covers(demand)) == pytest.approx(10_000)
+
+
+def test_a_plan_is_never_worse_than_best_fit():
+    rng = np.random.default_rng(3)
+    for _ in range(30):
+        demand = np.bincount(np.repeat(rng.integers(5, 100, 4), rng.integers(1, 3_000, 4)), minlength=129)
+        assert plan_packing(demand).total() <= best_fit(Counter(), demand.tolist()).total()
+
+
 def test_lengths_near_a_third_come_within_a_hundredth_of_the_lower_bound():
     lengths = np.random.default_rng(2).integers(250, 425, 20_000)
     assert plan_packing(np.bincount(lengths, minlength=1025)).total() <= 1.01 * lengths.sum() / 1024
