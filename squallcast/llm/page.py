@@ -23,6 +23,11 @@ class Page:
         """The blocks that could be part of a template: all but the marked article and what encloses it."""
         return [block for block in self._tree.elements if block.tag in BLOCKS and not self._holds_article(block)]
 
+    def inside_articles(self, blocks: Iterable[Element]) -> list[Element]:
+        """The blocks that lie in what the page marks as its articles, and not merely in its main part."""
+        articles = outermost([article for article in self._articles if article.mark == "article"])
+        return [block for block in blocks if _enclosing(articles, block)]
+
     def template_subtrees(self, template: Container[int]) -> list[Element]:
         """The subtrees whose hash is in ``template``.
 

@@ -1,5 +1,6 @@
 """The main text of web pages, found by removing what the pages of a site have in common."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,19 +16,24 @@ from squallcast.operators.skew import lookup
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template once it is on at least ``pages`` pages of a host that make up ``share`` of them."""
+    """A subtree is template once it is on at least ``pages`` pages of a host that make up ``share`` of them.
+
+    A large host has sections and languages with templates of their own, so outside marked articles ``enough`` pages
+    suffice whatever their share. Inside them the share always holds, which protects an article with many near copies.
+    """
 
     pages: int
     share: float
+    enough: float = math.inf
 
-    def reached(self, pages: Column, host_pages: Column) -> Column:
-        return (pages >= self.pages) & (pages >= self.share * host_pages)
+    def reached(self, pages: Column, pages_outside: Column, host_pages: Column) -> Column:
+        return (pages >= self.pages) & ((pages >= self.share * host_pages) | (pages_outside >= self.enough))
 
 
 # Sites rotate their menus and adverts, so a box is template even if only a few pages have it.
-LAYOUT_RECURRENCE = Recurrence(pages=3, share=0.01)
-# Articles may quote the same sentence, so running text is template only if nearly every page has it.
-PROSE_RECURRENCE = Recurrence(pages=6, share=0.8)
+LAYOUT_RECURRENCE = Recurrence(pages=3, share=0.01, enough=100)
+# Articles may quote the same sentence, so running text is template only if nearly all or very many pages have it.
+PROSE_RECURRENCE = Recurrence(pages=6, share=0.8, enough=1_000)
 
 MAX_BROADCAST_SUBTREES = 1_000_000
 
@@ -73,7 +79,10 @@ def _with_template(pages: DataFrame, subtrees: DataFrame, templates: DataFrame)
 
 
 def _subtrees(pages: DataFrame) -> DataFrame:
-    """Per page, a hash of its ``content`` and the distinct hashes of its ``layout`` and ``prose`` subtrees."""
+    """Per page, a hash of its ``content`` and the distinct hashes of its ``layout`` and ``prose`` subtrees.
+
+    Of the two lists end to end, the first ``outside`` hashes are those of subtrees outside the marked articles.
+    """
 
     def hash_subtrees(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, host, markup in rows:
@@ -81,21 +90,26 @@ def _subtrees(pages: DataFrame) -> DataFrame:
             blocks = page.subtrees()
             layout = {block.subtree_hash for block in blocks if block.is_layout}
             prose = {block.subtree_hash for block in blocks} - layout
-            yield key, host, xxh3_64_intdigest(page.main_text().encode()) >> 1, list(layout), list(prose)
+            inner = {block.subtree_hash for block in page.inside_articles(blocks)} - layout
+            outer, content = prose - inner, xxh3_64_intdigest(page.main_text().encode()) >> 1
+            yield key, host, content, list(layout), [*outer, *inner], len(layout) + len(outer)
 
-    schema = "page long, host string, content long, layout array<long>, prose array<long>"
+    schema = "page long, host string, content long, layout array<long>, prose array<long>, outside int"
     return map_rows(pages, hash_subtrees, schema)
 
 
 def _templates(subtrees: DataFrame, layout: Recurrence, prose: Recurrence) -> DataFrame:
     """The ``host`` and hash of every ``subtree`` that recurs often enough."""
     host_sizes = subtrees.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
+    hashes = F.posexplode(F.concat("layout", "prose"))
     counts = settle(
-        subtrees.select("host", "content", F.size("layout").alias("boxes"), F.posexplode(F.concat("layout", "prose")))
-        .groupBy("host", F.col("col").alias("subtree"), (F.col("pos") < F.col("boxes")).alias("is_layout"))
-        .agg(F.count_distinct("content").alias("pages"))
+        subtrees.select("host", "content", "outside", F.size("layout").alias("boxes"), hashes)
+        .groupBy("host", F.col("col").alias("subtree"), (F.col("pos") < F.col("boxes")).alias("is_layout"), "content")
+        .agg(F.bool_or(F.col("pos") < F.col("outside")).alias("is_outside"))
+        .groupBy("host", "subtree", "is_layout")
+        .agg(F.count("*").alias("pages"), F.count_if("is_outside").alias("pages_outside"))
         .where(F.col("pages") >= min(layout.pages, prose.pages))
     )
-    sizes = F.col("pages"), F.col("host_pages")
+    sizes = F.col("pages"), F.col("pages_outside"), F.col("host_pages")
     is_template = F.when(F.col("is_layout"), layout.reached(*sizes)).otherwise(prose.reached(*sizes))
     return lookup(counts, host_sizes, ["host"], "subtree", "inner").where(is_template).select("host", "subtree")

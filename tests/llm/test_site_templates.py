@@ -97,6 +97,18 @@ def test_a_line_inside_every_article_of_a_site_goes(spark):
     assert texts(spark, rows) == {n: f"The story of day {n}" for n in range(8)}
 
 
+def test_a_section_of_a_large_host_loses_its_own_template(spark):
+    sections = [
+        (1_000, "<main><p>Story {}<p>Notice</main>", "Story {}"),
+        (100, "<div>Offer</div><p>Story {}", "Story {}"),
+        (1_000, "<article><p>Story {}<p>Reprinted</article>", "Story {}\nReprinted"),
+        (9_000, "<p>Story {}", "Story {}"),
+    ]
+    pages = list(enumerate((markup, text) for count, markup, text in sections for _ in range(count)))
+    rows = [(n, "//a.example", markup.format(n)) for n, (markup, _) in pages]
+    assert texts(spark, rows) == {n: text.format(n) for n, (_, text) in pages}
+
+
 def test_odd_rows_each_give_one_row(spark):
     rows = [(1, None, None), (1, None, None), (None, "//a", ""), (2, "::", "<p>a"), (2, "::", "<p>word " * 100_000)]
     result = extract_main_text(documents(spark, rows, PAGES)).selectExpr("page_id", "url", "length(text)")
