@@ -1,31 +1,91 @@
 """Whether the system can warn a day ahead: each year is predicted by a regression on all earlier years."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squallcast.ml.per_station import fit_regressions, score_with_regressions
+from squallcast.functions.numeric import indicator
+from squallcast.ml.examples import MIN_DEVIATION, TrainingSet, feature_array, feature_moments
+from squallcast.ml.linear import Problem, fit_together
+from squallcast.ml.per_station import score_with_regressions
 from squallcast.operators.picking import last_per_key
+from squallcast.operators.series import Series
 from squallcast.schema import FEATURES, LABEL, OBSERVATION_ORDER, STATION
 from squallcast.sources.scratch import stage
 
 YEAR = "target_year"
 
 _CASE = [STATION, "target_date"]
+_REGRESSIONS_SCHEMA = (
+    f"{YEAR} int, train_rows bigint, train_extremes bigint, means array<double>, deviations array<double>, "
+    "coefficients array<double>, objective double"
+)
 
 
-def next_day_cases(processed: DataFrame) -> DataFrame:
+def next_day_cases(processed: Series) -> DataFrame:
     """Per station and ``target_date`` that has rows and follows a day that has: that day's last features, labelled
     by whether any row of the target date is extreme.
     """
-    dated = processed.withColumn("day", F.col("obs_ts").cast("date"))
-    outcomes = dated.groupBy(STATION, F.col("day").alias("target_date")).agg(F.max(LABEL).alias(LABEL))
-    evenings = last_per_key(dated.withColumn("target_date", F.date_add("day", 1)), _CASE, OBSERVATION_ORDER)
-    return evenings.select(*_CASE, "seq", *FEATURES).join(outcomes, _CASE)
+    day = F.col("obs_ts").cast("date")
+    dated = processed.with_columns({"day": day, "target_date": F.date_add(day, 1)})
+    ordinary = _cases_by_looking_ahead(dated.whole)
+    return ordinary if dated.cut is None else _cases_by_joining_days(dated.cut).unionByName(ordinary)
 
 
 def walk_forward(cases: DataFrame) -> DataFrame:
-    """Add each case's ``probability`` and its model's ``train_rows``. Years whose past lacks a class are left out."""
+    """Add each case's ``probability`` and its model's ``train_rows``. Years whose past lacks a class are left out.
+
+    All years are fitted in the same passes, so a case is stored and read once however many years learn from it.
+    """
     cases = stage(cases.withColumn(YEAR, F.year("target_date")))
-    years = F.lit(sorted(year for (year,) in cases.select(YEAR).distinct().collect())).cast("array<int>")
-    training = cases.withColumn(YEAR, F.explode(F.filter(years, lambda year: year > F.col(YEAR))))
-    return score_with_regressions(cases, stage(fit_regressions(training, [YEAR])), [YEAR])
+    pasts = dict(_pasts(cases))
+    problems = {year: partial(_before, year, past.problem) for year, past in pasts.items()}
+    training = cases.where(F.col(YEAR) < max(pasts, default=0)).select(YEAR, feature_array().alias("x"), LABEL)
+    fits = fit_together(training, problems, len(FEATURES), penalty=1.0)
+    regressions = [
+        (year, past.size, past.extremes, past.means, past.deviations, fit.coefficients.tolist(), fit.objective)
+        for (year, past), fit in zip(pasts.items(), fits.values())
+    ]
+    stored = stage(cases.sparkSession.createDataFrame(regressions, _REGRESSIONS_SCHEMA))
+    return score_with_regressions(cases, stored, [YEAR])
+
+
+def _cases_by_looking_ahead(dated: DataFrame) -> DataFrame:
+    """Ordinary stations lie sorted in their tasks, so their wide rows need not move again."""
+    window = f"OVER (PARTITION BY {STATION} ORDER BY {', '.join(OBSERVATION_ORDER)})"
+    ahead = dated.withColumns(
+        {
+            "next_day": F.expr(f"lead(day) {window}"),
+            "next_extreme_day": F.expr(f"lead(if({LABEL} = 1, day, NULL)) IGNORE NULLS {window}"),
+        }
+    )
+    outcome = indicator(F.col("next_extreme_day") == F.col("target_date"))
+    return ahead.where("next_day = target_date").select(*_CASE, "seq", *FEATURES, outcome.alias(LABEL))
+
+
+def _cases_by_joining_days(dated: DataFrame) -> DataFrame:
+    """A heavy station's day may span many tasks, each of which reduces its part to one row before the shuffle."""
+    outcomes = dated.groupBy(STATION, F.col("day").alias("target_date")).agg(F.max(LABEL).alias(LABEL))
+    return last_per_key(dated, _CASE, OBSERVATION_ORDER).select(*_CASE, "seq", *FEATURES).join(outcomes, _CASE)
+
+
+def _pasts(cases: DataFrame) -> Iterator[tuple[int, TrainingSet]]:
+    """Each year whose earlier cases hold both classes, with those cases. Their moments are merged year by year."""
+    size = extremes = means = scatter = 0
+    for year, own_size, own_extremes, own_means, own_variances in sorted(feature_moments(cases, [YEAR]).collect()):
+        if 0 < extremes < size:
+            deviations = np.sqrt(scatter / size)
+            scaling = means.tolist(), np.where(deviations < MIN_DEVIATION, 1.0, deviations).tolist()
+            yield year, TrainingSet(cases.where(F.col(YEAR) < year), FEATURES, size, extremes, *scaling)
+        shift, own_share = np.array(own_means) - means, own_size / (size + own_size)
+        scatter = scatter + own_size * np.array(own_variances) + size * own_share * shift**2
+        size, extremes, means = size + own_size, extremes + own_extremes, means + own_share * shift
+
+
+def _before(year: int, problem: Problem, cases: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    is_earlier = np.asarray(cases[YEAR]) < year
+    return tuple(part[is_earlier] for part in problem(cases))
