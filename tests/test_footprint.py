@@ -3,7 +3,11 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
+from squallcast.ml import linear
+from squallcast.ml.examples import TrainingSet
+from squallcast.ml.learners import fit, score
 from squallcast.queries import models
 from tests.support import assert_same_rows, heavy_from
 
@@ -33,3 +37,18 @@ def test_a_backtest_keeps_no_copy_of_its_cases_for_later_years(spark, awkward_di
         cut = models.backtest_next_day_warnings(spark, awkward_dir).toArrow()
     assert len(cut) > 0 and not cached_tables
     assert_same_rows(cut, models.backtest_next_day_warnings(spark, awkward_dir), tolerance=1e-6)
+
+
+def points(spark, is_extreme: str) -> TrainingSet:
+    """Points of a square that are made up for the test, labelled by a condition on ``a`` and ``b``."""
+    a, b = (F.hash("id", F.lit(axis)) / 2**31 for axis in (1, 2))
+    rows = spark.range(20_000, numPartitions=2).select(F.col("id").alias("seq"), a.alias("a"), b.alias("b"))
+    return TrainingSet.of(rows.withColumn("is_extreme", F.expr(f"int({is_extreme})")), ["a", "b"])
+
+
+def test_kernel_values_exist_only_inside_a_pass(spark, cached_tables):
+    training = points(spark, "hypot(a, b) > 0.9")
+    with recorded(linear, "sum_over_tasks") as passes:
+        model = fit(training, "rbf_svm")
+    assert not cached_tables and {len(rows.first().x) for rows, _ in passes} == {2}
+    assert score(model, training.rows).where("int(probability > 0.5) != is_extreme").count() < 100
