@@ -3,14 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from squallcast.ml.examples import stage_examples
+from squallcast.functions.numeric import indicator
 from squallcast.operators.continuation import most_recent
-from squallcast.operators.labels import drop_unfinished, observed_series, process, threshold_table, with_label_inputs
+from squallcast.operators.features import with_features
+from squallcast.operators.labels import LABEL_QUANTILES, is_finished, observed_series, with_labels, with_thresholds
+from squallcast.operators.series import Series
 from squallcast.operators.settings import station_profiles
+from squallcast.operators.situations import LIVE_READINGS
 from squallcast.plans import layout
 from squallcast.plans.train import train_one
+from squallcast.schema import OBSERVATION_ORDER, STATION, WARM_UP_ROWS
 from squallcast.session import concurrently
+from squallcast.sources.scratch import stage
 from squallcast.sources.tables import write_table
 
 
@@ -19,13 +25,28 @@ def fix_baseline(history: DataFrame, stations: DataFrame, output_dir: str) -> bo
 
     Returns False if the training rows lack a class, so that there is no model.
     """
-    observed = observed_series(history.drop("received_at"), keep_extras=False)
-    with with_label_inputs(observed).cached() as series:
-        tables = {
-            layout.LABEL_THRESHOLDS: threshold_table(series).drop("clean_rows"),
-            layout.PROFILES: station_profiles(drop_unfinished(series), stations),
-            layout.RECENT_ROWS: most_recent(series.rows),
-        }
-        writes = [partial(write_table, table, f"{output_dir}/{part}") for part, table in tables.items()]
-        concurrently(history.sparkSession, writes)
-    return train_one(stage_examples(process(observed)), output_dir)
+    prepared = stage(_prepared(observed_series(history.drop("received_at"), keep_extras=False)))
+    examples = prepared.where(is_finished()).withColumn("row_pos", F.col("finished_pos"))
+    readings = Series.of(examples.select(STATION, *OBSERVATION_ORDER, *LIVE_READINGS))
+    tables = {
+        layout.LABEL_THRESHOLDS: prepared.where("row_pos = 1").select(STATION, "thresholds.*"),
+        layout.PROFILES: station_profiles(readings, stations),
+        layout.RECENT_ROWS: most_recent(prepared.where(F.col("row_pos") > F.col("clean_rows") - WARM_UP_ROWS)),
+    }
+    writes = [partial(write_table, table, f"{output_dir}/{part}") for part, table in tables.items()]
+    is_trained, *_ = concurrently(history.sparkSession, [partial(train_one, examples, output_dir), *writes])
+    return is_trained
+
+
+def _prepared(observed: Series) -> DataFrame:
+    """All clean rows, labelled, with what every part of the baseline needs, so that one preparation serves them all.
+
+    A station's first row carries its ``thresholds``. ``finished_pos`` and ``station_rows`` count processed rows only.
+    """
+    thresholds = F.when(F.col("row_pos") == 1, F.struct(*LABEL_QUANTILES))
+    return (
+        with_labels(with_thresholds(with_features(observed)).with_columns({"thresholds": thresholds}))
+        .with_running_sums({"finished_pos": indicator(is_finished())})
+        .with_aggregates({"clean_rows": F.count("*"), "station_rows": F.count_if(is_finished())})
+        .rows
+    )

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from squallcast.ml import linear
 from squallcast.ml.examples import TrainingSet
 from squallcast.ml.learners import fit, score
-from squallcast.queries import models
+from squallcast.plans import layout
+from squallcast.plans.baseline import fix_baseline
+from squallcast.queries import features, inputs, models
+from squallcast.sources.tables import load_table
 from tests.support import assert_same_rows, heavy_from
 
 
@@ -52,3 +55,14 @@ def test_kernel_values_exist_only_inside_a_pass(spark, cached_tables):
         model = fit(training, "rbf_svm")
     assert not cached_tables and {len(rows.first().x) for rows, _ in passes} == {2}
     assert score(model, training.rows).where("int(probability > 0.5) != is_extreme").count() < 100
+
+
+def test_one_preparation_gives_the_whole_baseline(spark, awkward_dir, tmp_path, cached_tables):
+    history, stations = (load_table(spark, awkward_dir, name) for name in ("observations", "stations"))
+    with heavy_from(spark, 1):
+        assert fix_baseline(history, stations, str(tmp_path)) and not cached_tables
+    thresholds, profiles = (
+        spark.read.parquet(f"{tmp_path}/{part}") for part in (layout.LABEL_THRESHOLDS, layout.PROFILES)
+    )
+    assert_same_rows(thresholds, features.label_thresholds(spark, awkward_dir).drop("clean_rows"))
+    assert_same_rows(profiles, inputs.profiles(spark, awkward_dir))
