@@ -66,3 +66,11 @@ def test_one_preparation_gives_the_whole_baseline(spark, awkward_dir, tmp_path,
     )
     assert_same_rows(thresholds, features.label_thresholds(spark, awkward_dir).drop("clean_rows"))
     assert_same_rows(profiles, inputs.profiles(spark, awkward_dir))
+
+
+def test_a_regression_on_almost_separable_classes_takes_few_passes(spark, cached_tables):
+    training = points(spark, "a + 0.02 * sin(seq) > 0.7")
+    with recorded(linear, "sum_over_tasks") as passes:
+        fit(training)
+    assert not cached_tables and len(passes) <= 5
+    assert all(rows.count() == training.size for rows, _ in passes)
