@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from squallcast.ml.bundle import load_bundle
 from squallcast.operators.gate import EVENT_ORDER, first_reds, in_event_order, red_turns, with_alert_sent
 from squallcast.operators.scenarios import WHAT_IF, with_replaced_readings
-from squallcast.operators.series import Series
-from squallcast.operators.settings import LIMITS, LIVE_QUANTILES, report_rows
+from squallcast.operators.settings import LIMITS, LIVE_QUANTILES
 from squallcast.operators.situations import (
     LIVE_READINGS,
     current_situations,
     distinct_situations,
     grade_feed,
+    last_report_rows,
     with_status,
 )
 from squallcast.operators.skew import lookup
@@ -58,8 +58,7 @@ def send_model_reds(feed: DataFrame, output_dir: str, stations: DataFrame, alert
     bundle = load_bundle(feed.sparkSession, f"{output_dir}/{layout.MODEL}")
     processed = load_processed(feed.sparkSession, output_dir)
     order = series_order(processed)
-    history = Series.of(processed, order=order).select(*bundle.features, *LIVE_READINGS, "wet_streak")
-    scored = bundle.score(current_situations(report_rows(history, stations)))
+    scored = bundle.score(current_situations(last_report_rows(processed, stations, order)))
     kept = dict.fromkeys([STATION, *order, *bundle.features, *LIVE_READINGS, "wet_days", *LIMITS, *LIVE_QUANTILES])
     current = stage(scored.select(*kept, F.col("probability").alias("base_probability")))
 

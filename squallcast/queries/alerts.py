@@ -18,6 +18,7 @@ from squallcast.operators.situations import (
     as_situations,
     current_situations,
     grade_feed,
+    last_report_rows,
     with_forecasts,
     with_status,
 )
@@ -115,7 +116,7 @@ def alert_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scenario_statuses(spark: SparkSession, data_dir: str, thresholds: DataFrame | None = None) -> DataFrame:
     examples = stage_examples(inputs.processed(spark, data_dir))
     model = fit(TrainingSet.of(examples.where(is_train())))
-    period = report_rows(Series.of(examples), load_table(spark, data_dir, "stations"))
+    period = last_report_rows(examples, load_table(spark, data_dir, "stations"))
     return what_if(period, load_table(spark, data_dir, "scenarios"), model, thresholds).select(
         STATION, "scenario_id", "seq", "precip", "live_score", "base_probability", "probability", "status"
     )

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from squallcast.ml import linear
-from squallcast.ml.examples import TrainingSet
+from squallcast.ml.examples import TrainingSet, stage_examples
 from squallcast.ml.learners import fit, score
+from squallcast.operators import situations
+from squallcast.operators.series import Series
+from squallcast.operators.settings import report_rows
 from squallcast.plans import layout
 from squallcast.plans.baseline import fix_baseline
 from squallcast.queries import features, inputs, models
@@ -74,3 +77,12 @@ def test_a_regression_on_almost_separable_classes_takes_few_passes(spark, cached
         fit(training)
     assert not cached_tables and len(passes) <= 5
     assert all(rows.count() == training.size for rows, _ in passes)
+
+
+def test_current_rows_are_found_without_moving_their_features(spark, awkward_dir):
+    stored, stations = stage_examples(inputs.processed(spark, awkward_dir)), load_table(spark, awkward_dir, "stations")
+    expected = situations.current_situations(report_rows(Series.of(stored), stations))
+    with heavy_from(spark, 1), recorded(situations, "report_rows") as searches:
+        found = situations.current_situations(situations.last_report_rows(stored, stations))
+    assert [len(series.rows.columns) for series, _ in searches] == [7]
+    assert_same_rows(found.select(expected.columns), expected)
