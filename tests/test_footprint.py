@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from squallcast.ml import linear
@@ -13,7 +14,7 @@ from squallcast.operators.series import Series
 from squallcast.operators.settings import report_rows
 from squallcast.plans import layout
 from squallcast.plans.baseline import fix_baseline
-from squallcast.queries import features, inputs, models
+from squallcast.queries import features, inputs, models, preparation
 from squallcast.sources.tables import load_table
 from tests.support import assert_same_rows, heavy_from
 
@@ -86,3 +87,10 @@ def test_current_rows_are_found_without_moving_their_features(spark, awkward_dir
         found = situations.current_situations(situations.last_report_rows(stored, stations))
     assert [len(series.rows.columns) for series, _ in searches] == [7]
     assert_same_rows(found.select(expected.columns), expected)
+
+
+def test_the_features_of_one_long_series_are_written_once(spark, awkward_dir, tmp_path):
+    with recorded(DataFrameWriter, "parquet") as writes:
+        preparation.prepare_single_series(spark, awkward_dir, tmp_path)
+    wide = [path for _, path in writes if "temp_std_14" in spark.read.parquet(path).columns]
+    assert wide == [f"{tmp_path}/{layout.PROCESSED}"]
