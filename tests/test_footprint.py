@@ -94,3 +94,10 @@ def test_the_features_of_one_long_series_are_written_once(spark, awkward_dir, tm
         preparation.prepare_single_series(spark, awkward_dir, tmp_path)
     wide = [path for _, path in writes if "temp_std_14" in spark.read.parquet(path).columns]
     assert wide == [f"{tmp_path}/{layout.PROCESSED}"]
+
+
+def test_scaling_stores_no_unscaled_copy_of_the_features(spark, awkward_dir):
+    with recorded(DataFrameWriter, "parquet") as writes:
+        scaled = models.standardized_features(spark, awkward_dir)
+    moments = scaled.where("is_train").selectExpr("avg(scaled[0])", "var_pop(scaled[0])").first()
+    assert not writes and list(moments) == pytest.approx([0, 1], abs=1e-9)
