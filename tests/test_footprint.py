@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from squallcast.ml import linear
 from squallcast.ml.examples import TrainingSet, stage_examples
 from squallcast.ml.learners import fit, score
+from squallcast.ml.network import Network
 from squallcast.operators import situations
 from squallcast.operators.series import Series
 from squallcast.operators.settings import report_rows
@@ -101,3 +102,14 @@ def test_scaling_stores_no_unscaled_copy_of_the_features(spark, awkward_dir):
         scaled = models.standardized_features(spark, awkward_dir)
     moments = scaled.where("is_train").selectExpr("avg(scaled[0])", "var_pop(scaled[0])").first()
     assert not writes and list(moments) == pytest.approx([0, 1], abs=1e-9)
+
+
+def test_a_network_trains_no_epoch_beyond_its_last_check(spark, tmp_path):
+    class Watched(Network):
+        def _train(self, state, done, x, y):
+            (tmp_path / str(done)).touch()
+            return super()._train(state, done, x, y)
+
+    rows = points(spark, "a > 0").rows.selectExpr("array(a, b) AS x", "is_extreme AS y")
+    Watched((2, 8, 1), max_epochs=10).fit(rows, [0, 0], [1, 1])
+    assert [path.name for path in tmp_path.iterdir()] == ["0"]
