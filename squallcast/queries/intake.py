@@ -55,7 +55,8 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's date bounds, missing days, longest gap and repeated times."""
-    return cleaning.coverage(cleaning.clean(load_table(spark, data_dir, "observations")))
+    raw = load_table(spark, data_dir, "observations")
+    return cleaning.coverage(cleaning.clean(raw), sized_by=raw)
 
 
 def _rows_of_format(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:

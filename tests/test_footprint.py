@@ -10,12 +10,12 @@ from squallcast.ml import linear
 from squallcast.ml.examples import TrainingSet, stage_examples
 from squallcast.ml.learners import fit, score
 from squallcast.ml.network import Network
-from squallcast.operators import situations
+from squallcast.operators import cleaning, situations
 from squallcast.operators.series import Series
 from squallcast.operators.settings import report_rows
 from squallcast.plans import layout
 from squallcast.plans.baseline import fix_baseline
-from squallcast.queries import features, inputs, models, preparation
+from squallcast.queries import features, inputs, intake, models, preparation
 from squallcast.sources.tables import load_table
 from tests.support import assert_same_rows, heavy_from
 
@@ -113,3 +113,11 @@ def test_a_network_trains_no_epoch_beyond_its_last_check(spark, tmp_path):
     rows = points(spark, "a > 0").rows.selectExpr("array(a, b) AS x", "is_extreme AS y")
     Watched((2, 8, 1), max_epochs=10).fit(rows, [0, 0], [1, 1])
     assert [path.name for path in tmp_path.iterdir()] == ["0"]
+
+
+def test_coverage_takes_more_tasks_for_more_rows(spark, awkward_dir, monkeypatch):
+    expected = intake.series_coverage(spark, awkward_dir)
+    monkeypatch.setattr(cleaning, "COVERAGE_ROWS_PER_TASK", 50)
+    spread = intake.series_coverage(spark, awkward_dir)
+    assert spread.rdd.getNumPartitions() >= load_table(spark, awkward_dir, "observations").count() / 50
+    assert_same_rows(spread, expected)
