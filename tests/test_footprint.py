@@ -1,5 +1,6 @@
 """Jobs keep their wide rows in place: they neither copy, cache nor shuffle more of them than the work needs."""
 
+import gzip
 from contextlib import contextmanager
 
 import pytest
@@ -121,3 +122,12 @@ def test_coverage_takes_more_tasks_for_more_rows(spark, awkward_dir, monkeypatch
     spread = intake.series_coverage(spark, awkward_dir)
     assert spread.rdd.getNumPartitions() >= load_table(spark, awkward_dir, "observations").count() / 50
     assert_same_rows(spread, expected)
+
+
+def test_the_csv_round_trip_stores_all_its_text_in_a_fraction_of_the_bytes(spark, awkward_dir, tmp_path):
+    read_back = preparation.processed_csv_round_trip(spark, awkward_dir, tmp_path)
+    assert_same_rows(read_back, preparation.prepare_observations(spark, awkward_dir), tolerance=0)
+    stored = [path.read_bytes() for path in (tmp_path / layout.EXPORT).glob("part-*")]
+    texts = [gzip.decompress(part).decode("utf-8") for part in stored]
+    assert {text.partition("\n")[0] for text in texts} == {",".join(read_back.columns)}
+    assert 2 * sum(map(len, stored)) < sum(map(len, texts))
