@@ -131,3 +131,15 @@ def test_the_csv_round_trip_stores_all_its_text_in_a_fraction_of_the_bytes(spark
     texts = [gzip.decompress(part).decode("utf-8") for part in stored]
     assert {text.partition("\n")[0] for text in texts} == {",".join(read_back.columns)}
     assert 2 * sum(map(len, stored)) < sum(map(len, texts))
+
+
+def test_a_rehearsal_spares_passes_over_all_rows_and_changes_no_optimum(spark, monkeypatch):
+    training, searches, whole_passes = points(spark, "a + 0.02 * sin(seq) > 0.7"), [], []
+    monkeypatch.setattr(linear, "_START_ROWS", 20)
+    for rehearse_from in (training.size + 1, training.size):
+        monkeypatch.setattr(linear, "_REHEARSE_FROM_ROWS", rehearse_from)
+        with recorded(linear, "sum_over_tasks") as passes:
+            searches.append(linear.fit_pooled(training.columns, 2, 1.0, problem=training.problem))
+        whole_passes.append(sum(rows.count() == training.size for rows, _ in passes))
+    assert whole_passes[0] > whole_passes[1] > 0
+    assert searches[1].coefficients == pytest.approx(searches[0].coefficients, abs=1e-5)
