@@ -8,8 +8,8 @@ from squallcast.functions.status import RED, gauge_columns
 from squallcast.ml.examples import TrainingSet, stage_examples
 from squallcast.ml.learners import fit
 from squallcast.operators import hindcast
-from squallcast.operators.features import with_wet_streak
-from squallcast.operators.labels import drop_unfinished
+from squallcast.operators.features import with_weekly_rain, with_wet_streak
+from squallcast.operators.labels import drop_unfinished, process, threshold_table
 from squallcast.operators.scenarios import apply_scenarios, with_rule_verdict
 from squallcast.operators.series import Series, named
 from squallcast.operators.settings import report_rows, with_profile
@@ -27,8 +27,8 @@ from squallcast.plans import dispatch, layout
 from squallcast.plans.monitor import what_if
 from squallcast.plans.train import store_with_one_model
 from squallcast.queries import inputs
-from squallcast.queries.features import label_thresholds
 from squallcast.schema import STATION
+from squallcast.session import concurrently
 from squallcast.sources.alert_store import AlertStore
 from squallcast.sources.tables import empty_table, load_table
 
@@ -95,7 +95,7 @@ def scenario_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_statuses_with_fresh_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``scenario_statuses``, but the flags follow the scenario, so that a downpour moves the probability too."""
-    return _scenario_statuses(spark, data_dir, label_thresholds(spark, data_dir))
+    return _scenario_statuses(spark, data_dir, fresh_flags=True)
 
 
 def replay_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +113,13 @@ def alert_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return hindcast.limit_sweep(_graded_history(spark, data_dir).rows)
 
 
-def _scenario_statuses(spark: SparkSession, data_dir: str, thresholds: DataFrame | None = None) -> DataFrame:
-    examples = stage_examples(inputs.processed(spark, data_dir))
-    model = fit(TrainingSet.of(examples.where(is_train())))
-    period = last_report_rows(examples, load_table(spark, data_dir, "stations"))
+def _scenario_statuses(spark: SparkSession, data_dir: str, fresh_flags: bool = False) -> DataFrame:
+    observed, stations = inputs.observed(spark, data_dir), load_table(spark, data_dir, "stations")
+    thresholds = threshold_table(with_weekly_rain(observed)) if fresh_flags else None
+    examples = stage_examples(process(observed))
+    model, period = concurrently(
+        spark, [lambda: fit(TrainingSet.of(examples.where(is_train()))), lambda: last_report_rows(examples, stations)]
+    )
     return what_if(period, load_table(spark, data_dir, "scenarios"), model, thresholds).select(
         STATION, "scenario_id", "seq", "precip", "live_score", "base_probability", "probability", "status"
     )

@@ -16,7 +16,7 @@ from squallcast.operators.series import Series
 from squallcast.operators.settings import report_rows
 from squallcast.plans import layout
 from squallcast.plans.baseline import fix_baseline
-from squallcast.queries import features, inputs, intake, models, preparation
+from squallcast.queries import alerts, features, inputs, intake, models, preparation
 from squallcast.sources.tables import load_table
 from tests.support import assert_same_rows, heavy_from
 
@@ -143,3 +143,10 @@ def test_a_rehearsal_spares_passes_over_all_rows_and_changes_no_optimum(spark, m
         whole_passes.append(sum(rows.count() == training.size for rows, _ in passes))
     assert whole_passes[0] > whole_passes[1] > 0
     assert searches[1].coefficients == pytest.approx(searches[0].coefficients, abs=1e-5)
+
+
+def test_fresh_flags_share_the_sorted_history_with_the_features(spark, awkward_dir):
+    with heavy_from(spark, 1), recorded(cleaning, "clean") as cleanings:
+        cut = alerts.scenario_statuses_with_fresh_flags(spark, awkward_dir).toArrow()
+    assert len(cleanings) == 1 and len(cut) > 0
+    assert_same_rows(cut, alerts.scenario_statuses_with_fresh_flags(spark, awkward_dir), tolerance=1e-6)
