@@ -5,8 +5,8 @@ import pytest
 
 from squallcast.ml import forest
 from squallcast.ml.learners import random_forest, score
-from squallcast.ml.trees import BINS, bin_edges, to_bins, to_blocks, total_value
-from tests.test_footprint import points
+from squallcast.ml.trees import BINS, SPLIT, bin_edges, to_bins, to_blocks, total_value
+from tests.test_footprint import points, recorded
 from tests.trees import noisy_block, spread
 
 WEIGHTS = np.array([0.7, 1.8])
@@ -69,3 +69,28 @@ def test_rows_in_a_leaf_are_not_visited_again(spark, monkeypatch):
     model = random_forest(training, trees=2)
     assert training.size < visits.value < 2 * 6 * training.size
     assert score(model, training.rows).where("int(probability > 0.5) != is_extreme").count() < 300
+
+
+@pytest.mark.parametrize("features", [[4, 0, 2, 6, 1, 5, 3], [1, 0], [2]])
+def test_a_large_node_is_counted_exactly_in_one_sweep_per_pair_of_features(features):
+    block = noisy_block(60_000, width=7)
+    state = forest._bootstrap([0], 1, block)
+    with recorded(np, "bincount") as sweeps:
+        ((_, (filled, values)),) = forest._count({0: np.array([features])}, state)
+    rows, times, _ = state[1][0]
+    assert sum(len(places) for places, *_ in sweeps) == len(rows) * ((len(features) + 1) // 2)
+    cells = block.bins[features][:, rows] + BINS * block.labels[rows]
+    expected = np.concatenate([np.bincount(line, times, 2 * BINS) for line in cells])
+    assert (np.unpackbits(filled) == (expected > 0)).all() and (values == expected[expected > 0]).all()
+
+
+@pytest.mark.parametrize("size", [500, 20_000])
+def test_rows_in_a_leaf_of_every_tree_leave_their_block(size):
+    block = noisy_block(size, width=2)
+    state, level = forest._bootstrap([0, 1], 1, block), np.array([(0, 3, (1, 0), (0, 0))], SPLIT)
+    rest, moved = forest._descend({0: level, 1: level}, state)
+    assert rest.bins[0].max() == 3
+    for number, (rows, times, _) in state[1].items():
+        goes_on = block.bins[0, rows] <= 3
+        assert rest.keys[moved[number].rows].tolist() == block.keys[rows[goes_on]].tolist()
+        assert moved[number].times.tolist() == times[goes_on].tolist()
