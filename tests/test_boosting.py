@@ -1,5 +1,7 @@
 """Boosting equals a plain search over the rows, in far fewer passes than its trees have levels."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -45,3 +47,20 @@ def test_trees_that_repeat_their_splits_take_about_one_job_each(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert 30 <= len(context.statusTracker().getJobIdsForGroup("boosting")) < 45
     assert score(model, signs.rows).where("int(probability > 0.5) != is_extreme").count() == 0
+
+
+@pytest.mark.parametrize("size, splits, sweeps", [(40_000, 2, 3), (300_000, 7, 3), (900, 2, 5)])
+def test_a_large_block_is_summed_exactly_in_one_sweep_per_pair_of_features(monkeypatch, size, splits, sweeps):
+    block, columns, add = noisy_block(size, width=8), np.array([0, 2, 3, 6, 7]), Mock(wraps=np.add)
+    cuts = [(feature, 15) for feature in range(splits)]
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", add)
+        sums = boosting._sums([], cuts, columns, (1, 0), (block, np.zeros(size)))
+    assert sum(len(call.args[1]) for call in add.at.call_args_list) == sweeps * size
+    cells, drawn = 2 ** np.arange(splits) @ (block.bins[:splits] > 15), block.draws(1, 0) < 0.85
+    assert sorted(sums) == np.unique(cells).tolist()
+    for cell, histograms in sums.items():
+        rows = np.flatnonzero(drawn & (cells == cell))
+        for feature, histogram in zip(columns, histograms, strict=True):
+            assert (histogram.real == np.bincount(block.bins[feature, rows], 0.5 - block.labels[rows], BINS)).all()
+            assert (histogram.imag == np.bincount(block.bins[feature, rows], minlength=BINS) / 4).all()
