@@ -59,3 +59,21 @@ def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
     y = np.arange(10) >= 5
     with pytest.raises(ArithmeticError, match="not converged after 2 steps"):
         linear.solve(np.arange(10.0)[:, None], 1.0 * y, 1.0 * ~y, penalty=0.01)
+
+
+def test_a_loss_is_evaluated_only_for_the_classes_that_a_row_weighs_on():
+    rng, evaluated = np.random.default_rng(3), []
+    x, trial = rng.normal(size=(40, 2)), rng.normal(size=3)
+    for_one, for_zero = np.repeat([[2.0, 0, 0.7, 0], [0, 1.5, 0.3, 0]], 10, axis=1)
+
+    def counted(margins):
+        evaluated.append(margins.size)
+        return log_loss(margins)
+
+    (terms,) = linear.loss_terms(x, for_one, for_zero, trial[None], counted)
+    design = np.column_stack([np.ones(40), x])
+    chance = to_probability(design @ trial)
+    loss = -for_one @ np.log(chance) - for_zero @ np.log(1 - chance)
+    gradient = (for_zero * chance - for_one * (1 - chance)) @ design
+    curvature = design.T * ((for_one + for_zero) * chance * (1 - chance)) @ design
+    assert terms == pytest.approx([loss, *gradient, *curvature.ravel()]) and sum(evaluated) == 50
