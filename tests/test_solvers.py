@@ -77,3 +77,16 @@ def test_a_loss_is_evaluated_only_for_the_classes_that_a_row_weighs_on():
     gradient = (for_zero * chance - for_one * (1 - chance)) @ design
     curvature = design.T * ((for_one + for_zero) * chance * (1 - chance)) @ design
     assert terms == pytest.approx([loss, *gradient, *curvature.ravel()]) and sum(evaluated) == 50
+
+
+def test_a_group_in_one_task_takes_one_curvature_per_step(monkeypatch):
+    rng, curvatures, with_ones = np.random.default_rng(4), [], linear.with_ones
+    x = rng.normal(size=(300, 3))
+    y = (x[:, 0] + 0.2 * rng.normal(size=300) > 0.5).astype(float)
+    plain = linear.Search(3, penalty=1.0)
+    while not plain.done:
+        plain.advance(linear.loss_terms(x, y, 1 - y, plain.trials, log_loss))
+    monkeypatch.setattr(linear, "with_ones", lambda rows: curvatures.append(len(rows)) or with_ones(rows))
+    solution = linear.solve(x, y, 1 - y, penalty=1.0)
+    assert solution.coefficients == pytest.approx(plain.coefficients, rel=1e-10)
+    assert len(curvatures) == solution._steps_taken == plain._steps_taken
