@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from squallcast.operators.series import Series
 from squallcast.operators.settings import unmonitored
+from squallcast.operators.skew import heavy_keys
 from squallcast.plans.monitor import monitor_forecasts
-from squallcast.schema import TABLE_SCHEMAS
+from squallcast.schema import STATION, TABLE_SCHEMAS
 from tests.samples import observation
 from tests.support import assert_same_rows, column, heavy_from
 
@@ -83,3 +84,24 @@ def test_notices_equal_those_from_the_history_despite_null_and_repeated_ids(spar
     assert column(notices, "station_id") == [None, 1, 1, 4, 5, 5, 6]
     assert_same_rows(notices, unmonitored(history, stations))
     assert column(spark.read.parquet(f"{tmp_path}/reports/daily_flags"), "seq") == [169, 169, 171, 172, 173, 174]
+
+
+def test_one_pass_finds_the_heavy_keys_and_their_limit_counts_null_keys(spark):
+    seen, count = row_counter(spark)
+    with heavy_from(spark, 10):
+        heavy = heavy_keys(count(local_table(spark, "observations", network({1: 150, 2: 50, None: 200}))), [STATION])
+        assert heavy_keys(local_table(spark, "observations", []), [STATION]) is None
+    assert (heavy.sizes, heavy.limit) == ({1: 150}, 50)
+    assert seen.value == 400
+
+
+def test_a_heavy_series_is_picked_out_of_its_table_once_and_keeps_repeated_rows(spark):
+    rows = network({1: 150, 2: 90, 3: 90, None: 200})
+    (seen, count), stored = row_counter(spark), local_table(spark, "observations", rows + rows[:2])
+    with heavy_from(spark, 100):
+        series = Series.of(count(stored), sized_by=stored)
+    passed, numbered = seen.value, series.with_position().rows.orderBy("row_pos").collect()
+    assert len(numbered) == len(rows) + 2
+    heavy = [(row.row_pos, row.seq) for row in numbered if row.station_id == 1]
+    assert heavy == list(enumerate([1, 1, 2, *range(2, 151)], 1))
+    assert passed == len(rows) + 2
