stream_window_features: shuffle and sort each batch once

Symptom: Every batch was joined to the remembered rows, shuffled and sorted once for its features and again for its late rows, and more often still for a very long station.
Evidence: On 4.5 million observations the job shuffled 347 MB in 69 stages and read 24.2 million rows before its result was read back.
Fix: The sorted readings are cached instead of the much wider feature rows. Features, late rows and each station's remembered rows all come from that one copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2189 -> 1755 s, shuffle 3.81 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 50.97 -> 27.95 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 8872 -> 7212 s, shuffle 22.68 -> 12.71 GB, spill 0.00 -> 0.00 GB, read 243.99 -> 162.87 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 1881 -> 1921 s, shuffle 4.05 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 46.48 -> 28.28 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -4,6 +4,8 @@ Those rows are put in front of the arrivals, which then go through the same wind
 that floods a batch is therefore spread over many tasks.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +22,22 @@ RECENT_SCHEMA = (
 )
 
 
-def continue_series(arrivals: DataFrame, recent: DataFrame) -> tuple[Series, DataFrame]:
+def continue_series(
+    arrivals: DataFrame, recent: DataFrame, caches: ExitStack | None = None
+) -> tuple[Series, DataFrame]:
     """The ``recent`` rows and timely clean ``arrivals`` of the stations that have any, with windows and streaks.
 
-    Also returns the late arrivals: those observed before a row that arrived earlier.
+    Also returns the late arrivals: those observed before a row that arrived earlier. Given ``caches``, the sorted
+    readings are cached until that stack closes, so that all uses of both results share one shuffle and sort.
     """
     active = recent.join(arrivals.select(STATION).distinct(), STATION, "left_semi")
     remembered = active.select(STATION, F.inline("rows"))
     rows = arrivals.withColumn("turn", F.lit(0)).unionByName(remembered, allowMissingColumns=True)
     ordered = Series.of(rows, order=_ORDER, sized_by=arrivals).with_previous_max("newest", F.col("obs_ts"))
+    if caches is not None:
+        ordered = caches.enter_context(ordered.cached())
+        # Once the cache is filled, Spark knows its order and plans the windows without another sort.
+        ordered.rows.count()
     is_late = F.coalesce(F.col("obs_ts") < F.col("newest"), F.lit(False))
     return with_wet_streak(with_windows(ordered.where(~is_late)), F.col("known_streak")), ordered.rows.where(is_late)
 

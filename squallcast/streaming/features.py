@@ -1,11 +1,12 @@
 """Lags, rolling statistics and wet streaks for observations as they arrive."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from squallcast.operators.cleaning import clean
 from squallcast.operators.continuation import RECENT_SCHEMA, continue_series, most_recent
 from squallcast.schema import READINGS, STATION, TABLE_SCHEMAS, WINDOW_FEATURES
-from squallcast.session import cached
 from squallcast.sources.ledger import BatchId, Ledger, Table
 from squallcast.sources.tables import empty_table
 from squallcast.streaming.job import StreamJob
@@ -32,7 +33,8 @@ class WindowFeatures(StreamJob):
         return clean(stream).select("seq", STATION, "obs_ts", *READINGS, "received_at")
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        accepted, late = continue_series(rows, self.ledger.read("recent"))
-        with cached(accepted.rows) as featured:
+        with ExitStack() as caches:
+            accepted, late = continue_series(rows, self.ledger.read("recent"), caches)
+            featured = accepted.rows
             written = {"features": featured.where("turn = 0"), "late_rows": late, "recent": most_recent(featured)}
             self.ledger.commit(written, batch)

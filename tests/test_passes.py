@@ -15,6 +15,8 @@ from squallcast.operators.settings import unmonitored
 from squallcast.operators.skew import heavy_keys
 from squallcast.plans.monitor import monitor_forecasts
 from squallcast.schema import STATION, TABLE_SCHEMAS
+from squallcast.sources.ledger import BatchId
+from squallcast.streaming.features import WindowFeatures
 from tests.samples import observation
 from tests.support import assert_same_rows, column, heavy_from
 
@@ -105,3 +107,23 @@ def test_a_heavy_series_is_picked_out_of_its_table_once_and_keeps_repeated_rows(
     heavy = [(row.row_pos, row.seq) for row in numbered if row.station_id == 1]
     assert heavy == list(enumerate([1, 1, 2, *range(2, 151)], 1))
     assert passed == len(rows) + 2
+
+
+def test_features_and_late_rows_share_one_sort_of_a_batch(spark, tmp_path, long_stations, monkeypatch):
+    (seen, count), with_previous_max = row_counter(spark), Series.with_previous_max
+
+    def counted(series, name, value):
+        result = with_previous_max(series, name, value)
+        return result.transform(count) if name == "newest" else result
+
+    monkeypatch.setattr(Series, "with_previous_max", counted)
+    timely = network({1: 150, 2: 5, None: 5})
+    timely += timely[:1]
+    late = [{**timely[row], "seq": 200 + row, "received_at": timely[-2]["received_at"]} for row in (3, 3, 155)]
+    job = WindowFeatures(spark, str(tmp_path))
+    arrivals = local_table(spark, "observations", [*timely, *late, observation(999, obs_ts=None)])
+    job.apply(job.prepare(arrivals), BatchId("stream", 0))
+    assert column(job.ledger.read("features"), "seq") == [1, *range(1, 161)]
+    assert column(job.ledger.read("late_rows"), "seq") == [203, 203, 355]
+    assert dict(job.ledger.read("recent").select(STATION, F.size("rows")).collect()) == {1: 14, 2: 5, None: 5}
+    assert seen.value == len(timely) + len(late)
